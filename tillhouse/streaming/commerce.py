@@ -1,0 +1,145 @@
+"""Live sales: daily revenue, stock levels, and the visits behind orders.
+
+As in ``clickstream``, the stored tables are the state, so rows may arrive in any order and however late.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions import retail
+from tillhouse.functions.measures import sum_money
+from tillhouse.functions.times import day_of, time_slot
+from tillhouse.operators.frames import pick, summarize, union_all
+from tillhouse.operators.skew import lookup
+from tillhouse.scratch import pin
+from tillhouse.session import in_parallel
+from tillhouse.sources.layer import Layer, Transaction
+from tillhouse.sources.partitions import by_id, by_period, labels_of
+from tillhouse.streaming.runner import LayerStream
+
+REVENUE = "daily_revenue"
+STOCK = "stock_levels"
+UNIT_FACTS = "unit_facts"
+MATCHES = "checkout_matches"
+PURCHASES = "purchase_events"
+
+
+def daily_revenue(items: DataFrame, products: DataFrame, layer: Layer, period: str = "year") -> LayerStream:
+    """Keep units and revenue per day and category current as order items arrive."""
+    key = ["sale_date", "category"]
+
+    def takings(sales: DataFrame) -> DataFrame:
+        per_product = summarize(sales, "sale_date", "product_id", units=F.count("*"), revenue=F.sum("sale_price"))
+        described = per_product.join(pick(products, "category", product_id="id"), "product_id", "left")
+        return summarize(described, *key, units=F.sum("units"), revenue=sum_money("revenue"))
+
+    def apply(change: Transaction, changed_days: DataFrame, _: int) -> None:
+        _add_to_totals(change, REVENUE, changed_days, key, by_period("sale_date", period))
+
+    dated_sales = items.where(retail.is_sale() & F.col("created_at").isNotNull())
+    sales = pick(dated_sales, "product_id", "sale_price", sale_date=day_of("created_at"))
+    return LayerStream("daily_revenue", sales, layer, apply, prepare=takings)
+
+
+def stock_levels(receipts: DataFrame, items: DataFrame, layer: Layer) -> LayerStream:
+    """Keep units received, sold and available per product and warehouse current from two streams.
+
+    A log holds two facts per unit at most: that it was received, and that an item named it. A unit counts as sold in
+    the batch that brings the second of them, whichever that is.
+    """
+    shelf = ["product_id", "warehouse_id"]
+
+    def per_unit(facts: DataFrame) -> DataFrame:
+        return summarize(facts, "id", **{column: F.max(column) for column in (*shelf, "received", "named")})
+
+    def apply(change: Transaction, batch: DataFrame, _: int) -> None:
+        logged = change.read(UNIT_FACTS, labels_of(batch, by_id("id")), like=batch).join(batch, "id", "left_semi")
+        earlier = pick(per_unit(logged), "id", was=F.struct(*shelf, "received", "named"))
+        units = pick(
+            batch.join(earlier, "id", "left"),
+            "id",
+            **{column: F.expr(f"IF(was.received, was.{column}, {column})") for column in shelf},
+            received=F.expr("received AND was.received IS NOT TRUE"),
+            named=F.expr("named AND was.named IS NOT TRUE"),
+            sold=F.expr("(received OR was.received) AND (named OR was.named)"),
+        )
+        news = pin(units.where("received OR named"))
+        counts = summarize(news, *shelf, units_received=F.count_if("received"), units_sold=F.count_if("sold"))
+        moved = counts.where("units_received + units_sold > 0")
+        moved = moved.withColumn("units_available", F.col("units_received") - F.col("units_sold"))
+        writes = [
+            partial(change.append, UNIT_FACTS, news.drop("sold"), by_id("id")),
+            partial(_add_to_totals, change, STOCK, moved, shelf, by_id("product_id")),
+        ]
+        in_parallel(layer.spark, writes)
+
+    yes, no = F.lit(True), F.lit(False)
+    facts = [
+        pick(receipts, "id", "product_id", warehouse_id="product_distribution_center_id", received=yes, named=no),
+        pick(items.where("inventory_item_id IS NOT NULL"), id="inventory_item_id", received=no, named=yes),
+    ]
+    return LayerStream("stock_levels", union_all(facts), layer, apply, prepare=per_unit)
+
+
+def match_checkouts(
+    orders: DataFrame, events: DataFrame, layer: Layer, minutes: int = 5, period: str = "month"
+) -> LayerStream:
+    """Pair each order with its customer's purchase events within ``minutes`` of it, from two streams.
+
+    An order without a match has one row with null event columns, which gives way when an event turns up.
+    """
+    order_columns = ["order_id", "user_id", "ordered_at"]
+    event_columns = ["event_id", "user_id", "event_at", "session_id", "traffic_source"]
+    by_order, by_event = by_period("ordered_at", period), by_period("event_at", period)
+    tolerance = F.expr(f"INTERVAL {minutes} MINUTES")
+
+    def apply(change: Transaction, batch: DataFrame, _: int) -> None:
+        time = F.coalesce("ordered_at", "event_at")
+        nearby = labels_of(batch, *(by_period(edge, period) for edge in (time - tolerance, time, time + tolerance)))
+        new_orders = batch.where("order_id IS NOT NULL")
+        new_events = batch.where("event_id IS NOT NULL").select(*event_columns)
+        stored = change.read(MATCHES, nearby, like=batch)
+        all_events = change.read(PURCHASES, nearby, like=new_events).unionByName(new_events)
+        pairs = [
+            _close_in_time(new_orders.select(*order_columns), all_events, minutes),
+            _close_in_time(stored.select(*order_columns).distinct(), new_events, minutes),
+        ]
+        new_pairs = pin(union_all(pairs))
+        known = stored.unionByName(new_orders)
+        waiting = known.where("event_id IS NULL").join(new_pairs.select("order_id").distinct(), "order_id", "left_anti")
+        current = union_all([known.where("event_id IS NOT NULL"), waiting, new_pairs]).select(*batch.columns)
+        writes = [
+            partial(change.replace, MATCHES, current, by_order, nearby),
+            partial(change.append, PURCHASES, new_events, by_event),
+        ]
+        in_parallel(layer.spark, writes)
+
+    purchases = events.where(retail.is_event(retail.PURCHASE)).dropna(subset=["user_id", "created_at"])
+    sides = [
+        pick(orders, "order_id", "user_id", ordered_at="created_at"),
+        pick(purchases, "user_id", "session_id", "traffic_source", event_id="id", event_at="created_at"),
+    ]
+    both = union_all(sides).select("order_id", "event_id", "user_id", "ordered_at", *event_columns[2:])
+    return LayerStream("checkout_matches", both, layer, apply)
+
+
+def _add_to_totals(change: Transaction, table: str, deltas: DataFrame, key: Sequence[str], partition: Column) -> None:
+    """Add to the stored totals of each key, rewriting only the partitions that change."""
+    touched = labels_of(deltas, partition)
+    sums = {name: F.sum(name).cast(data_type) for name, data_type in deltas.dtypes if name not in key}
+    totals = summarize(change.read(table, touched, like=deltas).unionByName(deltas), *key, **sums)
+    change.replace(table, totals, partition, touched)
+
+
+def _close_in_time(orders: DataFrame, events: DataFrame, minutes: int) -> DataFrame:
+    """A band join as an equi-join: an order looks only in its customer's three slots of ``minutes`` around it."""
+    slot = time_slot("ordered_at", minutes)
+    around = orders.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+    slotted = events.withColumn("slot", time_slot("event_at", minutes))
+    near = lookup(slotted, around, ["user_id", "slot"], "inner", spread_by="event_id")
+    return near.where(f"abs(event_at - ordered_at) <= INTERVAL {minutes} MINUTES").drop("slot")
