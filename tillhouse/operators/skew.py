@@ -37,8 +37,8 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, without sending a hot key to one task.
 
-    If either side is small this is a plain join. Otherwise a sample shows which keys (null included) hold more than
-    a task's share. Their rows are salted by ``spread_by``, a column that varies within a key, and only their rows of
+    A table under the broadcast threshold is broadcast. Otherwise a sample shows which keys (null included) hold more
+    than a task's share. Their rows are salted by ``spread_by``, a column that varies within a key, and only their rows of
     ``table`` are repeated for each salt. The salt comes from the data, so a retried task repeats it exactly, and the
     sample affects only the balance, never the result.
 
@@ -47,11 +47,13 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     probe = rows if keys_from is None else keys_from
-    if is_small(table) or is_small(probe):
+    if is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    if is_small(probe):
         return rows.join(table, keys, how)
 
     salts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
     hot = _frequent_values(probe.select(key_hash.alias("value")), 1 / salts)
     if not hot:
         return rows.join(table, keys, how)

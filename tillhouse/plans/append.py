@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tillhouse.functions.conversion import converted
 from tillhouse.functions.measures import sum_counts
 from tillhouse.operators.frames import literal_frame, pick, summarize, union_all
 from tillhouse.operators.keys import orphans, require_none
+from tillhouse.quality.constraints import require_new_keys
 from tillhouse.schema import Table
 from tillhouse.scratch import pin, scratch_scope
 from tillhouse.sources.layer import Layer
@@ -35,18 +36,27 @@ def align(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
     return rows.selectExpr(*columns, *keep)
 
 
-def append(layer: Layer, table: Table, rows: DataFrame, parents: Shop) -> None:
-    """Append rows by column name. A bad key or over-long text raises ``ConstraintError`` and appends nothing."""
-    rows = align(rows, table)
-    fitted = {field.name: converted(field, field.name) for field in table.fields if field.limit}
-    too_long = F.array(*(F.col(name).isNotNull() & text.isNull() for name, text in fitted.items()))
-    require_none(rows.where(F.array_contains(too_long, True)), f"text is too long for {table.name}")
+def append(layer: Layer, batch: Mapping[str, DataFrame]) -> None:
+    """Append rows to one or more tables by column name, in one commit.
 
-    one_batch = rows.withColumns({**fitted, BATCH: F.lit(1)})
-    rejected = append_batches(layer, table, one_batch, parents).where("NOT accepted").first()
-    if rejected:
-        faults = {fault: rejected[fault] for fault in _FAULTS if rejected[fault]}
-        raise ConstraintError(f"nothing was appended to {table.name} because of {faults}")
+    Parents go first, so a foreign key may point into the layer or into the batch itself. Over-long text, a bad key or
+    a missing parent anywhere raises ``ConstraintError`` and leaves every table as it was.
+    """
+    with layer.transaction() as change:
+        for table in sorted(map(schema.table_named, batch), key=schema.TABLES.index):
+            rows = align(batch[table.name], table)
+            fitted = {field.name: converted(field, field.name) for field in table.fields if field.limit}
+            too_long = F.array(*(F.col(name).isNotNull() & text.isNull() for name, text in fitted.items()))
+            require_none(rows.where(F.array_contains(too_long, True)), f"text is too long for {table.name}")
+
+            held = change.read(table.name, like=rows)
+            added = change.append(table.name, rows.withColumns(fitted))
+            require_new_keys(added, held, table)
+            for link in table.foreign_keys:
+                parent = schema.table_named(link.parent)
+                parents = change.read(parent.name, like=literal_frame(layer.spark, [], parent.ddl))
+                dangling = orphans(added, link.column, parents, parent.key, spread_by=table.key)
+                require_none(dangling.select(table.key, link.column), f"rows of {table.name} lack their parent")
 
 
 def append_batches(layer: Layer, table: Table, feed: DataFrame, parents: Shop) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -23,6 +23,13 @@ from tillhouse.sources.shop import Shop
 LEDGER = "batch_ledger"
 QUARANTINE = "quarantined_items"
 
+PROGRESS_COLUMNS = (
+    "last_batch_number bigint, last_user_offset bigint, batch_min_created_at timestamp_ntz, "
+    "batch_max_created_at timestamp_ntz, last_run_at timestamp_ntz, updated_at timestamp_ntz"
+)
+
+_PLACES = ("raw", "loaded", "quarantined", "left_behind")
+
 # For each count in a report: the table it counts, and the column that names the batch of a row.
 _COUNTED = {
     "user_rows": (schema.USERS.name, "batch_number"),
@@ -55,6 +62,18 @@ class Progress:
         return {name: value.isoformat() if isinstance(value, datetime) else value for name, value in values.items()}
 
 
+def progress_of(layer: Layer, name: str) -> Progress:
+    """The committed progress of a load; a name that is not known has made none."""
+    return Progress.from_stored(layer.snapshot().progress.get(name, {}))
+
+
+def reset_progress(layer: Layer, name: str) -> None:
+    """Clear one load's progress. Its rows stay, and their keys stop a later run from loading them twice."""
+    if name in layer.snapshot().progress:
+        with layer.transaction() as change:
+            change.progress[name] = Progress().to_stored()
+
+
 class IncrementalLoad:
     """A named load. Its progress is stored in the same commit as its rows, so it resumes from the layer alone.
 
@@ -73,8 +92,7 @@ class IncrementalLoad:
         self.strict = strict
 
     def progress(self) -> Progress:
-        """The committed progress; a name that is not known has made none."""
-        return Progress.from_stored(self.layer.snapshot().progress.get(self.name, {}))
+        return progress_of(self.layer, self.name)
 
     def initialize(self) -> None:
         """Record the load and copy the warehouses and products, unless that has been done."""
@@ -103,10 +121,7 @@ class IncrementalLoad:
         return self.progress()
 
     def reset(self) -> None:
-        """Clear this load's progress. Its rows stay, and their keys stop a later run from loading them twice."""
-        if self.name in self.layer.snapshot().progress:
-            with self.layer.transaction() as change:
-                change.progress[self.name] = Progress().to_stored()
+        reset_progress(self.layer, self.name)
 
     def write_batches(self, change: Transaction, max_batches: int | None = None) -> None:
         """Write the next batches and their progress into a transaction, which the caller commits."""
@@ -177,6 +192,46 @@ def rows_per_batch(layer: Layer) -> DataFrame:
     )
 
 
+def sweep(raw: Shop, layer: Layer) -> dict[schema.Table, DataFrame]:
+    """Store the orders, items and events that no batch carries as ``<table>_left_behind``, and return them."""
+    left = batches.left_behind(raw)
+    with layer.transaction() as change:
+        writes = [partial(change.replace, _left_behind(table), rows) for table, rows in left.items()]
+        return dict(zip(left, in_parallel(layer.spark, writes)))
+
+
+def reconcile(raw: Shop, layer: Layer) -> DataFrame:
+    """Account for every raw user, order, item and event after a load and a ``sweep``, by key and by content.
+
+    A row should be in exactly one place (loaded, quarantined or left behind) and unchanged. The last four counts are
+    the keys for which that fails.
+    """
+    stored = layer.snapshot().tables
+    sightings = []
+    for table in schema.select_tables(schema.TRANSACTION):
+        places = {"loaded": table.name, "left_behind": _left_behind(table)}
+        places |= {"quarantined": QUARANTINE} if table is schema.ITEMS else {}
+        copies = {place: layer.scan(stored[name]) for place, name in places.items() if name in stored}
+        # The hash skips nulls, so it is also told where they are.
+        content = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in table.columns)}) AS content"
+        sightings += [
+            rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS key", f"'{place}' AS place", content)
+            for place, rows in {"raw": raw[table.name], **copies}.items()
+        ]
+    counts = {f"{place}_rows": F.count_if(F.col("place") == place) for place in _PLACES}
+    keys = summarize(union_all(sightings), "table_name", "key", **counts, differs=F.min("content") != F.max("content"))
+    found = F.expr("loaded_rows + quarantined_rows + left_behind_rows")
+    return summarize(
+        keys,
+        "table_name",
+        **{count: F.sum(count) for count in counts},
+        missing=F.count_if(found == 0),
+        doubled=F.count_if(found > 1),
+        unexpected=F.count_if(F.col("raw_rows") == 0),
+        changed=F.count_if("differs"),
+    )
+
+
 def recovery_drill(raw: Shop, layer: Layer, name: str = "recovery_drill") -> DataFrame:
     """Prove on real storage that a load survives a crash, a restart, a needless rerun and a reset.
 
@@ -204,24 +259,20 @@ def recovery_drill(raw: Shop, layer: Layer, name: str = "recovery_drill") -> Dat
     for stage, act in enumerate(stages, start=1):
         load = IncrementalLoad(raw, layer, name, size)
         act(load)
-        now = load.progress()
-        reached.append(
-            (stage, now.last_batch_number, now.last_user_offset, now.batch_min_created_at, now.batch_max_created_at)
-        )
+        reached.append((stage, *astuple(load.progress())))
         rows_seen += [
             layer.scan(files).selectExpr(f"{stage} AS stage", f"'{visible[table]}' AS counted_as")
             for table, files in layer.snapshot().tables.items()
             if table in visible
         ]
-    progress = literal_frame(
-        layer.spark,
-        reached,
-        "stage int, last_batch_number bigint, last_user_offset bigint, "
-        "batch_min_created_at timestamp_ntz, batch_max_created_at timestamp_ntz",
-    )
+    progress = literal_frame(layer.spark, reached, f"stage int, {PROGRESS_COLUMNS}").drop("last_run_at", "updated_at")
     counts = {count: F.count_if(F.col("counted_as") == count) for count in visible.values()}
     return progress.join(summarize(union_all(rows_seen), "stage", **counts), "stage", "left").fillna(0, list(counts))
 
 
+def _left_behind(table: schema.Table) -> str:
+    return f"{table.name}_left_behind"
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -36,14 +36,16 @@ def merge_feed(change: Transaction, feed: DataFrame) -> DataFrame:
     return in_parallel(change.layer.spark, writes)[0]
 
 
-def mark_sold(units: DataFrame, items: DataFrame) -> DataFrame:
-    """Set ``sold_at`` where it is null, from the dated item of lowest id that names the unit, whatever its status.
-
-    ``marked_by`` is that item's id, and null for a unit that was left as it was.
-    """
+def sale_marks(items: DataFrame) -> DataFrame:
+    """Per unit ``id``, the ``sold_at`` offered by the dated item of lowest id (``marked_by``), whatever its status."""
     dated = items.where("inventory_item_id IS NOT NULL AND created_at IS NOT NULL")
     offers = summarize(dated, "inventory_item_id", sold_at=F.min_by("created_at", "id"), marked_by=F.min("id"))
-    return set_once(units, offers.withColumnRenamed("inventory_item_id", "id"), "id", "sold_at")
+    return offers.withColumnRenamed("inventory_item_id", "id")
+
+
+def mark_sold(units: DataFrame, items: DataFrame) -> DataFrame:
+    """Apply the items' ``sale_marks`` where ``sold_at`` is null. ``marked_by`` is null for a unit left as it was."""
+    return set_once(units, sale_marks(items), "id", "sold_at")
 
 
 def screen_items(raw: Shop, numbered_items: DataFrame, numbered_users: DataFrame) -> DataFrame:

@@ -1,27 +1,28 @@
 """Jobs that load, batch and move the shop's tables.
 
-Each reads the layer or folder of Parquet tables at ``data_dir``. A job that stores tables writes them to the layer
-``output``, by default a fresh folder under ``spark.checkpoint.dir``.
+A job reads either the layer or folder of Parquet tables at ``data_dir``, or the CSV files at ``source``: one delivery,
+or a folder of deliveries. A job that stores tables writes them to the layer ``output``, by default a fresh folder under
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schema
 from tillhouse.functions.times import DEFAULT_AS_OF
-from tillhouse.operators.frames import pick, union_all
-from tillhouse.plans import append, batches, incremental, inventory
+from tillhouse.operators.frames import literal_frame, pick, union_all
+from tillhouse.plans import append, batches, bootstrap, incremental, inventory
 from tillhouse.plans.batches import DEFAULT_BATCH_SIZE
 from tillhouse.scratch import pin, scratch_scope
-from tillhouse.session import in_parallel
 from tillhouse.sources.database import Database
+from tillhouse.sources.landing import open_landing
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.shop import open_shop
+from tillhouse.sources.shop import Shop, open_shop
 from tillhouse.sources.sql import run_sql
 
 ORDERS_BY_COUNTRY_AND_STATUS = """
@@ -39,6 +40,26 @@ ORDERS_BY_COUNTRY_AND_STATUS = """
 """
 
 
+def audit_files(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+    """Show what arrived for each required table; with ``strict``, fail after naming all that are missing."""
+    landing = open_landing(spark, source)
+    if strict:
+        bootstrap.require_complete(landing)
+    return bootstrap.audit_deliveries(landing)
+
+
+def bootstrap_files(spark: SparkSession, source: str, output: str | None = None, strict: bool = True) -> DataFrame:
+    """Load all seven tables into an empty raw layer, publishing everything or nothing."""
+    return bootstrap.bootstrap(open_landing(spark, source), Layer(spark, output), strict=strict)
+
+
+def load_files(spark: SparkSession, source: str, tables: str, output: str | None = None) -> DataFrame:
+    """Append the group 'master' or 'transaction', or a comma-separated list of tables, to a raw layer."""
+    selection = tables.split(",") if "," in tables else tables
+    findings = bootstrap.load_tables(open_landing(spark, source), Layer(spark, output), selection)
+    return literal_frame(spark, map(astuple, findings), bootstrap.FINDING_COLUMNS)
+
+
 def user_batches(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Page all users in signup order, giving each an offset and a batch number."""
     return batches.number_users(open_shop(spark, data_dir).users.select("id", "created_at", "email"), batch_size)
@@ -54,6 +75,25 @@ def batch_extract(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_
     return batches.extract_positions(open_shop(spark, data_dir), batch_size)
 
 
+def orders_by_users(spark: SparkSession, data_dir: str, offset: int = 0, size: int | None = None) -> DataFrame:
+    """The whole orders of all known users, or of one page of them, in time order."""
+    shop = open_shop(spark, data_dir)
+    return batches.orders_of_users(shop.orders, _user_ids(shop, offset, size))
+
+
+def order_items_by_orders(spark: SparkSession, data_dir: str, offset: int = 0, size: int | None = None) -> DataFrame:
+    """The whole items of the orders of all known users, or of one page of them, order by order."""
+    shop = open_shop(spark, data_dir)
+    orders = batches.orders_of_users(shop.orders, _user_ids(shop, offset, size))
+    return batches.items_of_orders(shop.items, orders.select("order_id"))
+
+
+def events_by_users(spark: SparkSession, data_dir: str, offset: int = 0, size: int | None = None) -> DataFrame:
+    """The whole events of all known users, or of one page of them, in time order."""
+    shop = open_shop(spark, data_dir)
+    return batches.events_of_users(shop.events, _user_ids(shop, offset, size))
+
+
 def inventory_until(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_AS_OF) -> DataFrame:
     """All inventory received up to a cutoff, numbered in order of receipt."""
     return batches.units_until(open_shop(spark, data_dir).units, cutoff)
@@ -68,12 +108,9 @@ def check_sold_once(spark: SparkSession, data_dir: str, batch_size: int = DEFAUL
 
 def rows_left_behind(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the orders, items and events that no user batch carries, and list them with the reason."""
-    left = batches.left_behind(open_shop(spark, data_dir))
-    with Layer(spark, output).transaction() as change:
-        writes = [partial(change.replace, f"{table.name}_left_behind", rows) for table, rows in left.items()]
-        stored = in_parallel(spark, writes)
+    swept = incremental.sweep(open_shop(spark, data_dir), Layer(spark, output))
     return union_all(
-        pick(rows, table_name=F.lit(table.name), row_id=table.key, reason="reason") for table, rows in zip(left, stored)
+        pick(rows, table_name=F.lit(table.name), row_id=table.key, reason="reason") for table, rows in swept.items()
     )
 
 
@@ -92,6 +129,22 @@ def incremental_load(
     return incremental.rows_per_batch(layer)
 
 
+def load_progress(spark: SparkSession, layer: str, name: str = "operational", reset: bool = False) -> DataFrame:
+    """Show how far a named load into a layer has come, after clearing its progress if asked to."""
+    target = Layer(spark, layer)
+    if reset:
+        incremental.reset_progress(target, name)
+    return literal_frame(spark, [astuple(incremental.progress_of(target, name))], incremental.PROGRESS_COLUMNS)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Finish the operational load, sweep up what no batch carries, and account for every raw row."""
+    shop, layer = open_shop(spark, data_dir), Layer(spark, output)
+    incremental.IncrementalLoad(shop, layer, "operational").run()
+    incremental.sweep(shop, layer)
+    return incremental.reconcile(shop, layer)
+
+
 def incremental_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Interrupt, restart, rerun and reset a batch load, and show the progress and row counts at each stage."""
     return incremental.recovery_drill(open_shop(spark, data_dir), Layer(spark, output))
@@ -149,6 +202,16 @@ def database_transfer(
     return database.read(schema.table_named(table))
 
 
+def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run any SQL on the tables of a layer."""
+    return run_sql(spark, data_dir, statement)
+
+
 def sql_query(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_AS_OF, mark: str = "'") -> DataFrame:
     """Orders by country and status, through SQL with a bound cutoff and a bound text to find in last names."""
     return run_sql(spark, data_dir, ORDERS_BY_COUNTRY_AND_STATUS, {"cutoff": cutoff, "mark": mark})
+
+
+def _user_ids(shop: Shop, offset: int, size: int | None) -> DataFrame:
+    paged = offset > 0 or size is not None
+    return (batches.user_page(shop.users, offset, size or DEFAULT_BATCH_SIZE) if paged else shop.users).select("id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -23,39 +24,45 @@ from tillhouse.scratch import pin
 from tillhouse.sources.shop import Shop
 from tillhouse.warehouse.silver import customer_features
 
+_RIDGE = 1e-3
+
 
 def purchase_propensity(shop: Shop, as_of: datetime, horizon_days: int) -> DataFrame:
     """Each customer's chance of ordering within the horizon, by logistic regression, and past buyers' churn risk."""
     horizon = timedelta(days=horizon_days)
 
-    def ordered_from(start: datetime) -> DataFrame:
-        return _during(shop.orders, start, horizon).select("user_id").distinct().withColumn("outcome", F.lit(1))
+    def orders_from(start: datetime) -> DataFrame:
+        return summarize(_during(shop.orders, start, horizon), "user_id", outcome=F.count("*"))
 
+    training = pin(_customers_at(shop, as_of - horizon, orders_from))
+    scored = _customers_at(shop, as_of, orders_from).withColumn("probability", _learn_chance(training, _features()))
     past_buyer = F.col("order_count") > 0
     return pick(
-        _predict(shop, as_of, horizon, ordered_from, "binomial"),
+        scored,
         "user_id",
         past_buyer=past_buyer,
-        bought=F.col("outcome").isNotNull(),
-        probability="prediction",
-        churn_risk=F.when(past_buyer, 1 - F.col("prediction")),
+        bought=F.col("outcome") > 0,
+        probability="probability",
+        churn_risk=F.when(past_buyer, 1 - F.col("probability")),
     )
 
 
 def lifetime_value(shop: Shop, as_of: datetime, horizon_days: int) -> DataFrame:
-    """Each customer's expected spend over the horizon. Poisson regression keeps it positive and the total unbiased."""
+    """Each customer's expected spend over the horizon: the chance that they spend at all, times how much if they do."""
     horizon = timedelta(days=horizon_days)
 
-    def spent_from(start: datetime) -> DataFrame:
+    def spend_from(start: datetime) -> DataFrame:
         return summarize(_during(shop.items, start, horizon), "user_id", outcome=F.sum("sale_price"))
 
-    past = summarize(shop.items.where(before("created_at", as_of) & not_cancelled()), "user_id", past=F.sum("sale_price"))
+    expected_spend = _learn_amount(pin(_customers_at(shop, as_of - horizon, spend_from)), _features())
+    bought = shop.items.where(before("created_at", as_of) & not_cancelled())
+    past = summarize(bought, "user_id", past_spend=F.sum("sale_price"))
     return pick(
-        _predict(shop, as_of, horizon, spent_from, "poisson").join(past, "user_id", "left"),
+        _customers_at(shop, as_of, spend_from).join(past, "user_id", "left"),
         "user_id",
-        past_spend=amount("past"),
+        past_spend=amount("past_spend"),
         actual_spend=amount("outcome"),
-        predicted_spend="prediction",
+        predicted_spend=expected_spend,
     )
 
 
@@ -63,27 +70,43 @@ def _during(rows: DataFrame, start: datetime, length: timedelta) -> DataFrame:
     return rows.where(~before("created_at", start) & before("created_at", start + length) & not_cancelled())
 
 
-def _predict(
-    shop: Shop, as_of: datetime, horizon: timedelta, outcomes_from: Callable[[datetime], DataFrame], family: str
-) -> DataFrame:
-    """The customers at ``as_of`` with their features, their real ``outcome`` (null for none) and a ``prediction``."""
+def _customers_at(shop: Shop, moment: datetime, outcomes_from: Callable[[datetime], DataFrame]) -> DataFrame:
+    """The customers of that moment with their features, and their ``outcome`` from then on."""
+    customers = customer_features(shop, moment).join(outcomes_from(moment), "user_id", "left")
+    return customers.withColumn("outcome", or_zero("outcome"))
+
+
+def _features() -> list[Column]:
+    amounts = ("tenure_days", "order_count", "spend", "returned_items", "visits", "recent_orders", "recent_visits")
+    silences = (F.coalesce(days, "tenure_days") for days in ("recency_days", "days_since_visit"))
+    return [*map(damped, (*amounts, *silences)), (F.col("order_count") > 0).cast("double")]
 
-    def customers_at(moment: datetime) -> DataFrame:
-        return customer_features(shop, moment).join(outcomes_from(moment), "user_id", "left")
 
-    label = F.greatest(or_zero("outcome").cast("double"), F.lit(0.0))
-    training = pin(customers_at(as_of - horizon).withColumn("label", label))
-    least, greatest = training.agg(F.min("label"), F.max("label")).first()
+def _learn_chance(training: DataFrame, features: list[Column]) -> Column:
+    """An expression for the chance of a positive outcome. With only one kind of outcome to learn from, a constant."""
+    labelled = pick(training, features=array_to_vector(F.array(*features)), label=F.expr("double(outcome > 0)"))
+    least, greatest = labelled.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
-        return customers_at(as_of).withColumn("prediction", F.lit(least or 0.0))
-    features = _feature_vector()
-    estimator = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3)
-    model = estimator.fit(training.withColumn("features", features))
-    return model.transform(customers_at(as_of).withColumn("features", features))
+        return F.lit(least or 0.0)
+    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(labelled)
+    return 1 / (1 + F.exp(-_linear_part(model, features)))
 
 
-def _feature_vector() -> Column:
-    amounts = ("tenure_days", "order_count", "spend", "returned_items", "visits", "recent_orders", "recent_visits")
-    silences = (F.coalesce(days, "tenure_days") for days in ("recency_days", "days_since_visit"))
-    has_ordered = (F.col("order_count") > 0).cast("double")
-    return array_to_vector(F.array(*map(damped, (*amounts, *silences)), has_ordered))
+def _learn_amount(training: DataFrame, features: list[Column]) -> Column:
+    """An expression for the expected outcome, scaled so that the training customers' total comes out right.
+
+    The size of a positive outcome is regressed on a logarithmic scale, where a few huge accounts cannot bend the fit.
+    """
+    positive = training.where("outcome > 0")
+    if positive.isEmpty():
+        return F.lit(0.0)
+    labelled = pick(positive, features=array_to_vector(F.array(*features)), label=F.log("outcome"))
+    size = GeneralizedLinearRegression(regParam=_RIDGE).fit(labelled)
+    unscaled = _learn_chance(training, features) * F.exp(_linear_part(size, features))
+    scale = training.agg(F.sum(F.greatest("outcome", F.lit(0))) / F.sum(unscaled)).first()[0]
+    return unscaled * scale
+
+
+def _linear_part(model, features: list[Column]) -> Column:
+    """A fitted linear model as a plain expression, which scores rows inside generated code."""
+    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))

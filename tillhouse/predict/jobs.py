@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DEFAULT_AS_OF
-from tillhouse.predict import conversion, customers, forecasts, fraud, recommendations, segments
+from tillhouse.operators.frames import pick, union_all
+from tillhouse.predict import conversion, customers, evaluation, forecasts, fraud, recommendations, segments
+from tillhouse.session import in_parallel
+from tillhouse.sources.export import ExportFolder
 from tillhouse.sources.shop import open_shop
 
 DEFAULT_DEMAND_HORIZON = date(2025, 1, 1)
@@ -83,3 +88,20 @@ def order_anomalies(spark: SparkSession, data_dir: str, min_orders: int = 5, dev
 def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learned risk score for each order, from its value, returns, account and browsing."""
     return fraud.order_risk(open_shop(spark, data_dir))
+
+
+def model_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Export how well the purchase, churn and conversion models foresaw what happened from ``as_of`` on."""
+    customer_scores, visit_scores = in_parallel(
+        spark, [partial(model, spark, data_dir, as_of) for model in (purchase_propensity, conversion_model)]
+    )
+    outcomes = "stack(2, 'purchase', bought, probability, 'churn', NOT bought, churn_risk) AS (model, outcome, probability)"
+    scored = union_all(
+        [
+            customer_scores.selectExpr(outcomes).where("probability IS NOT NULL"),
+            pick(visit_scores, "probability", model=F.lit("conversion"), outcome="converted"),
+        ]
+    )
+    return ExportFolder(spark, output).publish("model_dashboard", evaluation.scorecard(scored))

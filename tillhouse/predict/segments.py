@@ -55,9 +55,10 @@ def quintile_segments(items: DataFrame, as_of: datetime) -> DataFrame:
 def learned_clusters(items: DataFrame, as_of: datetime, clusters: int) -> DataFrame:
     """Group buyers by k-means on the standardised logarithms of their three measures."""
     buyers = pin(buyer_measures(items, as_of))
-    if buyers.isEmpty():
+    point = F.array(*map(damped, ("recency_days", "frequency", "spend")))
+    if not buyers.agg(F.min(point) != F.max(point)).first()[0]:
         return buyers.withColumn("cluster", F.lit(0))
-    points = buyers.withColumn("point", array_to_vector(F.array(*map(damped, ("recency_days", "frequency", "spend")))))
+    points = buyers.withColumn("point", array_to_vector(point))
     scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
     model = KMeans(k=clusters, seed=1, maxIter=40, tol=0.01, predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select(*buyers.columns, "cluster")

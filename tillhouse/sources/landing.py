@@ -17,6 +17,9 @@ from tillhouse.schema import TABLES, Table
 from tillhouse.sources.csv_records import data_records, file_lines
 from tillhouse.sources.shop import DELIVERY
 
+LINE_ENDING_SETTING = "spark.tillhouse.lineEnding"
+_LINE_ENDINGS = {"lf": "\n", "crlf": "\r\n"}
+
 # Shorter names under which exports often carry three of the tables.
 _OTHER_FILE_NAMES = {"shop_users": "users", "shop_orders": "orders", "web_events": "events"}
 
@@ -24,21 +27,13 @@ _OTHER_FILE_NAMES = {"shop_users": "users", "shop_orders": "orders", "web_events
 class Landing:
     """The deliveries in the folder ``root``, or only the named ones. All of them go through a job together."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, deliveries: Sequence[str] | None = None, line_ending: str = "\n"
-    ):
+    def __init__(self, spark: SparkSession, root: str, deliveries: Sequence[str] | None = None):
         self.spark = spark
-        self.line_ending = line_ending
+        self.line_ending = _LINE_ENDINGS[spark.conf.get(LINE_ENDING_SETTING, "lf")]
         self._root = Folder(spark, root)
         self.deliveries = self._root.children() if deliveries is None else list(deliveries)
         self._entries = {delivery: set(self._root.children(delivery)) for delivery in self.deliveries}
 
-    @classmethod
-    def single(cls, spark: SparkSession, folder: str, line_ending: str = "\n") -> Landing:
-        """The one delivery in ``folder``."""
-        parent, _, name = Folder(spark, folder).path.rpartition("/")
-        return cls(spark, f"{parent}/", [name], line_ending)
-
     def expected(self, tables: Sequence[Table] = TABLES) -> DataFrame:
         """One row per delivery and table, whether or not anything arrived."""
         pairs = [(delivery, table.name) for delivery in self.deliveries for table in tables]
@@ -92,6 +87,16 @@ class Landing:
         }
 
 
+def open_landing(spark: SparkSession, source: str) -> Landing:
+    """``source`` as one delivery if it holds any table's files itself, or nothing; else as a folder of deliveries."""
+    folder = Folder(spark, source)
+    entries = set(folder.children())
+    if entries and all(entries.isdisjoint(_entry_names(table)) for table in TABLES):
+        return Landing(spark, source)
+    parent, _, name = folder.path.rpartition("/")
+    return Landing(spark, f"{parent}/", [name])
+
+
 def _entry_names(table: Table) -> set[str]:
     names = {table.name, _OTHER_FILE_NAMES.get(table.name, table.name)}
     return {name + suffix for name in names for suffix in ("", ".csv", ".csv.gz")}

@@ -13,6 +13,8 @@ deletes nothing. A layer takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
+import re
 from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass, field
@@ -21,14 +23,18 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentCommitError, TillhouseError, UnknownTableError
 from tillhouse.files import Folder, literal_path
 from tillhouse.operators.frames import literal_frame
 from tillhouse.scratch import fresh_folder
 
+_log = logging.getLogger(__name__)
+
 _PARTITION = "part"
 _UNPARTITIONED = ""
+_WRITTEN_HERE = re.compile(r"[^/]+/[0-9a-f]{32}(/|$)")
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,10 @@ class TableFiles:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def folders(self) -> list[str]:
+        return [folder for folders in self.partitions.values() for folder in folders]
+
     def only(self, labels: Collection[str]) -> TableFiles:
         kept = {label: folders for label, folders in self.partitions.items() if label in labels}
         return TableFiles(self.columns, kept)
@@ -105,7 +115,7 @@ class Layer:
 
     def locations(self, files: TableFiles) -> list[str]:
         """The full paths of the folders, for tools that read them directly."""
-        return [f"{self.path}/{folder}" for folders in files.partitions.values() for folder in folders]
+        return [f"{self.path}/{folder}" for folder in files.folders]
 
     def transaction(self) -> Transaction:
         return Transaction(self)
@@ -116,6 +126,25 @@ class Layer:
             change.replace(table, rows)
         return change.read(table)
 
+    def compact(self, table: str) -> None:
+        """Rewrite the partitions that many small appends have spread over several folders."""
+        with self.transaction() as change:
+            files = change.tables[table]
+            for label, folders in files.partitions.items():
+                if len(folders) > 1:
+                    rows = self.scan(files.only([label])).hint("rebalance")
+                    change.replace(table, rows, F.lit(label) if label else None, [label], gather=False)
+
+    def unused_folders(self) -> list[str]:
+        """What replaced tables, rejected deliveries and stopped jobs left behind, for a retention policy to remove."""
+        used = {name for files in self.snapshot().tables.values() for name in files.folders}
+        writes = [f"{table}/{write}" for table in self.folder.children() for write in self.folder.children(table)]
+        unused = []
+        for write in sorted(set(writes) - used):
+            partitions = [f"{write}/{child}" for child in self.folder.children(write)]
+            unused += [write] if used.isdisjoint(partitions) else [name for name in partitions if name not in used]
+        return [f"{self.path}/{name}" for name in unused if _WRITTEN_HERE.match(name)]
+
     def reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
@@ -220,6 +249,7 @@ class Transaction:
         if not self.layer.folder.create_text(_commit_file(self._version), text):
             self.discard()
             raise ConcurrentCommitError(f"{self.layer.path} changed during this job; run it again")
+        _log.info("committed version %d of %s", self._version, self.layer.path)
 
     def discard(self) -> None:
         """Remove the folders that this transaction wrote."""

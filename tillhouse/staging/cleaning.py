@@ -27,14 +27,15 @@ def convert(rows: DataFrame, table: Table) -> DataFrame:
     An invalid field becomes null and is named in ``bad_columns``. A row with none is ``accepted``; the others keep
     their text in the struct ``original``.
     """
-    texts = {
-        f"_text_{field.name}": F.expr(field.name if field.type == TEXT else f"nullif(trim({field.name}), '')")
+    sources = {
+        field.name: f"original.{field.name}" if field.type == TEXT else f"nullif(trim(original.{field.name}), '')"
         for field in table.fields
     }
-    typed = rows.withColumns({**texts, "original": F.struct(*table.columns)}).withColumns(
-        {field.name: converted(field, f"_text_{field.name}", lenient=True) for field in table.fields}
+    checked = (
+        rows.withColumn("original", F.struct(*table.columns))
+        .withColumns({field.name: converted(field, sources[field.name], lenient=True) for field in table.fields})
+        .withColumn("bad_columns", failed_columns(sources))
     )
-    checked = typed.withColumn("bad_columns", failed_columns(table, "_text_"))
     accepted = F.col("bad_columns") == ""
     return pick(checked, *rows.columns, "bad_columns", accepted=accepted, original=F.when(~accepted, F.col("original")))
 

@@ -1,4 +1,4 @@
-"""Jobs that clean incoming tables. ``data_dir`` and ``output`` are as in ``plans.jobs``."""
+"""Jobs that clean incoming tables. The folders are as in ``plans.jobs``."""
 
 from __future__ import annotations
 
@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from tillhouse import schema
 from tillhouse.functions.text import lower_case, upper_case
+from tillhouse.sources.landing import open_landing
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import open_shop
-from tillhouse.staging import cleaning
-from tillhouse.staging.deliveries import quarantine_of
+from tillhouse.staging import cleaning, deliveries
 
 USER_TEXT_CASE = {"email": lower_case, "traffic_source": lower_case, "gender": upper_case, "country": upper_case}
 REQUIRED_USER_VALUES = ("email", "created_at")
 USER_DEFAULTS = dict.fromkeys(("gender", "city", "state", "country", "traffic_source"), "Unknown")
 
 
+def stage_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Clean every delivered table from CSV to Parquet, and count what became of its records."""
+    landing, layer = open_landing(spark, source), Layer(spark, output)
+    deliveries.stage(landing, layer)
+    return deliveries.staging_report(landing, layer)
+
+
 def stage_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the text of the user export: trim, collapse white space, fix case, and make blanks null."""
     texts = [field.name for field in schema.USERS.fields if field.type == schema.TEXT]
@@ -26,7 +33,7 @@ def stage_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_convert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert the user export to its declared types; store the accepted rows and quarantine the others."""
-    table, quarantine = schema.USERS.name, quarantine_of(schema.USERS)
+    table, quarantine = schema.USERS.name, deliveries.quarantine_of(schema.USERS)
     rows = cleaning.convert(open_shop(spark, data_dir)["landing_users"], schema.USERS)
     layer = Layer(spark, output)
     with layer.transaction() as change:

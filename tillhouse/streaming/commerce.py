@@ -38,12 +38,12 @@ def daily_revenue(items: DataFrame, products: DataFrame, layer: Layer, period: s
         described = per_product.join(pick(products, "category", product_id="id"), "product_id", "left")
         return summarize(described, *key, units=F.sum("units"), revenue=sum_money("revenue"))
 
-    def apply(change: Transaction, changed_days: DataFrame, _: int) -> None:
-        _add_to_totals(change, REVENUE, changed_days, key, by_period("sale_date", period))
+    def apply(change: Transaction, batch: DataFrame, _: int) -> None:
+        _add_to_totals(change, REVENUE, pin(takings(batch), layer.spark), key, by_period("sale_date", period))
 
     dated_sales = items.where(retail.is_sale() & F.col("created_at").isNotNull())
     sales = pick(dated_sales, "product_id", "sale_price", sale_date=day_of("created_at"))
-    return LayerStream("daily_revenue", sales, layer, apply, prepare=takings)
+    return LayerStream("daily_revenue", sales, layer, apply)
 
 
 def stock_levels(receipts: DataFrame, items: DataFrame, layer: Layer) -> LayerStream:
@@ -58,6 +58,7 @@ def stock_levels(receipts: DataFrame, items: DataFrame, layer: Layer) -> LayerSt
         return summarize(facts, "id", **{column: F.max(column) for column in (*shelf, "received", "named")})
 
     def apply(change: Transaction, batch: DataFrame, _: int) -> None:
+        batch = pin(per_unit(batch), layer.spark)
         logged = change.read(UNIT_FACTS, labels_of(batch, by_id("id")), like=batch).join(batch, "id", "left_semi")
         earlier = pick(per_unit(logged), "id", was=F.struct(*shelf, "received", "named"))
         units = pick(
@@ -83,7 +84,7 @@ def stock_levels(receipts: DataFrame, items: DataFrame, layer: Layer) -> LayerSt
         pick(receipts, "id", "product_id", warehouse_id="product_distribution_center_id", received=yes, named=no),
         pick(items.where("inventory_item_id IS NOT NULL"), id="inventory_item_id", received=no, named=yes),
     ]
-    return LayerStream("stock_levels", union_all(facts), layer, apply, prepare=per_unit)
+    return LayerStream("stock_levels", union_all(facts), layer, apply)
 
 
 def match_checkouts(
@@ -99,6 +100,7 @@ def match_checkouts(
     tolerance = F.expr(f"INTERVAL {minutes} MINUTES")
 
     def apply(change: Transaction, batch: DataFrame, _: int) -> None:
+        batch = pin(batch, layer.spark)
         time = F.coalesce("ordered_at", "event_at")
         nearby = labels_of(batch, *(by_period(edge, period) for edge in (time - tolerance, time, time + tolerance)))
         new_orders = batch.where("order_id IS NOT NULL")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schema
+from tillhouse.sources.landing import Landing
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import open_shop
 from tillhouse.streaming import clickstream, commerce, customers
@@ -28,6 +29,11 @@ def stream_customers(
     return customers.rows_per_customer(stream.drain())
 
 
+def stream_event_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Ingest the CSV files in ``<source>/<delivery>/web_events``, each once, quarantining bad records."""
+    return clickstream.ingested_files(clickstream.ingest_files(Landing(spark, source), Layer(spark, output)).drain())
+
+
 def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each website event once, however often and however late it is re-sent."""
     stream = clickstream.deduplicate_events(arriving(spark, data_dir, schema.EVENTS), Layer(spark, output))

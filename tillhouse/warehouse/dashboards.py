@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import retail
+from tillhouse.functions.geography import kilometres_between, position
 from tillhouse.functions.measures import amount, or_zero, ratio, sum_counts, sum_money
-from tillhouse.functions.times import month_of
+from tillhouse.functions.times import (
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    before,
+    calendar_days,
+    day_of,
+    elapsed_micros,
+    month_of,
+)
 from tillhouse.operators.frames import pick, summarize, union_all, with_subtotals
+from tillhouse.operators.skew import lookup
 from tillhouse.sources.shop import Shop
-from tillhouse.warehouse.silver import margin, with_product
+from tillhouse.warehouse.silver import margin, visits, with_product, with_warehouse
 
 _PRODUCT_PAGE = "/product/"
 
@@ -76,5 +88,93 @@ def product_summary(shop: Shop) -> DataFrame:
     )
 
 
-def _monthly(rows: DataFrame, **measures) -> DataFrame:
+def acquisition_summary(shop: Shop, activation_days: int = 30) -> DataFrame:
+    """Per signup month and traffic source: who ever bought, who did within ``activation_days``, and their revenue."""
+    sales = shop.items.where(retail.is_sale())
+    buyers = summarize(sales, "user_id", first_sale_at=F.min("created_at"), spend=sum_money("sale_price"))
+    customers = pick(shop.users.where("created_at IS NOT NULL"), "created_at", "traffic_source", user_id="id")
+    cohorts = summarize(
+        customers.join(buyers, "user_id", "left"),
+        month_of("created_at").alias("signup_month"),
+        "traffic_source",
+        signups=F.count("*"),
+        buyers=F.count("spend"),
+        activated=F.count_if(calendar_days("created_at", "first_sale_at") <= activation_days),
+        revenue=sum_money("spend"),
+    )
+    rates = {"activation_rate": ratio("activated", "signups"), "revenue_per_signup": ratio("revenue", "signups")}
+    return cohorts.withColumns(rates)
+
+
+def sales_bridge(shop: Shop) -> DataFrame:
+    """Per month and department, the ordered value split into what was cancelled, returned and kept as revenue."""
+    items = with_product(shop.items.where("created_at IS NOT NULL"), shop.products, "department", "cost")
+    price = F.col("sale_price")
+    return summarize(
+        items,
+        month_of("created_at").alias("month_start"),
+        "department",
+        ordered_value=sum_money(price),
+        cancelled_value=sum_money(F.when(~retail.not_cancelled(), price)),
+        returned_value=sum_money(F.when(retail.not_cancelled() & retail.is_returned(), price)),
+        revenue=sum_money(F.when(retail.is_sale(), price)),
+        margin=sum_money(F.when(retail.is_sale(), margin())),
+    )
+
+
+def stock_cover(units: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
+    """Per warehouse and category, how long the stock lasts at the pace of the last ``days``, and what has sold out.
+
+    A product has sold out of a warehouse if it sold from there in that time and has no unit left there.
+    """
+    recently_sold = before("sold_at", as_of) & ~before("sold_at", as_of - timedelta(days=days))
+    placed = pick(units, "*", warehouse_id="product_distribution_center_id", category="product_category")
+    shelf = ("warehouse_id", "category")
+    products = summarize(
+        placed, *shelf, "product_id", held=F.count_if(retail.on_hand(as_of)), sold=F.count_if(recently_sold)
+    )
+    return summarize(
+        products.where("held + sold > 0"),
+        *shelf,
+        units_on_hand=F.sum("held"),
+        units_sold=F.sum("sold"),
+        days_of_cover=ratio(F.sum("held") * days, F.sum("sold")),
+        sold_out_products=F.count(F.when(F.col("held") == 0, F.col("product_id"))),
+    )
+
+
+def shipping_by_distance(shop: Shop, band_km: int = 2500) -> DataFrame:
+    """Shipped items per warehouse and band of distance to the customer, which is null without sound coordinates."""
+    shipped = shop.items.where("shipped_at IS NOT NULL")
+    homes = pick(shop.users, user_id="id", home=position("latitude", "longitude"))
+    origins = pick(shop.warehouses, warehouse_id="id", origin=position("latitude", "longitude"))
+    routes = with_warehouse(lookup(shipped, homes, "user_id", spread_by="id"), shop.units, keys_from=shipped)
+    routes = lookup(routes, origins, "warehouse_id", "inner", spread_by="id")
+    in_transit = F.when(F.expr("delivered_at >= shipped_at"), elapsed_micros("shipped_at", "delivered_at"))
+    return summarize(
+        routes.withColumn("km", kilometres_between("origin", "home")),
+        "warehouse_id",
+        (F.floor(F.col("km") / band_km) * band_km).alias("from_km"),
+        item_count=F.count("*"),
+        mean_km=F.avg("km"),
+        mean_transit_hours=F.avg(in_transit) / MICROS_PER_HOUR,
+        return_rate=ratio(F.count("returned_at"), F.count("*")),
+    )
+
+
+def visit_quality(events: DataFrame) -> DataFrame:
+    """Per day and source: visits, their mean length, and the shares that bounce, abandon a cart and purchase."""
+    return summarize(
+        visits(events).where("started_at IS NOT NULL"),
+        day_of("started_at").alias("visit_date"),
+        "traffic_source",
+        visits=F.count("*"),
+        mean_minutes=F.avg(elapsed_micros("started_at", "ended_at")) / MICROS_PER_MINUTE,
+        bounce_rate=ratio(F.count_if(F.col("event_count") == 1), F.count("*")),
+        abandonment_rate=ratio(F.count_if(F.expr("carted AND NOT purchased")), F.count_if("carted")),
+        conversion_rate=ratio(F.count_if("purchased"), F.count("*")),
+    )
+
+
+def _monthly(rows: DataFrame, **measures: Column) -> DataFrame:
     return summarize(rows.where("created_at IS NOT NULL"), month_of("created_at").alias("month_start"), **measures)

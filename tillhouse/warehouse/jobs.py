@@ -1,4 +1,4 @@
-"""Jobs that build the silver, gold and export layers. ``data_dir`` and ``output`` are as in ``plans.jobs``."""
+"""Jobs that build the silver, gold and export layers. The folders are as in ``plans.jobs``."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DEFAULT_AS_OF, time_literal
+from tillhouse.scratch import fresh_folder
 from tillhouse.sources.export import ExportFolder
+from tillhouse.sources.landing import open_landing
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import open_shop
-from tillhouse.warehouse import dashboards, gold, silver
+from tillhouse.warehouse import dashboards, flow, gold, silver
 
 
 def silver_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,3 +68,39 @@ def product_dashboard(spark: SparkSession, data_dir: str, output: str | None = N
     """Export page views, sales, returns and unsold stock per product as CSV."""
     summary = dashboards.product_summary(open_shop(spark, data_dir))
     return ExportFolder(spark, output).publish("product_dashboard", summary)
+
+
+def customer_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export, per signup month and traffic source, how many new customers went on to buy and what they are worth."""
+    summary = dashboards.acquisition_summary(open_shop(spark, data_dir))
+    return ExportFolder(spark, output).publish("customer_dashboard", summary)
+
+
+def sales_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export, per month and department, the way from ordered value through cancellations and returns to margin."""
+    return ExportFolder(spark, output).publish("sales_dashboard", dashboards.sales_bridge(open_shop(spark, data_dir)))
+
+
+def inventory_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Export, per warehouse and category, the days that the stock will last and the products that have sold out."""
+    summary = dashboards.stock_cover(open_shop(spark, data_dir).units, as_of)
+    return ExportFolder(spark, output).publish("inventory_dashboard", summary)
+
+
+def logistics_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export, per warehouse and distance to the customer, the transit time and the return rate."""
+    summary = dashboards.shipping_by_distance(open_shop(spark, data_dir))
+    return ExportFolder(spark, output).publish("logistics_dashboard", summary)
+
+
+def website_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export, per day and traffic source, the bounce, cart abandonment and conversion rates of visits."""
+    summary = dashboards.visit_quality(open_shop(spark, data_dir).events)
+    return ExportFolder(spark, output).publish("website_dashboard", summary)
+
+
+def revenue_from_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Take delivered CSV files through staging, validation, silver and gold to a monthly revenue export."""
+    return flow.run_flow(open_landing(spark, source), output or fresh_folder(spark, "flow"))
