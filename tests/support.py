@@ -9,14 +9,17 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 import tillhouse
 from tillhouse import schema
+from tillhouse.sources.layer import Transaction
 
 # Settings under which small tables take the paths meant for huge ones: no broadcasts, and tiny group limits.
 AS_IF_HUGE = {
@@ -70,6 +73,14 @@ def write_shop(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_delivery(folder: Path, **tables: Sequence[str]) -> str:
+    """Write one CSV file per table from its records."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, records in tables.items():
+        (folder / f"{name}.csv").write_bytes("".join(f"{record}\n" for record in ["header", *records]).encode())
+    return str(folder)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return _in_order(map(tuple, result.select(*columns or "*").collect()))
@@ -116,6 +127,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_before_commit(after: int = 0) -> Iterator[None]:
+    """Let ``after`` commits through, then die at the next as a killed process would: with its files left lying."""
+    commit, survivors = Transaction.commit, iter(range(after))
+
+    def commit_or_die(change: Transaction) -> None:
+        if next(survivors, None) is None:
+            raise RuntimeError("simulated crash")
+        commit(change)
+
+    with mock.patch.object(Transaction, "commit", commit_or_die), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def _in_order(rows) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, 0 if isinstance(value, float) or value is None else value) for value in row]
