@@ -15,12 +15,14 @@ from tests.support import arrow_table, write_shop
 from tillhouse import schema
 from tillhouse.schema import Field
 
-LABELS = ["a", "A", "a ", "", " ", "b,c", 'say "hi"', "two\nlines", "cr\r\nlf\r", "\\", "#", "Ünknown", "O'Neil", "😀", "～"]
+LABELS = ["a", "A", "a ", "", " ", "b,c", 'say "hi"', "two\nlines", "cr\r\nlf\r", "\\", "#"]
+LABELS += ["Ünknown", "O'Neil", "😀", "～"]
 STATUSES = ["Complete", "Complete", "Shipped", "Returned", "Cancelled", " cancelled ", "cancelled\t", ""]
 EVENT_TYPES = ["home", "product", "product", "cart", "cart", "purchase", "Purchase", "", "home>cart"]
 URIS = ["/", "/?x", "/cart", "/product/1", "/product/1?a?b", "/product/01", "/product/-1", "/product/2 ", "", "?"]
 PRICES = ["0.00", "-5.00", "0.01", "10.00", "10.00", "19.99", "250.00", "9999.99"]
-NUMBER_TEXTS = ["1", " +7 ", "-0", "12.0", "12.5", "12.", ".5", "1e3", "1E999", "40000", "9" * 19, "1,5", "", "  ", "\t1"]
+NUMBER_TEXTS = ["1", " +7 ", "-0", "12.0", "12.5", "12.", ".5"]
+NUMBER_TEXTS += ["1e3", "1E999", "40000", "9" * 19, "1,5", "", "  ", "\t1"]
 TIME_TEXTS = [
     "2024-02-29",
     "2023-02-29",
@@ -97,7 +99,8 @@ class _Generator:
         if field.name == "session_id":
             return "hot" if self.random.random() < 1 / 3 else "s" * self.random.randrange(self.size * 8)
         if field.name == "email":
-            return choose(["", "no-at", " U{}@Example.test", "u{}@example.test"]).format(self.random.randrange(self.size))
+            pattern = choose(["", "no-at", " U{}@Example.test", "u{}@example.test"])
+            return pattern.format(self.random.randrange(self.size))
         if field.name in ("sold_at", "returned_at") and self.random.random() < 0.6:
             return None
         by_name = {"status": STATUSES, "event_type": EVENT_TYPES, "uri": URIS}

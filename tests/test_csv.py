@@ -68,7 +68,7 @@ def test_invalid_fields_are_named(spark, tmp_path):
 
 
 def test_cleaning_comes_before_conversion(spark, tmp_path):
-    (record,) = read_warehouses(spark, tmp_path, HEADER + '\t1.0," a  \nb ","",\n', clean=True).collect()
+    (record,) = read_warehouses(spark, tmp_path, HEADER + '\t1.0," a \u00a0\nb ","",\n', clean=True).collect()
     assert (record.verdict, record.id, record.name, record.latitude) == ("good", 1, "a b", None)
 
 
@@ -91,8 +91,8 @@ def test_paths_name_the_delivery_table_and_file(spark, tmp_path):
 
 
 CONVERSIONS = {
-    Field("n", "smallint"): {" +007 ": 7, "-32768": -32768, "32768": None, "1.0": None, "1\n": None, "٣": None, "": None},
-    Field("n", "bigint"): {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "\t1": None},
+    Field("n", "smallint"): {" +007 ": 7, "-32768": -32768, "32768": None, "1.0": None, "1\n": None, "": None},
+    Field("n", "bigint"): {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "٣": None, "\t1": None},
     Field("n", "double"): {"-1.5E+2": -150.0, "1e999": None, "NaN": None, "1.5f": None, ".5": None, "5.": None},
     Field("n", schema.MONEY): {
         "2.345": Decimal("2.35"),

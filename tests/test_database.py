@@ -62,6 +62,18 @@ def test_sql_parameters_are_only_values(spark, layer):
     hostile = "' OR '1'='1"
     layer.publish("shop_users", frame(spark, schema.USERS, {"id": 1, "city": hostile}, {"id": 2, "city": "x"}))
     assert rows_of(run_sql(spark, layer.path, "SELECT id FROM shop_users WHERE city = ?", [hostile])) == [(1,)]
-    nothing = run_sql(spark, layer.path, "SELECT id, city FROM SHOP_USERS WHERE created_at < :t", {"t": at("2024-01-01")})
+    statement = "SELECT id, city FROM SHOP_USERS WHERE created_at < :t"
+    nothing = run_sql(spark, layer.path, statement, {"t": at("2024-01-01")})
     assert (nothing.columns, nothing.count()) == (["id", "city"], 0)
     assert not spark.catalog.tableExists("shop_users")
+
+
+def test_sql_may_have_its_own_clauses_and_leaves_the_session_s_views_alone(spark, layer):
+    layer.publish("numbers", spark.range(3))
+    spark.range(9).createTempView("numbers")
+    try:
+        statement = "WITH doubled AS (SELECT 2 * id AS n FROM numbers) SELECT n FROM doubled ORDER BY n DESC -- end;"
+        assert [row.n for row in run_sql(spark, layer.path, statement).collect()] == [4, 2, 0]
+        assert spark.table("numbers").count() == 9
+    finally:
+        spark.catalog.dropTempView("numbers")

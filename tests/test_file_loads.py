@@ -120,7 +120,12 @@ def test_staging_accounts_for_every_record_and_can_be_rerun(spark, tmp_path, lay
 
 
 def test_the_flow_keeps_deliveries_apart_and_recovers_by_rerunning(spark, tmp_path):
-    items = ["1,1,,1,,,2024-02-03,,,,7", "2,9,,1,,,2024-02-03,,,,1", "3,1,,1,, CANCELLED ,2024-02-03,,,,1", "4,1,,1,,,,,,,1"]
+    items = [
+        "1,1,,1,,,2024-02-03,,,,7",
+        "2,9,,1,,,2024-02-03,,,,1",
+        "3,1,,1,, CANCELLED ,2024-02-03,,,,1",
+        "4,1,,1,,,,,,,1",
+    ]
     write_delivery(tmp_path / "in" / "a", **SOUND | {"shop_orders": ["1,,,,,,,,", "9,,,,,,,,"]})
     write_delivery(tmp_path / "in" / "b", **SOUND | {"products": ["1,,,,,,,,"], "order_items": items})
     landing, output = open_landing(spark, str(tmp_path / "in")), str(tmp_path / "out")

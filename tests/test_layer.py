@@ -28,7 +28,8 @@ def test_tables_and_progress_appear_together(spark, layer):
     with pytest.raises(UnknownTableError):
         layer.read("a")
     change.commit()
-    assert (ids(layer.read("a")), ids(layer.read("b")), layer.snapshot().progress) == ([0], [0, 1], {"load": {"step": 1}})
+    assert (ids(layer.read("a")), ids(layer.read("b"))) == ([0], [0, 1])
+    assert layer.snapshot().progress == {"load": {"step": 1}}
 
 
 def test_a_failed_transaction_leaves_nothing(spark, layer):
@@ -84,8 +85,9 @@ def test_the_latest_of_many_commits_is_found(layer):
 
 
 def test_exports_read_back_unchanged(spark, tmp_path):
-    texts = [None, *LABELS, '""', "\r", "\n", "null", "\\N", '\\"', "\t x \t", "﻿a", "a\0b"]
-    rows = literal_frame(spark, [(text, at("2024-03-10 02:30:00.000001")) for text in texts], "t string, at timestamp_ntz")
+    texts = [None, *LABELS, '""', "\r", "\n", "null", "\\N", '\\"', "\t x \t", "\ufeffa", "a\0b"]
+    time = at("2024-03-10 02:30:00.000001")
+    rows = literal_frame(spark, [(text, time) for text in texts], "t string, at timestamp_ntz")
     export = ExportFolder(spark, str(tmp_path))
     assert rows_of(export.publish("texts", rows)) == rows_of(rows)
     assert all(path.read_bytes().startswith(b"t,at\n") for path in tmp_path.glob("texts/*/*.csv"))

@@ -39,7 +39,8 @@ def purchases(data_dir: str) -> tuple[dict, dict]:
 def test_propensity_is_calibrated_and_beats_recency(spark):
     data_dir = sample_shop("sf0.1")
     scores = jobs.purchase_propensity(spark, data_dir).toPandas()
-    sql = f"SELECT user_id, epoch(max(created_at)) FROM shop_orders WHERE created_at < '2024-07-01' AND {STANDING} GROUP BY 1"
+    sql = f"""SELECT user_id, epoch(max(created_at)) FROM shop_orders
+              WHERE created_at < '2024-07-01' AND {STANDING} GROUP BY user_id"""
     recency = scores.user_id.map(dict(query(data_dir, sql))).fillna(0)
     assert area_under_roc(scores.bought, scores.probability) > area_under_roc(scores.bought, recency) + 0.03
     assert scores.probability.mean() == pytest.approx(scores.bought.mean(), rel=0.2)
@@ -130,14 +131,16 @@ def test_planted_fraud_gets_the_highest_risk(spark, tmp_path):
     for user in range(63):
         suspect = user >= 60
         email = "ring@example.test" if suspect else f"{user}@example.test"
-        tables["shop_users"].append({"id": user, "email": email, "created_at": "2024-03-01" if suspect else "2022-01-01"})
+        signup = "2024-03-01" if suspect else "2022-01-01"
+        tables["shop_users"].append({"id": user, "email": email, "created_at": signup})
         for turn in range(3):
             key, time = user * 3 + turn, at("2024-03-01") + timedelta(days=0 if suspect else 20 * turn)
             price = "900" if suspect or key == 0 else str(20 + key % 30)
             returned_at = time if suspect or key % 17 == 1 else None
             tables["shop_orders"].append({"order_id": key, "user_id": user, "created_at": time})
             tables["order_items"].append({"id": key, "order_id": key, "sale_price": price, "returned_at": returned_at})
-            tables["web_events"].append({"id": key, "user_id": user, "created_at": time, "ip_address": f"192.0.2.{key}"})
+            address = f"192.0.2.{key}"
+            tables["web_events"].append({"id": key, "user_id": user, "created_at": time, "ip_address": address})
     orders = jobs.fraud_risk_model(spark, write_shop(tmp_path, **tables)).toPandas().set_index("order_id")
     assert set(orders.nlargest(9, "risk_score").user_id) == {60, 61, 62}
     assert orders.main_signal[0] == "value_over_usual"
@@ -145,7 +148,7 @@ def test_planted_fraud_gets_the_highest_risk(spark, tmp_path):
 
 def test_every_odd_order_gets_one_risk_score(spark, awkward_shop):
     orders = jobs.fraud_risk_model(spark, awkward_shop).toPandas()
-    assert sorted(orders.order_id) == [key for (key,) in query(awkward_shop, "SELECT order_id FROM shop_orders ORDER BY 1")]
+    assert sorted(orders.order_id) == sorted(key for (key,) in query(awkward_shop, "SELECT order_id FROM shop_orders"))
     assert orders.risk_score.between(0, 1).all()
 
 
@@ -154,9 +157,10 @@ def test_the_scorecard_equals_brute_force(spark):
     scores = pd.Series(chance.integers(0, 21, 300) / 20)
     outcomes = pd.Series(chance.random(300)) < scores
     rows = [("m", bool(outcome), score) for outcome, score in zip(outcomes, scores)]
-    (card,) = evaluation.scorecard(literal_frame(spark, rows, "model string, outcome boolean, probability double")).collect()
-    brier_score = ((scores - outcomes) ** 2).mean()
-    assert card[1:] == pytest.approx((300, outcomes.mean(), scores.mean(), brier_score, area_under_roc(outcomes, scores)))
+    scored = literal_frame(spark, rows, "model string, outcome boolean, probability double")
+    (card,) = evaluation.scorecard(scored).collect()
+    brier_score, area = ((scores - outcomes) ** 2).mean(), area_under_roc(outcomes, scores)
+    assert card[1:] == pytest.approx((300, outcomes.mean(), scores.mean(), brier_score, area))
 
 
 def test_the_model_dashboard_covers_three_models_on_odd_rows(spark, awkward_shop):

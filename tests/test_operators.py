@@ -79,7 +79,8 @@ def test_quantiles_are_exact(spark):
         "crowded": [10**12 + chance.randrange(50) for _ in range(200)],
         "single": [0],
     }
-    rows = literal_frame(spark, [(name, value) for name in groups for value in [*groups[name], None]], "g string, v bigint")
+    values = [(name, value) for name in groups for value in [*groups[name], None]]
+    rows = literal_frame(spark, values, "g string, v bigint")
     found = interpolated_quantiles(rows, ["g"], "v", median=Fraction(1, 2), p90=Fraction(9, 10)).collect()
     expected = {name: pytest.approx(np.quantile(values, [0.5, 0.9]), abs=1e-3) for name, values in groups.items()}
     assert {row.g: [row.median, row.p90] for row in found} == expected
@@ -110,7 +111,7 @@ def members_of(spark, baskets):
 def test_item_sets_equal_brute_force(spark):
     chance = random.Random(4)
     baskets = [chance.sample(range(-2, 9), chance.choice([1, 2, 3, 3, 5, 6])) for _ in range(70)]
-    counts = Counter(items for basket in baskets for size in range(2, 7) for items in combinations(sorted(basket), size))
+    counts = Counter(items for basket in baskets for n in range(2, 7) for items in combinations(sorted(basket), n))
     expected = sorted((list(items), count) for items, count in counts.items() if count >= 3)
     assert max(len(items) for items, _ in expected) > 2
     assert rows_of(itemsets.frequent_itemsets(members_of(spark, baskets), 3)) == expected

@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import arrow_table, assert_matches_sql, at, crash_before_commit, job_sql, rows_of
 from tillhouse import schema
+from tillhouse.errors import TillhouseError
 from tillhouse.streaming import clickstream, commerce, jobs
 from tillhouse.streaming.runner import arriving
 
@@ -78,6 +79,12 @@ def test_a_late_event_joins_two_sessions_across_months(spark, tmp_path, layer):
     assert layer.files(clickstream.SESSIONS).partitions["2024-06-01"] == june
 
 
+def test_a_restart_with_another_partitioning_is_refused(spark, tmp_path, layer):
+    assert jobs.stream_event_dedup(spark, str(tmp_path), layer.path).isEmpty()
+    with pytest.raises(TillhouseError, match="was built with"):
+        jobs.stream_event_dedup(spark, str(tmp_path), layer.path, period="day")
+
+
 def test_an_unmatched_order_is_corrected_when_its_event_turns_up(spark, tmp_path, layer):
     order = {"order_id": 5, "user_id": 1, "created_at": "2024-01-31 23:58"}
     land(tmp_path, "shop_orders", arrow_table(schema.ORDERS.fields, [order]))
@@ -96,7 +103,8 @@ def test_a_user_file_sent_twice_adds_nothing(spark, awkward_shop, tmp_path, laye
 
 
 def test_a_running_stream_picks_up_arrivals(spark, tmp_path, layer):
-    query = clickstream.deduplicate_events(arriving(spark, str(tmp_path), schema.EVENTS), layer).start(interval_seconds=1)
+    events = arriving(spark, str(tmp_path), schema.EVENTS)
+    query = clickstream.deduplicate_events(events, layer).start(interval_seconds=1)
     try:
         land_events(tmp_path / "elsewhere", ("2024-01-01", "home"), ("2024-01-01", "home"))
         (tmp_path / "elsewhere" / "web_events.parquet").rename(tmp_path / "web_events.parquet")

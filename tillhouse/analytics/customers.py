@@ -111,11 +111,11 @@ def churn_rate(orders: DataFrame) -> DataFrame:
 
 
 def customer_value(items: DataFrame, products: DataFrame, limit: int) -> DataFrame:
-    """The customers with the highest lifetime revenue. Margins and orders are worked out for those alone."""
+    """The customers with the highest lifetime revenue. Only those ``limit`` are broadcast and looked into."""
     sales = items.where(retail.is_sale())
     customers = summarize(sales.where("user_id IS NOT NULL"), "user_id", revenue=sum_money("sale_price"))
     best = top(customers, [F.desc("revenue"), "user_id"], limit, "value_rank")
-    their_sales = with_product(sales.join(best, "user_id"), products, "cost")
+    their_sales = with_product(sales.join(F.broadcast(best), "user_id"), products, "cost")
     details = summarize(
         their_sales,
         *("user_id", "value_rank", "revenue"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def popular_pages(events: DataFrame, share: float) -> DataFrame:
     below a quarter of ``share``. So the line can be drawn at three quarters.
     """
     views = pick(events.where("uri IS NOT NULL"), page=retail.page())
-    leaders = F.expr(f"approx_top_k(page, {round(2 / share)}, {round(20 / share)})")
+    leaders = F.expr(f"approx_top_k(page, {math.ceil(2 / share)}, {math.ceil(20 / share)})")
     pages = summarize(views, leaders=leaders, total_events=F.count("*")).select(F.inline("leaders"), "total_events")
     notable = pages.where(F.col("count") >= 0.75 * share * F.col("total_events"))
     return notable.toDF("page", "estimated_events", "total_events")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import retail
-from tillhouse.functions.measures import ratio, sum_counts
+from tillhouse.functions.measures import ratio
 from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.graphs import reach_chances
 from tillhouse.operators.ordering import OrderedGroups, large_group_rows, top_per_group
@@ -29,24 +29,27 @@ def conversion_funnel(events: DataFrame, steps: Sequence[str] = CHECKOUT_STEPS)
         visits = visits.with_aggregates(**{f"step_{number}": _first_position(in_turn)})
         reached = F.col(f"step_{number}")
 
-    numbers = range(1, len(steps) + 1)
-    counts = summarize(visits.rows, **{f"visits_{n}": F.count_if(F.expr(f"position = step_{n}")) for n in numbers})
-    counts = counts.withColumn("visits_0", events.agg(F.count_distinct("session_id")).scalar())
-    cells = [cell for n, step in zip(numbers, steps) for cell in (F.lit(n), F.lit(step), f"visits_{n}", f"visits_{n - 1}")]
-    rows = counts.select(F.stack(F.lit(len(steps)), *cells).alias("step_no", "event_type", "visits", "base"))
+    reaching = [F.count_if(F.expr(f"position = step_{number}")) for number in range(1, len(steps) + 1)]
+    all_visits = events.agg(F.count_distinct("session_id")).scalar()
+    counts = pick(summarize(visits.rows, reaching=F.array(*reaching)), counts=F.array_prepend("reaching", all_visits))
+    base, visits_here = F.expr("counts[index]"), F.expr("counts[index + 1]")
     return pick(
-        rows, "step_no", "event_type", "visits", dropped=F.expr("base - visits"), step_rate=ratio("visits", "base")
+        counts.select("counts", F.posexplode(F.lit(list(steps))).alias("index", "event_type")),
+        step_no=F.col("index") + 1,
+        event_type="event_type",
+        visits=visits_here,
+        dropped=base - visits_here,
+        step_rate=ratio(visits_here, base),
     )
 
 
 def customer_journeys(events: DataFrame, limit: int) -> DataFrame:
     """The most common sequences of event types: of 'whole' visits, and 'to_purchase', through their first purchase."""
     visits = _ordered_visits(events.where("event_type IS NOT NULL"))
-    visits = visits.with_aggregates(purchase=_first_position(retail.is_event(retail.PURCHASE)))
-    paths = _count_paths(_join_steps(_scoped_steps(visits.ordinary)))
+    paths = _count_paths(_ordinary_paths(visits.ordinary))
     if visits.large is not None:
-        long_paths = _contending_paths(_scoped_steps(visits.large), paths, limit)
-        paths = pin(summarize(union_all([paths, long_paths]), "scope", "path", visits=F.sum("visits")))
+        long_visits = visits.with_aggregates(purchase=_first_position(retail.is_event(retail.PURCHASE))).large
+        paths = _count_paths(union_all([paths, _contending_paths(long_visits, paths, limit)]))
     totals = summarize(paths, "scope", all_visits=F.sum("visits"))
     best = _best_paths(paths.where("path IS NOT NULL"), limit).join(totals, "scope")
     return pick(best, "scope", "path_rank", "path", "visits", visit_share=ratio("visits", "all_visits"))
@@ -92,16 +95,7 @@ def page_purchase_chance(events: DataFrame, max_moves: int) -> DataFrame:
         next_state=F.when(~buys_next, F.col("next_page")),
     )
     counted = pin(summarize(moves, "state", "goal", "next_state", taken=F.count("*")))
-    pages = summarize(counted, "state", moves=F.sum("taken"), direct=sum_counts(F.when(F.col("goal"), F.col("taken"))))
-    transitions = lookup(counted, pages, "state", "inner", spread_by="next_state")
-    chances = reach_chances(transitions.withColumn("probability", ratio("taken", "moves")), max_moves)
-    return pick(
-        pages.join(chances, "state"),
-        page="state",
-        moves="moves",
-        direct_chance=ratio("direct", "moves"),
-        purchase_chance="chance",
-    )
+    return reach_chances(counted, max_moves).toDF("page", "moves", "direct_chance", "purchase_chance")
 
 
 def _ordered_visits(events: DataFrame, *columns: str) -> OrderedGroups:
@@ -114,9 +108,16 @@ def _first_position(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("position")))
 
 
-def _scoped_steps(events: DataFrame) -> DataFrame:
-    scopes = F.expr("IF(position <= purchase, array('whole', 'to_purchase'), array('whole'))")
-    return pick(events, "session_id", "position", path="event_type", scope=F.explode(scopes))
+def _ordinary_paths(events: DataFrame) -> DataFrame:
+    """The path of each visit in each scope, for visits that are known to be short enough to hold in an array."""
+    in_order = F.sort_array(F.collect_list(F.struct(*retail.visit_order(), "event_type")))["event_type"]
+    until_purchase = F.slice("steps", 1, F.nullif(F.array_position("steps", retail.PURCHASE), F.lit(0)).cast("int"))
+    scopes = pick(
+        summarize(events, "session_id", steps=in_order),
+        whole=F.array_join("steps", _STEP_SEPARATOR),
+        to_purchase=F.array_join(until_purchase, _STEP_SEPARATOR),
+    )
+    return scopes.unpivot([], None, "scope", "path").dropna().withColumn("visits", F.lit(1))
 
 
 def _join_steps(steps: DataFrame, *finer: Column) -> DataFrame:
@@ -126,19 +127,21 @@ def _join_steps(steps: DataFrame, *finer: Column) -> DataFrame:
 
 
 def _count_paths(visits: DataFrame) -> DataFrame:
-    return pin(summarize(visits, "scope", "path", visits=F.count("*")))
+    return pin(summarize(visits, "scope", "path", visits=F.sum("visits")))
 
 
 def _best_paths(paths: DataFrame, limit: int) -> DataFrame:
     return top_per_group(paths, ["scope"], [F.desc("visits"), "path"], limit, "path_rank")
 
 
-def _contending_paths(steps: DataFrame, ordinary_paths: DataFrame, limit: int) -> DataFrame:
+def _contending_paths(events: DataFrame, ordinary_paths: DataFrame, limit: int) -> DataFrame:
     """One row per very long visit, whose path is spelled out only if it could make the list and is null otherwise.
 
     Equal paths have equal lengths, and a length is just a sum. So a path is out of the running when fewer visits
     have its length than the last of the best ordinary paths has visits.
     """
+    scopes = F.expr("IF(position <= purchase, array('whole', 'to_purchase'), array('whole'))")
+    steps = pick(events, "session_id", "position", path="event_type", scope=F.explode(scopes))
     length = F.sum(F.length("path") + len(_STEP_SEPARATOR)) - len(_STEP_SEPARATOR)
     long_visits = pin(summarize(steps, "session_id", "scope", length=length).withColumn("visits", F.lit(1)))
     everyone = union_all([long_visits, ordinary_paths.withColumn("length", F.length("path"))])

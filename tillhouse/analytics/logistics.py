@@ -13,7 +13,7 @@ from tillhouse.functions.measures import amount, or_zero, ratio
 from tillhouse.functions.times import MICROS_PER_HOUR, elapsed_micros, month_of
 from tillhouse.operators.frames import pick, summarize
 from tillhouse.operators.quantiles import interpolated_quantiles
-from tillhouse.operators.skew import join_groups, lookup
+from tillhouse.operators.skew import join_groups
 from tillhouse.scratch import pin
 from tillhouse.warehouse.silver import with_warehouse
 
@@ -62,6 +62,7 @@ def warehouse_customers(items: DataFrame, units: DataFrame, users: DataFrame) ->
     served = summarize(shipped, "warehouse_id", "user_id", items=F.count("*"))
     located = served.join(pick(users, "country", user_id="id"), "user_id")
     countries = summarize(located, "warehouse_id", "country", customers=F.count("*"), item_count=F.sum("items"))
+    # Customers live in one country each, so a warehouse's few country rows add up to its customers.
     everyone = F.sum("customers").over(Window.partitionBy("warehouse_id"))
     return countries.withColumn("customer_share", ratio("customers", everyone))
 

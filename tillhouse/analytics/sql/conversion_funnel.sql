@@ -1,5 +1,6 @@
 WITH paths AS (
-    SELECT string_agg(list_position(['product', 'cart', 'purchase'], event_type), '' ORDER BY sequence_number, id) AS path
+    SELECT string_agg(list_position(['product', 'cart', 'purchase'], event_type), '' ORDER BY sequence_number, id)
+        AS path
     FROM web_events WHERE session_id IS NOT NULL GROUP BY session_id
 ),
 reached AS (

@@ -4,7 +4,8 @@ WITH units AS (
     FROM inventory_items
     WHERE product_id IS NOT NULL
 )
-SELECT product_id, count(*) FILTER (held) AS units_on_hand, count(*) FILTER (held AND created_at < threshold) AS old_units,
+SELECT product_id, count(*) FILTER (held) AS units_on_hand,
+       count(*) FILTER (held AND created_at < threshold) AS old_units,
        coalesce(sum(if(held, cost, 0)), 0)::DECIMAL(20,2) AS stock_cost,
        min(created_at) FILTER (held) AS oldest_received_at,
        max(sold_at) FILTER (sold_at < TIMESTAMP '2024-07-01') AS last_sold_at

@@ -9,7 +9,8 @@ calendar AS (
     FROM units
 )
 SELECT category, month_start,
-       coalesce(sum(if(enters < month_start AND (leaves < month_start) IS NOT TRUE, cost, 0)), 0)::DECIMAL(20,2) AS opening_cost,
+       coalesce(sum(if(enters < month_start AND (leaves < month_start) IS NOT TRUE, cost, 0)), 0)::DECIMAL(20,2)
+           AS opening_cost,
        coalesce(sum(if(enters = month_start, cost, 0)), 0)::DECIMAL(20,2) AS received_cost,
        coalesce(sum(if(leaves = month_start, cost, 0)), 0)::DECIMAL(20,2) AS sold_cost,
        (opening_cost + received_cost - sold_cost)::DECIMAL(20,2) AS closing_cost,

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, date_trunc('month', created_at)::DATE AS month_start, min(month_start) OVER (PARTITION BY user_id) AS first_month
+    SELECT *, date_trunc('month', created_at)::DATE AS month_start,
+           min(month_start) OVER (PARTITION BY user_id) AS first_month
     FROM web_events
     WHERE created_at IS NOT NULL
 ),

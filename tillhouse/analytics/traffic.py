@@ -32,11 +32,11 @@ def visitor_geography(events: DataFrame) -> DataFrame:
 
 
 def top_pages(events: DataFrame, limit: int) -> DataFrame:
-    """The most viewed pages. The costly distinct counts are worked out for those alone."""
+    """The most viewed pages. Only those ``limit`` are broadcast and given the costly distinct counts."""
     views = pick(events.where("uri IS NOT NULL"), "session_id", "user_id", page=retail.page())
     best = top(summarize(views, "page", event_count=F.count("*")), [F.desc("event_count"), "page"], limit, "page_rank")
     return summarize(
-        views.join(best, "page"),
+        views.join(F.broadcast(best), "page"),
         *("page", "page_rank", "event_count"),
         visits=F.count_distinct("session_id"),
         visitors=F.count_distinct("user_id"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero
-from tillhouse.operators.frames import pick, summarize
-from tillhouse.operators.skew import is_small, lookup
+from tillhouse.functions.measures import ratio, sum_counts
+from tillhouse.operators.frames import pick, summarize, union_all
+from tillhouse.operators.ordering import with_position
+from tillhouse.operators.skew import SALT, Salting, is_small, lookup
 from tillhouse.scratch import pin
 
 _STEPS_BETWEEN_PINS = 5
@@ -27,27 +28,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("lower", "component")
 
 
-def reach_chances(transitions: DataFrame, steps: int) -> DataFrame:
-    """Per ``state`` of a Markov chain, the ``chance`` of reaching the goal within ``steps`` moves.
+def reach_chances(moves: DataFrame, steps: int) -> DataFrame:
+    """Per ``state`` of a Markov chain: its ``moves``, the ``direct`` chance of the goal, and that within ``steps``.
 
-    Each row of ``transitions`` leaves a ``state`` with a ``probability``, for the ``goal``, for a ``next_state``, or,
-    with neither, for nowhere. Every step is one sparse matrix-vector product.
+    Each row of ``moves`` says how often a ``state`` was left (``taken``) for the ``goal``, for a ``next_state`` or,
+    with neither, for nowhere. States are numbered first, so that the repeated joins carry no text.
     """
-    direct = F.when(F.col("goal"), F.col("probability")).otherwise(0.0)
-    transitions = pin(pick(transitions, "state", "next_state", "probability", direct=direct))
-    chances = pin(summarize(transitions, "state", chance=F.sum("direct")))
-    # Every vector has the same rows as the first, so its measured size vouches for them all.
-    fits_in_memory = is_small(chances)
-    for step in range(1, steps):
-        onward = pick(chances, next_state="state", onward="chance")
-        if fits_in_memory:
-            moves = transitions.join(F.broadcast(onward), "next_state", "left")
-        else:
-            moves = lookup(transitions, onward, "next_state", spread_by="state")
-        via = F.col("direct") + F.col("probability") * or_zero("onward")
-        chances = summarize(moves, "state", chance=F.sum(via))
-        if step % _STEPS_BETWEEN_PINS == 0:
-            chances = pin(chances)
+    to_goal = sum_counts(F.when(F.col("goal"), F.col("taken")))
+    states = summarize(moves, "state", moves=F.sum("taken"), direct=ratio(to_goal, F.sum("taken")))
+    states = with_position(states, ["state"], "source")
+    links = lookup(moves.where("next_state IS NOT NULL"), states, "state", "inner", spread_by="next_state")
+    targets = pick(states, next_state="state", target="source")
+    links = lookup(links, targets, "next_state", "inner", spread_by="state", keys_from=moves)
+    matrix = union_all(
+        [pick(links, "source", "target", weight=ratio("taken", "moves")), pick(states, "source", weight="direct")]
+    )
+    chances = _iterate(pin(matrix.hint("rebalance", "source")), pick(states, "source", chance="direct"), steps - 1)
+    return states.join(chances, "source").drop("source")
+
+
+def _iterate(matrix: DataFrame, chances: DataFrame, steps: int) -> DataFrame:
+    """Multiply a sparse matrix into a vector ``steps`` times. An entry without a target is a constant term.
+
+    Only the vector travels in a step. Each has the same rows as the first, whose measured size decides whether they
+    are broadcast or sent to a matrix that is salted and partitioned once.
+    """
+    if is_small(chances):
+        keys, send = ["target"], F.broadcast
+    else:
+        salting = Salting.of_hot_keys(matrix, ["target"])
+        keys, send = ["target", SALT], salting.repeat
+        matrix = salting.spread(matrix, "source").repartition(*keys).sortWithinPartitions(*keys)
+    matrix = matrix.persist()
+    try:
+        for step in range(1, steps + 1):
+            products = matrix.join(send(chances.toDF("target", "onward")), keys, "left")
+            chances = summarize(products, "source", chance=F.expr("sum(weight * coalesce(onward, 1))"))
+            if step % _STEPS_BETWEEN_PINS == 0 or step == steps:
+                chances = pin(chances)
+    finally:
+        matrix.unpersist()
     return chances
 
 

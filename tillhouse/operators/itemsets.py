@@ -67,7 +67,7 @@ def _meetings(members: DataFrame, context: Sequence[str], min_baskets: int) -> D
     ordinary, large = split_large_groups(members, basket, limit, spread_by="item")
     lists = summarize(ordinary, *basket, items=F.sort_array(F.collect_list("item")))
     firsts = lists.select(*basket, "items", F.posexplode("items").alias("index", "a"))
-    met = pick(firsts, *basket, "a", b=F.explode(F.slice("items", F.col("index") + 2, limit)))
+    met = pick(firsts, *basket, "a", b=F.explode(F.slice("items", F.col("index") + 2, F.size("items"))))
     if large is None:
         return met
 

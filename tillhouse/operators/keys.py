@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintError
-from tillhouse.operators.frames import pick, summarize, union_all
+from tillhouse.operators.frames import pick, summarize
 from tillhouse.operators.ordering import Order, top_per_group
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, narrowed
 
 _EXAMPLES_IN_ERRORS = 5
 
@@ -25,7 +25,7 @@ def require_none(violations: DataFrame, problem: str) -> None:
 def primary_key_violations(incoming: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """One row per incoming key_value and violation ('null_key', 'repeated' or 'exists'), with its feed_rows."""
     offered = summarize(incoming, F.col(key).alias("key_value"), feed_rows=F.count("*"))
-    held = pick(target, key_value=key, held=F.lit(True))
+    held = pick(narrowed(target.select(key), incoming.select(key), [key]), key_value=key, held=F.lit(True))
     violations = F.array(
         F.when(F.isnull("key_value"), "null_key").when(F.col("feed_rows") > 1, "repeated"),
         F.when(F.col("held"), "exists"),
@@ -54,12 +54,8 @@ def absent_rows(target: DataFrame, incoming: DataFrame, key: str, prefer: Sequen
     columns = dict.fromkeys([*prefer, *target.columns])
     keyed = incoming.where(F.col(key).isNotNull())
     chosen = one_per_key(keyed, [key], [F.asc_nulls_last(column) for column in columns])
-    return chosen.join(target.select(key), key, "left_anti").select(*target.columns)
-
-
-def insert_absent(target: DataFrame, incoming: DataFrame, key: str, prefer: Sequence[str] = ()) -> DataFrame:
-    """The target with its ``absent_rows`` added. Existing rows always win, so doing it twice changes nothing."""
-    return union_all([target, absent_rows(target, incoming, key, prefer)])
+    held = narrowed(target.select(key), keyed.select(key), [key])
+    return chosen.join(held, key, "left_anti").select(*target.columns)
 
 
 def set_once(target: DataFrame, offers: DataFrame, key: str, column: str) -> DataFrame:

@@ -1,18 +1,27 @@
-"""Joins and group splits for data in which one key may hold a large share of all rows."""
+"""Joins and group splits for data in which one key may hold a large share of all rows.
+
+Samples are used here only to choose a route for each key. Every row takes one of the routes, and all routes give the
+same result.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import pin
 
-_SAMPLE_BYTES = 4 << 20
+SALT = "_salt"
+
+_SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_FRACTION = 0.001
 _LEAST_SIGHTINGS = 20
 _MOST_SALTED_KEYS = 256
+# A group at the size limit shows this many rows in the sample, so one of twice the size cannot hide.
+_SIGHTINGS_AT_LIMIT = 200
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,6 +35,30 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+@dataclass(frozen=True)
+class Salting:
+    """How many ``ways`` each join key is split: many for a hot key, one for any other."""
+
+    ways: Column
+    needed: bool
+
+    @classmethod
+    def of_hot_keys(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
+        """Split the keys, null included, that hold more than half a task's share of ``rows``."""
+        salts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
+        hot = _frequent_values(rows.select(key_hash.alias("value")), 1 / salts)
+        return cls(F.when(key_hash.isin(hot), salts).otherwise(1), needed=bool(hot))
+
+    def spread(self, rows: DataFrame, by: Column | str) -> DataFrame:
+        """Give each row one of its key's salts. It comes from the data, so a retried task repeats it exactly."""
+        return rows.withColumn(SALT, F.pmod(F.xxhash64(by), self.ways).cast("int"))
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.ways - 1)))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -37,10 +70,8 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, without sending a hot key to one task.
 
-    A table under the broadcast threshold is broadcast. Otherwise a sample shows which keys (null included) hold more
-    than a task's share. Their rows are salted by ``spread_by``, a column that varies within a key, and only their rows of
-    ``table`` are repeated for each salt. The salt comes from the data, so a retried task repeats it exactly, and the
-    sample affects only the balance, never the result.
+    A table under the broadcast threshold is broadcast. Otherwise the hot keys of ``rows`` are salted by
+    ``spread_by``, a column that varies within a key.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``keys_from`` is a cheaper frame with the same keys to
     sample instead of ``rows``, such as the first table of a chain of lookups.
@@ -50,33 +81,38 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     if is_small(probe):
+        return rows.join(narrowed(table, probe, keys), keys, how)
+    salting = Salting.of_hot_keys(probe, keys)
+    if not salting.needed:
         return rows.join(table, keys, how)
+    return salting.spread(rows, spread_by).join(salting.repeat(table), [*keys, SALT], how).drop(SALT)
 
-    salts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
-    hot = _frequent_values(probe.select(key_hash.alias("value")), 1 / salts)
-    if not hot:
-        return rows.join(table, keys, how)
 
-    ways = F.when(key_hash.isin(hot), salts).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large ``table`` without the keys that a small ``rows`` never asks for; in any other case, all of it.
+
+    Spark cannot broadcast the left side of an outer or anti join, and would shuffle the whole table for a few rows.
+    """
+    if is_small(table) or not is_small(rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
 
 
 def split_large_groups(
     rows: DataFrame, group: Sequence[str], limit: int, *, spread_by: Column | str
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups of at most ``limit`` rows from the larger ones, which is None if there are none.
+    """Separate the groups of up to about ``limit`` rows from the larger ones, which is None if there are none.
 
-    The rows of large groups gain a ``group_size``. Null is a group like any other.
+    The rows of large groups gain an estimated ``group_size``. Null is a group like any other.
     """
-    keyed = rows.withColumn("_group", group_key(group))
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size")).where(F.col("group_size") > limit)
-    sizes = pin(sizes.select(group_key(group).alias("_group"), "group_size"))
+    fraction = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sizes = rows.sample(fraction, seed=0).groupBy(*group).agg((F.count("*") / fraction).alias("group_size"))
+    sizes = pin(sizes.where(F.col("group_size") > limit).select(group_key(group).alias("_group"), "group_size"))
     if sizes.isEmpty():
         return rows, None
-    sized = lookup(keyed, sizes, "_group", spread_by=spread_by).drop("_group")
+    if not group:
+        return rows.limit(0), rows.withColumn("group_size", sizes.select("group_size").scalar())
+    sized = lookup(rows.withColumn("_group", group_key(group)), sizes, "_group", spread_by=spread_by).drop("_group")
     is_large = F.col("group_size").isNotNull()
     return sized.where(~is_large).drop("group_size"), sized.where(is_large)
 
@@ -88,8 +124,8 @@ def group_key(group: Sequence[str]) -> Column:
 
 def join_groups(left: DataFrame, right: DataFrame, group: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two frames with few rows per group on the group's columns, with null equal to null."""
-    keyed = [side.withColumn("_group", group_key(group)) for side in (left, right)]
-    return keyed[0].join(keyed[1].drop(*group), "_group", how).drop("_group")
+    keyed = right.withColumn("_group", group_key(group)).drop(*group)
+    return left.join(keyed, group_key(group) == F.col("_group"), how).drop("_group")
 
 
 def _frequent_values(values: DataFrame, share: float) -> list[int]:

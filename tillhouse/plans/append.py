@@ -13,6 +13,7 @@ from tillhouse.functions.conversion import converted
 from tillhouse.functions.measures import sum_counts
 from tillhouse.operators.frames import literal_frame, pick, summarize, union_all
 from tillhouse.operators.keys import orphans, require_none
+from tillhouse.operators.skew import narrowed
 from tillhouse.quality.constraints import require_new_keys
 from tillhouse.schema import Table
 from tillhouse.scratch import pin, scratch_scope
@@ -67,7 +68,7 @@ def append_batches(layer: Layer, table: Table, feed: DataFrame, parents: Shop) -
     """
     offered = align(feed, table, keep=[BATCH])
     draft = layer.transaction()
-    written = draft.write(table.name, offered, partition=F.col(BATCH).cast("string"))
+    written = draft.write(table.name, offered, partition=BATCH)
     held = draft.read(table.name, like=offered)
 
     report, accepted, target_rows = [], [], None
@@ -88,8 +89,7 @@ def append_batches(layer: Layer, table: Table, feed: DataFrame, parents: Shop) -
             elif target_rows is None:
                 target_rows = held.count()
             report.append((batch, counts.offered_rows, *faults.values(), sound, target_rows))
-    if not accepted:
-        draft.discard()
+    draft.discard(written.without([str(batch) for batch in accepted]))
 
     counters = ", ".join(f"{count} bigint" for count in ("offered_rows", *_FAULTS))
     return literal_frame(layer.spark, report, f"{BATCH} int, {counters}, accepted boolean, target_rows bigint")
@@ -99,7 +99,8 @@ def _offered_keys(rows: DataFrame, held: DataFrame, key: str) -> DataFrame:
     """Per batch and key: its copies, whether the table holds it, and the first batch if several offer it."""
     copies = summarize(rows, BATCH, F.col(key).alias("key"), copies=F.count("*"))
     shared = summarize(copies, "key", first_batch=F.min(BATCH), batches=F.count("*")).where("batches > 1")
-    return copies.join(shared, "key", "left").join(pick(held, key=key, held=F.lit(True)), "key", "left")
+    taken = narrowed(pick(held, key=key, held=F.lit(True)), pick(rows, key=key), ["key"])
+    return copies.join(shared, "key", "left").join(taken, "key", "left")
 
 
 def _fault_counts(rows: DataFrame, keys: DataFrame, table: Table, parents: Shop) -> DataFrame:

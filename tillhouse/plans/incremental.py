@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schema
-from tillhouse.errors import ConstraintError, TillhouseError
+from tillhouse.errors import FailedBatchError
 from tillhouse.functions.measures import sum_counts
 from tillhouse.operators.frames import literal_frame, pick, summarize, union_all
 from tillhouse.operators.keys import require_none
@@ -107,7 +107,7 @@ class IncrementalLoad:
     def run(self, max_batches: int | None = None) -> Progress:
         """Load the next batches, by default all that remain, in one pass over the raw tables and one commit.
 
-        In strict mode the batches before a failing one are committed, and then ``ConstraintError`` is raised.
+        In strict mode the batches before a failing one are committed, and then ``FailedBatchError`` is raised.
         """
         self.initialize()
         try:
@@ -125,8 +125,6 @@ class IncrementalLoad:
 
     def write_batches(self, change: Transaction, max_batches: int | None = None) -> None:
         """Write the next batches and their progress into a transaction, which the caller commits."""
-        if max_batches is not None and max_batches < 0:
-            raise TillhouseError(f"cannot load {max_batches} batches")
         start = Progress.from_stored(change.progress.get(self.name, {}))
         with scratch_scope(self.layer.spark):
             signups = self.raw.users.select("id", "created_at")
@@ -136,6 +134,9 @@ class IncrementalLoad:
             due = everyone.where(F.col("batch_number") > start.last_batch_number)
             if max_batches is not None:
                 due = due.where(F.col("batch_number") <= start.last_batch_number + max_batches)
+            if max_batches is not None or start.last_user_offset:
+                # Once measured, a few batches are broadcast, and the raw tables are scanned without a shuffle.
+                due = pin(due)
             last = batches.ledger(due).orderBy(F.desc("batch_number")).drop("user_rows").first()
             if last is not None or LEDGER not in change.tables:
                 self._write_rows(change, due, everyone)
@@ -159,25 +160,15 @@ class IncrementalLoad:
     def _write_sales(self, change: Transaction, due: DataFrame, everyone: DataFrame) -> None:
         orders = change.append(schema.ORDERS.name, batches.batch_orders(self.raw.orders, due))
         screened = inventory.screen_items(self.raw, pin(batches.batch_items(self.raw.items, orders)), everyone)
-        destination = F.when(F.size("reasons") == 0, schema.ITEMS.name).otherwise(QUARANTINE)
-        written = change.write(schema.ITEMS.name, screened, partition=destination)
-        quarantined = change.attach(QUARANTINE, written.only([QUARANTINE]))
-        if self.strict and QUARANTINE in written.partitions:
+        sound, unsound = change.write_apart(schema.ITEMS.name, screened, F.col("reasons") == "")
+        quarantined = change.attach(QUARANTINE, unsound)
+        if self.strict and unsound.folders:
             item = quarantined.orderBy("batch_number", "id").first()
-            raise FailedBatchError(item.batch_number, f"item {item.id}: {', '.join(item.reasons)}")
-        sound = written.only([schema.ITEMS.name]).keeping([*schema.ITEMS.columns, "batch_number"])
-        items = change.attach(schema.ITEMS.name, sound)
+            raise FailedBatchError(item.batch_number, f"item {item.id}: {item.reasons}")
+        items = change.attach(schema.ITEMS.name, sound.keeping([*schema.ITEMS.columns, "batch_number"]))
         inventory.advance_inventory(change, self.raw.units, batches.ledger(due), items)
 
 
-class FailedBatchError(ConstraintError):
-    """A strict load met an item that it would otherwise have quarantined."""
-
-    def __init__(self, batch_number: int, problem: str):
-        super().__init__(f"batch {batch_number} failed on {problem}")
-        self.batch_number = batch_number
-
-
 def rows_per_batch(layer: Layer) -> DataFrame:
     """What each committed batch added, counted in the layer itself."""
     counts = [

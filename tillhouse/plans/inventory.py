@@ -14,7 +14,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.scratch import pin
 from tillhouse.session import in_parallel
 from tillhouse.sources.layer import Transaction
-from tillhouse.sources.partitions import by_id, labels_of
+from tillhouse.sources.partitions import by_id, touched_labels
 from tillhouse.sources.shop import Shop
 
 STOCK = schema.UNITS.name
@@ -49,7 +49,7 @@ def mark_sold(units: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def screen_items(raw: Shop, numbered_items: DataFrame, numbered_users: DataFrame) -> DataFrame:
-    """Add the ``reasons``, if any, why an item would break the operational layer's keys when its batch is loaded.
+    """Add the comma-separated ``reasons`` why an item would break the operational layer's keys; empty if none.
 
     ``numbered_users`` must hold every user, also those of earlier and later batches.
     """
@@ -72,7 +72,7 @@ def screen_items(raw: Shop, numbered_items: DataFrame, numbered_users: DataFrame
         "unknown_product": "product_id IS NOT NULL AND _product_known IS NULL",
         "user_not_loaded": "user_id IS NOT NULL AND (_user_batch IS NULL OR _user_batch > batch_number)",
     }
-    reasons = F.array_compact(F.array(*(F.when(F.expr(fault), reason) for reason, fault in faults.items())))
+    reasons = F.concat_ws(",", *(F.when(F.expr(fault), reason) for reason, fault in faults.items()))
     return pick(screened, *numbered_items.columns, reasons=reasons)
 
 
@@ -83,27 +83,24 @@ def advance_inventory(change: Transaction, raw_units: DataFrame, ledger: DataFra
     its items set ``sold_at`` where that is still null, so the first batch wins rather than the earliest time. Only
     the id stripes that hold a new or newly sold unit are rewritten.
     """
-    named = pick(items, "batch_number", "created_at", id="inventory_item_id")
-    stored_ids = change.read(STOCK, like=raw_units).select("id")
-    absent = raw_units.join(stored_ids, "id", "left_anti")
-
-    arrivals = union_all([named.drop("created_at"), _first_batch_reaching(absent, ledger)])
-    due = summarize(arrivals, "id", loaded_batch=F.min("batch_number"))
-    unsold = {"sold_at": F.lit(None).cast(schema.TIME), "sold_batch": F.lit(None).cast("bigint")}
-    new_units = absent.join(due, "id").withColumns(unsold)
-    sales = summarize(
-        named.where("created_at IS NOT NULL"),
+    named = pick(items, "batch_number", id="inventory_item_id", sold_at="created_at")
+    selling_batch = F.when(F.col("sold_at").isNotNull(), F.col("batch_number"))
+    due = summarize(
+        union_all([named, _first_batch_reaching(raw_units, ledger)]),
         "id",
-        sold_at=F.min_by("created_at", "batch_number"),
-        sold_batch=F.min("batch_number"),
+        loaded_batch=F.min("batch_number"),
+        sold_at=F.min_by("sold_at", selling_batch),
+        sold_batch=F.min(selling_batch),
     )
-
-    stripes = None
-    if STOCK in change.tables:
-        new_units = pin(new_units)
-        stripes = labels_of(union_all([new_units.select("id"), named.select("id")]), by_id("id"))
-    stock = change.read(STOCK, stripes, like=new_units).unionByName(new_units)
-    change.replace(STOCK, set_once(stock, sales, "id", "sold_at"), by_id("id"), stripes)
+    stored = pick(change.read(STOCK, like=raw_units), "id", stored=F.lit(True))
+    due = pin(due.join(stored, "id", "left").where("stored IS NULL OR sold_at IS NOT NULL"))
+
+    columns = [*schema.UNITS.columns, "loaded_batch", "sold_batch"]
+    new_units = raw_units.drop("sold_at").join(due.where("stored IS NULL"), "id").select(*columns)
+    stripes = touched_labels(change, STOCK, due, by_id("id"))
+    sales = due.select("id", "sold_at", "sold_batch")
+    old_units = set_once(change.read(STOCK, stripes, like=new_units), sales, "id", "sold_at")
+    change.replace(STOCK, old_units.unionByName(new_units), by_id("id"), stripes)
 
 
 def _first_batch_reaching(units: DataFrame, ledger: DataFrame) -> DataFrame:

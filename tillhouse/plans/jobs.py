@@ -159,9 +159,8 @@ def incremental_inventory(
         users = batches.number_users(shop.users.select("id", "created_at"), batch_size)
         items = shop.items.select("id", "order_id", "user_id", "product_id", "inventory_item_id", "created_at")
         items = pin(batches.batch_items(items, batches.batch_orders(shop.orders, users)))
-        sound = inventory.screen_items(shop, items, users).where(F.size("reasons") == 0)
-        sales = pin(sound.select("batch_number", "inventory_item_id", "created_at"))
-        inventory.advance_inventory(change, shop.units, batches.ledger(users), sales)
+        sound = inventory.screen_items(shop, items, users).where(F.col("reasons") == "")
+        inventory.advance_inventory(change, shop.units, batches.ledger(users), sound)
     return change.read(inventory.STOCK).select("id", "product_id", "loaded_batch", "sold_at", "sold_batch")
 
 

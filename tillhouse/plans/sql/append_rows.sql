@@ -10,7 +10,8 @@ decided(turn, accepted_so_far) AS (
     SELECT 0::BIGINT, []::INTEGER[]
     UNION ALL
     SELECT o.turn,
-           if(bool_or(order_id IS NULL OR repeated OR held OR unknown_user OR list_has_any(offered_in, accepted_so_far)),
+           if(bool_or(order_id IS NULL OR repeated OR held OR unknown_user OR list_has_any(offered_in,
+           accepted_so_far)),
               accepted_so_far, list_append(accepted_so_far, batch_no))
     FROM decided d JOIN offered o ON o.turn = d.turn + 1
     GROUP BY o.turn, batch_no, accepted_so_far

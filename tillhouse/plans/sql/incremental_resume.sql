@@ -12,7 +12,8 @@ SELECT stage, recorded AS last_batch_number,
        (SELECT min(created_at) FROM placed WHERE batch_number = recorded) AS batch_min_created_at,
        (SELECT max(created_at) FROM placed WHERE batch_number = recorded) AS batch_max_created_at,
        (SELECT count(*) FROM placed WHERE batch_number <= loaded) AS user_rows,
-       (SELECT count(*) FROM shop_orders o JOIN placed u ON u.id = o.user_id WHERE batch_number <= loaded) AS order_rows,
+       (SELECT count(*) FROM shop_orders o JOIN placed u ON u.id = o.user_id WHERE batch_number <= loaded)
+           AS order_rows,
        (SELECT count(*) FROM order_items JOIN shop_orders o USING (order_id) JOIN placed u ON u.id = o.user_id
         WHERE batch_number <= loaded) AS item_rows,
        (SELECT count(*) FROM web_events e JOIN placed u ON u.id = e.user_id WHERE batch_number <= loaded) AS event_rows

@@ -109,4 +109,5 @@ def _learn_amount(training: DataFrame, features: list[Column]) -> Column:
 
 def _linear_part(model, features: list[Column]) -> Column:
     """A fitted linear model as a plain expression, which scores rows inside generated code."""
-    return sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))

@@ -97,11 +97,9 @@ def model_dashboard(
     customer_scores, visit_scores = in_parallel(
         spark, [partial(model, spark, data_dir, as_of) for model in (purchase_propensity, conversion_model)]
     )
-    outcomes = "stack(2, 'purchase', bought, probability, 'churn', NOT bought, churn_risk) AS (model, outcome, probability)"
-    scored = union_all(
-        [
-            customer_scores.selectExpr(outcomes).where("probability IS NOT NULL"),
-            pick(visit_scores, "probability", model=F.lit("conversion"), outcome="converted"),
-        ]
+    customer_outcomes = customer_scores.selectExpr(
+        "stack(2, 'purchase', bought, probability, 'churn', NOT bought, churn_risk) AS (model, outcome, probability)"
     )
+    visit_outcomes = pick(visit_scores, "probability", model=F.lit("conversion"), outcome="converted")
+    scored = union_all([customer_outcomes.dropna(), visit_outcomes])
     return ExportFolder(spark, output).publish("model_dashboard", evaluation.scorecard(scored))

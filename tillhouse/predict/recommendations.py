@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.retail import not_cancelled
 from tillhouse.functions.times import before
-from tillhouse.operators.frames import pick, summarize
+from tillhouse.operators.frames import summarize
 from tillhouse.operators.ordering import OrderedGroups, top_per_group
 from tillhouse.operators.skew import lookup
 from tillhouse.scratch import pin
 from tillhouse.session import in_parallel
 from tillhouse.warehouse.silver import with_product
 
-_WHOLE_SHOP = "*"
+_WHOLE_SHOP = "shop"
 _STRENGTH_RANGE = (0.1, 1000.0)
 _PLACES_PER_BLOCK = 1000
 
@@ -38,7 +38,8 @@ def recommend(items: DataFrame, products: DataFrame, as_of: datetime, limit: int
     history = pin(known.select("user_id", "product_id", "category").distinct())
 
     # Every purchase counts on two shelves: its category's, and the whole shop's.
-    shelved = history.withColumn("shelf", F.explode(F.array(F.concat_ws("/", F.lit(""), "category"), F.lit(_WHOLE_SHOP))))
+    category_shelf = F.concat_ws(":", F.lit("category"), "category")
+    shelved = history.withColumn("shelf", F.explode(F.array(category_shelf, F.lit(_WHOLE_SHOP))))
     owned, popularity = in_parallel(
         items.sparkSession,
         [

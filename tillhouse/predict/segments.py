@@ -45,7 +45,7 @@ def quintile_segments(items: DataFrame, as_of: datetime) -> DataFrame:
     bounds = order_statistics(values.unpivot([], None, "score", "value"), ["score"], "value", **quintiles)
     by_score = bounds.agg(F.map_from_entries(F.collect_list(F.struct("score", F.array(*quintiles))))).scalar()
     scores = {
-        score: F.expr(f"1 + array_size(filter(bounds['{score}'], bound -> {value} > bound))")
+        score: F.expr(" + ".join(["1", *(f"int({value} > bounds['{score}'][{index}])" for index in range(4))]))
         for score, value in _SCORED.items()
     }
     segment = F.when(F.least(*scores) >= 4, "best").when(F.col("recency_score") <= 2, "lapsed").otherwise("regular")

@@ -4,7 +4,8 @@ WITH links(child_table, column_name, parent_table, row_id, key) AS (
     UNION ALL
     SELECT 'inventory_items', 'product_id', 'products', id, product_id FROM inventory_items
     UNION ALL
-    SELECT 'inventory_items', 'product_distribution_center_id', 'distribution_centers', id, product_distribution_center_id
+    SELECT 'inventory_items', 'product_distribution_center_id', 'distribution_centers', id,
+           product_distribution_center_id
     FROM inventory_items
     UNION ALL
     SELECT 'shop_orders', 'user_id', 'shop_users', order_id, user_id FROM shop_orders

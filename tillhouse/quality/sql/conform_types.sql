@@ -14,7 +14,8 @@ SELECT line_id, column_name, raw_value,
        CASE
            WHEN kind = 'text' THEN if(length(rtrim(raw_value, ' ')) > size, 'too_long', NULL)
            WHEN kind = 'integer' AND regexp_full_match(bare, '[+-]?[0-9]+') THEN if(
-               try_cast(bare AS HUGEINT) BETWEEN -(1::HUGEINT << size) AND (1::HUGEINT << size) - 1, NULL, 'out_of_range')
+               try_cast(bare AS HUGEINT) BETWEEN -(1::HUGEINT << size) AND (1::HUGEINT << size) - 1, NULL,
+               'out_of_range')
            WHEN kind = 'double' AND regexp_full_match(bare, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?')
                THEN if(isfinite(try_cast(bare AS DOUBLE)), NULL, 'out_of_range')
            WHEN kind = 'time' AND year(try_cast(left(bare, 10) AS DATE)) > 0 AND regexp_full_match(bare,

@@ -4,7 +4,8 @@ WITH lifecycles AS (
     UNION ALL
     SELECT 'order_items', id, status, created_at, shipped_at, delivered_at, returned_at FROM order_items
 )
-SELECT 'shop_users' AS table_name, id AS row_id, 'age_range' AS rule_name FROM shop_users WHERE age NOT BETWEEN 0 AND 120
+SELECT 'shop_users' AS table_name, id AS row_id, 'age_range' AS rule_name FROM shop_users
+WHERE age NOT BETWEEN 0 AND 120
 UNION ALL SELECT 'shop_users', id, 'latitude_range' FROM shop_users WHERE latitude NOT BETWEEN -90 AND 90
 UNION ALL SELECT 'shop_users', id, 'longitude_range' FROM shop_users WHERE longitude NOT BETWEEN -180 AND 180
 UNION ALL SELECT 'shop_users', id, 'email_form' FROM shop_users WHERE email NOT LIKE '%@%'

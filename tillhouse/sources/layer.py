@@ -17,7 +17,7 @@ import logging
 import re
 from bisect import bisect_left
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentCommitError, TillhouseError, UnknownTableError
 from tillhouse.files import Folder, literal_path
-from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.frames import literal_frame, pick
 from tillhouse.scratch import fresh_folder
 
 _log = logging.getLogger(__name__)
@@ -39,10 +39,11 @@ _WRITTEN_HERE = re.compile(r"[^/]+/[0-9a-f]{32}(/|$)")
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Written rows: the types of their columns, and their folders by partition label."""
+    """Written rows: their column types, their folders by partition label, and the column, if any, that is the label."""
 
     columns: dict[str, str]
     partitions: dict[str, list[str]]
+    label_column: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -53,22 +54,21 @@ class TableFiles:
         return [folder for folders in self.partitions.values() for folder in folders]
 
     def only(self, labels: Collection[str]) -> TableFiles:
-        kept = {label: folders for label, folders in self.partitions.items() if label in labels}
-        return TableFiles(self.columns, kept)
+        return replace(self, partitions={label: kept for label, kept in self.partitions.items() if label in labels})
 
     def without(self, labels: Collection[str]) -> TableFiles:
         return self.only(self.partitions.keys() - set(labels))
 
     def keeping(self, columns: Collection[str]) -> TableFiles:
         """The same files, showing only some of their columns."""
-        return TableFiles({name: self.columns[name] for name in columns}, self.partitions)
+        return replace(self, columns={name: self.columns[name] for name in columns})
 
     def plus(self, other: TableFiles) -> TableFiles:
         if other.columns != self.columns:
             raise TillhouseError(f"cannot append ({other.ddl}) to a table of ({self.ddl})")
         labels = sorted(self.partitions.keys() | other.partitions.keys())
         merged = {label: self.partitions.get(label, []) + other.partitions.get(label, []) for label in labels}
-        return TableFiles(self.columns, merged)
+        return replace(self, partitions=merged)
 
 
 @dataclass
@@ -198,10 +198,10 @@ class Transaction:
         """The labels of a table's partitions; none if it is absent."""
         return list(self.tables[table].partitions) if table in self.tables else []
 
-    def write(self, table: str, rows: DataFrame, partition: Column | None = None) -> TableFiles:
+    def write(self, table: str, rows: DataFrame, partition: Column | str | None = None) -> TableFiles:
         """Write rows without making them part of any table yet, so that they can be audited first.
 
-        ``partition`` gives each row a label, which must be neither null nor empty.
+        ``partition``, a column or an expression, gives each row a label, which must be neither null nor empty.
         """
         name = f"{table}/{uuid4().hex}"
         path = f"{self.layer.path}/{name}"
@@ -209,38 +209,53 @@ class Transaction:
         if partition is None:
             self.layer.writer(rows).save(path)
             return TableFiles(dict(rows.dtypes), {_UNPARTITIONED: [name]})
-        self.layer.writer(rows.withColumn(_PARTITION, partition)).partitionBy(_PARTITION).save(path)
+        self.layer.writer(_labelled(rows, partition)).partitionBy(_PARTITION).save(path)
         children = self.layer.folder.children(name)
         folders = {unquote(child.removeprefix(f"{_PARTITION}=")): [f"{name}/{child}"] for child in children}
-        return TableFiles(dict(rows.dtypes), folders)
+        return TableFiles(dict(rows.dtypes), folders, partition if isinstance(partition, str) else None)
+
+    def write_apart(self, table: str, rows: DataFrame, passes: Column) -> tuple[TableFiles, TableFiles]:
+        """Write the rows that meet a condition and those that don't into separate files, in one pass."""
+        written = self.write(table, rows, F.when(passes, "passed").otherwise("failed"))
+        sides = (written.partitions.get(side) for side in ("passed", "failed"))
+        passed, failed = (TableFiles(written.columns, {_UNPARTITIONED: side} if side else {}) for side in sides)
+        return passed, failed
 
     def attach(self, table: str, files: TableFiles) -> DataFrame:
         """Add written files to a table, creating it if absent, and return their rows."""
         self.tables[table] = self.tables[table].plus(files) if table in self.tables else files
         return self.layer.scan(files)
 
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None, gather: bool = True) -> DataFrame:
+    def drop(self, *tables: str) -> None:
+        """Take tables out of the layer, if they are in it. Their files stay."""
+        for table in tables:
+            self.tables.pop(table, None)
+
+    def append(
+        self, table: str, rows: DataFrame, partition: Column | str | None = None, gather: bool = True
+    ) -> DataFrame:
         """Add rows to a table, creating it if absent, and return them as stored.
 
         ``gather`` shuffles each partition into few files, splitting a hot one over many tasks. Rows that already
         arrive partition by partition don't need it.
         """
         if partition is not None and gather:
-            rows = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
+            rows = _labelled(rows, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
         return self.attach(table, self.write(table, rows, partition))
 
     def replace(
         self,
         table: str,
         rows: DataFrame,
-        partition: Column | None = None,
+        partition: Column | str | None = None,
         labels: Collection[str] | None = None,
         gather: bool = True,
     ) -> DataFrame:
         """Put rows in the place of a whole table, or of the partitions with the given ``labels``."""
-        current = self.tables.pop(table, None)
-        if current is not None and labels is not None:
-            self.tables[table] = current.without(labels)
+        if labels is None:
+            self.drop(table)
+        elif table in self.tables:
+            self.tables[table] = self.tables[table].without(labels)
         return self.append(table, rows, partition, gather)
 
     def commit(self) -> None:
@@ -251,10 +266,15 @@ class Transaction:
             raise ConcurrentCommitError(f"{self.layer.path} changed during this job; run it again")
         _log.info("committed version %d of %s", self._version, self.layer.path)
 
-    def discard(self) -> None:
-        """Remove the folders that this transaction wrote."""
-        for name in self._written:
-            self.layer.folder.remove(name)
+    def discard(self, files: TableFiles | None = None) -> None:
+        """Remove what this transaction wrote, or only the given part of that."""
+        for name in self._written if files is None else files.folders:
+            if name.startswith(tuple(self._written)):
+                self.layer.folder.remove(name)
+
+
+def _labelled(rows: DataFrame, partition: Column | str) -> DataFrame:
+    return pick(rows, "*", **{_PARTITION: partition})
 
 
 def _commit_file(version: int) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import period_start
+from tillhouse.sources.layer import Transaction
 
 _IDS_PER_STRIPE_BITS = 20
 _ID_STRIPES = 1024
@@ -22,6 +23,8 @@ def by_id(key: str) -> Column:
     return F.coalesce(stripe.cast("string"), F.lit("none"))
 
 
-def labels_of(rows: DataFrame, *labels: Column) -> set[str]:
-    """The labels that the rows take, a set bounded by the calendar or by the number of stripes."""
+def touched_labels(change: Transaction, table: str, rows: DataFrame, *labels: Column) -> set[str]:
+    """The labels that ``rows`` take, bounded by the calendar or the stripes; none while the table has no rows."""
+    if not change.labels(table):
+        return set()
     return {row.label for row in rows.select(F.explode(F.array(*labels)).alias("label")).distinct().collect()}

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schema
 from tillhouse.errors import TillhouseError, UnknownTableError
@@ -67,6 +68,9 @@ def open_shop(spark: SparkSession, location: str, delivery: str | None = None) -
     layer = Layer(spark, location)
     snapshot = layer.snapshot()
     delivery = delivery or spark.conf.get("spark.tillhouse.delivery", None)
+    held = {label for files in snapshot.tables.values() if files.label_column == DELIVERY for label in files.partitions}
+    if delivery not in held and (len(held) > 1 or (held and delivery)):
+        raise TillhouseError(f"{layer.path} holds the deliveries {sorted(held)}; name one of them")
 
     def read_plain(table: str) -> DataFrame:
         declared = schema.TABLES_BY_NAME.get(table)
@@ -77,14 +81,12 @@ def open_shop(spark: SparkSession, location: str, delivery: str | None = None) -
         if table not in snapshot.tables:
             raise UnknownTableError(f"{layer.path} holds no table {table!r}")
         files = snapshot.tables[table]
+        rows = layer.scan(files.only([delivery]) if delivery and files.label_column == DELIVERY else files)
         if delivery and DELIVERY in files.columns:
-            files = files.only([delivery])
+            rows = rows.where(F.col(DELIVERY) == delivery)
         declared = schema.TABLES_BY_NAME.get(table)
-        return layer.scan(files.keeping(declared.columns) if declared else files)
+        return rows.select(*declared.columns) if declared else rows
 
-    deliveries = {label for files in snapshot.tables.values() if DELIVERY in files.columns for label in files.partitions}
-    if delivery not in deliveries and len(deliveries) > (0 if delivery else 1):
-        raise TillhouseError(f"{layer.path} holds the deliveries {sorted(deliveries)}; name one of them")
     return Shop(read_committed if snapshot.version else read_plain)
 
 

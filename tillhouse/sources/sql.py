@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,26 +16,28 @@ from tillhouse.sources.shop import open_shop, table_names
 def run_sql(
     spark: SparkSession, location: str, statement: str, parameters: Mapping[str, Any] | Sequence[Any] = ()
 ) -> DataFrame:
-    """Run a statement in which the tables at ``location`` go by their names.
+    """Run a query in which the tables at ``location`` go by their names.
 
     Parameters are bound as values, to ``:name`` from a mapping or to ``?`` from a sequence, and never become part of
-    the text. The views live in a session of their own, so the caller's views are neither seen nor replaced.
+    the text. The names are defined in a WITH clause around the query, so the session's own views stay as they are.
     """
-    session = spark.newSession()
-    for setting, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(setting) or setting.startswith("spark.tillhouse."):
-            session.conf.set(setting, value)
-
-    shop = open_shop(session, location)
-    # Opening a table lists its files, which is wasted on one that the caller never names.
-    mentioned = f"{statement} {parameters}".lower()
-    for name in table_names(session, location):
-        if name.lower() in mentioned:
-            shop[name].createTempView(f"`{name}`")
-
     if isinstance(parameters, Mapping):
-        return session.sql(statement, {name: _bindable(value) for name, value in parameters.items()})
-    return session.sql(statement, [_bindable(value) for value in parameters])
+        bound = {name: _bindable(value) for name, value in parameters.items()}
+    else:
+        bound = [_bindable(value) for value in parameters]
+
+    shop = open_shop(spark, location)
+    # Opening a table lists its files, which is wasted on one that the query never names.
+    views = {name: f"v{uuid4().hex}" for name in table_names(spark, location) if name.lower() in statement.lower()}
+    definitions = ", ".join(f"`{name}` AS (TABLE {view})" for name, view in views.items())
+    query = "(" + statement.rstrip("; \t\r\n") + "\n)"
+    try:
+        for name, view in views.items():
+            shop[name].createTempView(view)
+        return spark.sql(f"WITH {definitions} {query}" if views else query, bound)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def _bindable(value: Any) -> Any:

@@ -86,7 +86,5 @@ def _stage_table(landing: Landing, change: Transaction, table: Table) -> None:
         converted=F.struct(*table.columns),
     )
     outputs = {table.name: staged, quarantine_of(table): rejected}
-    in_parallel(
-        landing.spark,
-        [partial(change.replace, name, rows, F.col(DELIVERY), gather=False) for name, rows in outputs.items()],
-    )
+    writes = [partial(change.replace, name, rows, DELIVERY, gather=False) for name, rows in outputs.items()]
+    in_parallel(landing.spark, writes)

@@ -37,10 +37,11 @@ def stage_convert(spark: SparkSession, data_dir: str, output: str | None = None)
     rows = cleaning.convert(open_shop(spark, data_dir)["landing_users"], schema.USERS)
     layer = Layer(spark, output)
     with layer.transaction() as change:
-        written = change.write(table, rows, partition=F.when(F.col("accepted"), table).otherwise(quarantine))
-        change.tables[table] = written.only([table]).keeping(["line_id", *schema.USERS.columns])
-        change.tables[quarantine] = written.only([quarantine]).keeping(["line_id", "original", "bad_columns"])
-    return layer.scan(written).drop("original")
+        accepted, refused = change.write_apart(table, rows, F.col("accepted"))
+        change.drop(table, quarantine)
+        change.attach(table, accepted.keeping(["line_id", *schema.USERS.columns]))
+        change.attach(quarantine, refused.keeping(["line_id", "original", "bad_columns"]))
+    return layer.scan(accepted.plus(refused)).drop("original")
 
 
 def stage_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ checked AS (
            CASE kind
                WHEN 'text' THEN length(rtrim(raw_value, ' ')) <= size
                WHEN 'integer' THEN regexp_full_match(bare, '[+-]?[0-9]+(\.0+)?') AND
-                   try_cast(split_part(bare, '.', 1) AS HUGEINT) BETWEEN -(1::HUGEINT << size) AND (1::HUGEINT << size) - 1
-               WHEN 'double' THEN regexp_full_match(bare, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?') AND isfinite(try_cast(bare AS DOUBLE))
+                   try_cast(split_part(bare, '.', 1) AS HUGEINT) BETWEEN -(1::HUGEINT << size)
+                       AND (1::HUGEINT << size) - 1
+               WHEN 'double' THEN regexp_full_match(bare, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?')
+                   AND isfinite(try_cast(bare AS DOUBLE))
                ELSE year(try_cast(left(bare, 10) AS DATE)) > 0 AND regexp_full_match(bare,
                    '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(Z| UTC|[+-]\d\d(:\d\d)?)?)?')
            END IS TRUE AS valid

@@ -19,7 +19,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.scratch import pin
 from tillhouse.session import in_parallel
 from tillhouse.sources.layer import Layer, Transaction
-from tillhouse.sources.partitions import by_id, by_period, labels_of
+from tillhouse.sources.partitions import by_id, by_period, touched_labels
 from tillhouse.streaming.runner import LayerStream
 
 REVENUE = "daily_revenue"
@@ -43,7 +43,7 @@ def daily_revenue(items: DataFrame, products: DataFrame, layer: Layer, period: s
 
     dated_sales = items.where(retail.is_sale() & F.col("created_at").isNotNull())
     sales = pick(dated_sales, "product_id", "sale_price", sale_date=day_of("created_at"))
-    return LayerStream("daily_revenue", sales, layer, apply)
+    return LayerStream("daily_revenue", sales, layer, apply, {"period": period})
 
 
 def stock_levels(receipts: DataFrame, items: DataFrame, layer: Layer) -> LayerStream:
@@ -59,7 +59,8 @@ def stock_levels(receipts: DataFrame, items: DataFrame, layer: Layer) -> LayerSt
 
     def apply(change: Transaction, batch: DataFrame, _: int) -> None:
         batch = pin(per_unit(batch), layer.spark)
-        logged = change.read(UNIT_FACTS, labels_of(batch, by_id("id")), like=batch).join(batch, "id", "left_semi")
+        stripes = touched_labels(change, UNIT_FACTS, batch, by_id("id"))
+        logged = change.read(UNIT_FACTS, stripes, like=batch).join(batch, "id", "left_semi")
         earlier = pick(per_unit(logged), "id", was=F.struct(*shelf, "received", "named"))
         units = pick(
             batch.join(earlier, "id", "left"),
@@ -102,7 +103,8 @@ def match_checkouts(
     def apply(change: Transaction, batch: DataFrame, _: int) -> None:
         batch = pin(batch, layer.spark)
         time = F.coalesce("ordered_at", "event_at")
-        nearby = labels_of(batch, *(by_period(edge, period) for edge in (time - tolerance, time, time + tolerance)))
+        periods = [by_period(edge, period) for edge in (time - tolerance, time, time + tolerance)]
+        nearby = touched_labels(change, MATCHES, batch, *periods) or touched_labels(change, PURCHASES, batch, *periods)
         new_orders = batch.where("order_id IS NOT NULL")
         new_events = batch.where("event_id IS NOT NULL").select(*event_columns)
         stored = change.read(MATCHES, nearby, like=batch)
@@ -127,12 +129,12 @@ def match_checkouts(
         pick(purchases, "user_id", "session_id", "traffic_source", event_id="id", event_at="created_at"),
     ]
     both = union_all(sides).select("order_id", "event_id", "user_id", "ordered_at", *event_columns[2:])
-    return LayerStream("checkout_matches", both, layer, apply)
+    return LayerStream("checkout_matches", both, layer, apply, {"minutes": minutes, "period": period})
 
 
 def _add_to_totals(change: Transaction, table: str, deltas: DataFrame, key: Sequence[str], partition: Column) -> None:
     """Add to the stored totals of each key, rewriting only the partitions that change."""
-    touched = labels_of(deltas, partition)
+    touched = touched_labels(change, table, deltas, partition)
     sums = {name: F.sum(name).cast(data_type) for name, data_type in deltas.dtypes if name not in key}
     totals = summarize(change.read(table, touched, like=deltas).unionByName(deltas), *key, **sums)
     change.replace(table, totals, partition, touched)

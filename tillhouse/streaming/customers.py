@@ -29,7 +29,8 @@ def load_customers(users: DataFrame, raw: Shop, layer: Layer) -> LayerStream:
     def apply(change: Transaction, batch: DataFrame, number: int) -> None:
         loaded = change.read(schema.USERS.name, like=batch).select(*batch.columns)
         batch_number = F.lit(number).cast("bigint")
-        new = change.append(schema.USERS.name, absent_rows(loaded, batch, "id").withColumn("batch_number", batch_number))
+        arrived = absent_rows(loaded, batch, "id").withColumn("batch_number", batch_number)
+        new = change.append(schema.USERS.name, arrived)
         record = summarize(
             new,
             batch_number=batch_number,

@@ -1,7 +1,7 @@
 """Jobs that bring a stored table up to date with the files in ``data_dir`` and then stop.
 
 Run again with the same ``output``, a job takes only the files that have arrived since. To keep one running instead,
-call ``start`` on the ``LayerStream`` that it drains.
+call ``start`` on the ``LayerStream`` that it drains. ``period`` is the span of time in one stored partition.
 """
 
 from __future__ import annotations
@@ -34,9 +34,11 @@ def stream_event_files(spark: SparkSession, source: str, output: str | None = No
     return clickstream.ingested_files(clickstream.ingest_files(Landing(spark, source), Layer(spark, output)).drain())
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_event_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "month"
+) -> DataFrame:
     """Store each website event once, however often and however late it is re-sent."""
-    stream = clickstream.deduplicate_events(arriving(spark, data_dir, schema.EVENTS), Layer(spark, output))
+    stream = clickstream.deduplicate_events(arriving(spark, data_dir, schema.EVENTS), Layer(spark, output), period)
     return stream.drain().read(clickstream.EVENTS)
 
 
@@ -47,10 +49,11 @@ def stream_traffic(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def stream_visit_outcomes(
-    spark: SparkSession, data_dir: str, output: str | None = None, gap_minutes: int = 30
+    spark: SparkSession, data_dir: str, output: str | None = None, gap_minutes: int = 30, period: str = "month"
 ) -> DataFrame:
     """Group each customer's activity into sessions by inactivity, and tell purchases from abandoned carts."""
-    stream = clickstream.track_sessions(arriving(spark, data_dir, schema.EVENTS), Layer(spark, output), gap_minutes)
+    events = arriving(spark, data_dir, schema.EVENTS)
+    stream = clickstream.track_sessions(events, Layer(spark, output), gap_minutes, period)
     return stream.drain().read(clickstream.SESSIONS)
 
 
@@ -67,7 +70,10 @@ def stream_stock_levels(spark: SparkSession, data_dir: str, output: str | None =
     return commerce.stock_levels(receipts, items, Layer(spark, output)).drain().read(commerce.STOCK)
 
 
-def stream_checkout_match(spark: SparkSession, data_dir: str, output: str | None = None, minutes: int = 5) -> DataFrame:
+def stream_checkout_match(
+    spark: SparkSession, data_dir: str, output: str | None = None, minutes: int = 5, period: str = "month"
+) -> DataFrame:
     """Match arriving orders to the purchase events behind them, which attributes them to visits and sources."""
     orders, events = (arriving(spark, data_dir, table) for table in (schema.ORDERS, schema.EVENTS))
-    return commerce.match_checkouts(orders, events, Layer(spark, output), minutes).drain().read(commerce.MATCHES)
+    stream = commerce.match_checkouts(orders, events, Layer(spark, output), minutes, period)
+    return stream.drain().read(commerce.MATCHES)

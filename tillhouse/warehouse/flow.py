@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from tillhouse import schema
 from tillhouse.functions.measures import sum_money
 from tillhouse.operators.frames import literal_frame, pick, summarize
 from tillhouse.operators.skew import lookup
-from tillhouse.session import in_parallel
 from tillhouse.sources.export import ExportFolder
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.layer import Layer
@@ -50,9 +47,7 @@ def run_flow(landing: Landing, output: str, tables: tuple[schema.Table, ...] = S
         return literal_frame(spark, [], f"{DELIVERY} string, {schema.table_named(name).ddl}")
 
     shop = Shop(staged_or_empty, scope=[DELIVERY])
-    in_parallel(
-        spark, [partial(silver_layer.publish, "sales", silver.sales(shop)), partial(gold.build_star, shop, gold_layer)]
-    )
+    gold.build_star(silver_layer.publish("sales", silver.sales(shop)), shop, gold_layer)
 
     sales = gold.query_star(gold_layer, {"dim_date": ["month_start"], "dim_product": ["category"]}, shop.scope)
     revenue = summarize(
@@ -75,11 +70,12 @@ def _validate_items(staged: Shop, layer: Layer) -> DataFrame:
 
     valid, orphans = schema.ITEMS.name, "orphan_items"
     with layer.transaction() as change:
-        written = change.write(valid, items, partition=F.when(F.size("failed_columns") == 0, valid).otherwise(orphans))
-        change.tables[valid] = written.only([valid]).keeping(staged.items.columns)
-        change.tables[orphans] = written.only([orphans])
+        passed, dropped = change.write_apart(valid, items, F.size("failed_columns") == 0)
+        change.drop(valid, orphans)
+        change.attach(valid, passed.keeping(staged.items.columns))
+        change.attach(orphans, dropped)
         checks = ", ".join(f"'{check}', '{column}'" for check, column in _ITEM_CHECKS)
-        outcomes = layer.scan(written).selectExpr(
+        outcomes = layer.scan(passed.plus(dropped)).selectExpr(
             DELIVERY, "failed_columns", f"stack({len(_ITEM_CHECKS)}, {checks}) AS (check_name, column_name)"
         )
         rows_failed = F.count_if(F.array_contains("failed_columns", F.col("column_name")))

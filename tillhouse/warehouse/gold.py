@@ -13,9 +13,11 @@ from tillhouse.functions.times import day_of, month_of
 from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.keys import require_none
 from tillhouse.operators.skew import lookup
+from tillhouse.scratch import pin
 from tillhouse.session import in_parallel
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import Shop
+from tillhouse.warehouse.silver import with_warehouse
 
 FACT = "fact_sales"
 DIMENSION_KEYS = {
@@ -27,9 +29,18 @@ DIMENSION_KEYS = {
 UNKNOWN_MEMBER = -1
 
 
-def build_star(shop: Shop, layer: Layer) -> None:
-    """Replace the fact and its dimensions together, once every fact key is seen to have exactly one member."""
-    tables = {FACT: _fact(shop), **_dimensions(shop)}
+def fact_source(shop: Shop) -> DataFrame:
+    """Just those columns of the silver sales table that the fact is built from, for a shop without that table."""
+    own = ("order_id", "user_id", "product_id", "warehouse_id", "status", "created_at", "sale_price")
+    return pin(pick(with_warehouse(shop.items, shop.units), *own, order_item_id="id", is_sale=is_sale()))
+
+
+def build_star(sales: DataFrame, shop: Shop, layer: Layer) -> None:
+    """Replace the fact and its dimensions together, once every fact key is seen to have exactly one member.
+
+    ``sales`` is the stored silver sales table, or ``fact_source``.
+    """
+    tables = {FACT: _fact(sales, shop), **_dimensions(shop)}
     with layer.transaction() as change:
         stored = in_parallel(layer.spark, [partial(change.replace, name, rows) for name, rows in tables.items()])
         require_none(keys_without_one_member(dict(zip(tables, stored)), shop.scope), "fact keys lack a single member")
@@ -66,22 +77,18 @@ def _date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
-def _fact(shop: Shop) -> DataFrame:
+def _fact(sales: DataFrame, shop: Shop) -> DataFrame:
     scope = shop.scope
-    parents = {
+    members = {
         "user_id": pick(shop.users, *scope, user_id="id", customer_key=_member_key("id")),
         "product_id": pick(shop.products, *scope, product_id="id", product_key=_member_key("id")),
-        "inventory_item_id": pick(shop.units, *scope, inventory_item_id="id", home="product_distribution_center_id"),
+        "warehouse_id": pick(shop.warehouses, *scope, warehouse_id="id", warehouse_key=_member_key("id")),
     }
-    fact = shop.items
-    for column, parent in parents.items():
-        fact = lookup(fact, parent, [*scope, column], spread_by="id", keys_from=shop.items)
-    warehouses = pick(shop.warehouses, *scope, home="id", warehouse_key=_member_key("id"))
-    fact = lookup(fact, warehouses, [*scope, "home"], spread_by="id")
-    fact = fact.withColumns({"order_item_id": F.col("id"), "date_key": _date_key(day_of("created_at"))})
-    keys = list(DIMENSION_KEYS.values())
-    fact = pick(fact, *scope, "order_item_id", "order_id", "sale_price", *keys, "status", is_sale=is_sale())
-    return fact.fillna(UNKNOWN_MEMBER, keys)
+    fact = sales.withColumn("date_key", _date_key(day_of("created_at")))
+    for column, keys in members.items():
+        fact = lookup(fact, keys, [*scope, column], spread_by="order_item_id", keys_from=sales)
+    fact = fact.fillna(UNKNOWN_MEMBER, list(DIMENSION_KEYS.values()))
+    return fact.select(*scope, "order_item_id", "order_id", "sale_price", *DIMENSION_KEYS.values(), "status", "is_sale")
 
 
 def _dimensions(shop: Shop) -> dict[str, DataFrame]:

@@ -39,8 +39,8 @@ def customer_features(
 
 def gold_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the sales fact and its four dimensions, and return each fact row joined to them."""
-    layer = Layer(spark, output)
-    gold.build_star(open_shop(spark, data_dir), layer)
+    shop, layer = open_shop(spark, data_dir), Layer(spark, output)
+    gold.build_star(gold.fact_source(shop), shop, layer)
     attributes = {
         "dim_customer": ["user_id", "country"],
         "dim_product": ["product_id", "category"],

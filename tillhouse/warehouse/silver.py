@@ -48,7 +48,8 @@ def sales(shop: Shop) -> DataFrame:
     warehouses = pick(shop.warehouses, *scope, warehouse_id="id", warehouse_name="name")
 
     wide = shop.items
-    for key, parent in {"order_id": orders, "user_id": users, "inventory_item_id": units, "product_id": products}.items():
+    parents = {"order_id": orders, "user_id": users, "inventory_item_id": units, "product_id": products}
+    for key, parent in parents.items():
         wide = lookup(wide, parent, [*scope, key], spread_by="id", keys_from=shop.items)
     wide = lookup(wide, warehouses, [*scope, "warehouse_id"], spread_by="id")
     return wide.select(

@@ -1,4 +1,7 @@
-WITH sales AS (SELECT * FROM order_items WHERE returned_at IS NULL AND lower(trim(status, ' ')) IS DISTINCT FROM 'cancelled')
+WITH sales AS (
+    SELECT * FROM order_items
+    WHERE returned_at IS NULL AND lower(trim(status, ' ')) IS DISTINCT FROM 'cancelled'
+)
 SELECT date_trunc('month', u.created_at)::DATE AS signup_month, traffic_source, count(DISTINCT u.id) AS signups,
        count(DISTINCT user_id) AS buyers,
        count(DISTINCT user_id) FILTER (s.created_at::DATE - u.created_at::DATE <= 30) AS activated,

@@ -1,4 +1,7 @@
-WITH sales AS (SELECT * FROM order_items WHERE returned_at IS NULL AND lower(trim(status, ' ')) IS DISTINCT FROM 'cancelled'),
+WITH sales AS (
+    SELECT * FROM order_items
+    WHERE returned_at IS NULL AND lower(trim(status, ' ')) IS DISTINCT FROM 'cancelled'
+),
 totals AS (
     SELECT id AS product_id, category,
            (SELECT count(*) FROM web_events WHERE split_part(uri, '?', 1) = '/product/' || p.id) AS page_views,
