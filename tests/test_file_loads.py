@@ -112,7 +112,7 @@ def test_staging_accounts_for_every_record_and_can_be_rerun(spark, tmp_path, lay
     assert rows_of(layer.read("rejected_distribution_centers"), "reason", "record_text", "converted.name") == [
         ("invalid", "1,newer,north,", "newer"),
         ("malformed", "3,short", None),
-        ("missing_key", None, "keyless"),
+        ("missing_key", " ,keyless,,", "keyless"),
         ("superseded", None, "old"),
     ]
     report = deliveries.staging_report(landing, layer, [schema.WAREHOUSES])

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintError
-from tillhouse.operators.frames import pick, summarize
+from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.ordering import Order, top_per_group
-from tillhouse.operators.skew import lookup, narrowed
+from tillhouse.operators.skew import is_small, lookup, narrowed
+from tillhouse.scratch import pin
 
 _EXAMPLES_IN_ERRORS = 5
 
@@ -34,10 +35,26 @@ def primary_key_violations(incoming: DataFrame, target: DataFrame, key: str) ->
     return checked.select("key_value", F.explode(F.array_compact(violations)).alias("violation"), "feed_rows")
 
 
-def orphans(children: DataFrame, column: str, parents: DataFrame, parent_key: str, *, spread_by: str) -> DataFrame:
-    """The children whose ``column`` is set but is no parent's key."""
-    keys = pick(parents, **{column: parent_key})
-    return lookup(children.where(F.col(column).isNotNull()), keys, column, "left_anti", spread_by=spread_by)
+def missing_keys(children: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    """The distinct non-null keys that children use and ``parent_keys`` lacks. Its columns say which they are.
+
+    They are nearly always few, and once that is measured they can be broadcast even if no table can.
+    """
+    on = parent_keys.columns
+    used = children.select(*on).dropna().distinct()
+    known = narrowed(parent_keys, used, on).distinct().withColumn("_known", F.lit(True))
+    # Not an anti join, which the optimizer may move below the aggregate, where a hot key still has all its rows.
+    missing = used.join(known, on, "left").where("_known IS NULL").select(*on)
+    return missing if is_small(missing) else pin(missing)
+
+
+def orphans(children: DataFrame, parent_keys: DataFrame, *, spread_by: str) -> DataFrame:
+    """The children whose key, in the columns of ``parent_keys``, is set but is not among those."""
+    on = parent_keys.columns
+    keyed = children.where(" AND ".join(f"{column} IS NOT NULL" for column in on))
+    if is_small(parent_keys):
+        return lookup(keyed, parent_keys, on, "left_anti", spread_by=spread_by)
+    return lookup(keyed, missing_keys(keyed, parent_keys), on, "left_semi", spread_by=spread_by)
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], preference: Order) -> DataFrame:
@@ -61,13 +78,10 @@ def absent_rows(target: DataFrame, incoming: DataFrame, key: str, prefer: Sequen
 def set_once(target: DataFrame, offers: DataFrame, key: str, column: str) -> DataFrame:
     """Fill ``column`` from ``offers`` (at most one per key) where it is still null.
 
-    Any further column of ``offers`` says where the value came from, and is copied only along with it.
+    Any further column of ``offers`` says where the value came from, and is copied along with it. Rows that have a
+    value already stay out of the join.
     """
     stamped = [name for name in offers.columns if name != key]
-    offered = pick(offers.where(F.col(column).isNotNull()), key, _offer=F.struct(*stamped))
-    applies = F.col(column).isNull() & F.col("_offer").isNotNull()
-    updates = {
-        name: F.when(applies, F.col("_offer")[name]).otherwise(F.col(name) if name in target.columns else None)
-        for name in stamped
-    }
-    return target.join(offered, key, "left").withColumns(updates).drop("_offer")
+    open_rows = target.where(F.isnull(column)).drop(*stamped)
+    filled = open_rows.join(offers.where(F.isnotnull(column)), key, "left")
+    return union_all([target.where(F.isnotnull(column)), filled])

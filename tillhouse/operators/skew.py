@@ -19,7 +19,9 @@ SALT = "_salt"
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_FRACTION = 0.001
 _LEAST_SIGHTINGS = 20
-_MOST_SALTED_KEYS = 256
+_MOST_SALTED_KEYS = 128
+# Salts land on tasks at random, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 # A group at the size limit shows this many rows in the sample, so one of twice the size cannot hide.
 _SIGHTINGS_AT_LIMIT = 200
 
@@ -45,10 +47,10 @@ class Salting:
     @classmethod
     def of_hot_keys(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Split the keys, null included, that hold more than half a task's share of ``rows``."""
-        salts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
-        hot = _frequent_values(rows.select(key_hash.alias("value")), 1 / salts)
-        return cls(F.when(key_hash.isin(hot), salts).otherwise(1), needed=bool(hot))
+        hot = _frequent_values(rows.select(key_hash.alias("value")), 0.5 / tasks)
+        return cls(F.when(key_hash.isin(hot), _SALTS_PER_TASK * tasks).otherwise(1), needed=bool(hot))
 
     def spread(self, rows: DataFrame, by: Column | str) -> DataFrame:
         """Give each row one of its key's salts. It comes from the data, so a retried task repeats it exactly."""

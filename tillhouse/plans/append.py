@@ -12,9 +12,9 @@ from tillhouse.errors import ConstraintError
 from tillhouse.functions.conversion import converted
 from tillhouse.functions.measures import sum_counts
 from tillhouse.operators.frames import literal_frame, pick, summarize, union_all
-from tillhouse.operators.keys import orphans, require_none
+from tillhouse.operators.keys import require_none
 from tillhouse.operators.skew import narrowed
-from tillhouse.quality.constraints import require_new_keys
+from tillhouse.quality.constraints import orphans_of, require_new_keys
 from tillhouse.schema import Table
 from tillhouse.scratch import pin, scratch_scope
 from tillhouse.sources.layer import Layer
@@ -56,7 +56,7 @@ def append(layer: Layer, batch: Mapping[str, DataFrame]) -> None:
             for link in table.foreign_keys:
                 parent = schema.table_named(link.parent)
                 parents = change.read(parent.name, like=literal_frame(layer.spark, [], parent.ddl))
-                dangling = orphans(added, link.column, parents, parent.key, spread_by=table.key)
+                dangling = orphans_of(link, added, parents)
                 require_none(dangling.select(table.key, link.column), f"rows of {table.name} lack their parent")
 
 
@@ -115,9 +115,7 @@ def _fault_counts(rows: DataFrame, keys: DataFrame, table: Table, parents: Shop)
     }
     parts = [keys.selectExpr(BATCH, *(f"IF({condition}, copies, 0) AS {name}" for name, condition in counted.items()))]
     for link in table.foreign_keys:
-        parent = schema.table_named(link.parent)
-        dangling = orphans(rows, link.column, parents[parent.name], parent.key, spread_by=table.key)
-        parts.append(pick(dangling, BATCH, unknown_parents=F.lit(1)))
+        parts.append(pick(orphans_of(link, rows, parents[link.parent]), BATCH, unknown_parents=F.lit(1)))
     return summarize(union_all(parts), BATCH, **{name: sum_counts(name) for name in counted})
 
 

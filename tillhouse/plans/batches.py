@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse import schema
 from tillhouse.functions.times import time_literal
 from tillhouse.operators.frames import pick, summarize, union_all
-from tillhouse.operators.keys import require_none
+from tillhouse.operators.keys import missing_keys, require_none
 from tillhouse.operators.ordering import OrderedGroups, with_position
 from tillhouse.operators.skew import lookup
 from tillhouse.scratch import pin
@@ -120,23 +120,13 @@ def extract_positions(shop: Shop, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
 
 def left_behind(shop: Shop) -> dict[schema.Table, DataFrame]:
     """The whole orders, items and events that no batch of users ever carries, each with a ``reason``."""
-    known_users = pick(shop.users, user_id="id", _known=F.lit(True))
-    no_user = F.when(F.isnull("user_id"), "null_user").when(F.isnull("_known"), "unknown_user")
-    orders = lookup(shop.orders, known_users, "user_id", spread_by="order_id").withColumn("reason", no_user)
-    events = lookup(shop.events, known_users, "user_id", spread_by="id").withColumn("reason", no_user)
-
-    no_order = (
-        F.when(F.isnull("order_id"), "null_order")
-        .when(F.isnull("_carried"), "unknown_order")
-        .when(~F.col("_carried"), "order_left_behind")
-    )
-    known_orders = pick(orders, "order_id", _carried=F.isnull("reason"))
-    items = lookup(shop.items, known_orders, "order_id", spread_by="id").withColumn("reason", no_order)
-
-    explained = {schema.ORDERS: orders, schema.ITEMS: items, schema.EVENTS: events}
-    return {
-        table: rows.where("reason IS NOT NULL").select(*table.columns, "reason") for table, rows in explained.items()
-    }
+    users = pick(shop.users, user_id="id")
+    orders = _stranded(shop.orders, schema.ORDERS, "null_user", unknown_user=missing_keys(shop.orders, users))
+    events = _stranded(shop.events, schema.EVENTS, "null_user", unknown_user=missing_keys(shop.events, users))
+    unknown = missing_keys(shop.items, shop.orders.select("order_id"))
+    left_orders = pin(orders.select("order_id"))
+    items = _stranded(shop.items, schema.ITEMS, "null_order", unknown_order=unknown, order_left_behind=left_orders)
+    return {schema.ORDERS: orders, schema.ITEMS: items, schema.EVENTS: events}
 
 
 def sold_once_violations(numbered_items: DataFrame) -> DataFrame:
@@ -153,6 +143,15 @@ def require_sold_once(numbered_items: DataFrame) -> None:
     require_none(sold_once_violations(numbered_items), "a batch sells a unit twice or sells no unit")
 
 
+def _stranded(rows: DataFrame, table: schema.Table, null_reason: str, **bad_keys: DataFrame) -> DataFrame:
+    """The rows whose parent key is null or in one of the one-column frames ``bad_keys``, which are named by reason."""
+    reasons = union_all(keys.withColumn("reason", F.lit(reason)) for reason, keys in bad_keys.items())
+    column = reasons.columns[0]
+    explained = lookup(rows, reasons, column, spread_by=table.key)
+    reason = F.when(F.isnull(column), null_reason).otherwise(F.col("reason"))
+    return pick(explained, *table.columns, reason=reason).where("reason IS NOT NULL")
+
+
 def _inherit_batch(rows: DataFrame, table: schema.Table, column: str, parents: DataFrame) -> DataFrame:
     keyed = rows.where(F.col(column).isNotNull())
     return lookup(keyed, parents, column, "inner", spread_by=table.key).select(*rows.columns, "batch_number")

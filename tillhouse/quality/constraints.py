@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schema
 from tillhouse.functions.conversion import converted, failure_reason
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import pick, union_all
 from tillhouse.operators.keys import orphans, primary_key_violations, require_none
-from tillhouse.schema import Table
+from tillhouse.schema import ForeignKey, Table
+from tillhouse.session import in_parallel
 from tillhouse.sources.shop import Shop
 
 
@@ -29,22 +32,25 @@ def type_violations(texts: DataFrame, table: Table, row_id: str) -> DataFrame:
     return texts.select(row_id, F.inline(F.array(*checks))).where("column_name IS NOT NULL")
 
 
+def orphans_of(link: ForeignKey, children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The children that break a foreign key."""
+    parent_keys = pick(parents, **{link.column: schema.table_named(link.parent).key})
+    return orphans(children, parent_keys, spread_by=schema.table_named(link.child).key)
+
+
 def foreign_key_violations(shop: Shop) -> DataFrame:
     """One row per child row and foreign key whose value has no parent. Null passes."""
-    found = []
-    for link in schema.FOREIGN_KEYS:
-        child, parent = schema.table_named(link.child), schema.table_named(link.parent)
-        dangling = orphans(shop[child.name], link.column, shop[parent.name], parent.key, spread_by=child.key)
-        found.append(
-            dangling.selectExpr(
-                f"'{child.name}' AS child_table",
-                f"'{link.column}' AS column_name",
-                f"{child.key} AS row_id",
-                f"'{parent.name}' AS parent_table",
-                f"{link.column} AS missing_key",
-            )
+
+    def violations(link: ForeignKey) -> DataFrame:
+        return orphans_of(link, shop[link.child], shop[link.parent]).selectExpr(
+            f"'{link.child}' AS child_table",
+            f"'{link.column}' AS column_name",
+            f"{schema.table_named(link.child).key} AS row_id",
+            f"'{link.parent}' AS parent_table",
+            f"{link.column} AS missing_key",
         )
-    return union_all(found)
+
+    return union_all(in_parallel(shop.users.sparkSession, [partial(violations, link) for link in schema.FOREIGN_KEYS]))
 
 
 def require_types(texts: DataFrame, table: Table, row_id: str) -> None:
