@@ -28,3 +28,9 @@ def test_loaded_files_can_be_queried(spark, tmp_path, layer, capsys):
 def test_refused_input_is_an_exit_status_and_a_message(spark, tmp_path, capsys):
     assert main(["audit_files", str(tmp_path / "absent"), "--strict"], spark) == 1
     assert "no files for absent/distribution_centers" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("job", ["dead_stock", "stream_traffic"])
+def test_a_mistyped_folder_is_refused(spark, tmp_path, capsys, job):
+    assert main([job, str(tmp_path / "absent")], spark) == 1
+    assert "absent" in capsys.readouterr().err

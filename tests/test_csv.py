@@ -58,6 +58,30 @@ def test_a_broken_record_spoils_only_itself(spark, tmp_path, split_bytes):
     assert [row.name for row in records if row.verdict == "good"] == ["plain", "two\nlines"] * len(broken) + ["plain"]
 
 
+@pytest.mark.parametrize("split_bytes", ["8", "1m"])
+def test_exactly_the_first_record_of_each_file_is_skipped(spark, tmp_path, split_bytes):
+    files = {
+        "usual.csv": ["id", "9", "n/a,8", "7", "6", "5"],
+        "blank line.csv": ["id", "", "1"],
+        "numeric header.csv": ["1", "1", "2"],
+        "header's twin.csv": ["id", "3", "id"],
+        "letters later.csv": ["4", "n/a"],
+    }
+    (tmp_path / "products").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "products" / name).write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        records = open_landing(spark, str(tmp_path)).records().orderBy("file_name", "place").collect()
+    expected = [(name, line) for name in sorted(files) for line in files[name][1:]]
+    assert [(row.file_name, row.record_text) for row in records] == expected
+
+
+def test_ordinary_files_are_read_without_a_shuffle(spark, tmp_path, capsys):
+    (tmp_path / "products.csv").write_text(HEADER + '1,"quoted, on one line"\n')
+    open_landing(spark, str(tmp_path)).records().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_bytes_that_are_not_utf8_are_malformed(spark, tmp_path):
     assert rows_of(read_warehouses(spark, tmp_path, b"h\n1,caf\xe9,,\n"), "verdict") == [("malformed",)]
 

@@ -43,7 +43,7 @@ def reach_chances(moves: DataFrame, steps: int) -> DataFrame:
     matrix = union_all(
         [pick(links, "source", "target", weight=ratio("taken", "moves")), pick(states, "source", weight="direct")]
     )
-    chances = _iterate(pin(matrix.hint("rebalance", "source")), pick(states, "source", chance="direct"), steps - 1)
+    chances = _iterate(pin(matrix), pick(states, "source", chance="direct"), steps - 1)
     return states.join(chances, "source").drop("source")
 
 
@@ -55,6 +55,8 @@ def _iterate(matrix: DataFrame, chances: DataFrame, steps: int) -> DataFrame:
     """
     if is_small(chances):
         keys, send = ["target"], F.broadcast
+        # No source has more entries than the vector has rows, and with its entries together a step needs no shuffle.
+        matrix = matrix.repartition("source")
     else:
         salting = Salting.of_hot_keys(matrix, ["target"])
         keys, send = ["target", SALT], salting.repeat

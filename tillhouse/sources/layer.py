@@ -123,8 +123,9 @@ class Layer:
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table whole and return it as stored."""
         with self.transaction() as change:
-            change.replace(table, rows)
-        return change.read(table)
+            stored = change.replace(table, rows)
+        _log.info("%s is now in %s", table, *self.locations(change.tables[table]))
+        return stored
 
     def compact(self, table: str) -> None:
         """Rewrite the partitions that many small appends have spread over several folders."""
@@ -136,7 +137,7 @@ class Layer:
                     change.replace(table, rows, F.lit(label) if label else None, [label], gather=False)
 
     def unused_folders(self) -> list[str]:
-        """What replaced tables, rejected deliveries and stopped jobs left behind, for a retention policy to remove."""
+        """What replaced tables and stopped jobs left behind, for a retention policy to remove."""
         used = {name for files in self.snapshot().tables.values() for name in files.folders}
         writes = [f"{table}/{write}" for table in self.folder.children() for write in self.folder.children(table)]
         unused = []

@@ -73,6 +73,8 @@ def open_shop(spark: SparkSession, location: str, delivery: str | None = None) -
         raise TillhouseError(f"{layer.path} holds the deliveries {sorted(held)}; name one of them")
 
     def read_plain(table: str) -> DataFrame:
+        if not layer.folder.exists(f"{table}.parquet"):
+            raise UnknownTableError(f"{layer.path} holds no table {table!r}")
         declared = schema.TABLES_BY_NAME.get(table)
         reader = spark.read.schema(declared.ddl) if declared else spark.read
         return reader.parquet(literal_path(f"{layer.path}/{table}.parquet"))
