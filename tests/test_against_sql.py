@@ -27,6 +27,7 @@ WITH_LARGE_ROUTE = [
     "selling_speed",
     "signup_by_source",
     "silver_sales",
+    "stream_checkout_match",
 ]
 
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")

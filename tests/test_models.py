@@ -71,6 +71,34 @@ def test_clusters_are_tight_and_settled(spark):
     assert distances[np.arange(len(buyers)), buyers.cluster].sum() < 0.35 * (points**2).to_numpy().sum()
 
 
+def test_planted_kinds_of_buyer_become_the_clusters(spark, tmp_path):
+    kinds = [("2024-06-30", 1, "10"), ("2024-06-30", 6, "400"), ("2022-01-01", 1, "-3"), ("2022-01-01", 1, "900")]
+    kinds.append(("2022-01-01", 6, None))
+    items = [
+        {"id": user * 10 + turn, "order_id": turn, "user_id": user, "created_at": day, "sale_price": price}
+        for user, (day, orders, price) in enumerate(kinds * 8)
+        for turn in range(orders)
+    ]
+    ignored = [{"id": -1, "user_id": 99}, {"id": -2, "created_at": "2024-01-01"}]
+    found = jobs.customer_clusters(spark, write_shop(tmp_path, order_items=items + ignored))
+    kinds_per_cluster = rows_of(found.selectExpr("cluster", "user_id % 5").distinct())
+    assert [cluster for cluster, _ in kinds_per_cluster] == [0, 1, 2, 3, 4]
+    assert found.count() == 40
+
+
+def test_conversion_learns_only_from_earlier_visits_and_scores_unseen_labels(spark, tmp_path):
+    visits = [("2024-06-01", source, source == "Email") for source in ("Email", "Display") * 20]
+    visits += [("2024-07-01", source, source == "Display") for source in ("Email", "Display", "Pigeon", None) * 30]
+    events = [
+        {"id": n, "session_id": str(n), "created_at": day, "traffic_source": source}
+        for n, (day, source, _) in enumerate(visits)
+    ]
+    events += [{"id": 1000 + n, "session_id": str(n), "event_type": "purchase"} for n, v in enumerate(visits) if v[2]]
+    scored = jobs.conversion_model(spark, write_shop(tmp_path, web_events=events))
+    chance = dict(rows_of(scored, "traffic_source", "probability"))
+    assert 0 < chance["Display"] < 0.2 < chance["Pigeon"] == chance[None] < 0.8 < chance["Email"] < 1
+
+
 def test_recommendations_beat_the_best_sellers(spark):
     data_dir = sample_shop("sf0.1")
     history, future = purchases(data_dir)

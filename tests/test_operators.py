@@ -18,7 +18,7 @@ from tillhouse.operators.frames import literal_frame, with_subtotals
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.ordering import OrderedGroups, top_per_group, with_position, with_running_count
 from tillhouse.operators.quantiles import interpolated_quantiles
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import join_many, lookup
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +50,14 @@ def test_a_lookup_spreads_hot_and_null_keys(spark):
         assert largest_share(lookup(rows, table, "key", spread_by="id")) < 0.1
 
 
+def test_a_join_may_have_hot_keys_on_both_sides(spark):
+    left = spark.range(200).selectExpr("id AS a", "CASE WHEN id < 50 THEN -1 WHEN id < 100 THEN 150 ELSE id END AS key")
+    right = spark.range(200).selectExpr("id AS b", "CASE WHEN id < 50 THEN -1 WHEN id < 99 THEN 160 ELSE id END AS key")
+    joined = join_many(left, right, ["key"], spread_by=("a", "b"))
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert largest_share(joined) < 0.4
+
+
 def test_positions_and_running_counts_have_no_gaps(spark):
     rows, order = skewed(spark, 500), [F.desc_nulls_last("key"), "id"]
     window, counted = Window.orderBy(*order), F.col("id") % 3 == 0

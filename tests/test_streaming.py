@@ -11,7 +11,7 @@ import pytest
 from tests.support import arrow_table, assert_matches_sql, at, crash_before_commit, job_sql, rows_of
 from tillhouse import schema
 from tillhouse.errors import TillhouseError
-from tillhouse.streaming import clickstream, commerce, jobs
+from tillhouse.streaming import checkouts, clickstream, jobs, sessions
 from tillhouse.streaming.runner import arriving
 
 STREAMED_TABLES = {
@@ -71,12 +71,12 @@ def test_shuffled_arrivals_with_a_crash_and_a_replay(spark, awkward_shop, tmp_pa
 def test_a_late_event_joins_two_sessions_across_months(spark, tmp_path, layer):
     land_events(tmp_path, ("2024-01-31 23:20", "cart"), ("2024-02-01 00:20", "home"), ("2024-06-01 12:00", "home"))
     assert jobs.stream_visit_outcomes(spark, str(tmp_path), layer.path).count() == 3
-    june = layer.files(clickstream.SESSIONS).partitions["2024-06-01"]
+    june = layer.files(sessions.SESSIONS).partitions["2024-06-01"]
 
     land_events(tmp_path, ("2024-01-31 23:50", "home"))
     joined, _ = rows_of(jobs.stream_visit_outcomes(spark, str(tmp_path), layer.path))
     assert joined == (1, at("2024-01-31 23:20"), at("2024-02-01 00:20"), 3, "abandoned")
-    assert layer.files(clickstream.SESSIONS).partitions["2024-06-01"] == june
+    assert layer.files(sessions.SESSIONS).partitions["2024-06-01"] == june
 
 
 def test_a_restart_with_another_partitioning_is_refused(spark, tmp_path, layer):
@@ -91,7 +91,7 @@ def test_an_unmatched_order_is_corrected_when_its_event_turns_up(spark, tmp_path
     assert rows_of(jobs.stream_checkout_match(spark, str(tmp_path), layer.path), "order_id", "event_id") == [(5, None)]
     land_events(tmp_path, ("2024-02-01 00:03", "purchase"), ("2024-02-01 00:03:00.000001", "purchase"))
     jobs.stream_checkout_match(spark, str(tmp_path), layer.path)
-    assert rows_of(layer.read(commerce.MATCHES), "order_id", "event_id") == [(5, 0)]
+    assert rows_of(layer.read(checkouts.MATCHES), "order_id", "event_id") == [(5, 0)]
 
 
 def test_a_user_file_sent_twice_adds_nothing(spark, awkward_shop, tmp_path, layer):

@@ -56,6 +56,7 @@ class Folder:
         return created
 
     def move(self, name: str, new_name: str) -> bool:
+        """Rename within the folder, and say whether that worked."""
         target = self._at(new_name)
         self._fs.mkdirs(target.getParent())
         return self._fs.rename(self._at(name), target)

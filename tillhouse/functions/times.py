@@ -73,6 +73,7 @@ def month_range(first: Column | str, last: Column | str | date) -> Column:
 
 
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Exact microseconds from ``start`` to ``end``, negative if they are the wrong way around."""
     return ((_column(end) - _column(start)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 

@@ -7,7 +7,7 @@ same result.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ class Salting:
 
     ways: Column
     needed: bool
+    column: str = SALT
 
     @classmethod
     def of_hot_keys(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
@@ -54,11 +55,11 @@ class Salting:
 
     def spread(self, rows: DataFrame, by: Column | str) -> DataFrame:
         """Give each row one of its key's salts. It comes from the data, so a retried task repeats it exactly."""
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(by), self.ways).cast("int"))
+        return rows.withColumn(self.column, F.pmod(F.xxhash64(by), self.ways).cast("int"))
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.ways - 1)))
+        return table.withColumn(self.column, F.explode(F.sequence(F.lit(0), self.ways - 1)))
 
 
 def lookup(
@@ -90,6 +91,18 @@ def lookup(
     return salting.spread(rows, spread_by).join(salting.repeat(table), [*keys, SALT], how).drop(SALT)
 
 
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. ``spread_by`` names a unique column of each."""
+    for larger, smaller in ((left, right), (right, left)):
+        if is_small(smaller):
+            return larger.join(F.broadcast(smaller), list(keys))
+    of_left = Salting.of_hot_keys(left, keys)
+    of_right = replace(Salting.of_hot_keys(right, keys), column=f"{SALT}_right")
+    left = of_right.repeat(of_left.spread(left, spread_by[0]))
+    right = of_left.repeat(of_right.spread(right, spread_by[1]))
+    return left.join(right, [*keys, of_left.column, of_right.column]).drop(of_left.column, of_right.column)
+
+
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A large ``table`` without the keys that a small ``rows`` never asks for; in any other case, all of it.
 

@@ -69,14 +69,17 @@ def rows_of(rows: DataFrame, table: schema.Table, column: str, keys: DataFrame)
 
 
 def orders_of_users(orders: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """All orders of a set of users, by time and then id."""
     return rows_of(orders, schema.ORDERS, "user_id", user_ids).orderBy(*_by_time("order_id"))
 
 
 def items_of_orders(items: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """All items of a set of orders, by order and then id."""
     return rows_of(items, schema.ITEMS, "order_id", order_ids).orderBy("order_id", "id")
 
 
 def events_of_users(events: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """All events of a set of users, by time and then id. Anonymous events belong to nobody."""
     return rows_of(events, schema.EVENTS, "user_id", user_ids).orderBy(*_by_time("id"))
 
 
@@ -140,6 +143,7 @@ def sold_once_violations(numbered_items: DataFrame) -> DataFrame:
 
 
 def require_sold_once(numbered_items: DataFrame) -> None:
+    """Raise ``ConstraintError`` if any batch has a ``sold_once_violations`` row."""
     require_none(sold_once_violations(numbered_items), "a batch sells a unit twice or sells no unit")
 
 

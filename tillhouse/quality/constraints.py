@@ -54,12 +54,15 @@ def foreign_key_violations(shop: Shop) -> DataFrame:
 
 
 def require_types(texts: DataFrame, table: Table, row_id: str) -> None:
+    """Raise ``ConstraintError`` if any field does not fit its type."""
     require_none(type_violations(texts, table, row_id), f"fields don't fit the types of {table.name}")
 
 
 def require_new_keys(incoming: DataFrame, target: DataFrame, table: Table) -> None:
+    """Raise ``ConstraintError`` if any incoming key is null, repeated or already in the target."""
     require_none(primary_key_violations(incoming, target, table.key), f"rows break the primary key of {table.name}")
 
 
 def require_parents(shop: Shop) -> None:
+    """Raise ``ConstraintError`` if any foreign key dangles."""
     require_none(foreign_key_violations(shop), "rows point to parents that don't exist")

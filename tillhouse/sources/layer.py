@@ -54,6 +54,7 @@ class TableFiles:
         return [folder for folders in self.partitions.values() for folder in folders]
 
     def only(self, labels: Collection[str]) -> TableFiles:
+        """Just the partitions with these labels."""
         return replace(self, partitions={label: kept for label, kept in self.partitions.items() if label in labels})
 
     def without(self, labels: Collection[str]) -> TableFiles:
@@ -64,6 +65,7 @@ class TableFiles:
         return replace(self, columns={name: self.columns[name] for name in columns})
 
     def plus(self, other: TableFiles) -> TableFiles:
+        """These files and others with the same columns."""
         if other.columns != self.columns:
             raise TillhouseError(f"cannot append ({other.ddl}) to a table of ({self.ddl})")
         labels = sorted(self.partitions.keys() | other.partitions.keys())
@@ -92,6 +94,7 @@ class Layer:
         return self.folder.path
 
     def snapshot(self) -> Snapshot:
+        """The newest commit."""
         version = self._latest_version()
         if not version:
             return Snapshot()
@@ -100,6 +103,7 @@ class Layer:
         return Snapshot(version, tables, stored["progress"])
 
     def files(self, table: str) -> TableFiles:
+        """The committed files of a table."""
         tables = self.snapshot().tables
         if table not in tables:
             raise UnknownTableError(f"{self.path} holds no table {table!r}")
@@ -110,6 +114,7 @@ class Layer:
         return self.scan(self.files(table))
 
     def scan(self, files: TableFiles) -> DataFrame:
+        """The rows in some files, committed or not."""
         paths = [literal_path(path) for path in self.locations(files)]
         return self.reader().schema(files.ddl).load(paths) if paths else literal_frame(self.spark, [], files.ddl)
 
@@ -118,6 +123,7 @@ class Layer:
         return [f"{self.path}/{folder}" for folder in files.folders]
 
     def transaction(self) -> Transaction:
+        """Begin a set of changes from the newest commit."""
         return Transaction(self)
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
@@ -260,6 +266,7 @@ class Transaction:
         return self.append(table, rows, partition, gather)
 
     def commit(self) -> None:
+        """Make every change visible at once, unless another writer has committed in the meantime."""
         tables = {name: vars(files) for name, files in self.tables.items()}
         text = json.dumps({"tables": tables, "progress": self.progress}, indent=1)
         if not self.layer.folder.create_text(_commit_file(self._version), text):

@@ -1,7 +1,7 @@
 """Jobs that bring a stored table up to date with the files in ``data_dir`` and then stop.
 
 Run again with the same ``output``, a job takes only the files that have arrived since. To keep one running instead,
-call ``start`` on the ``LayerStream`` that it drains. ``period`` is the span of time in one stored partition.
+call ``start`` on the ``LayerStream`` that it drains.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from tillhouse import schema
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import open_shop
-from tillhouse.streaming import clickstream, commerce, customers
+from tillhouse.streaming import checkouts, clickstream, customers, sessions, totals
 from tillhouse.streaming.runner import arriving
 
 
@@ -44,8 +44,8 @@ def stream_event_dedup(
 
 def stream_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep hourly website traffic per source current."""
-    stream = clickstream.hourly_traffic(arriving(spark, data_dir, schema.EVENTS), Layer(spark, output))
-    return stream.drain().read(clickstream.TRAFFIC)
+    stream = totals.hourly_traffic(arriving(spark, data_dir, schema.EVENTS), Layer(spark, output))
+    return stream.drain().read(totals.TRAFFIC)
 
 
 def stream_visit_outcomes(
@@ -53,21 +53,21 @@ def stream_visit_outcomes(
 ) -> DataFrame:
     """Group each customer's activity into sessions by inactivity, and tell purchases from abandoned carts."""
     events = arriving(spark, data_dir, schema.EVENTS)
-    stream = clickstream.track_sessions(events, Layer(spark, output), gap_minutes, period)
-    return stream.drain().read(clickstream.SESSIONS)
+    stream = sessions.track_sessions(events, Layer(spark, output), gap_minutes, period)
+    return stream.drain().read(sessions.SESSIONS)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily revenue per category current as order items arrive."""
     items = arriving(spark, data_dir, schema.ITEMS)
-    stream = commerce.daily_revenue(items, open_shop(spark, data_dir).products, Layer(spark, output))
-    return stream.drain().read(commerce.REVENUE)
+    stream = totals.daily_revenue(items, open_shop(spark, data_dir).products, Layer(spark, output))
+    return stream.drain().read(totals.REVENUE)
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep stock per product and warehouse current from the streams of receipts and sales."""
     receipts, items = (arriving(spark, data_dir, table) for table in (schema.UNITS, schema.ITEMS))
-    return commerce.stock_levels(receipts, items, Layer(spark, output)).drain().read(commerce.STOCK)
+    return totals.stock_levels(receipts, items, Layer(spark, output)).drain().read(totals.STOCK)
 
 
 def stream_checkout_match(
@@ -75,5 +75,5 @@ def stream_checkout_match(
 ) -> DataFrame:
     """Match arriving orders to the purchase events behind them, which attributes them to visits and sources."""
     orders, events = (arriving(spark, data_dir, table) for table in (schema.ORDERS, schema.EVENTS))
-    stream = commerce.match_checkouts(orders, events, Layer(spark, output), minutes, period)
-    return stream.drain().read(commerce.MATCHES)
+    stream = checkouts.match_checkouts(orders, events, Layer(spark, output), minutes, period)
+    return stream.drain().read(checkouts.MATCHES)
