@@ -125,25 +125,30 @@ class IncrementalLoad:
 
     def write_batches(self, change: Transaction, max_batches: int | None = None) -> None:
         """Write the next batches and their progress into a transaction, which the caller commits."""
-        start = Progress.from_stored(change.progress.get(self.name, {}))
-        with scratch_scope(self.layer.spark):
-            signups = self.raw.users.select("id", "created_at")
-            everyone = batches.number_users(
-                signups, self.batch_size, start.last_user_offset, start.last_batch_number + 1
-            )
-            due = everyone.where(F.col("batch_number") > start.last_batch_number)
-            if max_batches is not None:
-                due = due.where(F.col("batch_number") <= start.last_batch_number + max_batches)
-            if max_batches is not None or start.last_user_offset:
-                # Once measured, a few batches are broadcast, and the raw tables are scanned without a shuffle.
-                due = pin(due)
-            last = batches.ledger(due).orderBy(F.desc("batch_number")).drop("user_rows").first()
-            if last is not None or LEDGER not in change.tables:
+        reached = Progress.from_stored(change.progress.get(self.name, {}))
+        # A first run creates the tables even if there are no users.
+        if LEDGER not in change.tables or reached.last_user_offset < self.raw.users.count():
+            with scratch_scope(self.layer.spark):
+                due, everyone = self._number_users(reached, max_batches)
+                last = batches.ledger(due).orderBy(F.desc("batch_number")).drop("user_rows").first()
                 self._write_rows(change, due, everyone)
-        reached = start if last is None else Progress(*last)
+            reached = Progress(*last) if last else reached
         change.progress[self.name] = replace(reached, last_run_at=_now()).to_stored()
 
+    def _number_users(self, start: Progress, max_batches: int | None) -> tuple[DataFrame, DataFrame]:
+        """The users of the next batches, and all users, with batch numbers that carry on from ``start``."""
+        signups = self.raw.users.select("id", "created_at")
+        everyone = batches.number_users(signups, self.batch_size, start.last_user_offset, start.last_batch_number + 1)
+        if max_batches is None and not start.last_user_offset:
+            return everyone, everyone
+        due = everyone.where(F.col("batch_number") > start.last_batch_number)
+        if max_batches is not None:
+            due = due.where(F.col("batch_number") <= start.last_batch_number + max_batches)
+        # Once measured, a few batches are broadcast, and the raw tables are scanned without a shuffle.
+        return pin(due), everyone
+
     def _write_rows(self, change: Transaction, due: DataFrame, everyone: DataFrame) -> None:
+        """Append the users that are due with all that they bring, once it is clear that none is loaded yet."""
         users = self.raw.users.join(due.select("id", "batch_number"), "id")
         if schema.USERS.name in change.tables:
             loaded = change.read(schema.USERS.name).select("id")
@@ -158,6 +163,7 @@ class IncrementalLoad:
         in_parallel(self.layer.spark, writes)
 
     def _write_sales(self, change: Transaction, due: DataFrame, everyone: DataFrame) -> None:
+        """Orders, then their items, then the inventory that those need; each step reads what the last one wrote."""
         orders = change.append(schema.ORDERS.name, batches.batch_orders(self.raw.orders, due))
         screened = inventory.screen_items(self.raw, pin(batches.batch_items(self.raw.items, orders)), everyone)
         sound, unsound = change.write_apart(schema.ITEMS.name, screened, F.col("reasons") == "")
