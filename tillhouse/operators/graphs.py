@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import ratio, sum_counts
 from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.ordering import with_position
-from tillhouse.operators.skew import SALT, Salting, is_small, lookup
+from tillhouse.operators.skew import SALT, Salting, estimated_bytes, is_small, lookup
 from tillhouse.scratch import pin
 
 _STEPS_BETWEEN_PINS = 5
+_MATRIX_BYTES_PER_TASK = 4 << 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _iterate(matrix: DataFrame, chances: DataFrame, steps: int) -> DataFrame:
     if is_small(chances):
         keys, send = ["target"], F.broadcast
         # No source has more entries than the vector has rows, and with its entries together a step needs no shuffle.
-        matrix = matrix.repartition("source")
+        matrix = matrix.repartition(1 + estimated_bytes(matrix) // _MATRIX_BYTES_PER_TASK, "source")
     else:
         salting = Salting.of_hot_keys(matrix, ["target"])
         keys, send = ["target", SALT], salting.repeat
