@@ -34,12 +34,17 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     return runs.withColumn(name, _earlier_runs(runs, F.count("*")) + F.col("_place")).drop("_run", "_place")
 
 
-def with_running_count(rows: DataFrame, order: Order, counted: Column, name: str) -> DataFrame:
-    """Add how many rows up to and including this one, in ``order``, meet the condition ``counted``."""
+def with_running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
+    """Add the sum of the whole number ``amount`` over the rows up to and including this one, in ``order``."""
     runs = _sorted_runs(rows, order)
     so_far = Window.partitionBy("_run").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    count = F.count_if(counted)
-    return runs.withColumn(name, _earlier_runs(runs, count) + count.over(so_far)).drop("_run", "_place")
+    total = F.sum(F.coalesce(amount, F.lit(0)))
+    return runs.withColumn(name, _earlier_runs(runs, total) + total.over(so_far)).drop("_run", "_place")
+
+
+def with_running_count(rows: DataFrame, order: Order, counted: Column, name: str) -> DataFrame:
+    """Add how many rows up to and including this one, in ``order``, meet the condition ``counted``."""
+    return with_running_total(rows, order, counted.cast("int"), name)
 
 
 def top(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
