@@ -27,6 +27,14 @@ def pick(rows: DataFrame, *kept: str, **renamed: Column | str) -> DataFrame:
     return rows.select(*kept, *named(columns))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def summarize(rows: DataFrame, *group: Column | str, **measures: Column) -> DataFrame:
     """``groupBy`` and ``agg`` with keywords for the names of the measures."""
     return rows.groupBy(*group).agg(*named(measures))

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import unused_name
 from tillhouse.scratch import pin
 
 SALT = "_salt"
@@ -85,10 +86,11 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if is_small(probe):
         return rows.join(narrowed(table, probe, keys), keys, how)
-    salting = Salting.of_hot_keys(probe, keys)
+    salt = unused_name(rows, SALT)
+    salting = replace(Salting.of_hot_keys(probe, keys), column=salt)
     if not salting.needed:
         return rows.join(table, keys, how)
-    return salting.spread(rows, spread_by).join(salting.repeat(table), [*keys, SALT], how).drop(SALT)
+    return salting.spread(rows, spread_by).join(salting.repeat(table), [*keys, salt], how).drop(salt)
 
 
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]) -> DataFrame:
