@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
 from tillhouse.operators.frames import summarize
-
-_DECIMALS = 5
+from tillhouse.operators.ordering import with_running_total
 
 
 def scorecard(scored: DataFrame) -> DataFrame:
     """Per ``model``, the calibration, Brier score and area under the ROC curve of ``probability`` against ``outcome``.
 
-    The area takes probabilities that agree to five decimals as tied, which bounds what has to be sorted.
+    Only equal probabilities count as tied.
     """
     levels = summarize(
         scored,
         "model",
-        F.round("probability", _DECIMALS).alias("level"),
+        F.col("probability").alias("level"),
         cases=F.count("*"),
         hits=F.count_if("outcome"),
         misses=F.count_if(~F.col("outcome")),
         expected=F.sum("probability"),
         squared_error=F.sum(F.expr("pow(probability - int(outcome), 2)")),
     )
-    outranked = F.sum("misses").over(Window.partitionBy("model").orderBy("level")) - F.col("misses") / 2
+    # The total runs on through all models, so the misses of the earlier ones are taken off again.
+    outranked = F.expr("sum(hits * (so_far - misses / 2)) - double(sum(hits)) * min(so_far - misses)")
     return summarize(
-        levels.withColumn("outranked", outranked),
+        with_running_total(levels, ["model", "level"], F.col("misses"), "so_far"),
         "model",
         cases=F.sum("cases"),
         observed_rate=ratio(F.sum("hits"), F.sum("cases")),
         predicted_rate=ratio(F.sum("expected"), F.sum("cases")),
         brier_score=ratio(F.sum("squared_error"), F.sum("cases")),
-        area_under_roc=ratio(F.expr("sum(hits * outranked)"), F.expr("double(sum(hits)) * sum(misses)")),
+        area_under_roc=ratio(outranked, F.expr("double(sum(hits)) * sum(misses)")),
     )
