@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +20,25 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset. It then gets a folder under ``spark.local.dir`` that lasts as long
+    as the process, and its settings stay as they are.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise TillhouseError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return _local_folder(spark.conf.get("spark.local.dir", None))
+
+
+@cache
+def _local_folder(local_dirs: str | None) -> str:
+    made = tempfile.mkdtemp(prefix="tillhouse-", dir=local_dirs and local_dirs.split(",")[0])
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return f"file:{made}"
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
