@@ -35,6 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the current settings of ``spark``, whose views and further settings are its own."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value and (spark.conf.isModifiable(name) or name.startswith("spark.tillhouse.")):
+            session.conf.set(name, value)
+    return session
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one table's last tasks don't leave the cluster idle.
 

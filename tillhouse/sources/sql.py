@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import time_literal
+from tillhouse.session import separate_session
 from tillhouse.sources.shop import open_shop, table_names
 
 
@@ -19,25 +19,20 @@ def run_sql(
     """Run a query in which the tables at ``location`` go by their names.
 
     Parameters are bound as values, to ``:name`` from a mapping or to ``?`` from a sequence, and never become part of
-    the text. The names are defined in a WITH clause around the query, so the session's own views stay as they are.
+    the text. That reaches Spark unchanged, in a session of its own, so the caller's views stay as they are.
     """
     if isinstance(parameters, Mapping):
         bound = {name: _bindable(value) for name, value in parameters.items()}
     else:
         bound = [_bindable(value) for value in parameters]
 
-    shop = open_shop(spark, location)
-    # Opening a table lists its files, which is wasted on one that the query never names.
-    views = {name: f"v{uuid4().hex}" for name in table_names(spark, location) if name.lower() in statement.lower()}
-    definitions = ", ".join(f"`{name}` AS (TABLE {view})" for name, view in views.items())
-    query = "(" + statement.rstrip("; \t\r\n") + "\n)"
-    try:
-        for name, view in views.items():
-            shop[name].createTempView(view)
-        return spark.sql(f"WITH {definitions} {query}" if views else query, bound)
-    finally:
-        for view in views.values():
-            spark.catalog.dropTempView(view)
+    session = separate_session(spark)
+    shop = open_shop(session, location)
+    for name in table_names(session, location):
+        # Opening a table lists its files, which is wasted on one that the query never names.
+        if name.lower() in statement.lower():
+            shop[name].createTempView(f"`{name}`")
+    return session.sql(statement, bound)
 
 
 def _bindable(value: Any) -> Any:
