@@ -90,7 +90,30 @@ def test_exports_read_back_unchanged(spark, tmp_path):
     rows = literal_frame(spark, [(text, time) for text in texts], "t string, at timestamp_ntz")
     export = ExportFolder(spark, str(tmp_path))
     assert rows_of(export.publish("texts", rows)) == rows_of(rows)
-    assert all(path.read_bytes().startswith(b"t,at\n") for path in tmp_path.glob("texts/*/*.csv"))
+    assert {path.read_bytes()[:5] for path in tmp_path.glob("texts/*.csv")} == {b"t,at\n"}
+
+
+def test_a_plain_reader_finds_one_complete_export_after_reruns_and_failures(spark, tmp_path, monkeypatch):
+    def as_a_dashboard_sees_it():
+        return sorted(line for path in tmp_path.glob("numbers/**/*.csv") for line in path.read_text().split()[1:])
+
+    export = ExportFolder(spark, str(tmp_path))
+    export.publish("numbers", spark.range(5))
+    export.publish("numbers", spark.range(2))
+    assert as_a_dashboard_sees_it() == ["0", "1"]
+    with pytest.raises(Exception, match="halfway"):
+        export.publish("numbers", spark.range(9).selectExpr("IF(id < 7, id, raise_error('halfway')) AS id"))
+    move = export.folder.move
+    monkeypatch.setattr(export.folder, "move", lambda old, new: not old.startswith("_draft") and move(old, new))
+    with pytest.raises(TillhouseError, match="cannot replace"):
+        export.publish("numbers", spark.range(9))
+    assert as_a_dashboard_sees_it() == ["0", "1"]
+
+
+def test_an_export_never_replaces_a_folder_that_is_not_one(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    with pytest.raises(TillhouseError, match="not an export"):
+        ExportFolder(spark, str(tmp_path)).publish("numbers", spark.range(1))
 
 
 def test_pins_go_to_the_shared_folder_and_end_with_their_scope(spark, tmp_path):
@@ -101,6 +124,12 @@ def test_pins_go_to_the_shared_folder_and_end_with_their_scope(spark, tmp_path):
     assert [path.name for path in Path(tmp_path).iterdir()] == ["not ours"]
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_local_one_and_is_not_changed(tmp_path):
+    conf, context = {"spark.local.dir": str(tmp_path)}, SimpleNamespace(master="local", getCheckpointDir=lambda: None)
+    assert shared_root(SimpleNamespace(conf=conf, sparkContext=context)).startswith(f"file:{tmp_path}/")
+    assert list(conf) == ["spark.local.dir"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TillhouseError, match="spark.checkpoint.dir"):

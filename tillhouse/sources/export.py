@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.layer import Layer
+from tillhouse.errors import TillhouseError
+from tillhouse.files import Folder, literal_path
+from tillhouse.scratch import fresh_folder
 
+_COLUMNS_FILE = "_columns"
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -19,12 +23,43 @@ _DIALECT = {
 }
 
 
-class ExportFolder(Layer):
-    """A layer whose tables are UTF-8 CSV files with a header. Null is a bare empty field, empty text is ``""``."""
+class ExportFolder:
+    """Datasets of UTF-8 CSV files with a header. Null is a bare empty field, empty text is ``""``.
 
-    def reader(self) -> DataFrameReader:
+    Each dataset is the folder ``<path>/<name>``, so any tool can read it. It is written elsewhere and renamed into
+    place when complete. The one before moves to ``<path>/_previous``, where it stays for a retention policy.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark = spark
+        self.folder = Folder(spark, path or fresh_folder(spark, "export"))
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a dataset whole and return it as read back. A folder that is no export is never touched."""
+        if self.folder.exists(name) and not self.folder.exists(f"{name}/{_COLUMNS_FILE}"):
+            raise TillhouseError(f"{self.folder.path}/{name} exists and is not an export")
+        draft = f"_draft-{uuid4().hex}"
+        try:
+            rows.write.options(**_DIALECT).csv(f"{self.folder.path}/{draft}")
+            self.folder.create_text(f"{draft}/{_COLUMNS_FILE}", rows.schema.toDDL())
+            self._swap_in(draft, name)
+        finally:
+            self.folder.remove(draft)
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A dataset in the types that it was exported from."""
         # Spark reads "" as null too unless null is declared to be some text that never occurs.
-        return self.spark.read.format("csv").options(**_DIALECT, multiLine="true", nullValue=uuid4().hex)
+        reader = self.spark.read.options(**_DIALECT, multiLine="true", nullValue=uuid4().hex)
+        columns = self.folder.read_text(f"{name}/{_COLUMNS_FILE}")
+        return reader.schema(columns).csv(literal_path(f"{self.folder.path}/{name}"))
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**_DIALECT)
+    def _swap_in(self, draft: str, name: str) -> None:
+        previous = f"_previous/{name}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+        replacing = self.folder.exists(name) and self.folder.move(name, previous)
+        try:
+            if self.folder.exists(name) or not self.folder.move(draft, name):
+                raise TillhouseError(f"cannot replace {self.folder.path}/{name}")
+        finally:
+            if replacing and not self.folder.exists(name):
+                self.folder.move(previous, name)
