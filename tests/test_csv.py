@@ -14,7 +14,7 @@ from tillhouse.functions.conversion import converted
 from tillhouse.operators.frames import literal_frame
 from tillhouse.schema import Field
 from tillhouse.sources.csv_records import typed_records
-from tillhouse.sources.landing import LINE_ENDING_SETTING, open_landing
+from tillhouse.sources.landing import open_landing
 
 HEADER = "any,header,will,do\n"
 
@@ -77,7 +77,7 @@ def test_exactly_the_first_record_of_each_file_is_skipped(spark, tmp_path, split
 
 
 def test_ordinary_files_are_read_without_a_shuffle(spark, tmp_path, capsys):
-    (tmp_path / "products.csv").write_text(HEADER + '1,"quoted, on one line"\n')
+    (tmp_path / "products.csv").write_text(HEADER + '1,,"quoted, on one line",,,,,,\n2,,"two\nlines",,,,,,\n')
     open_landing(spark, str(tmp_path)).records().explain()
     assert "Exchange" not in capsys.readouterr().out
 
@@ -98,11 +98,54 @@ def test_cleaning_comes_before_conversion(spark, tmp_path):
 
 def test_compressed_files_with_windows_line_endings(spark, tmp_path):
     content = gzip.compress(b'h\r\n1,"a\r\nb",,\r\n2,c,,3\r\n')
-    with settings(spark, {LINE_ENDING_SETTING: "crlf"}):
-        records = read_warehouses(spark, tmp_path, content, "distribution_centers.csv.gz")
+    records = read_warehouses(spark, tmp_path, content, "distribution_centers.csv.gz")
     assert rows_of(records, "id", "name", "longitude") == [(1, "a\r\nb", None), (2, "c", 3.0)]
 
 
+@pytest.mark.parametrize("split_bytes", ["8", "1m"])
+def test_each_file_has_its_own_line_ending_and_may_lack_a_header(spark, tmp_path, split_bytes):
+    files = {
+        "lf.csv": 'h\n1,"a\r\nb",,\n2,c,,\n',
+        "crlf.csv": 'h\r\n1,"a\nb",,\r\n2,c,,\r\n',
+        "lf.bare": '1,"a\r\nb",,\n2,c,,',
+        "crlf.bare": '1,"a\nb",,\r\n2,c,,',
+        "plain.bare": "1,a,,\r\n2,c,,\r\n",
+        "numbered header.csv": "1,2,3,4\r\n1,a,,\r\n2,c,,\r\n",
+        "stray cr.csv": "h\n1,a,,\r\n2,c,,\n",
+        "only cr.csv": "h\r1,a,,\r",
+    }
+    (tmp_path / "distribution_centers").mkdir()
+    for name, content in files.items():
+        (tmp_path / "distribution_centers" / name).write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        records = open_landing(spark, str(tmp_path), headerless="*.bare").records([schema.WAREHOUSES])
+        rows = typed_records(records, schema.WAREHOUSES).orderBy("place").collect()
+    assert {file: [row.name or row.verdict for row in rows if row.file_name == file] for file in files} == {
+        "lf.csv": ["a\r\nb", "c"],
+        "crlf.csv": ["a\nb", "c"],
+        "lf.bare": ["a\r\nb", "c"],
+        "crlf.bare": ["a\nb", "c"],
+        "plain.bare": ["a", "c"],
+        "numbered header.csv": ["a", "c"],
+        "stray cr.csv": ["malformed", "c"],
+        "only cr.csv": ["malformed"],
+    }
+
+
+@pytest.mark.parametrize(("closing", "between"), [('3,b,,4"', 50_000), ('3,b",,', 50_000), ('3,b",,', 30)])
+def test_two_stray_quotes_keep_the_sound_records_between_them(spark, tmp_path, closing, between):
+    body = '1,"a,,\n' + "2,sound,1,1\n" * between + closing
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        verdicts = read_warehouses(spark, tmp_path, HEADER + body).groupBy("verdict").count()
+        assert rows_of(verdicts) == [("good", between), ("malformed", 2)]
+
+
+def test_a_record_may_break_in_two_of_its_fields(spark, tmp_path):
+    (tmp_path / "products.csv").write_text(HEADER + '1,,"a\nb","c\nd",,,,,\n')
+    records = typed_records(open_landing(spark, str(tmp_path)).records(), schema.PRODUCTS)
+    assert rows_of(records, "category", "name") == [("a\nb", "c\nd")]
+
+
 def test_paths_name_the_delivery_table_and_file(spark, tmp_path):
     root = tmp_path / "in box [1]"
     for path in ("week 1+2/users.csv", "50%/shop_users/a b.csv", "50%/shop_users/_SUCCESS", "50%/notes.csv"):

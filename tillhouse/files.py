@@ -13,7 +13,7 @@ NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers don't take it for a glob."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 class Folder:
@@ -35,6 +35,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

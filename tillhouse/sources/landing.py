@@ -1,11 +1,13 @@
 """The landing area, where exports of the shop arrive as CSV files. Nothing here ever changes those files.
 
 A delivery is one export: a folder that holds, for each table, ``<table>.csv`` or a folder ``<table>/`` of files. Each
-file is UTF-8 and starts with a header, whose names are ignored. Ids mean nothing outside their own delivery.
+file is UTF-8 and ends its records in LF or in CRLF, as its first one does. That is a header, whose names are ignored,
+unless the caller says otherwise. Ids mean nothing outside their own delivery.
 """
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,24 +16,33 @@ from pyspark.sql import functions as F
 from tillhouse.files import NO_FILE_TOO_OLD, Folder, literal_path
 from tillhouse.operators.frames import literal_frame, pick
 from tillhouse.schema import TABLES, Table
+from tillhouse.session import separate_session
 from tillhouse.sources.csv_records import data_records, file_lines
 from tillhouse.sources.shop import DELIVERY
 
-LINE_ENDING_SETTING = "spark.tillhouse.lineEnding"
-_LINE_ENDINGS = {"lf": "\n", "crlf": "\r\n"}
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 # Shorter names under which exports often carry three of the tables.
 _OTHER_FILE_NAMES = {"shop_users": "users", "shop_orders": "orders", "web_events": "events"}
 
 
 class Landing:
-    """The deliveries in the folder ``root``, or only the named ones. All of them go through a job together."""
+    """The deliveries in the folder ``root``, or only the named ones. All of them go through a job together.
 
-    def __init__(self, spark: SparkSession, root: str, deliveries: Sequence[str] | None = None):
+    ``headerless`` is a pattern, such as ``*`` or ``part-*.csv``, for the names of the files that have no header.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, deliveries: Sequence[str] | None = None, headerless: str | None = None
+    ):
         self.spark = spark
-        self.line_ending = _LINE_ENDINGS[spark.conf.get(LINE_ENDING_SETTING, "lf")]
+        self._headerless = headerless
+        # Spark cuts files by the number of cores. Two scans must cut them alike, even if executors come or go between.
+        self._scans = separate_session(spark)
+        self._scans.conf.set(_SCAN_TASKS, spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism)
         self._root = Folder(spark, root)
         self.deliveries = self._root.children() if deliveries is None else list(deliveries)
+        self._watched = "*" if deliveries is None else "{" + ",".join(map(literal_path, deliveries)) + "}"
         self._entries = {delivery: set(self._root.children(delivery)) for delivery in self.deliveries}
 
     def expected(self, tables: Sequence[Table] = TABLES) -> DataFrame:
@@ -52,19 +63,23 @@ class Landing:
     def records(self, tables: Sequence[Table] = TABLES) -> DataFrame:
         """The tables' data records: delivery, table_name, file_name, place and record_text."""
         paths = self._paths(tables)
-        if not paths:
-            return self.records_in(literal_frame(self.spark, [], "path string, split bigint, text string"))
-        return self.records_in(file_lines(self.spark.read.text(paths, lineSep=self.line_ending)))
+        lines = literal_frame(self.spark, [], "path string, split bigint, text string")
+        if paths:
+            lines = lines.union(file_lines(self._scans.read.text(paths, lineSep="\n")))
+        return self.records_in(lines, tables)
 
     def arriving_lines(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """A stream of the lines of the files that land in any delivery's folder for the table."""
+        """A stream of the lines of the table's files, under any of its names, as they land in any delivery."""
         bound = {"maxFilesPerTrigger": max_files} if max_files else {}
-        reader = self.spark.readStream.options(**bound, **NO_FILE_TOO_OLD)
-        return file_lines(reader.text(f"{literal_path(self._root.path)}/*/{table.name}", lineSep=self.line_ending))
+        reader = self._scans.readStream.options(**bound, **NO_FILE_TOO_OLD)
+        entries = ",".join(sorted(_entry_names(table)))
+        return file_lines(reader.text(f"{literal_path(self._root.path)}/{self._watched}/{{{entries}}}", lineSep="\n"))
 
-    def records_in(self, lines: DataFrame) -> DataFrame:
+    def records_in(self, lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
         """The data records in the lines of whole files of this landing area, such as one batch of a stream."""
-        return data_records(lines, self._file_columns(), self.line_ending)
+        columns = self._file_columns()
+        headerless = columns["file_name"].rlike(f"^{fnmatch.translate(self._headerless or '')}")
+        return data_records(lines, tables, columns, has_header=~headerless)
 
     def _paths(self, tables: Sequence[Table]) -> list[str]:
         return [
@@ -87,14 +102,17 @@ class Landing:
         }
 
 
-def open_landing(spark: SparkSession, source: str) -> Landing:
-    """``source`` as one delivery if it holds any table's files itself, or nothing; else as a folder of deliveries."""
+def open_landing(spark: SparkSession, source: str, headerless: str | None = None, growing: bool = False) -> Landing:
+    """``source`` as one delivery if it holds any table's files itself; else as a folder of deliveries.
+
+    An empty folder is one delivery that lacks everything, unless it is ``growing`` and so may yet get deliveries.
+    """
     folder = Folder(spark, source)
     entries = set(folder.children())
-    if entries and all(entries.isdisjoint(_entry_names(table)) for table in TABLES):
-        return Landing(spark, source)
+    if (entries or growing) and all(entries.isdisjoint(_entry_names(table)) for table in TABLES):
+        return Landing(spark, source, headerless=headerless)
     parent, _, name = folder.path.rpartition("/")
-    return Landing(spark, f"{parent}/", [name])
+    return Landing(spark, f"{parent}/", [name], headerless)
 
 
 def _entry_names(table: Table) -> set[str]:

@@ -17,9 +17,11 @@ REQUIRED_USER_VALUES = ("email", "created_at")
 USER_DEFAULTS = dict.fromkeys(("gender", "city", "state", "country", "traffic_source"), "Unknown")
 
 
-def stage_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stage_files(
+    spark: SparkSession, source: str, output: str | None = None, headerless: str | None = None
+) -> DataFrame:
     """Clean every delivered table from CSV to Parquet, and count what became of its records."""
-    landing, layer = open_landing(spark, source), Layer(spark, output)
+    landing, layer = open_landing(spark, source, headerless), Layer(spark, output)
     deliveries.stage(landing, layer)
     return deliveries.staging_report(landing, layer)
 
