@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, at, crash_before_commit, job_sql, rows_of
+from tests.support import AS_IF_HUGE, arrow_table, assert_matches_sql, at, crash_before_commit, job_sql, rows_of, settings
 from tillhouse import schema
 from tillhouse.errors import TillhouseError
-from tillhouse.streaming import checkouts, clickstream, jobs, sessions
+from tillhouse.sources import clustered, revised
+from tillhouse.sources.sql import run_sql
+from tillhouse.streaming import clickstream, jobs, runner
 from tillhouse.streaming.runner import arriving
 
 STREAMED_TABLES = {
@@ -33,7 +37,7 @@ def land(live: Path, table: str, rows) -> None:
 
 
 def land_events(live: Path, *events: tuple[str, str]) -> None:
-    rows = [{"id": n, "user_id": 1, "created_at": time, "event_type": kind} for n, (time, kind) in enumerate(events)]
+    rows = [{"id": n, "user_id": 1, "created_at": when, "event_type": kind} for n, (when, kind) in enumerate(events)]
     land(live, "web_events", arrow_table(schema.EVENTS.fields, rows))
 
 
@@ -71,12 +75,27 @@ def test_shuffled_arrivals_with_a_crash_and_a_replay(spark, awkward_shop, tmp_pa
 def test_a_late_event_joins_two_sessions_across_months(spark, tmp_path, layer):
     land_events(tmp_path, ("2024-01-31 23:20", "cart"), ("2024-02-01 00:20", "home"), ("2024-06-01 12:00", "home"))
     assert jobs.stream_visit_outcomes(spark, str(tmp_path), layer.path).count() == 3
-    june = layer.files(sessions.SESSIONS).partitions["2024-06-01"]
+    settled = layer.files("sessions_settled")
 
     land_events(tmp_path, ("2024-01-31 23:50", "home"))
     joined, _ = rows_of(jobs.stream_visit_outcomes(spark, str(tmp_path), layer.path))
     assert joined == (1, at("2024-01-31 23:20"), at("2024-02-01 00:20"), 3, "abandoned")
-    assert layer.files(sessions.SESSIONS).partitions["2024-06-01"] == june
+    assert layer.files("sessions_settled") == settled
+    assert layer.read("sessions_recent").count() == 3
+
+
+def test_a_small_batch_writes_only_its_changes_and_folders_stay_few(spark, tmp_path, layer, monkeypatch):
+    monkeypatch.setattr(revised, "FOLD_AFTER", 3)
+    monkeypatch.setattr(runner, "MOST_FOLDERS", 2)
+    units = [{"id": unit, "product_id": unit // 2} for unit in range(200)]
+    land(tmp_path, "inventory_items", arrow_table(schema.UNITS.fields, units))
+    jobs.stream_stock_levels(spark, str(tmp_path), layer.path)
+    for unit, rows_pending in enumerate([1, 2, 0, 1]):
+        land(tmp_path, "order_items", arrow_table(schema.ITEMS.fields, [{"id": unit, "inventory_item_id": unit}]))
+        stock = jobs.stream_stock_levels(spark, str(tmp_path), layer.path)
+        assert layer.transaction().read("stock_levels_recent", like=stock).count() == rows_pending
+        assert max(len(files.folders) for files in layer.snapshot().tables.values()) <= 2
+    assert rows_of(stock, "product_id", "units_available") == [(product, 2 * (product > 1)) for product in range(100)]
 
 
 def test_a_restart_with_another_partitioning_is_refused(spark, tmp_path, layer):
@@ -91,7 +110,19 @@ def test_an_unmatched_order_is_corrected_when_its_event_turns_up(spark, tmp_path
     assert rows_of(jobs.stream_checkout_match(spark, str(tmp_path), layer.path), "order_id", "event_id") == [(5, None)]
     land_events(tmp_path, ("2024-02-01 00:03", "purchase"), ("2024-02-01 00:03:00.000001", "purchase"))
     jobs.stream_checkout_match(spark, str(tmp_path), layer.path)
-    assert rows_of(layer.read(checkouts.MATCHES), "order_id", "event_id") == [(5, 0)]
+    assert rows_of(run_sql(spark, layer.path, "SELECT order_id, event_id FROM checkout_matches")) == [(5, 0)]
+
+
+def test_later_arrivals_find_their_rows_in_copies_sorted_by_parent(spark, awkward_shop, tmp_path, layer, monkeypatch):
+    monkeypatch.setattr(clustered, "_BYTES_PER_RANGE", 1000)
+    users = pq.read_table(f"{awkward_shop}/shop_users.parquet").sort_by("id")
+    for start in range(0, len(users), 25):
+        land(tmp_path, "shop_users", users.slice(start, 25))
+    with settings(spark, AS_IF_HUGE):
+        result = jobs.stream_customers(spark, awkward_shop, layer.path, users_dir=str(tmp_path), max_files=1)
+    assert_matches_sql(result.drop("batch_number"), job_sql("stream_customers"), awkward_shop)
+    around_one_user = clustered.ClusteredCopies(layer, "arrival_ledger").around("web_events", spark.range(40, 41))
+    assert 0 < around_one_user.count() < layer.read("web_events").count() / 4
 
 
 def test_a_user_file_sent_twice_adds_nothing(spark, awkward_shop, tmp_path, layer):
@@ -115,17 +146,31 @@ def test_a_running_stream_picks_up_arrivals(spark, tmp_path, layer):
     assert layer.read(clickstream.EVENTS).count() == 1
 
 
+def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, layer):
+    land_events(tmp_path, ("2024-01-01", "home"))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(jobs.stream_event_dedup, spark, str(tmp_path), layer.path, interval=1)
+        while not (job.done() or spark.streams.active):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        was_running = not job.done()
+        query.stop()
+    assert was_running and job.result().count() == 1
+
+
 def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path, layer):
     # The records, sound and broken, are made up for the test.
     files = {
         "east/web_events/a.csv": ['1,,,,2024-01-02T03:00:00Z,,"two\nlines",,,,,,', "," * 12, "x" + "," * 12, "short"],
-        "west/web_events/a.csv": ["1,,,,2020-01-01,,,,,,,,"],
+        "west/events/a.csv": ["1,,,,2020-01-01,,,,,,,,"],
+        "west/web_events.csv": ["2,,,,2021-01-01,,,,,,,,"],
     }
     for age, (name, records) in enumerate(files.items()):
         path = tmp_path / "landing" / name
-        path.parent.mkdir(parents=True)
+        path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\n".join(["header", *records]))
-        if age:
+        if age == 1:
             os.utime(path, (0, 0))
             with crash_before_commit():
                 jobs.stream_event_files(spark, str(tmp_path / "landing"), layer.path)
@@ -133,4 +178,5 @@ def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path, layer):
     assert rows_of(result) == [
         ("east", "a.csv", 1, 1, 2, at("2024-01-02 03:00"), at("2024-01-02 03:00")),
         ("west", "a.csv", 1, 0, 0, at("2020-01-01"), at("2020-01-01")),
+        ("west", "web_events.csv", 1, 0, 0, at("2021-01-01"), at("2021-01-01")),
     ]

@@ -22,7 +22,7 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentCommitError, TillhouseError, UnknownTableError
@@ -32,8 +32,9 @@ from tillhouse.scratch import fresh_folder
 
 _log = logging.getLogger(__name__)
 
+UNPARTITIONED = ""
+
 _PARTITION = "part"
-_UNPARTITIONED = ""
 _WRITTEN_HERE = re.compile(r"[^/]+/[0-9a-f]{32}(/|$)")
 
 
@@ -116,7 +117,7 @@ class Layer:
     def scan(self, files: TableFiles) -> DataFrame:
         """The rows in some files, committed or not."""
         paths = [literal_path(path) for path in self.locations(files)]
-        return self.reader().schema(files.ddl).load(paths) if paths else literal_frame(self.spark, [], files.ddl)
+        return self.spark.read.schema(files.ddl).parquet(*paths) if paths else literal_frame(self.spark, [], files.ddl)
 
     def locations(self, files: TableFiles) -> list[str]:
         """The full paths of the folders, for tools that read them directly."""
@@ -136,11 +137,7 @@ class Layer:
     def compact(self, table: str) -> None:
         """Rewrite the partitions that many small appends have spread over several folders."""
         with self.transaction() as change:
-            files = change.tables[table]
-            for label, folders in files.partitions.items():
-                if len(folders) > 1:
-                    rows = self.scan(files.only([label])).hint("rebalance")
-                    change.replace(table, rows, F.lit(label) if label else None, [label], gather=False)
+            change.compact(table)
 
     def unused_folders(self) -> list[str]:
         """What replaced tables and stopped jobs left behind, for a retention policy to remove."""
@@ -152,12 +149,6 @@ class Layer:
             unused += [write] if used.isdisjoint(partitions) else [name for name in partitions if name not in used]
         return [f"{self.path}/{name}" for name in unused if _WRITTEN_HERE.match(name)]
 
-    def reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
-
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
-
     def _latest_version(self) -> int:
         """Versions have no gaps, so a binary search finds the last without listing years of commits."""
 
@@ -214,9 +205,9 @@ class Transaction:
         path = f"{self.layer.path}/{name}"
         self._written.append(name)
         if partition is None:
-            self.layer.writer(rows).save(path)
-            return TableFiles(dict(rows.dtypes), {_UNPARTITIONED: [name]})
-        self.layer.writer(_labelled(rows, partition)).partitionBy(_PARTITION).save(path)
+            rows.write.parquet(path)
+            return TableFiles(dict(rows.dtypes), {UNPARTITIONED: [name]})
+        _labelled(rows, partition).write.partitionBy(_PARTITION).parquet(path)
         children = self.layer.folder.children(name)
         folders = {unquote(child.removeprefix(f"{_PARTITION}=")): [f"{name}/{child}"] for child in children}
         return TableFiles(dict(rows.dtypes), folders, partition if isinstance(partition, str) else None)
@@ -225,7 +216,7 @@ class Transaction:
         """Write the rows that meet a condition and those that don't into separate files, in one pass."""
         written = self.write(table, rows, F.when(passes, "passed").otherwise("failed"))
         sides = (written.partitions.get(side) for side in ("passed", "failed"))
-        passed, failed = (TableFiles(written.columns, {_UNPARTITIONED: side} if side else {}) for side in sides)
+        passed, failed = (TableFiles(written.columns, {UNPARTITIONED: side} if side else {}) for side in sides)
         return passed, failed
 
     def attach(self, table: str, files: TableFiles) -> DataFrame:
@@ -265,6 +256,17 @@ class Transaction:
             self.tables[table] = self.tables[table].without(labels)
         return self.append(table, rows, partition, gather)
 
+    def compact(self, table: str, most_folders: int = 1) -> None:
+        """Where appends have spread a partition over more folders, merge the smallest until half as many are left."""
+        files = self.tables[table]
+        for label, folders in files.partitions.items():
+            if len(folders) > most_folders:
+                by_size = sorted(folders, key=self.layer.folder.size, reverse=True)
+                large, small = by_size[: most_folders // 2], by_size[most_folders // 2 :]
+                rows = self.layer.scan(replace(files, partitions={label: small})).hint("rebalance")
+                merged = {label: large + self.write(table, rows).folders}
+                self.tables[table] = replace(files, partitions=self.tables[table].partitions | merged)
+
     def commit(self) -> None:
         """Make every change visible at once, unless another writer has committed in the meantime."""
         tables = {name: vars(files) for name, files in self.tables.items()}

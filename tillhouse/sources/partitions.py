@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import period_start
-from tillhouse.sources.layer import Transaction
+from tillhouse.sources.layer import UNPARTITIONED, Transaction
 
 _IDS_PER_STRIPE_BITS = 20
 _ID_STRIPES = 1024
@@ -23,8 +23,16 @@ def by_id(key: str) -> Column:
     return F.coalesce(stripe.cast("string"), F.lit("none"))
 
 
-def touched_labels(change: Transaction, table: str, rows: DataFrame, *labels: Column) -> set[str]:
-    """The labels that ``rows`` take, bounded by the calendar or the stripes; none while the table has no rows."""
-    if not change.labels(table):
-        return set()
+def labels_of(rows: DataFrame, *labels: Column) -> set[str]:
+    """The labels that ``rows`` take, which the calendar or the number of stripes bounds."""
     return {row.label for row in rows.select(F.explode(F.array(*labels)).alias("label")).distinct().collect()}
+
+
+def touched_labels(change: Transaction, table: str, rows: DataFrame, *labels: Column) -> set[str]:
+    """The labels that ``rows`` take; none while the table has no rows."""
+    return labels_of(rows, *labels) if change.labels(table) else set()
+
+
+def stripes_of(change: Transaction, table: str, rows: DataFrame, key: str) -> set[str]:
+    """Where a table in stripes can hold the ids of ``rows``: in their stripes, or among rows appended without one."""
+    return touched_labels(change, table, rows, by_id(key)) | {UNPARTITIONED}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse import schema
 from tillhouse.errors import TillhouseError, UnknownTableError
 from tillhouse.files import literal_path
-from tillhouse.sources.layer import Layer
+from tillhouse.sources.layer import Layer, TableFiles
+from tillhouse.sources.revised import RECENT, SETTLED, current_rows
 
 DELIVERY = "delivery"
 
@@ -67,10 +68,7 @@ def open_shop(spark: SparkSession, location: str, delivery: str | None = None) -
     """
     layer = Layer(spark, location)
     snapshot = layer.snapshot()
-    delivery = delivery or spark.conf.get("spark.tillhouse.delivery", None)
-    held = {label for files in snapshot.tables.values() if files.label_column == DELIVERY for label in files.partitions}
-    if delivery not in held and (len(held) > 1 or (held and delivery)):
-        raise TillhouseError(f"{layer.path} holds the deliveries {sorted(held)}; name one of them")
+    delivery = chosen_delivery(layer, snapshot.tables, delivery)
 
     def read_plain(table: str) -> DataFrame:
         if not layer.folder.exists(f"{table}.parquet"):
@@ -80,6 +78,9 @@ def open_shop(spark: SparkSession, location: str, delivery: str | None = None) -
         return reader.parquet(literal_path(f"{layer.path}/{table}.parquet"))
 
     def read_committed(table: str) -> DataFrame:
+        if table + SETTLED in snapshot.tables:
+            recent = read_committed(table + RECENT) if table + RECENT in snapshot.tables else None
+            return current_rows(read_committed(table + SETTLED), recent)
         if table not in snapshot.tables:
             raise UnknownTableError(f"{layer.path} holds no table {table!r}")
         files = snapshot.tables[table]
@@ -92,8 +93,18 @@ def open_shop(spark: SparkSession, location: str, delivery: str | None = None) -
     return Shop(read_committed if snapshot.version else read_plain)
 
 
+def chosen_delivery(layer: Layer, tables: Mapping[str, TableFiles], delivery: str | None = None) -> str | None:
+    """The delivery that is named, here or in ``spark.tillhouse.delivery``, or else the only one that a layer holds."""
+    delivery = delivery or layer.spark.conf.get("spark.tillhouse.delivery", None)
+    held = {label for files in tables.values() if files.label_column == DELIVERY for label in files.partitions}
+    if delivery not in held and (len(held) > 1 or (held and delivery)):
+        raise TillhouseError(f"{layer.path} holds the deliveries {sorted(held)}; name one of them")
+    return delivery or min(held, default=None)
+
+
 def table_names(spark: SparkSession, location: str) -> list[str]:
     """The tables that ``open_shop`` finds at a location."""
     layer = Layer(spark, location)
     plain = (name.removesuffix(".parquet") for name in layer.folder.children() if name.endswith(".parquet"))
-    return sorted(layer.snapshot().tables or plain)
+    committed = [name.removesuffix(SETTLED) for name in layer.snapshot().tables]
+    return sorted(committed or plain)

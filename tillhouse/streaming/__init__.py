@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current, exactly once and without dropping late rows.
 
 No row is ever too late, so there are no watermarks. Where that would let Spark's state grow with the rows, the stored
-table is the state instead: it is partitioned, and a batch reads and rewrites only the partitions that it can affect.
-``period`` is the span of time in one partition; a busy site should choose 'day'.
+table is the state instead: a batch reads only the partitions that it can affect, and writes only the rows that it
+changes. ``period`` is the span of time in one partition.
 """

@@ -14,7 +14,8 @@ from tillhouse.operators.skew import join_many
 from tillhouse.scratch import pin
 from tillhouse.session import in_parallel
 from tillhouse.sources.layer import Layer, Transaction
-from tillhouse.sources.partitions import by_period, touched_labels
+from tillhouse.sources.partitions import by_period, labels_of
+from tillhouse.sources.revised import RevisedTable
 from tillhouse.streaming.runner import LayerStream
 
 MATCHES = "checkout_matches"
@@ -26,7 +27,7 @@ _MATCH = ("order_id", "event_id", "user_id", "ordered_at", "event_at", "session_
 
 
 def match_checkouts(
-    orders: DataFrame, events: DataFrame, layer: Layer, minutes: int = 5, period: str = "month"
+    orders: DataFrame, events: DataFrame, layer: Layer, minutes: int = 5, period: str = "day"
 ) -> LayerStream:
     """Pair each order with its customer's purchase events within ``minutes`` of it, from two streams.
 
@@ -38,31 +39,32 @@ def match_checkouts(
         pick(purchases, "user_id", "session_id", "traffic_source", event_id="id", event_at="created_at"),
     ]
 
-    def apply(change: Transaction, batch: DataFrame, _: int) -> None:
-        _match_batch(change, pin(batch, layer.spark), minutes, period)
+    def apply(change: Transaction, batch: DataFrame, number: int) -> None:
+        _match_batch(change, number, pin(batch, layer.spark), minutes, period)
 
     return LayerStream(MATCHES, union_all(sides).select(*_MATCH), layer, apply, {"minutes": minutes, "period": period})
 
 
-def _match_batch(change: Transaction, batch: DataFrame, minutes: int, period: str) -> None:
+def _match_batch(change: Transaction, number: int, batch: DataFrame, minutes: int, period: str) -> None:
     """Match new orders with all events, and earlier orders with new events, so that no pair is found twice."""
+    matches = RevisedTable(MATCHES, ["order_id", "event_id", "ordered_at"], by_period("ordered_at", period))
     time, tolerance = F.coalesce("ordered_at", "event_at"), F.expr(f"INTERVAL {minutes} MINUTES")
     periods = [by_period(edge, period) for edge in (time - tolerance, time, time + tolerance)]
-    nearby = touched_labels(change, MATCHES, batch, *periods) or touched_labels(change, PURCHASES, batch, *periods)
+    nearby = labels_of(batch, *periods) if PURCHASES in change.tables else set()
 
     new_orders = batch.where("order_id IS NOT NULL")
     new_events = batch.where("event_id IS NOT NULL").select(*_EVENT)
-    stored = change.read(MATCHES, nearby, like=batch)
+    stored = matches.read(change, nearby, like=batch)
     all_events = change.read(PURCHASES, nearby, like=new_events).unionByName(new_events)
     of_new_orders = _close_in_time(new_orders.select(*_ORDER), all_events, minutes)
     of_earlier_orders = _close_in_time(stored.select(*_ORDER).distinct(), new_events, minutes)
     new_pairs = pin(of_new_orders.unionByName(of_earlier_orders))
 
-    known = stored.unionByName(new_orders)
-    waiting = known.where("event_id IS NULL").join(new_pairs.select("order_id").distinct(), "order_id", "left_anti")
-    current = union_all([known.where("event_id IS NOT NULL"), waiting, new_pairs])
+    matched = new_pairs.select("order_id").distinct()
+    added = new_orders.join(matched, "order_id", "left_anti").unionByName(new_pairs)
+    no_longer_waiting = stored.where("event_id IS NULL").join(matched, "order_id", "left_semi")
     writes = [
-        partial(change.replace, MATCHES, current, by_period("ordered_at", period), nearby),
+        partial(matches.revise, change, number, added, no_longer_waiting),
         partial(change.append, PURCHASES, new_events, by_period("event_at", period)),
     ]
     in_parallel(change.layer.spark, writes)

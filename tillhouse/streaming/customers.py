@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,18 @@ from tillhouse import schema
 from tillhouse.functions.measures import amount, or_zero
 from tillhouse.operators.frames import pick, summarize
 from tillhouse.operators.keys import absent_rows
+from tillhouse.operators.skew import is_small
 from tillhouse.plans import batches
 from tillhouse.session import in_parallel
+from tillhouse.sources.clustered import ClusteredCopies, sizes_of
 from tillhouse.sources.layer import Layer, Transaction
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming.runner import LayerStream
 
 ARRIVALS = "arrival_ledger"
 
+_PARENT_KEYS = {schema.ORDERS.name: "user_id", schema.ITEMS.name: "order_id", schema.EVENTS.name: "user_id"}
+
 
 def load_customers(users: DataFrame, raw: Shop, layer: Layer) -> LayerStream:
     """Append each arriving user with their orders, those orders' items, and their events, all in one commit.
@@ -38,12 +43,17 @@ def load_customers(users: DataFrame, raw: Shop, layer: Layer) -> LayerStream:
             batch_min_created_at=F.min("created_at"),
             batch_max_created_at=F.max("created_at"),
         )
+        children = _children(change, raw)
 
         def append_sales() -> None:
-            orders = change.append(schema.ORDERS.name, batches.batch_orders(raw.orders, new))
-            change.append(schema.ITEMS.name, batches.batch_items(raw.items, orders))
+            orders = batches.batch_orders(children(schema.ORDERS.name, new.select("id")), new)
+            orders = change.append(schema.ORDERS.name, orders)
+            items = children(schema.ITEMS.name, orders.select("order_id"))
+            change.append(schema.ITEMS.name, batches.batch_items(items, orders))
+
+        def append_events() -> None:
+            change.append(schema.EVENTS.name, batches.batch_events(children(schema.EVENTS.name, new.select("id")), new))
 
-        append_events = partial(change.append, schema.EVENTS.name, batches.batch_events(raw.events, new))
         in_parallel(layer.spark, [append_sales, append_events, partial(change.append, ARRIVALS, record)])
 
     return LayerStream("customer_arrivals", users, layer, apply)
@@ -66,3 +76,20 @@ def rows_per_customer(layer: Layer) -> DataFrame:
         item_value=amount("value"),
         batch_number="batch_number",
     )
+
+
+def _children(change: Transaction, raw: Shop) -> Callable[[str, DataFrame], DataFrame]:
+    """A way to get rows of a raw table that include all the children of some parent keys.
+
+    Once two batches in a row find large raw tables unchanged, those are sorted by parent key, and from then on a batch
+    reads only the files around its own keys.
+    """
+    tables = {name: (raw[name], key) for name, key in _PARENT_KEYS.items()}
+    state = {"raw_bytes": sizes_of(raw[name] for name in tables)}
+    unchanged, change.progress["raw_tables"] = change.progress.get("raw_tables") == state, state
+    if not unchanged or all(is_small(raw[name]) for name in tables):
+        return lambda name, _: raw[name]
+    copies = ClusteredCopies(change.layer, ARRIVALS)
+    if copies.made_from() != state:
+        copies.store(tables, state)
+    return copies.around

@@ -1,7 +1,7 @@
 """Jobs that bring a stored table up to date with the files in ``data_dir`` and then stop.
 
-Run again with the same ``output``, a job takes only the files that have arrived since. To keep one running instead,
-call ``start`` on the ``LayerStream`` that it drains.
+Run again with the same ``output``, a job takes only the files that have arrived since. Given an ``interval`` in
+seconds, it keeps running instead and looks for arrivals that often.
 """
 
 from __future__ import annotations
@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schema
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.landing import open_landing
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import open_shop
 from tillhouse.streaming import checkouts, clickstream, customers, sessions, totals
-from tillhouse.streaming.runner import arriving
+from tillhouse.streaming.runner import LayerStream, arriving
 
 
 def stream_customers(
@@ -22,58 +22,87 @@ def stream_customers(
     output: str | None = None,
     users_dir: str | None = None,
     max_files: int | None = None,
+    interval: int | None = None,
 ) -> DataFrame:
     """Load users as their files arrive, in ``users_dir`` if given, each with their orders, items and events."""
     users = arriving(spark, users_dir or data_dir, schema.USERS, max_files)
     stream = customers.load_customers(users, open_shop(spark, data_dir), Layer(spark, output))
-    return customers.rows_per_customer(stream.drain())
+    return customers.rows_per_customer(stream.run(interval))
 
 
-def stream_event_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Ingest the CSV files in ``<source>/<delivery>/web_events``, each once, quarantining bad records."""
-    return clickstream.ingested_files(clickstream.ingest_files(Landing(spark, source), Layer(spark, output)).drain())
+def stream_event_files(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    headerless: str | None = None,
+    interval: int | None = None,
+) -> DataFrame:
+    """Ingest the delivered CSV files of website events, each once, quarantining bad records."""
+    landing = open_landing(spark, source, headerless, growing=True)
+    return clickstream.ingested_files(clickstream.ingest_files(landing, Layer(spark, output)).run(interval))
 
 
 def stream_event_dedup(
-    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "month"
+    spark: SparkSession, data_dir: str, output: str | None = None, period: str = "month", interval: int | None = None
 ) -> DataFrame:
     """Store each website event once, however often and however late it is re-sent."""
     stream = clickstream.deduplicate_events(arriving(spark, data_dir, schema.EVENTS), Layer(spark, output), period)
-    return stream.drain().read(clickstream.EVENTS)
+    return _table_after(stream, interval, clickstream.EVENTS)
 
 
-def stream_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_traffic(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: int | None = None
+) -> DataFrame:
     """Keep hourly website traffic per source current."""
     stream = totals.hourly_traffic(arriving(spark, data_dir, schema.EVENTS), Layer(spark, output))
-    return stream.drain().read(totals.TRAFFIC)
+    return _table_after(stream, interval, totals.TRAFFIC)
 
 
 def stream_visit_outcomes(
-    spark: SparkSession, data_dir: str, output: str | None = None, gap_minutes: int = 30, period: str = "month"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    gap_minutes: int = 30,
+    period: str = "day",
+    interval: int | None = None,
 ) -> DataFrame:
     """Group each customer's activity into sessions by inactivity, and tell purchases from abandoned carts."""
     events = arriving(spark, data_dir, schema.EVENTS)
     stream = sessions.track_sessions(events, Layer(spark, output), gap_minutes, period)
-    return stream.drain().read(sessions.SESSIONS)
+    return _table_after(stream, interval, sessions.SESSIONS)
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: int | None = None
+) -> DataFrame:
     """Keep daily revenue per category current as order items arrive."""
     items = arriving(spark, data_dir, schema.ITEMS)
     stream = totals.daily_revenue(items, open_shop(spark, data_dir).products, Layer(spark, output))
-    return stream.drain().read(totals.REVENUE)
+    return _table_after(stream, interval, totals.REVENUE)
 
 
-def stream_stock_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_stock_levels(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: int | None = None
+) -> DataFrame:
     """Keep stock per product and warehouse current from the streams of receipts and sales."""
     receipts, items = (arriving(spark, data_dir, table) for table in (schema.UNITS, schema.ITEMS))
-    return totals.stock_levels(receipts, items, Layer(spark, output)).drain().read(totals.STOCK)
+    return _table_after(totals.stock_levels(receipts, items, Layer(spark, output)), interval, totals.STOCK)
 
 
 def stream_checkout_match(
-    spark: SparkSession, data_dir: str, output: str | None = None, minutes: int = 5, period: str = "month"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    minutes: int = 5,
+    period: str = "day",
+    interval: int | None = None,
 ) -> DataFrame:
     """Match arriving orders to the purchase events behind them, which attributes them to visits and sources."""
     orders, events = (arriving(spark, data_dir, table) for table in (schema.ORDERS, schema.EVENTS))
     stream = checkouts.match_checkouts(orders, events, Layer(spark, output), minutes, period)
-    return stream.drain().read(checkouts.MATCHES)
+    return _table_after(stream, interval, checkouts.MATCHES)
+
+
+def _table_after(stream: LayerStream, interval: int | None, table: str) -> DataFrame:
+    layer = stream.run(interval)
+    return open_shop(layer.spark, layer.path)[table]

@@ -10,21 +10,22 @@ from tillhouse.functions.times import time_slot
 from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.scratch import pin
 from tillhouse.sources.layer import Layer, Transaction
-from tillhouse.sources.partitions import by_period, touched_labels
+from tillhouse.sources.partitions import by_period, labels_of
+from tillhouse.sources.revised import RevisedTable
 from tillhouse.streaming.runner import LayerStream
 
 SESSIONS = "sessions"
 
 
-def track_sessions(events: DataFrame, layer: Layer, gap_minutes: int = 30, period: str = "month") -> LayerStream:
+def track_sessions(events: DataFrame, layer: Layer, gap_minutes: int = 30, period: str = "day") -> LayerStream:
     """Keep each customer's sessions current. Only a pause of more than ``gap_minutes`` separates two.
 
     A session's outcome is 'purchased', 'abandoned' if it only got as far as the cart, or else 'browsed'.
     """
 
-    def apply(change: Transaction, batch: DataFrame, _: int) -> None:
+    def apply(change: Transaction, batch: DataFrame, number: int) -> None:
         fragments = pin(_fragments(batch, gap_minutes), layer.spark)
-        _merge_into_stored(change, fragments, F.expr(f"INTERVAL {gap_minutes} MINUTES"), period)
+        _merge_into_stored(change, number, fragments, F.expr(f"INTERVAL {gap_minutes} MINUTES"), period)
 
     timed = events.dropna(subset=["user_id", "created_at"]).select("user_id", "created_at", "event_type")
     return LayerStream(SESSIONS, timed, layer, apply, {"gap_minutes": gap_minutes, "period": period})
@@ -47,40 +48,35 @@ def _fragments(events: DataFrame, gap_minutes: int) -> DataFrame:
     return slots.drop("slot")
 
 
-def _merge_into_stored(change: Transaction, fragments: DataFrame, gap: Column, period: str) -> None:
+def _merge_into_stored(change: Transaction, number: int, fragments: DataFrame, gap: Column, period: str) -> None:
     """Sessions are stored by the period of their end: a fragment cannot touch one that ended over a gap before it."""
-    partition = by_period("ended_at", period)
-    starts = touched_labels(change, SESSIONS, fragments, by_period(F.col("started_at") - gap, period))
-    in_reach = [label for label in change.labels(SESSIONS) if starts and label >= min(starts)]
-    stored = change.read(SESSIONS, in_reach, like=fragments).join(fragments, "user_id", "left_semi")
-    merged = pin(_join_pieces(union_all([fragments, stored.withColumn("stored_in", partition)]), gap))
-
-    homes = pick(merged.where("changed"), home=F.explode(F.array_append("replaces", partition)))
-    touched = touched_labels(change, SESSIONS, homes, F.col("home"))
-    of_other_users = change.read(SESSIONS, touched, like=fragments).join(fragments, "user_id", "left_anti")
-    of_these_users = merged.where(F.col("changed") | partition.isin(*touched)).select(*fragments.columns)
-    change.replace(SESSIONS, of_other_users.unionByName(of_these_users), partition, touched)
-
-
-def _join_pieces(pieces: DataFrame, gap: Column) -> DataFrame:
-    """Join each user's pieces that lie within ``gap`` of each other.
-
-    A session has ``changed`` if it holds a new piece, and ``replaces`` names the partitions of its stored pieces.
-    """
-    in_time = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
-    active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    marked = pieces.withColumn("opens", F.col("started_at") > active_until + gap)
-    return summarize(
-        marked.withColumn("session", F.count_if("opens").over(in_time)),
+    sessions = RevisedTable(SESSIONS, ["user_id", "ended_at"], by_period("ended_at", period))
+    held = sessions.labels(change)
+    starts = labels_of(fragments, by_period(F.col("started_at") - gap, period)) if held else set()
+    in_reach = [label for label in held if starts and label >= min(starts)]
+    stored = sessions.read(change, in_reach, like=fragments).join(fragments, "user_id", "left_semi")
+    pieces = _of_changed_sessions(union_all([fragments, stored.withColumn("stored", F.lit(True))]), gap)
+    pieces = pin(pieces) if in_reach else pieces
+    merged = summarize(
+        pieces,
         "user_id",
         "session",
         started_at=F.min("started_at"),
         ended_at=F.max("ended_at"),
         event_count=F.sum("event_count"),
         outcome=_outcome(F.col("outcome") == "purchased", F.col("outcome") == "abandoned"),
-        changed=F.bool_or(F.isnull("stored_in")),
-        replaces=F.collect_set("stored_in"),
     )
+    sessions.revise(change, number, merged.drop("session"), pieces.where("stored").select(*fragments.columns))
+
+
+def _of_changed_sessions(pieces: DataFrame, gap: Column) -> DataFrame:
+    """Give each user's pieces within ``gap`` of each other one ``session`` number, and keep those with a new piece."""
+    in_time = Window.partitionBy("user_id").orderBy("started_at", "ended_at")
+    active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("opens", F.col("started_at") > active_until + gap)
+    numbered = marked.withColumn("session", F.count_if("opens").over(in_time))
+    changed = F.bool_or(F.isnull("stored")).over(Window.partitionBy("user_id", "session"))
+    return numbered.withColumn("changed", changed).where("changed")
 
 
 def _outcome(purchased: Column, carted: Column) -> Column:

@@ -16,7 +16,8 @@ from tillhouse.operators.skew import join_groups
 from tillhouse.scratch import pin
 from tillhouse.session import in_parallel
 from tillhouse.sources.layer import Layer, Transaction
-from tillhouse.sources.partitions import by_id, by_period, touched_labels
+from tillhouse.sources.partitions import by_id, by_period, labels_of, touched_labels
+from tillhouse.sources.revised import RevisedTable
 from tillhouse.streaming.runner import LayerStream
 
 TRAFFIC = "hourly_traffic"
@@ -71,14 +72,14 @@ def stock_levels(receipts: DataFrame, items: DataFrame, layer: Layer) -> LayerSt
         pick(items.where("inventory_item_id IS NOT NULL"), id="inventory_item_id", received=no, named=yes),
     ]
 
-    def apply(change: Transaction, batch: DataFrame, _: int) -> None:
+    def apply(change: Transaction, batch: DataFrame, number: int) -> None:
         news = pin(_new_facts(change, pin(_facts_per_unit(batch), layer.spark)))
         counts = summarize(news, *_SHELF, units_received=F.count_if("received"), units_sold=F.count_if("sold"))
         moved = counts.where("units_received + units_sold > 0")
         moved = moved.withColumn("units_available", F.col("units_received") - F.col("units_sold"))
         writes = [
             partial(change.append, UNIT_FACTS, news.drop("sold"), by_id("id")),
-            partial(_add_to_totals, change, STOCK, moved, _SHELF, by_id("product_id")),
+            partial(_restock, change, number, moved),
         ]
         in_parallel(layer.spark, writes)
 
@@ -105,6 +106,13 @@ def _new_facts(change: Transaction, units: DataFrame) -> DataFrame:
     return compared.where("received OR named")
 
 
+def _restock(change: Transaction, number: int, moved: DataFrame) -> None:
+    """Write the new totals of just the shelves on which units have ``moved``."""
+    stock, moved = RevisedTable(STOCK, _SHELF, by_id("product_id")), pin(moved)
+    earlier = join_groups(stock.read(change, labels_of(moved, stock.partition), like=moved), moved, _SHELF, "left_semi")
+    stock.revise(change, number, _summed(earlier, moved, _SHELF))
+
+
 def _upsert(change: Transaction, table: str, updates: DataFrame, key: Sequence[str], partition: Column) -> None:
     """Insert or replace rows by ``key``, in which null equals null, rewriting only the partitions they fall in."""
     touched = touched_labels(change, table, updates, partition)
@@ -115,6 +123,9 @@ def _upsert(change: Transaction, table: str, updates: DataFrame, key: Sequence[s
 def _add_to_totals(change: Transaction, table: str, deltas: DataFrame, key: Sequence[str], partition: Column) -> None:
     """Add to the stored totals of each key, rewriting only the partitions that change."""
     touched = touched_labels(change, table, deltas, partition)
+    change.replace(table, _summed(change.read(table, touched, like=deltas), deltas, key), partition, touched)
+
+
+def _summed(totals: DataFrame, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
     sums = {name: F.sum(name).cast(data_type) for name, data_type in deltas.dtypes if name not in key}
-    totals = summarize(change.read(table, touched, like=deltas).unionByName(deltas), *key, **sums)
-    change.replace(table, totals, partition, touched)
+    return summarize(totals.unionByName(deltas), *key, **sums)
