@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import at, frame, rows_of
 from tillhouse import schema
 from tillhouse.errors import ConstraintError
+from tillhouse.plans import jobs
 from tillhouse.sources.database import Database
 from tillhouse.sources.sql import run_sql
 
@@ -68,6 +69,12 @@ def test_sql_parameters_are_only_values(spark, layer):
     assert not spark.catalog.tableExists("shop_users")
 
 
+def test_the_sql_job_takes_any_text_and_json_parameters(spark, layer):
+    layer.publish("numbers", spark.range(3))
+    assert rows_of(jobs.sql(spark, layer.path, "SELECT id FROM numbers WHERE id > :n; -- all", '{"n": 1}')) == [(2,)]
+    assert rows_of(jobs.sql(spark, layer.path, "SELECT ?, current_timezone()", '["{}"]')) == [("{}", "America/New_York")]
+
+
 def test_sql_may_have_its_own_clauses_and_leaves_the_session_s_views_alone(spark, layer):
     layer.publish("numbers", spark.range(3))
     spark.range(9).createTempView("numbers")

@@ -7,10 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import crash_before_commit, rows_of, write_delivery
+from tests.support import AS_IF_HUGE, crash_before_commit, rows_of, settings, write_delivery
 from tillhouse import schema
 from tillhouse.errors import ConstraintError, LayerNotEmptyError, MissingFilesError, TillhouseError, UnknownTableError
-from tillhouse.plans import bootstrap
+from tillhouse.plans import bootstrap, jobs
 from tillhouse.sources.landing import open_landing
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import open_shop
@@ -68,7 +68,8 @@ def test_bootstrap_publishes_everything_once_even_after_a_crash(spark, tmp_path,
         bootstrap.bootstrap(landing, layer)
     assert not layer.snapshot().tables
 
-    report = bootstrap.bootstrap(landing, layer)
+    with settings(spark, AS_IF_HUGE):
+        report = bootstrap.bootstrap(landing, layer)
     assert dict(rows_of(report, "table_name", "rows_loaded")) == {name: len(rows) for name, rows in SOUND.items()}
     with pytest.raises(LayerNotEmptyError):
         bootstrap.bootstrap(landing, layer)
@@ -138,3 +139,12 @@ def test_the_flow_keeps_deliveries_apart_and_recovers_by_rerunning(spark, tmp_pa
     orphans = Layer(spark, f"{output}/validation").read("orphan_items")
     assert rows_of(orphans, "delivery", "id", "failed_columns") == [("b", 2, ["order_id"]), ("b", 4, ["created_at"])]
     assert Layer(spark, f"{output}/silver").read("sales").count() == 3
+
+
+def test_a_bad_file_holds_up_no_other_and_no_file_is_loaded_twice(spark, tmp_path, layer):
+    source = write_delivery(tmp_path / "in", distribution_centers=["1,North,,", "1,é,,"], products=["1,,,,,,,,", "x"])
+    for _ in range(2):
+        assert rows_of(jobs.load_each_file(spark, source, layer.path)) == [
+            ("in", "distribution_centers", "distribution_centers.csv", 2, 0, 2, 6),
+            ("in", "products", "products.csv", 2, 1, 0, 0),
+        ]

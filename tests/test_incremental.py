@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import shutil
+from unittest import mock
+
 import pytest
 
 from tests.support import assert_matches_sql, at, crash_before_commit, frame, job_sql, rows_of, write_shop
@@ -8,6 +11,7 @@ from tillhouse.errors import ConstraintError
 from tillhouse.operators.frames import literal_frame
 from tillhouse.plans import batches, incremental, jobs
 from tillhouse.plans.incremental import IncrementalLoad, Progress
+from tillhouse.sources import clustered
 from tillhouse.sources.shop import open_shop
 
 USERS = [
@@ -31,6 +35,13 @@ def test_pages_follow_signup_order_with_nulls_last(spark, monkeypatch, shallow_r
     assert pages[2].columns == schema.USERS.columns
 
 
+@pytest.mark.parametrize(("offset", "size", "users"), [(1, None, [1, 2, 3]), (0, 0, []), (1, 2, [1, 3])])
+def test_an_extract_without_a_size_takes_all_the_remaining_users(spark, tmp_path, monkeypatch, offset, size, users):
+    monkeypatch.setattr(jobs, "DEFAULT_BATCH_SIZE", 1)
+    raw = write_shop(tmp_path, shop_users=USERS, shop_orders=[{"order_id": n, "user_id": n} for n in range(1, 5)])
+    assert rows_of(jobs.orders_by_users(spark, raw, offset, size), "user_id") == [(user,) for user in users]
+
+
 @pytest.mark.parametrize(("keys", "expected"), [([1, 1, None], [12, 10]), ([], [])])
 def test_extracts_take_any_key_set(spark, keys, expected):
     orders = frame(
@@ -66,6 +77,31 @@ def test_a_load_in_steps_with_a_crash_ends_like_one_run(spark, awkward_shop, lay
     assert_matches_sql(stock, sql_for_batches_of(8, "incremental_inventory"), awkward_shop)
 
 
+def test_a_later_batch_neither_sorts_the_users_nor_reads_the_raw_rows(spark, awkward_shop, tmp_path, layer):
+    raw = shutil.copytree(awkward_shop, tmp_path / "raw")
+    with mock.patch.object(clustered, "_BYTES_PER_RANGE", 1000):
+        jobs.incremental_load(spark, str(raw), layer.path, batch_size=8, max_batches=2)
+    queue = clustered.ClusteredCopies(layer, "operational")
+    assert len(queue.between("web_events", 3, 3).inputFiles()) < len(queue.between("web_events", 1, 9).inputFiles()) / 2
+
+    for table in ("web_events", "shop_orders", "order_items", "inventory_items"):
+        path = raw / f"{table}.parquet"
+        path.write_bytes(bytes(path.stat().st_size))
+    with mock.patch.object(batches, "number_users", side_effect=AssertionError):
+        for count in (1, 20):
+            report = jobs.incremental_load(spark, str(raw), layer.path, batch_size=8, max_batches=count)
+    assert_matches_sql(report, sql_for_batches_of(8, "incremental_load"), awkward_shop)
+    stock = layer.read("inventory_items").select(*INVENTORY_COLUMNS)
+    assert_matches_sql(stock, sql_for_batches_of(8, "incremental_inventory"), awkward_shop)
+
+
+def test_a_load_in_steps_notices_new_raw_rows_and_a_new_batch_size(spark, tmp_path, layer):
+    for batch_size, events in ((1, []), (1, [{"id": 1, "user_id": 1}]), (2, [{"id": 1, "user_id": 1}])):
+        raw = write_shop(tmp_path / "raw", shop_users=USERS, web_events=events)
+        report = jobs.incremental_load(spark, raw, layer.path, batch_size=batch_size, max_batches=1)
+    assert rows_of(report, "batch_number", "user_rows", "event_rows") == [(1, 1, 0), (2, 1, 1), (3, 2, 0)]
+
+
 def test_applying_batches_to_the_inventory_again_changes_nothing(spark, awkward_shop, layer):
     first, second = (rows_of(jobs.incremental_inventory(spark, awkward_shop, layer.path, 8)) for _ in range(2))
     assert first == second

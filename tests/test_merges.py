@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import at, frame, rows_of, write_shop
 from tillhouse import schema
 from tillhouse.errors import ConstraintError
 from tillhouse.operators.frames import literal_frame
@@ -52,12 +52,26 @@ def test_merging_a_feed_again_changes_nothing(spark, awkward_shop, layer):
     assert rows_of(layer.read(inventory.KEYLESS_UNITS)) == rows_of(keyless)
 
 
-def test_marking_touches_only_sold_at_and_only_once(spark, awkward_shop):
-    shop = open_shop(spark, awkward_shop)
-    marked = inventory.mark_sold(shop.units, shop.items)
-    assert rows_of(marked.drop("sold_at", "marked_by")) == rows_of(shop.units.drop("sold_at"))
-    assert rows_of(inventory.mark_sold(marked, shop.items)) == rows_of(marked)
-    assert rows_of(inventory.mark_sold(shop.units, shop.items.limit(0)).drop("marked_by")) == rows_of(shop.units)
+def test_marking_touches_only_sold_at_and_only_once(spark, awkward_shop, layer):
+    first, second = (rows_of(jobs.mark_inventory_sold(spark, awkward_shop, layer.path)) for _ in range(2))
+    assert first == second
+    assert rows_of(layer.read(inventory.STOCK).drop("sold_at")) == rows_of(
+        open_shop(spark, awkward_shop).units.drop("sold_at")
+    )
+
+
+def test_neither_a_later_sale_nor_an_empty_input_changes_a_time_of_sale(spark, tmp_path, layer):
+    for run, times in enumerate([["2024-01-01"], ["2024-05-05"], []]):
+        items = [{"id": run, "inventory_item_id": 1, "created_at": time} for time in times]
+        raw = write_shop(tmp_path / str(run), inventory_items=[{"id": 1}, {"id": 2}], order_items=items)
+        marked = jobs.mark_inventory_sold(spark, raw, layer.path)
+        assert rows_of(marked, "id", "sold_at", "marked_by") == [(1, at("2024-01-01"), 0), (2, None, None)]
+
+
+def test_inserting_marking_and_inserting_again_keeps_every_unit(spark, awkward_shop, layer):
+    steps = (jobs.insert_if_absent, jobs.mark_inventory_sold, jobs.insert_if_absent)
+    first, *later = (rows_of(step(spark, awkward_shop, layer.path), "id") for step in steps)
+    assert later == [first, first] and len(first) > open_shop(spark, awkward_shop).units.count()
 
 
 def test_conversion_quarantines_bad_rows_with_their_text(spark, awkward_shop, layer):

@@ -78,10 +78,10 @@ def absent_rows(target: DataFrame, incoming: DataFrame, key: str, prefer: Sequen
 def set_once(target: DataFrame, offers: DataFrame, key: str, column: str) -> DataFrame:
     """Fill ``column`` from ``offers`` (at most one per key) where it is still null.
 
-    Any further column of ``offers`` says where the value came from, and is copied along with it. Rows that have a
-    value already stay out of the join.
+    Any further column of ``offers`` says where the value came from, and is copied along with it.
     """
     stamped = [name for name in offers.columns if name != key]
-    open_rows = target.where(F.isnull(column)).drop(*stamped)
-    filled = open_rows.join(offers.where(F.isnotnull(column)), key, "left")
-    return union_all([target.where(F.isnotnull(column)), filled])
+    joined = target.join(pick(offers.where(F.isnotnull(column)), key, _offer=F.struct(*stamped)), key, "left")
+    takes = F.isnull(column) & F.isnotnull("_offer")
+    filled = {name: F.when(takes, F.col("_offer")[name]).otherwise(F.col(name)) for name in stamped}
+    return joined.withColumns(filled).select(*target.columns)

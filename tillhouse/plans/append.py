@@ -1,126 +1,205 @@
-"""Appending batches of rows to a stored table, where one key violation rejects its whole batch."""
+"""Appending batches of related rows to stored tables, where one key violation rejects its whole batch.
+
+A feed is written once and checked against the stored keys in one pass for many batches. That pass notes for every key,
+as one bit each, whether the target and which of the batches hold it. Deciding on the batches in turn then takes only
+those bits, and accepting one takes only a commit that names its files.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schema
 from tillhouse.errors import ConstraintError
 from tillhouse.functions.conversion import converted
 from tillhouse.functions.measures import sum_counts
-from tillhouse.operators.frames import literal_frame, pick, summarize, union_all
+from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.keys import require_none
-from tillhouse.operators.skew import narrowed
-from tillhouse.quality.constraints import orphans_of, require_new_keys
+from tillhouse.operators.skew import lookup
+from tillhouse.plans import batches, inventory
+from tillhouse.plans.target import Target
 from tillhouse.schema import Table
 from tillhouse.scratch import pin, scratch_scope
-from tillhouse.sources.layer import Layer
+from tillhouse.session import in_parallel
+from tillhouse.sources.layer import Layer, TableFiles
 from tillhouse.sources.shop import Shop
 
+_log = logging.getLogger(__name__)
+
 BATCH = "batch_no"
+OUTCOME_COLUMNS = (
+    "batch_no int, table_name string, offered_rows bigint, null_keys bigint, repeated_keys bigint, "
+    "existing_keys bigint, orphans bigint, bad_sales bigint, accepted boolean, target_rows bigint"
+)
 
-_FAULTS = ("null_keys", "repeated_keys", "existing_keys", "unknown_parents")
+# Bit 0 of a bigint stands for the target, and the sign is left alone.
+_TARGET_BIT = 1
+_BATCHES_PER_PASS = 62
 
 
-def align(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
-    """Bind columns by name and put them in the table's order and types. Omitted columns become null."""
-    unknown = set(rows.columns) - {*table.columns, *keep}
-    if unknown:
-        raise ConstraintError(f"{table.name} has no column {', '.join(sorted(unknown))}")
-    columns = [
-        f"CAST({field.name if field.name in rows.columns else 'NULL'} AS {field.type}) AS {field.name}"
-        for field in table.fields
-    ]
-    return rows.selectExpr(*columns, *keep)
+@dataclass(frozen=True)
+class Outcome:
+    """What one batch offered to one table, how many of those rows have each fault, and the table's rows afterwards."""
 
+    batch_no: int
+    table_name: str
+    offered_rows: int = 0
+    null_keys: int = 0
+    repeated_keys: int = 0
+    existing_keys: int = 0
+    orphans: int = 0
+    bad_sales: int = 0
+    accepted: bool = False
+    target_rows: int = 0
 
-def append(layer: Layer, batch: Mapping[str, DataFrame]) -> None:
-    """Append rows to one or more tables by column name, in one commit.
 
-    Parents go first, so a foreign key may point into the layer or into the batch itself. Over-long text, a bad key or
-    a missing parent anywhere raises ``ConstraintError`` and leaves every table as it was.
+def append(layer: Layer, batch: Mapping[str, DataFrame], units: DataFrame | None = None) -> None:
+    """Append one batch as ``append_batches`` does, or raise ``ConstraintError`` and leave every table as it was.
+
+    Text that is too long for its column is refused too.
     """
-    with layer.transaction() as change:
-        for table in sorted(map(schema.table_named, batch), key=schema.TABLES.index):
-            rows = align(batch[table.name], table)
-            fitted = {field.name: converted(field, field.name) for field in table.fields if field.limit}
-            too_long = F.array(*(F.col(name).isNotNull() & text.isNull() for name, text in fitted.items()))
-            require_none(rows.where(F.array_contains(too_long, True)), f"text is too long for {table.name}")
-
-            held = change.read(table.name, like=rows)
-            added = change.append(table.name, rows.withColumns(fitted))
-            require_new_keys(added, held, table)
-            for link in table.foreign_keys:
-                parent = schema.table_named(link.parent)
-                parents = change.read(parent.name, like=literal_frame(layer.spark, [], parent.ddl))
-                dangling = orphans_of(link, added, parents)
-                require_none(dangling.select(table.key, link.column), f"rows of {table.name} lack their parent")
-
-
-def append_batches(layer: Layer, table: Table, feed: DataFrame, parents: Shop) -> DataFrame:
-    """Offer the batches of a feed in ascending ``batch_no``; commit each one whose keys are sound, and report on all.
-
-    A key exists if the table or an earlier accepted batch holds it. The feed is written and checked once for all
-    batches, so that deciding on them in turn takes only their counts and the few keys that batches share.
+    feed = {}
+    for name, rows in batch.items():
+        limited = [field for field in schema.table_named(name).fields if field.limit and field.name in rows.columns]
+        fitted = {field.name: converted(field, field.name) for field in limited}
+        too_long = (F.col(column).isNotNull() & text.isNull() for column, text in fitted.items())
+        require_none(rows.where(F.lit(True).isin(*too_long)), f"text is too long for {name}")
+        feed[name] = rows.withColumns({**fitted, BATCH: F.lit(0)})
+    refused = [outcome for outcome in append_batches(layer, feed, units=units) if not outcome.accepted]
+    if refused:
+        raise ConstraintError(f"nothing was appended because of {refused}")
+
+
+def append_batches(
+    layer: Layer, feed: Mapping[str, DataFrame], parents: Shop | None = None, units: DataFrame | None = None
+) -> list[Outcome]:
+    """Offer the rows for some tables in ascending ``batch_no``, commit each sound batch whole, and report on all.
+
+    Columns bind by name. A key must be set, and new to the batch, the target and earlier accepted batches. A parent
+    may be in any of those three; for a table that the layer lacks, it is looked for in ``parents``.
+
+    With ``units``, rows offered for the stock table, a batch also keeps the stock current: it inserts the absent units
+    that its items name, and marks their sales. An item that names no unit, or shares one, is then a fault.
     """
-    offered = align(feed, table, keep=[BATCH])
+    tables = sorted(map(schema.table_named, feed), key=schema.TABLES.index)
     draft = layer.transaction()
-    written = draft.write(table.name, offered, partition=BATCH)
-    held = draft.read(table.name, like=offered)
-
-    report, accepted, target_rows = [], [], None
-    with scratch_scope(layer.spark):
-        rows = layer.scan(written)
-        keys = pin(_offered_keys(rows, held, table.key))
-        for counts in _fault_counts(rows, keys, table, parents).orderBy(BATCH).collect():
-            batch = counts[BATCH]
-            faults = {fault: counts[fault] for fault in _FAULTS}
-            if accepted and counts.offered_before:
-                faults["existing_keys"] += _rows_taken_by(keys, batch, accepted)
-            sound = not any(faults.values())
-            if sound:
-                with layer.transaction() as change:
-                    change.attach(table.name, written.only([str(batch)]).keeping(table.columns))
-                accepted.append(batch)
-                target_rows = change.read(table.name).count()
-            elif target_rows is None:
-                target_rows = held.count()
-            report.append((batch, counts.offered_rows, *faults.values(), sound, target_rows))
-    draft.discard(written.without([str(batch) for batch in accepted]))
-
-    counters = ", ".join(f"{count} bigint" for count in ("offered_rows", *_FAULTS))
-    return literal_frame(layer.spark, report, f"{BATCH} int, {counters}, accepted boolean, target_rows bigint")
-
-
-def _offered_keys(rows: DataFrame, held: DataFrame, key: str) -> DataFrame:
-    """Per batch and key: its copies, whether the table holds it, and the first batch if several offer it."""
-    copies = summarize(rows, BATCH, F.col(key).alias("key"), copies=F.count("*"))
-    shared = summarize(copies, "key", first_batch=F.min(BATCH), batches=F.count("*")).where("batches > 1")
-    taken = narrowed(pick(held, key=key, held=F.lit(True)), pick(rows, key=key), ["key"])
-    return copies.join(shared, "key", "left").join(taken, "key", "left")
-
-
-def _fault_counts(rows: DataFrame, keys: DataFrame, table: Table, parents: Shop) -> DataFrame:
-    """One row per batch, with the faults that don't depend on the fate of other batches."""
-    counted = {
-        "offered_rows": "true",
-        "null_keys": "key IS NULL",
-        "repeated_keys": "key IS NOT NULL AND copies > 1",
-        "existing_keys": "held",
-        "unknown_parents": "false",
-        "offered_before": f"held IS NULL AND first_batch < {BATCH}",
-    }
-    parts = [keys.selectExpr(BATCH, *(f"IF({condition}, copies, 0) AS {name}" for name, condition in counted.items()))]
+    aligned = {table: Target(draft).align(feed[table.name], table, keep=[BATCH]) for table in tables}
+    writes = [partial(draft.write, table.name, rows, partition=BATCH) for table, rows in aligned.items()]
+    written = dict(zip(tables, in_parallel(layer.spark, writes)))
+    numbers = sorted({int(label) for files in written.values() for label in files.partitions})
+
+    outcomes = []
+    for start in range(0, len(numbers), _BATCHES_PER_PASS):
+        with scratch_scope(layer.spark):
+            outcomes += _decide(layer, written, numbers[start : start + _BATCHES_PER_PASS], parents, units)
+    for files in written.values():
+        draft.discard(files.without({str(outcome.batch_no) for outcome in outcomes if outcome.accepted}))
+    return outcomes
+
+
+def _decide(
+    layer: Layer, written: dict[Table, TableFiles], numbers: list[int], parents: Shop | None, units: DataFrame | None
+) -> list[Outcome]:
+    """Check some batches together, and commit the sound ones one by one."""
+    target = Target(layer.transaction())
+    bit = F.expr(f"shiftleft(1L, int(array_position(array({', '.join(map(str, numbers))}), {BATCH})))")
+    labels = [*map(str, numbers)]
+    offered = {table: layer.scan(files.only(labels)).withColumn("bit", bit) for table, files in written.items()}
+
+    def stored(table: Table) -> DataFrame:
+        elsewhere = parents and table not in written and table.name not in target.change.tables
+        keys = (parents[table.name] if elsewhere else target.read(table)).select(table.key)
+        return keys.union(units.select(table.key)) if units is not None and table is schema.UNITS else keys
+
+    named = {*written, *(schema.table_named(link.parent) for table in written for link in table.foreign_keys)}
+    found = in_parallel(layer.spark, [partial(_holders, table, stored(table), offered) for table in named])
+    holders = {table.name: keys for table, keys in zip(named, found)}
+    cases = [_cases(table, rows, holders) for table, rows in offered.items()]
+    sells = units is not None and schema.ITEMS in written
+    cases = pin(union_all([*cases, _bad_sales(offered[schema.ITEMS])] if sells else cases))
+    sizes = dict(zip(written, in_parallel(layer.spark, [target.read(table).count for table in written])))
+
+    outcomes, in_target = [], _TARGET_BIT
+    for place, number in enumerate(numbers, start=1):
+        counts = {name: rest for name, *rest in _fault_counts(cases, 1 << place, in_target).collect()}
+        accepted = not any(any(faults) for _, *faults in counts.values())
+        if accepted:
+            _commit(layer, {table: files.only([str(number)]) for table, files in written.items()}, number, units)
+            in_target |= 1 << place
+        else:
+            _log.warning("batch %d was rejected", number)
+        for table in written:
+            sizes[table] += counts[table.name][0] if accepted and table.name in counts else 0
+            found = counts.get(table.name, ())
+            outcomes.append(Outcome(number, table.name, *found, accepted=accepted, target_rows=sizes[table]))
+    return outcomes
+
+
+def _commit(layer: Layer, batch: dict[Table, TableFiles], number: int, units: DataFrame | None) -> None:
+    with layer.transaction() as change:
+        target = Target(change)
+        added = {table: target.attach(table, files) for table, files in batch.items() if files.folders}
+        if units is not None and schema.ITEMS in added:
+            inventory.sell(target, added[schema.ITEMS], units, number)
+
+
+def _holders(table: Table, stored_keys: DataFrame, offered: dict[Table, DataFrame]) -> DataFrame:
+    """For each ``key`` of a table that offered rows have or point to, the bits of who ``holds`` or ``repeats`` it."""
+    mentions = [pick(rows, key=column) for child, rows in offered.items() for column in _columns_naming(table, child)]
+    in_target = stored_keys.toDF("key").join(union_all(mentions).distinct(), "key", "left_semi")
+    holdings = [pick(in_target, "key", bit=F.lit(_TARGET_BIT).cast("bigint"), copies=F.lit(1))]
+    if table in offered:
+        keyed = pick(offered[table], "bit", key=table.key).where("key IS NOT NULL")
+        holdings.append(summarize(keyed, "key", "bit", copies=F.count("*")))
+    repeats = F.expr("bit_or(IF(copies > 1, bit, 0))")
+    return pin(summarize(union_all(holdings), "key", holds=F.bit_or("bit"), repeats=repeats))
+
+
+def _columns_naming(table: Table, child: Table) -> Sequence[str]:
+    return [table.key] if child is table else [link.column for link in child.foreign_keys if link.parent == table.name]
+
+
+def _cases(table: Table, rows: DataFrame, holders: dict[str, DataFrame]) -> DataFrame:
+    """The offered rows of a table, counted by batch and by who holds their keys and their parents."""
+    own = holders[table.name].withColumnRenamed("key", table.key)
+    described = lookup(rows, own, table.key, spread_by=F.hash(*rows.columns))
     for link in table.foreign_keys:
-        parts.append(pick(orphans_of(link, rows, parents[link.parent]), BATCH, unknown_parents=F.lit(1)))
-    return summarize(union_all(parts), BATCH, **{name: sum_counts(name) for name in counted})
+        parent = pick(holders[link.parent], **{link.column: "key", f"{link.column}_holders": "holds"})
+        described = lookup(described, parent, link.column, spread_by=table.key, keys_from=rows)
+    parents = [
+        F.expr(f"IF({link.column} IS NULL, {_TARGET_BIT}, coalesce({link.column}_holders, 0))")
+        for link in table.foreign_keys
+    ]
+    described = described.withColumn("parents", F.array(*parents).cast("array<bigint>"))
+    counted = summarize(described, "bit", "holds", "repeats", "parents", offered=F.count("*"))
+    return counted.withColumns({"table_name": F.lit(table.name), "bad_sales": F.lit(0)})
+
+
+def _bad_sales(items: DataFrame) -> DataFrame:
+    violations = batches.sold_once_violations(pick(items, "id", "inventory_item_id", batch_number="bit"))
+    counted = summarize(violations, F.col("batch_number").alias("bit"), bad_sales=F.sum("item_rows"))
+    return counted.withColumn("table_name", F.lit(schema.ITEMS.name))
+
+
+def _fault_counts(cases: DataFrame, bit: int, in_target: int) -> DataFrame:
+    """Per table, the counts of an ``Outcome`` for the batch with this bit, given the bits of those accepted so far."""
 
+    def rows_where(condition: str) -> Column:
+        return sum_counts(F.when(F.expr(condition), F.col("offered")))
 
-def _rows_taken_by(keys: DataFrame, batch: int, accepted: list[int]) -> int:
-    """How many rows of a batch have a key that one of the accepted batches brought."""
-    shared = keys.where("first_batch IS NOT NULL")
-    taken = shared.where(F.col(BATCH).isin(accepted)).select("key")
-    return shared.where(F.col(BATCH) == batch).join(taken, "key", "left_semi").agg(sum_counts("copies")).first()[0]
+    return summarize(
+        cases.where(F.col("bit") == bit).withColumn("in_target", F.lit(in_target).cast("bigint")),
+        "table_name",
+        offered_rows=sum_counts("offered"),
+        null_keys=rows_where("holds IS NULL"),
+        repeated_keys=rows_where("(repeats & bit) != 0"),
+        existing_keys=rows_where("(holds & in_target) != 0"),
+        orphans=rows_where("exists(parents, holders -> (holders & (in_target | bit)) = 0)"),
+        bad_sales=sum_counts("bad_sales"),
+    )

@@ -40,12 +40,13 @@ def number_users(
     return with_position(users, _by_time("id"), "user_offset").withColumn("batch_number", batch_number)
 
 
-def user_page(users: DataFrame, offset: int, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """The users from ``offset`` on, in signup order. A page past the end is empty."""
-    if offset + size <= _SHALLOW_PAGE_ROWS:
+def user_page(users: DataFrame, offset: int, size: int | None = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """``size`` users from ``offset`` on in signup order, or all the rest if it is None. Past the end there are none."""
+    if size is not None and offset + size <= _SHALLOW_PAGE_ROWS:
         return users.orderBy(*_by_time("id")).offset(offset).limit(size)
-    offsets = with_position(users.select("id", "created_at"), _by_time("id"))
-    ids = offsets.where(F.col("position").between(offset, offset + size - 1))
+    ids = with_position(users.select("id", "created_at"), _by_time("id")).where(F.col("position") >= offset)
+    if size is not None:
+        ids = ids.where(F.col("position") < offset + size)
     return users.join(ids.select("id"), "id", "left_semi").orderBy(*_by_time("id"))
 
 
@@ -107,7 +108,7 @@ def batch_items(items: DataFrame, numbered_orders: DataFrame) -> DataFrame:
 def extract_positions(shop: Shop, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The batch of every row that some batch carries, and its place in that batch's extract of its table."""
     users = number_users(shop.users.select("id", "created_at"), size)
-    orders = batch_orders(shop.orders, users)
+    orders = pin(batch_orders(shop.orders, users).select("order_id", "created_at", "batch_number"))
     items = batch_items(shop.items, orders)
     events = batch_events(shop.events, users)
     carried = union_all(

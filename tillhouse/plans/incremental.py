@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime, timezone
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillhouse.operators.keys import require_none
 from tillhouse.plans import batches, inventory
 from tillhouse.scratch import pin, scratch_scope
 from tillhouse.session import in_parallel
+from tillhouse.sources.clustered import ClusteredCopies, sizes_of
 from tillhouse.sources.layer import Layer, Transaction
 from tillhouse.sources.shop import Shop
 
@@ -30,14 +32,18 @@ PROGRESS_COLUMNS = (
 
 _PLACES = ("raw", "loaded", "quarantined", "left_behind")
 
-# For each count in a report: the table it counts, and the column that names the batch of a row.
+# The rows that some batches bring to each table, worked out when they are asked for. Items come with their ``reasons``.
+_Cargo = dict[str, Callable[[], DataFrame]]
+_CARRIED = (LEDGER, inventory.STOCK, *(table.name for table in schema.select_tables(schema.TRANSACTION)))
+_SOUND = "reasons = ''"
+
 _COUNTED = {
-    "user_rows": (schema.USERS.name, "batch_number"),
-    "order_rows": (schema.ORDERS.name, "batch_number"),
-    "item_rows": (schema.ITEMS.name, "batch_number"),
-    "event_rows": (schema.EVENTS.name, "batch_number"),
-    "inventory_rows": (inventory.STOCK, "loaded_batch"),
-    "quarantined_items": (QUARANTINE, "batch_number"),
+    "user_rows": schema.USERS.name,
+    "order_rows": schema.ORDERS.name,
+    "item_rows": schema.ITEMS.name,
+    "event_rows": schema.EVENTS.name,
+    "inventory_rows": inventory.STOCK,
+    "quarantined_items": QUARANTINE,
 }
 
 
@@ -105,7 +111,7 @@ class IncrementalLoad:
             change.progress.setdefault(self.name, Progress().to_stored())
 
     def run(self, max_batches: int | None = None) -> Progress:
-        """Load the next batches, by default all that remain, in one pass over the raw tables and one commit.
+        """Load the next batches, by default all that remain, in one commit.
 
         In strict mode the batches before a failing one are committed, and then ``FailedBatchError`` is raised.
         """
@@ -129,60 +135,79 @@ class IncrementalLoad:
         # A first run creates the tables even if there are no users.
         if LEDGER not in change.tables or reached.last_user_offset < self.raw.users.count():
             with scratch_scope(self.layer.spark):
-                due, everyone = self._number_users(reached, max_batches)
-                last = batches.ledger(due).orderBy(F.desc("batch_number")).drop("user_rows").first()
-                self._write_rows(change, due, everyone)
+                due = self._remaining(reached) if max_batches is None else self._next(reached, max_batches)
+                last = self._write(change, due).orderBy(F.desc("batch_number")).drop("user_rows", "load_name").first()
             reached = Progress(*last) if last else reached
         change.progress[self.name] = replace(reached, last_run_at=_now()).to_stored()
 
-    def _number_users(self, start: Progress, max_batches: int | None) -> tuple[DataFrame, DataFrame]:
-        """The users of the next batches, and all users, with batch numbers that carry on from ``start``."""
+    def _remaining(self, start: Progress) -> _Cargo:
+        """What all the batches after ``start`` bring, from one pass over the raw tables."""
         signups = self.raw.users.select("id", "created_at")
         everyone = batches.number_users(signups, self.batch_size, start.last_user_offset, start.last_batch_number + 1)
-        if max_batches is None and not start.last_user_offset:
-            return everyone, everyone
         due = everyone.where(F.col("batch_number") > start.last_batch_number)
-        if max_batches is not None:
-            due = due.where(F.col("batch_number") <= start.last_batch_number + max_batches)
-        # Once measured, a few batches are broadcast, and the raw tables are scanned without a shuffle.
-        return pin(due), everyone
-
-    def _write_rows(self, change: Transaction, due: DataFrame, everyone: DataFrame) -> None:
-        """Append the users that are due with all that they bring, once it is clear that none is loaded yet."""
-        users = self.raw.users.join(due.select("id", "batch_number"), "id")
+        orders = batches.batch_orders(self.raw.orders, due)
+
+        @cache
+        def items() -> DataFrame:
+            return pin(inventory.screen_items(self.raw, pin(batches.batch_items(self.raw.items, orders)), everyone))
+
+        return {
+            LEDGER: lambda: batches.ledger(due),
+            schema.USERS.name: lambda: self.raw.users.join(due.select("id", "batch_number"), "id"),
+            schema.ORDERS.name: lambda: orders,
+            schema.EVENTS.name: lambda: batches.batch_events(self.raw.events, due),
+            schema.ITEMS.name: items,
+            inventory.STOCK: lambda: inventory.units_due(self.raw.units, batches.ledger(due), items().where(_SOUND)),
+        }
+
+    def _next(self, start: Progress, count: int) -> _Cargo:
+        """What the next few batches bring. The first such run stores all that remain in batch order, for later ones."""
+        queue = ClusteredCopies(self.layer, self.name)
+        plan = {
+            "raw_bytes": sizes_of(self.raw[table.name] for table in schema.TABLES),
+            "batch_size": self.batch_size,
+            "offset_of_batch_1": start.last_user_offset - start.last_batch_number * self.batch_size,
+        }
+        queued = queue.made_from()
+        if not (queued and queued["plan"] == plan and queued["from_offset"] <= start.last_user_offset):
+            tables = {name: (pin(rows()), _batch_column(name)) for name, rows in self._remaining(start).items()}
+            queue.store(tables, {"plan": plan, "from_offset": start.last_user_offset})
+        first = start.last_batch_number + 1
+        return {name: partial(queue.between, name, first, first + count - 1) for name in _CARRIED}
+
+    def _write(self, change: Transaction, due: _Cargo) -> DataFrame:
+        """Append what is due, once it is clear that none of the users is loaded yet, and return the new ledger rows."""
         if schema.USERS.name in change.tables:
             loaded = change.read(schema.USERS.name).select("id")
-            require_none(loaded.join(due.select("id"), "id", "left_semi"), "some of the users are already loaded")
-        ledger = batches.ledger(due).withColumn("load_name", F.lit(self.name))
-        writes = [
-            partial(self._write_sales, change, due, everyone),
-            partial(change.append, schema.EVENTS.name, batches.batch_events(self.raw.events, due)),
-            partial(change.append, schema.USERS.name, users),
-            partial(change.append, LEDGER, ledger),
-        ]
-        in_parallel(self.layer.spark, writes)
+            twice = loaded.join(due[schema.USERS.name](), "id", "left_semi")
+            require_none(twice, "some of the users are already loaded")
+
+        def write_sales() -> None:
+            sound, unsound = change.write_apart(schema.ITEMS.name, due[schema.ITEMS.name](), F.expr(_SOUND))
+            quarantined = change.attach(QUARANTINE, unsound)
+            if self.strict and unsound.folders:
+                item = quarantined.orderBy("batch_number", "id").first()
+                raise FailedBatchError(item.batch_number, f"item {item.id}: {item.reasons}")
+            items = change.attach(schema.ITEMS.name, sound.keeping([*schema.ITEMS.columns, "batch_number"]))
+            inventory.advance_inventory(change, due[inventory.STOCK](), items)
 
-    def _write_sales(self, change: Transaction, due: DataFrame, everyone: DataFrame) -> None:
-        """Orders, then their items, then the inventory that those need; each step reads what the last one wrote."""
-        orders = change.append(schema.ORDERS.name, batches.batch_orders(self.raw.orders, due))
-        screened = inventory.screen_items(self.raw, pin(batches.batch_items(self.raw.items, orders)), everyone)
-        sound, unsound = change.write_apart(schema.ITEMS.name, screened, F.col("reasons") == "")
-        quarantined = change.attach(QUARANTINE, unsound)
-        if self.strict and unsound.folders:
-            item = quarantined.orderBy("batch_number", "id").first()
-            raise FailedBatchError(item.batch_number, f"item {item.id}: {item.reasons}")
-        items = change.attach(schema.ITEMS.name, sound.keeping([*schema.ITEMS.columns, "batch_number"]))
-        inventory.advance_inventory(change, self.raw.units, batches.ledger(due), items)
+        def write(table: schema.Table) -> None:
+            change.append(table.name, due[table.name]())
+
+        write_ledger = partial(change.append, LEDGER, due[LEDGER]().withColumn("load_name", F.lit(self.name)))
+        others = [partial(write, table) for table in (schema.EVENTS, schema.ORDERS, schema.USERS)]
+        return in_parallel(self.layer.spark, [write_ledger, write_sales, *others])[0]
 
 
 def rows_per_batch(layer: Layer) -> DataFrame:
     """What each committed batch added, counted in the layer itself."""
     counts = [
-        summarize(pick(layer.read(table), batch_number=batch), "batch_number", **{count: F.count("*")})
-        for count, (table, batch) in _COUNTED.items()
+        summarize(pick(layer.read(table), batch_number=_batch_column(table)), "batch_number", **{count: F.count("*")})
+        for count, table in _COUNTED.items()
     ]
+    numbered = union_all([layer.read(LEDGER).select("batch_number", "last_user_offset"), *counts])
     return summarize(
-        union_all([layer.read(LEDGER).select("batch_number", "last_user_offset"), *counts]),
+        numbered.where("batch_number IS NOT NULL"),
         "batch_number",
         last_user_offset=F.max("last_user_offset"),
         **{count: sum_counts(count) for count in _COUNTED},
@@ -267,6 +292,10 @@ def recovery_drill(raw: Shop, layer: Layer, name: str = "recovery_drill") -> Dat
     return progress.join(summarize(union_all(rows_seen), "stage", **counts), "stage", "left").fillna(0, list(counts))
 
 
+def _batch_column(table: str) -> str:
+    return "loaded_batch" if table == inventory.STOCK else "batch_number"
+
+
 def _left_behind(table: schema.Table) -> str:
     return f"{table.name}_left_behind"
 

@@ -11,29 +11,33 @@ from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.keys import absent_rows, set_once
 from tillhouse.operators.ordering import with_running_count
 from tillhouse.operators.skew import lookup
+from tillhouse.plans.batches import rows_of
+from tillhouse.plans.target import Target
 from tillhouse.scratch import pin
 from tillhouse.session import in_parallel
 from tillhouse.sources.layer import Transaction
-from tillhouse.sources.partitions import by_id, touched_labels
+from tillhouse.sources.partitions import by_id, stripes_of
 from tillhouse.sources.shop import Shop
 
 STOCK = schema.UNITS.name
 KEYLESS_UNITS = "keyless_inventory_items"
+INSERTED_UNITS = "inserted_units"
+SALE_MARKS = "sale_marks"
 
 # Up to this many batches their cutoffs are compared as literals; more take a distributed sort.
 _FEW_BATCHES = 32
 
 
-def merge_feed(change: Transaction, feed: DataFrame) -> DataFrame:
+def merge_feed(target: Target, feed: DataFrame) -> DataFrame:
     """Insert the units of a feed that the stock table lacks and return them. Rows without an id are set aside.
 
     Of rival versions of a unit the earliest receipt wins. Only the new units are written.
     """
-    new_units = absent_rows(change.read(STOCK), feed, "id", prefer=["created_at"])
+    change = target.change
     keyless = feed.where("id IS NULL").select(*schema.UNITS.columns)
     keyless = keyless.exceptAll(change.read(KEYLESS_UNITS)) if KEYLESS_UNITS in change.tables else keyless
-    writes = [lambda: change.append(STOCK, new_units), lambda: change.append(KEYLESS_UNITS, keyless)]
-    return in_parallel(change.layer.spark, writes)[0]
+    writes = [lambda: _insert_absent(target, feed), lambda: change.append(KEYLESS_UNITS, keyless)]
+    return in_parallel(target.spark, writes)[0]
 
 
 def sale_marks(items: DataFrame) -> DataFrame:
@@ -43,9 +47,29 @@ def sale_marks(items: DataFrame) -> DataFrame:
     return offers.withColumnRenamed("inventory_item_id", "id")
 
 
-def mark_sold(units: DataFrame, items: DataFrame) -> DataFrame:
-    """Apply the items' ``sale_marks`` where ``sold_at`` is null. ``marked_by`` is null for a unit left as it was."""
-    return set_once(units, sale_marks(items), "id", "sold_at")
+def mark_sold(target: Target, items: DataFrame, batch_no: int | None = None) -> None:
+    """Apply the items' ``sale_marks`` to the stored units whose ``sold_at`` is null, and change nothing else in them.
+
+    The marks that take effect are logged in the table ``sale_marks``.
+    """
+    unsold = target.read(schema.UNITS).where("sold_at IS NULL").select("id")
+    effective = sale_marks(items).join(unsold, "id").withColumn("sold_batch", F.lit(batch_no).cast("bigint"))
+    marks = target.log(SALE_MARKS, effective).select("id", "sold_at")
+    target.update(schema.UNITS, marks, lambda units: set_once(units, marks, "id", "sold_at"))
+
+
+def sell(target: Target, items: DataFrame, offered_units: DataFrame, batch_no: int) -> None:
+    """Insert the offered units that a batch's items name and the stock lacks, log them, and mark the sales."""
+    inserted = _insert_absent(target, rows_of(offered_units, schema.UNITS, "id", items.select("inventory_item_id")))
+    target.log(INSERTED_UNITS, pick(inserted, "id", loaded_batch=F.lit(batch_no).cast("bigint")))
+    mark_sold(target, items, batch_no)
+
+
+def unit_history(target: Target) -> DataFrame:
+    """The stored units with the ``loaded_batch``, ``marked_by`` and ``sold_batch`` that merges have logged, or null."""
+    inserted = target.logged(INSERTED_UNITS, "id bigint, loaded_batch bigint")
+    marks = target.logged(SALE_MARKS, "id bigint, marked_by bigint, sold_batch bigint")
+    return target.read(schema.UNITS).join(inserted, "id", "left").join(marks, "id", "left")
 
 
 def screen_items(raw: Shop, numbered_items: DataFrame, numbered_users: DataFrame) -> DataFrame:
@@ -76,31 +100,38 @@ def screen_items(raw: Shop, numbered_items: DataFrame, numbered_users: DataFrame
     return pick(screened, *numbered_items.columns, reasons=reasons)
 
 
-def advance_inventory(change: Transaction, raw_units: DataFrame, ledger: DataFrame, items: DataFrame) -> None:
+def units_due(raw_units: DataFrame, ledger: DataFrame, items: DataFrame) -> DataFrame:
+    """The units that consecutive batches insert, unsold, each with the first batch that does as its ``loaded_batch``.
+
+    A batch inserts the units that its ``items`` name or that were received by its last signup.
+    """
+    named = pick(items, "batch_number", id="inventory_item_id")
+    due = summarize(union_all([named, _first_batch_reaching(raw_units, ledger)]), "id", first=F.min("batch_number"))
+    unsold = raw_units.withColumn("sold_at", F.lit(None).cast(schema.TIME))
+    return pick(unsold.join(due, "id"), *unsold.columns, loaded_batch="first", sold_batch=F.lit(None).cast("bigint"))
+
+
+def advance_inventory(change: Transaction, units: DataFrame, items: DataFrame) -> None:
     """Apply consecutive batches to the stored inventory at once, with the outcome of applying them in turn.
 
-    A batch inserts, unsold, the absent units that its ``items`` name or that were received by its last signup. Then
-    its items set ``sold_at`` where that is still null, so the first batch wins rather than the earliest time. Only
-    the id stripes that hold a new or newly sold unit are rewritten.
+    Their ``units_due`` are inserted if absent. Their items set ``sold_at`` where that is still null, so the first batch
+    wins rather than the earliest time. Only the id stripes in which an earlier unit is sold are rewritten.
     """
-    named = pick(items, "batch_number", id="inventory_item_id", sold_at="created_at")
-    selling_batch = F.when(F.col("sold_at").isNotNull(), F.col("batch_number"))
-    due = summarize(
-        union_all([named, _first_batch_reaching(raw_units, ledger)]),
-        "id",
-        loaded_batch=F.min("batch_number"),
-        sold_at=F.min_by("sold_at", selling_batch),
-        sold_batch=F.min(selling_batch),
-    )
-    stored = pick(change.read(STOCK, like=raw_units), "id", stored=F.lit(True))
-    due = pin(due.join(stored, "id", "left").where("stored IS NULL OR sold_at IS NOT NULL"))
-
-    columns = [*schema.UNITS.columns, "loaded_batch", "sold_batch"]
-    new_units = raw_units.drop("sold_at").join(due.where("stored IS NULL"), "id").select(*columns)
-    stripes = touched_labels(change, STOCK, due, by_id("id"))
-    sales = due.select("id", "sold_at", "sold_batch")
-    old_units = set_once(change.read(STOCK, stripes, like=new_units), sales, "id", "sold_at")
-    change.replace(STOCK, old_units.unionByName(new_units), by_id("id"), stripes)
+    dated = pick(items.where("created_at IS NOT NULL"), "batch_number", "created_at", id="inventory_item_id")
+    sales = summarize(dated, "id", sold_at=F.min_by("created_at", "batch_number"), sold_batch=F.min("batch_number"))
+    stripes = set()
+    if change.labels(STOCK):
+        units, sales = pin(units), pin(sales)
+        ids = units.select("id").union(sales.select("id"))
+        stored = change.read(STOCK, stripes_of(change, STOCK, ids, "id")).select("id", "sold_at")
+        stored = pin(stored.join(ids, "id", "left_semi"))
+        stripes = stripes_of(change, STOCK, stored.where("sold_at IS NULL").join(sales, "id", "left_semi"), "id")
+        units = change.read(STOCK, stripes).unionByName(units.join(stored, "id", "left_anti"))
+    change.replace(STOCK, set_once(units, sales, "id", "sold_at"), by_id("id"), stripes)
+
+
+def _insert_absent(target: Target, offered: DataFrame) -> DataFrame:
+    return target.append(schema.UNITS, absent_rows(target.read(schema.UNITS), offered, "id", prefer=["created_at"]))
 
 
 def _first_batch_reaching(units: DataFrame, ledger: DataFrame) -> DataFrame:

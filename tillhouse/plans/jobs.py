@@ -2,11 +2,13 @@
 
 A job reads either the layer or folder of Parquet tables at ``data_dir``, or the CSV files at ``source``: one delivery,
 or a folder of deliveries. A job that stores tables writes them to the layer ``output``, by default a fresh folder under
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``. Appends and merges change the tables that ``output`` already has, and start from those of
+``data_dir`` where it has none. ``headerless`` is a pattern for the names of the CSV files that have no header.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import astuple
 from datetime import datetime
 
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from tillhouse import schema
 from tillhouse.functions.times import DEFAULT_AS_OF
 from tillhouse.operators.frames import literal_frame, pick, union_all
-from tillhouse.plans import append, batches, bootstrap, incremental, inventory
+from tillhouse.plans import append, batches, bootstrap, incremental, inventory, single_files
 from tillhouse.plans.batches import DEFAULT_BATCH_SIZE
+from tillhouse.plans.target import Target
 from tillhouse.scratch import pin, scratch_scope
 from tillhouse.sources.database import Database
 from tillhouse.sources.landing import open_landing
@@ -25,6 +28,16 @@ from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import Shop, open_shop
 from tillhouse.sources.sql import run_sql
 
+BATCH_REPORT = "batch_report"
+
+_BATCH_FEED = {
+    schema.USERS: "batch_users",
+    schema.ORDERS: "batch_orders",
+    schema.ITEMS: "batch_items",
+    schema.EVENTS: "batch_events",
+}
+_BATCH_TARGETS = [schema.PRODUCTS, schema.UNITS, *_BATCH_FEED]
+
 ORDERS_BY_COUNTRY_AND_STATUS = """
     WITH per_user AS (
         SELECT user_id, status, count(*) AS orders, count_if(created_at <= :cutoff) AS early_orders
@@ -40,26 +53,37 @@ ORDERS_BY_COUNTRY_AND_STATUS = """
 """
 
 
-def audit_files(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+def audit_files(spark: SparkSession, source: str, strict: bool = False, headerless: str | None = None) -> DataFrame:
     """Show what arrived for each required table; with ``strict``, fail after naming all that are missing."""
-    landing = open_landing(spark, source)
+    landing = open_landing(spark, source, headerless)
     if strict:
         bootstrap.require_complete(landing)
     return bootstrap.audit_deliveries(landing)
 
 
-def bootstrap_files(spark: SparkSession, source: str, output: str | None = None, strict: bool = True) -> DataFrame:
+def bootstrap_files(
+    spark: SparkSession, source: str, output: str | None = None, strict: bool = True, headerless: str | None = None
+) -> DataFrame:
     """Load all seven tables into an empty raw layer, publishing everything or nothing."""
-    return bootstrap.bootstrap(open_landing(spark, source), Layer(spark, output), strict=strict)
+    return bootstrap.bootstrap(open_landing(spark, source, headerless), Layer(spark, output), strict=strict)
 
 
-def load_files(spark: SparkSession, source: str, tables: str, output: str | None = None) -> DataFrame:
+def load_files(
+    spark: SparkSession, source: str, tables: str, output: str | None = None, headerless: str | None = None
+) -> DataFrame:
     """Append the group 'master' or 'transaction', or a comma-separated list of tables, to a raw layer."""
     selection = tables.split(",") if "," in tables else tables
-    findings = bootstrap.load_tables(open_landing(spark, source), Layer(spark, output), selection)
+    findings = bootstrap.load_tables(open_landing(spark, source, headerless), Layer(spark, output), selection)
     return literal_frame(spark, map(astuple, findings), bootstrap.FINDING_COLUMNS)
 
 
+def load_each_file(
+    spark: SparkSession, source: str, output: str | None = None, headerless: str | None = None
+) -> DataFrame:
+    """Load every new file whose records all fit their types, without checking keys, and report on each file."""
+    return single_files.load_each_file(open_landing(spark, source, headerless), Layer(spark, output))
+
+
 def user_batches(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Page all users in signup order, giving each an offset and a batch number."""
     return batches.number_users(open_shop(spark, data_dir).users.select("id", "created_at", "email"), batch_size)
@@ -159,37 +183,55 @@ def incremental_inventory(
         users = batches.number_users(shop.users.select("id", "created_at"), batch_size)
         items = shop.items.select("id", "order_id", "user_id", "product_id", "inventory_item_id", "created_at")
         items = pin(batches.batch_items(items, batches.batch_orders(shop.orders, users)))
-        sound = inventory.screen_items(shop, items, users).where(F.col("reasons") == "")
-        inventory.advance_inventory(change, shop.units, batches.ledger(users), sound)
+        sound = pin(inventory.screen_items(shop, items, users).where(F.col("reasons") == ""))
+        inventory.advance_inventory(change, inventory.units_due(shop.units, batches.ledger(users), sound), sound)
     return change.read(inventory.STOCK).select("id", "product_id", "loaded_batch", "sold_at", "sold_batch")
 
 
 def append_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the batches of the order feed to the orders; a key violation rejects its whole batch."""
     shop = open_shop(spark, data_dir)
-    layer = Layer(spark, output)
-    if schema.ORDERS.name not in layer.snapshot().tables:
-        layer.publish(schema.ORDERS.name, shop.orders)
-    report = append.append_batches(layer, schema.ORDERS, shop["order_feed"], parents=shop)
-    return report.withColumnRenamed("unknown_parents", "unknown_users").drop("oversized_rows")
+    layer = _seeded(Layer(spark, output), shop, [schema.ORDERS])
+    outcomes = append.append_batches(layer, {schema.ORDERS.name: shop["order_feed"]}, parents=shop)
+    return _report(spark, outcomes).withColumnRenamed("orphans", "unknown_users").drop("table_name", "bad_sales")
+
+
+def append_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append each batch of related users, orders, items and events in one commit, or none of it."""
+    shop = open_shop(spark, data_dir)
+    layer = _seeded(Layer(spark, output), shop, _BATCH_TARGETS)
+    return _report(spark, append.append_batches(layer, _batch_feed(shop))).drop("bad_sales")
+
+
+def apply_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply each batch in one commit: insert the units it needs, append its rows and mark its sales. Show the stock."""
+    shop = open_shop(spark, data_dir)
+    layer = _seeded(Layer(spark, output), shop, _BATCH_TARGETS)
+    outcomes = append.append_batches(layer, _batch_feed(shop), units=shop["inventory_feed"])
+    layer.publish(BATCH_REPORT, _report(spark, outcomes))
+    units = inventory.unit_history(Target(layer.transaction()))
+    return units.select("id", "product_id", "created_at", "sold_at", "loaded_batch", "sold_batch")
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the inventory feed into the stock table, where existing units always win."""
     shop = open_shop(spark, data_dir)
     with Layer(spark, output).transaction() as change:
-        if inventory.STOCK not in change.tables:
-            change.append(inventory.STOCK, shop.units)
-        existing = change.read(inventory.STOCK)
-        inserted = inventory.merge_feed(change, shop["inventory_feed"])
+        target = Target(change)
+        target.seed(shop, [schema.UNITS])
+        existing = target.read(schema.UNITS)
+        inserted = inventory.merge_feed(target, shop["inventory_feed"])
     return union_all([existing.withColumn("inserted", F.lit(False)), inserted.withColumn("inserted", F.lit(True))])
 
 
 def mark_inventory_sold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stamp the units that have no time of sale yet with that of their first order item."""
+    """Stamp the stored units that have no time of sale yet with that of their first order item."""
     shop = open_shop(spark, data_dir)
-    stock = Layer(spark, output).publish(inventory.STOCK, inventory.mark_sold(shop.units, shop.items))
-    return stock.select("id", "product_id", "created_at", "sold_at", "marked_by")
+    with Layer(spark, output).transaction() as change:
+        target = Target(change)
+        target.seed(shop, [schema.UNITS])
+        inventory.mark_sold(target, shop.items)
+    return inventory.unit_history(target).select("id", "product_id", "created_at", "sold_at", "marked_by")
 
 
 def database_transfer(
@@ -201,9 +243,9 @@ def database_transfer(
     return database.read(schema.table_named(table))
 
 
-def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run any SQL on the tables of a layer."""
-    return run_sql(spark, data_dir, statement)
+def sql(spark: SparkSession, data_dir: str, statement: str, parameters: str = "[]") -> DataFrame:
+    """Run any SQL on the tables of a layer, with ``parameters`` as JSON: an object for :name, an array for ?."""
+    return run_sql(spark, data_dir, statement, json.loads(parameters))
 
 
 def sql_query(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_AS_OF, mark: str = "'") -> DataFrame:
@@ -211,6 +253,21 @@ def sql_query(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_AS_
     return run_sql(spark, data_dir, ORDERS_BY_COUNTRY_AND_STATUS, {"cutoff": cutoff, "mark": mark})
 
 
+def _seeded(layer: Layer, shop: Shop, tables: list[schema.Table]) -> Layer:
+    if not all(table.name in layer.snapshot().tables for table in tables):
+        with layer.transaction() as change:
+            Target(change).seed(shop, tables)
+    return layer
+
+
+def _batch_feed(shop: Shop) -> dict[str, DataFrame]:
+    return {table.name: shop[feed] for table, feed in _BATCH_FEED.items()}
+
+
+def _report(spark: SparkSession, outcomes: list[append.Outcome]) -> DataFrame:
+    return literal_frame(spark, map(astuple, outcomes), append.OUTCOME_COLUMNS)
+
+
 def _user_ids(shop: Shop, offset: int, size: int | None) -> DataFrame:
     paged = offset > 0 or size is not None
-    return (batches.user_page(shop.users, offset, size or DEFAULT_BATCH_SIZE) if paged else shop.users).select("id")
+    return (batches.user_page(shop.users, offset, size) if paged else shop.users).select("id")
