@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import at, rows_of, sample_shop, write_shop
+from tests.support import at, crash_before_commit, rows_of, sample_shop, write_shop
 from tillhouse.analytics import jobs as analytics
 from tillhouse.errors import ConstraintError
 from tillhouse.quality.jobs import check_foreign_keys, validation_report
@@ -23,6 +23,25 @@ def test_a_star_with_a_doubled_member_is_not_published(spark, tmp_path, layer):
     assert not layer.snapshot().tables
 
 
+def test_a_refresh_records_later_events_and_repeating_it_changes_nothing(spark, tmp_path, layer):
+    item = {"id": 1, "user_id": 5, "created_at": "2024-01-05", "shipped_at": "2024-02-01"}
+    raw = write_shop(tmp_path / "raw", order_items=[item], shop_users=[{"id": 5, "created_at": "2024-02-10"}])
+
+    def refreshed(cutoffs):
+        return rows_of(jobs.gold_refresh(spark, raw, layer.path, cutoffs), "shipped_at", "user_id", "versions")
+
+    assert refreshed("2024-02-01") == [(None, None, 1)]
+    first = layer.snapshot()
+    with crash_before_commit():
+        refreshed("2024-03-01")
+    assert layer.snapshot() == first
+    assert refreshed("2024-03-01") == [(at("2024-02-01"), 5, 2)]
+    second = layer.snapshot()
+    assert second.tables["dim_date"] == first.tables["dim_date"]
+    refreshed("2024-02-01,2024-03-01")
+    assert layer.snapshot() == second
+
+
 def test_features_are_kept_per_reporting_time(spark, tmp_path, layer):
     raw = write_shop(tmp_path / "raw", shop_users=[{"id": 1, "created_at": "2024-01-01"}])
     for as_of in ("2024-01-11", "2024-01-21", "2024-01-11"):

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import baskets, customers, estimates, journeys, logistics, sales, stock, traffic
+from tillhouse.analytics import backlog, baskets, customers, estimates, journeys, logistics, sales, stock, traffic
 from tillhouse.functions.times import DEFAULT_AS_OF
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import open_shop
@@ -162,6 +162,12 @@ def completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.completion_rates(open_shop(spark, data_dir).orders)
 
 
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse and day, the ordered items that wait to ship or are in transit, and the longest wait."""
+    shop = open_shop(spark, data_dir)
+    return backlog.order_backlog(shop.items, shop.units)
+
+
 def event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of website event are most common."""
     return traffic.event_mix(open_shop(spark, data_dir).events)

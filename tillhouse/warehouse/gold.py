@@ -29,18 +29,23 @@ DIMENSION_KEYS = {
 UNKNOWN_MEMBER = -1
 
 
-def fact_source(shop: Shop) -> DataFrame:
+def fact_source(shop: Shop, further: Sequence[str] = ()) -> DataFrame:
     """Just those columns of the silver sales table that the fact is built from, for a shop without that table."""
-    own = ("order_id", "user_id", "product_id", "warehouse_id", "status", "created_at", "sale_price")
+    own = ("order_id", "user_id", "product_id", "warehouse_id", "status", "created_at", "sale_price", *further)
     return pin(pick(with_warehouse(shop.items, shop.units), *own, order_item_id="id", is_sale=is_sale()))
 
 
+def star_tables(sales: DataFrame, shop: Shop, further: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The fact, with any ``further`` columns of ``sales``, and its dimensions, by name."""
+    return {FACT: _fact(sales, shop, further), **_dimensions(shop)}
+
+
 def build_star(sales: DataFrame, shop: Shop, layer: Layer) -> None:
     """Replace the fact and its dimensions together, once every fact key is seen to have exactly one member.
 
     ``sales`` is the stored silver sales table, or ``fact_source``.
     """
-    tables = {FACT: _fact(sales, shop), **_dimensions(shop)}
+    tables = star_tables(sales, shop)
     with layer.transaction() as change:
         stored = in_parallel(layer.spark, [partial(change.replace, name, rows) for name, rows in tables.items()])
         require_none(keys_without_one_member(dict(zip(tables, stored)), shop.scope), "fact keys lack a single member")
@@ -77,7 +82,7 @@ def _date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
-def _fact(sales: DataFrame, shop: Shop) -> DataFrame:
+def _fact(sales: DataFrame, shop: Shop, further: Sequence[str]) -> DataFrame:
     scope = shop.scope
     members = {
         "user_id": pick(shop.users, *scope, user_id="id", customer_key=_member_key("id")),
@@ -88,7 +93,8 @@ def _fact(sales: DataFrame, shop: Shop) -> DataFrame:
     for column, keys in members.items():
         fact = lookup(fact, keys, [*scope, column], spread_by="order_item_id", keys_from=sales)
     fact = fact.fillna(UNKNOWN_MEMBER, list(DIMENSION_KEYS.values()))
-    return fact.select(*scope, "order_item_id", "order_id", "sale_price", *DIMENSION_KEYS.values(), "status", "is_sale")
+    described = ["order_item_id", "order_id", "sale_price", *DIMENSION_KEYS.values(), "status", "is_sale"]
+    return fact.select(*scope, *described, *further)
 
 
 def _dimensions(shop: Shop) -> dict[str, DataFrame]:

@@ -13,7 +13,7 @@ from tillhouse.sources.export import ExportFolder
 from tillhouse.sources.landing import open_landing
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import open_shop
-from tillhouse.warehouse import dashboards, flow, gold, silver
+from tillhouse.warehouse import dashboards, flow, gold, refresh, silver
 
 
 def silver_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,6 +26,15 @@ def silver_visits(spark: SparkSession, data_dir: str, output: str | None = None)
     return Layer(spark, output).publish("visits", silver.visits(open_shop(spark, data_dir).events))
 
 
+def silver_inventory(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Build the table of where each inventory unit stands, from stock through sale to delivery or return."""
+    shop = open_shop(spark, data_dir)
+    lifecycles = silver.unit_lifecycles(shop.units, shop.items, as_of).withColumn("as_of", time_literal(as_of))
+    return Layer(spark, output).publish("unit_lifecycles", lifecycles).drop("as_of")
+
+
 def customer_features(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -52,6 +61,19 @@ def gold_star_schema(spark: SparkSession, data_dir: str, output: str | None = No
     return star.select("order_item_id", "order_id", "sale_price", *gold.DIMENSION_KEYS.values(), *described)
 
 
+def gold_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoffs: str = "2024-07-01,2024-08-01,2024-09-01,all"
+) -> DataFrame:
+    """Refresh a stored star once for each of the ``cutoffs``, a time or 'all', and show how often each fact changed."""
+    shop, layer = open_shop(spark, data_dir), Layer(spark, output)
+    for cutoff in cutoffs.split(","):
+        refresh.refresh_star(shop, layer, None if cutoff == "all" else datetime.fromisoformat(cutoff))
+    ids = {"dim_customer": "user_id", "dim_product": "product_id", "dim_warehouse": "warehouse_id"}
+    star = gold.query_star(layer, {dimension: [column] for dimension, column in ids.items()})
+    values = ["order_id", "sale_price", *silver.FULFILMENT_TIMES, *ids.values()]
+    return star.select("order_item_id", *values, *refresh.RUN_COLUMNS)
+
+
 def kpi_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export revenue, margin, orders and buyers by month and category, with subtotals, as CSV."""
     shop = open_shop(spark, data_dir)
@@ -101,6 +123,8 @@ def website_dashboard(spark: SparkSession, data_dir: str, output: str | None = N
     return ExportFolder(spark, output).publish("website_dashboard", summary)
 
 
-def revenue_from_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def revenue_from_files(
+    spark: SparkSession, source: str, output: str | None = None, headerless: str | None = None
+) -> DataFrame:
     """Take delivered CSV files through staging, validation, silver and gold to a monthly revenue export."""
-    return flow.run_flow(open_landing(spark, source), output or fresh_folder(spark, "flow"))
+    return flow.run_flow(open_landing(spark, source, headerless), output or fresh_folder(spark, "flow"))

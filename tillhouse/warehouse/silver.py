@@ -14,6 +14,19 @@ from tillhouse.operators.frames import pick, summarize
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.shop import Shop
 
+FULFILMENT_TIMES = ("shipped_at", "delivered_at", "returned_at")
+
+
+def known_before(shop: Shop, cutoff: datetime) -> Shop:
+    """The shop without the rows and the steps of fulfilment from ``cutoff`` on. Products and warehouses are undated."""
+
+    def read(table: str) -> DataFrame:
+        rows = shop[table]
+        steps = {time: F.when(before(time, cutoff), F.col(time)) for time in FULFILMENT_TIMES if time in rows.columns}
+        return rows.where(before("created_at", cutoff)).withColumns(steps) if "created_at" in rows.columns else rows
+
+    return Shop(read, shop.scope)
+
 
 def with_product(items: DataFrame, products: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Give order items some columns of their product."""
@@ -64,6 +77,37 @@ def sales(shop: Shop) -> DataFrame:
     )
 
 
+def unit_lifecycles(units: DataFrame, items: DataFrame, as_of: datetime) -> DataFrame:
+    """Where each unit stood just before ``as_of``: its ``stage`` from 'available' to 'returned', and when it got there.
+
+    A claim is an order item that names the unit and is not cancelled. The latest one, or of equally late ones that
+    with the highest id, gives the times of purchase and fulfilment.
+    """
+
+    def known(time: str) -> Column:
+        return F.when(before(time, as_of), F.col(time))
+
+    claims = items.where(before("created_at", as_of) & retail.not_cancelled() & F.isnotnull("inventory_item_id"))
+    latest = F.max(F.struct("created_at", "id", *FULFILMENT_TIMES))
+    claimed = summarize(claims, F.col("inventory_item_id").alias("unit"), claims=F.count("*"), claim=latest)
+    lifecycles = pick(
+        units.where(before("created_at", as_of)).join(claimed, F.col("id") == F.col("unit"), "left"),
+        inventory_item_id="id",
+        product_id="product_id",
+        warehouse_id="product_distribution_center_id",
+        cost="cost",
+        received_at="created_at",
+        claims=or_zero("claims"),
+        order_item_id="claim.id",
+        purchased_at="claim.created_at",
+        sold_at=known("sold_at"),
+        **{time: known(f"claim.{time}") for time in FULFILMENT_TIMES},
+    )
+    stages = ("returned", "delivered", "shipped", "sold", "purchased")
+    reached = (F.when(F.isnotnull(f"{stage}_at"), stage) for stage in stages)
+    return lifecycles.withColumn("stage", F.coalesce(*reached, F.lit("available")))
+
+
 def visits(events: DataFrame, **of_first_event: Column | str) -> DataFrame:
     """One row per session. ``of_first_event`` adds further columns, taken from the event that opened the visit.
 
