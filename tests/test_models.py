@@ -180,6 +180,14 @@ def test_every_odd_order_gets_one_risk_score(spark, awkward_shop):
     assert orders.risk_score.between(0, 1).all()
 
 
+def test_closed_cases_teach_more_about_later_fraud_than_unusualness_does(spark):
+    orders = jobs.fraud_case_model(spark, sample_shop("sf0.1")).toPandas()
+    orders = orders.merge(jobs.fraud_risk_model(spark, sample_shop("sf0.1")).toPandas(), on="order_id")
+    learned, unsupervised = (area_under_roc(orders.confirmed, orders[score]) for score in ("probability", "risk_score"))
+    assert learned > max(0.7, unsupervised)
+    assert orders.probability.mean() == pytest.approx(orders.confirmed.mean(), rel=0.4)
+
+
 def test_the_scorecard_equals_brute_force(spark):
     chance = np.random.default_rng(1)
     scores = pd.Series(chance.integers(0, 21, 300) / 20)
@@ -191,6 +199,12 @@ def test_the_scorecard_equals_brute_force(spark):
     assert card[1:] == pytest.approx((300, outcomes.mean(), scores.mean(), brier_score, area))
 
 
+def test_tiny_probabilities_are_told_apart_and_models_are_scored_each_by_itself(spark):
+    rows = [("right", False, 1e-6), ("right", True, 4e-6), ("wrong", True, 1e-6), ("wrong", False, 4e-6)]
+    cards = evaluation.scorecard(literal_frame(spark, rows, "model string, outcome boolean, probability double"))
+    assert rows_of(cards, "model", "area_under_roc") == [("right", 1.0), ("wrong", 0.0)]
+
+
 def test_the_model_dashboard_covers_three_models_on_odd_rows(spark, awkward_shop):
     cards = jobs.model_dashboard(spark, awkward_shop).toPandas()
     assert sorted(cards.model) == ["churn", "conversion", "purchase"]

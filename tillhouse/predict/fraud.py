@@ -1,4 +1,4 @@
-"""Screens for fraud. The shop records no confirmed cases, so both point to orders that are unusual, not guilty."""
+"""Screens for fraud that need no confirmed cases. Both point to orders that are unusual, not guilty."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DEFAULT_AS_OF
 from tillhouse.operators.frames import pick, union_all
-from tillhouse.predict import conversion, customers, evaluation, forecasts, fraud, recommendations, segments
+from tillhouse.predict import conversion, customers, evaluation, forecasts, fraud, fraud_cases, recommendations, segments
 from tillhouse.session import in_parallel
 from tillhouse.sources.export import ExportFolder
 from tillhouse.sources.shop import open_shop
@@ -90,6 +90,12 @@ def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.order_risk(open_shop(spark, data_dir))
 
 
+def fraud_case_model(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The chance that each order from ``as_of`` on is fraud, learned from the inquiries that were closed before."""
+    shop = open_shop(spark, data_dir)
+    return fraud_cases.fraud_chances(shop, shop["fraud_cases"], as_of)
+
+
 def model_dashboard(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
