@@ -41,13 +41,13 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     key = ["stem", "a", "b"]
     found = []
     while True:
-        meetings = pin(_meetings(occurrences, ["stem"], min_baskets))
+        meetings = _meetings(occurrences, ["stem"], min_baskets)
         sets = pin(_frequent(meetings, key, min_baskets))
         found.append(pick(sets, items=F.concat("stem", F.array("a", "b")), baskets="baskets"))
         if _frequent(sets, ["stem", "a"], 2).isEmpty():
             return union_all(found)
         kept = lookup(meetings, sets.select(*key), key, "left_semi", spread_by="basket")
-        occurrences = pick(kept, "basket", stem=F.array_append("stem", F.col("a")), item="b")
+        occurrences = pin(pick(kept, "basket", stem=F.array_append("stem", F.col("a")), item="b"))
 
 
 def _frequent(rows: DataFrame, key: Sequence[str], min_baskets: int) -> DataFrame:
@@ -75,7 +75,7 @@ def _meetings(members: DataFrame, context: Sequence[str], min_baskets: int) -> D
     largest_first = [F.desc("group_size"), "basket"]
     left = pin(top_per_group(large, [*context, "item"], largest_first, min_baskets - 1, "_").select(*basket, "item"))
     stayed = pin(large.join(left, [*basket, "item"], "left_anti").select(*basket, "item"))
-    met = pin(union_all([met, _tiled_meetings(stayed, basket, limit)]))
+    met = union_all([met, _tiled_meetings(stayed, basket, limit)])
     candidates = pin(met.select(*context, "a", "b").distinct())
     probed = []
     for item, partner in (("a", "b"), ("b", "a")):
@@ -91,5 +91,7 @@ def _tiled_meetings(members: DataFrame, basket: Sequence[str], tile_size: int) -
     members = lookup(members, tiles, basket, "inner", spread_by="item")
     homes = members.withColumn("tile", F.pmod(F.xxhash64("item"), F.col("tiles")))
     lists = summarize(homes, *basket, "tile", items=F.collect_list("item"))
-    visitors = pick(members, *basket, a="item", tile=F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    return pick(visitors.join(lists, [*basket, "tile"]), *basket, "a", b=F.explode("items")).where("a < b")
+    visitors = pick(homes, *basket, "item", home="tile", tile=F.explode(F.sequence(F.lit(0), F.col("tile"))))
+    met = visitors.join(lists, [*basket, "tile"]).withColumn("other", F.explode("items"))
+    once = met.where("tile < home OR item < other")
+    return pick(once, *basket, a=F.least("item", "other"), b=F.greatest("item", "other"))
