@@ -106,8 +106,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     connection = duck(data_dir)
     described = [(name, kind) for name, kind, *_ in connection.execute(f"DESCRIBE {sql}").fetchall()]
     assert [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes] == described
-    actual, expected = rows_of(result), _in_order(connection.execute(sql).fetchall())
-    for found, wanted in zip(actual, expected):
+    assert_same_rows(rows_of(result), connection.execute(sql).fetchall())
+
+
+def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
+    for found, wanted in zip(_in_order(actual), _in_order(expected)):
         assert all(map(_same, found, wanted)), f"{found} != {wanted}"
     assert len(actual) == len(expected)
 

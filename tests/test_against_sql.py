@@ -15,6 +15,7 @@ EXACT = sorted(path.stem for path in Path(tillhouse.__file__).parent.glob("*/sql
 
 # Jobs that take a different route once a table or a group is too large for one task.
 WITH_LARGE_ROUTE = [
+    "append_rows",
     "batch_extract",
     "category_brand_performance",
     "check_foreign_keys",
@@ -22,6 +23,10 @@ WITH_LARGE_ROUTE = [
     "customer_journeys",
     "customer_segments",
     "fulfillment_times",
+    "gold_star_schema",
+    "incremental_load",
+    "insert_if_absent",
+    "mark_inventory_sold",
     "order_anomalies",
     "page_purchase_chance",
     "selling_speed",
