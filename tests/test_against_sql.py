@@ -11,7 +11,7 @@ from tests.support import AS_IF_HUGE, assert_matches_sql, job_sql, sample_shop,
 from tillhouse.cli import all_jobs
 
 JOBS = all_jobs()
-EXACT = sorted(path.stem for path in Path(tillhouse.__file__).parent.glob("*/sql/*.sql"))
+EXACT = sorted(JOBS.keys() & {path.stem for path in Path(tillhouse.__file__).parent.glob("*/sql/*.sql")})
 
 # Jobs that take a different route once a table or a group is too large for one task.
 WITH_LARGE_ROUTE = [

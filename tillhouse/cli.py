@@ -22,9 +22,9 @@ _PACKAGES = ("plans", "staging", "quality", "warehouse", "analytics", "predict",
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's ``jobs`` module, by name."""
-    modules = [import_module(f"tillhouse.{package}.jobs") for package in _PACKAGES]
+    modules = [import_module(f"tillhouse.{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules
@@ -33,9 +33,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, packages: Sequence[str] = _PACKAGES
+) -> int:
     """Run one job and show or save its result. The exit status is 1 if the job refuses its input."""
-    jobs = all_jobs()
+    jobs = all_jobs(packages)
     options = vars(_parser(jobs).parse_args(arguments))
     name, rows, save = options.pop("job"), options.pop("show"), options.pop("save")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
@@ -53,7 +55,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Load, check and analyse an online shop's data.")
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one job, and show or save its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         summary = inspect.getdoc(job).replace("``", "")
