@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import write_corpus
-from tests.support import AS_IF_HUGE, rows_of, settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, job_sql, rows_of, sample_shop, settings
 from tillhouse.llm import jobs
 from tillhouse.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from tillhouse.llm.search import top_inner_products
@@ -55,6 +55,11 @@ def test_search_over_many_cells_blocks_and_query_groups_equals_brute_force(spark
         assert rows_of(top_inner_products(*frames, block_rows=30)) == by_brute_force(queries, data)
 
 
+def test_the_sample_matches_sql(spark):
+    sample = sample_shop("sf0.1")
+    assert_matches_sql(jobs.nearest_embeddings(spark, sample), job_sql("nearest_embeddings"), sample)
+
+
 def test_odd_vectors_take_no_part_and_a_query_gets_all_of_too_few_candidates(spark, tmp_path):
     usable = [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (7, [3.0]), (8, [2.0**40, 1.0]), (-50, [-1.0, 2.0]), (9, [])]
     odd = [(50, None), (100, [1, None]), (150, [math.nan, 1]), (3, [math.inf, 1]), (None, [9, 9])]
