@@ -1,31 +1,22 @@
-"""A byte-level BPE vocabulary, with a backtracking encoder that never replays the merges.
-
-A sequence of tokens is the BPE encoding of its text exactly if every two neighbours are compatible, which means that
-BPE would leave just those two of their joint text (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
-So the encoder takes the longest token at each position, found by an Aho-Corasick automaton, falls back to shorter ones
-until one is compatible with the token before, and steps back if none is. A position that fails is never entered again,
-which keeps the time linear in the length of a word.
-"""
+"""A byte-level BPE vocabulary: cutting texts into words for the encoder, and turning ids back into text."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
-from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import binaries, flat_bytes, offsets_of
+from tillhouse.llm.arrays import binaries, byte_sizes, flat_bytes, offsets_of
+from tillhouse.llm.backtracking import BacktrackingEncoder
 
-_NEVER = 1 << 40
-_REMEMBERED_PAIRS = 1 << 17
 _REMEMBERED_CHUNKS = 400_000
 _LONGEST_REMEMBERED_CHUNK = 48
+_ONE_WORD = r"\A ?(?:\pL+|[0-9]+)\z"
+_NOTHING = r"[^\s\S]"
 
 # Vocabulary files spell these bytes as the Latin-1 character, and all others as the characters from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -40,7 +31,9 @@ def _sure_word_starts() -> np.ndarray:
 
     # The four high bytes begin all the white space outside ASCII.
     last_space = np.outer(among(rb"\s"), among(rb"[^\s\xc2\xe1\xe2\xe3]"))
-    return last_space.ravel(), np.outer(among(rb"[A-Za-z0-9]"), among(rb"[^A-Za-z0-9\x80-\xff]")).ravel()
+    after_line_break = last_space & among(rb"[^ ]")[:, None]
+    after_word = np.outer(among(rb"[A-Za-z0-9]"), among(rb"[^A-Za-z0-9\x80-\xff]"))
+    return last_space.ravel(), (after_line_break | after_word).ravel()
 
 
 _STARTS_AT_FIRST, _STARTS_AT_SECOND = _sure_word_starts()
@@ -66,30 +59,17 @@ class Vocabulary:
 
     def __init__(self, definition_text: str):
         definition = json.loads(definition_text)
-        ids = definition["model"]["vocab"]
+        ids = {_as_latin_1(spelling): token for spelling, token in definition["model"]["vocab"].items()}
+        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
+        self._encoder = BacktrackingEncoder(ids, ([*map(_as_latin_1, merge)] for merge in merges))
         self._specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._special_pattern = "|".join(map(re.escape, sorted(self._specials, key=len, reverse=True)))
+        longest_first = sorted(self._specials, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or _NOTHING})")
         # Which characters are letters depends on the Unicode version, so words are split by the library's own tables.
         self._split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._remembered: dict[bytes, bytes] = {}
 
-        self._ranks: dict[tuple[int, int], int] = {}
-        self._origins = {token: (-1, token, token) for spelling, token in ids.items() if len(spelling) == 1}
-        for rank, merge in enumerate(definition["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            pair = ids[left], ids[right]
-            if pair[0] in self._origins and pair[1] in self._origins and self._stay_apart(*pair):
-                self._origins[ids[left + right]] = (rank, *pair)
-            self._ranks.setdefault(pair, rank)
-        self._compatible: Callable[[int, int], bool] = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-
-        self._matcher = ahocorasick.Automaton()
-        for spelling in sorted((spelling for spelling in ids if ids[spelling] in self._origins), key=len):
-            prefixes = (self._matcher.get(spelling[:size], None) for size in range(len(spelling) - 1, 0, -1))
-            self._matcher.add_word(spelling, (ids[spelling], len(spelling), next(filter(None, prefixes), None)))
-        self._matcher.make_automaton()
-
-        pieces = {token: spelling.translate(_BYTE_OF_CHARACTER).encode("latin-1") for spelling, token in ids.items()}
+        pieces = {token: spelling.encode("latin-1") for spelling, token in ids.items()}
         pieces |= {token: content.encode() for content, token in self._specials.items()}
         table = [pieces.get(token, b"") for token in range(max(pieces) + 1)]
         self._offset_table = binaries(np.frombuffer(b"".join(table), np.uint8), offsets_of([*map(len, table)]))
@@ -97,14 +77,16 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts.
 
-        The texts are cut into chunks of about a word, and each distinct chunk is encoded once.
+        The texts are cut into chunks of about a word. Each distinct one is encoded once, and remembered if it recurs.
         """
         data, offsets = flat_bytes(texts)
         cuts = self._chunk_offsets(texts, data, offsets)
         chunks = binaries(data, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._remembered.get(chunk) or self._encode_chunk(chunk) for chunk in distinct]
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        known = pa.array([*map(self._remembered.get, _objects(chunks.dictionary))], pa.large_binary())
+        new = chunks.dictionary.filter(known.is_null())
+        encoded = self._encode_chunks(new)
+        self._remember(new, encoded, np.bincount(chunks.indices)[_objects(known.is_null())] > 1)
+        ids, id_offsets = flat_bytes(pc.replace_with_mask(known, known.is_null(), encoded).take(chunks.indices))
         return ids.view("<i4"), id_offsets[np.searchsorted(cuts, offsets)] // 4
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -114,57 +96,35 @@ class Vocabulary:
         texts = binaries(data, token_offsets[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def encode_word(self, word: str) -> list[int]:
-        """The ids of a word spelled as in the vocabulary. A match is a token, its size and the next shorter one."""
-        longest = [None] * len(word)
-        for end, match in self._matcher.iter(word):
-            longest[end + 1 - match[1]] = match
-        chosen, dead_ends, position, match = [], set(), 0, longest[0]
-        while True:
-            if match is None:
-                dead_ends.add(position)
-                _, size, match = chosen.pop()
-                position -= size
-                continue
-            token, size, shorter = match
-            if position + size in dead_ends or (chosen and not self._compatible(chosen[-1][0], token)):
-                match = shorter
-                continue
-            chosen.append(match)
-            position += size
-            if position == len(word):
-                return [token for token, _, _ in chosen]
-            match = longest[position]
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the merges that made two tokens, latest first, and see whether one across them would have come sooner.
-
-        Of two merges of the same rank, the one further left comes first.
-        """
-        deadline = _NEVER
-        while self._ranks.get((left, right), _NEVER) >= deadline:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, deadline = left_end, left_rank
-            elif right_rank >= 0:
-                right, deadline = right_start, right_rank + 1
-            else:
-                return True
-        return False
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = []
-        for part in re.split(f"({self._special_pattern})", chunk.decode()) if self._specials else [chunk.decode()]:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk. Most are a single word, and only the others are split."""
+        texts = chunks.cast(pa.large_string())
+        is_word = pc.match_substring_regex(texts, _ONE_WORD)
+        mixed = pc.or_(pc.invert(is_word), pc.match_substring_regex(texts, self._special.pattern))
+        split = [self._words(text) for text in _objects(texts.filter(mixed))]
+        words = [word for chunk in split for word in chunk]
+        ids, offsets = self._encoder.encode(*flat_bytes(pa.array([spelling for spelling, _ in words], pa.binary())))
+        specials = [place for place, (_, special) in enumerate(words) if special is not None]
+        ids[offsets[specials]] = [words[place][1] for place in specials]
+        of_mixed = binaries(ids, offsets[offsets_of([*map(len, split)])])
+        of_words = binaries(*self._encoder.encode(*flat_bytes(pc.if_else(mixed, b"", chunks))))
+        return pc.replace_with_mask(of_words, mixed, of_mixed)
+
+    def _words(self, text: str) -> list[tuple[bytes, int | None]]:
+        """The bytes of each word with None, and for each special token one byte to hold its place, with its id."""
+        words = []
+        for part in self._special.split(text):
             if part in self._specials:
-                ids.append(self._specials[part])
+                words.append((b" ", self._specials[part]))
             else:
-                ids.extend(token for word, _ in self._split_words(part) for token in self.encode_word(word))
-        encoded = np.array(ids, "<i4").tobytes()
+                words.extend((_as_latin_1(word).encode("latin-1"), None) for word, _ in self._split_words(part))
+        return words
+
+    def _remember(self, chunks: pa.Array, encoded: pa.Array, recurring: np.ndarray) -> None:
         if len(self._remembered) >= _REMEMBERED_CHUNKS:
             self._remembered.clear()
-        if len(chunk) <= _LONGEST_REMEMBERED_CHUNK:
-            self._remembered[chunk] = encoded
-        return encoded
+        worth_it = recurring & (byte_sizes(chunks) <= _LONGEST_REMEMBERED_CHUNK)
+        self._remembered.update(zip(_objects(chunks.filter(worth_it)), _objects(encoded.filter(worth_it))))
 
     def _chunk_offsets(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places where cutting changes no token. A text with a special token in it stays whole."""
@@ -174,8 +134,15 @@ class Vocabulary:
         is_cut[1 : len(pairs) + 1] |= _STARTS_AT_SECOND.take(pairs)
         # The byte after a text's last one belongs to the next text, and says nothing about it.
         is_cut[offsets[1:] - 1] = False
-        if self._specials:
-            for row in pc.indices_nonzero(pc.match_substring_regex(texts, self._special_pattern)).to_pylist():
-                is_cut[offsets[row] : offsets[row + 1]] = False
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, self._special.pattern)).to_pylist():
+            is_cut[offsets[row] : offsets[row + 1]] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
+
+
+def _as_latin_1(spelling: str) -> str:
+    return spelling.translate(_BYTE_OF_CHARACTER)
+
+
+def _objects(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
