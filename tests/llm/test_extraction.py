@@ -45,6 +45,9 @@ def test_all_that_surrounds_an_article_is_left_out(opening):
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>Text", "Text"),
         ("<form><nav>n</nav><main><p>Text</main></form>", "Text"),
         ("<p>a <svg/> b <path d='' /> c", "a b c"),
+        ("<div>Site</div><div><p>The story</div><div>Legal</div>", "The story"),
+        ("<div class=c1>Site</div><div class=c2>The story</div><div class=c2>goes on</div>", "The story\n\ngoes on"),
+        ("<title>T | Site</title><div><h1>Site</h1></div><div><h1>T</h1><div>The story", "T\n\nThe story"),
         pytest.param(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A�", id="long references"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep nesting"),
         pytest.param("<p>a" + "<a b='" * 20_000, "a", id="unclosed tags"),

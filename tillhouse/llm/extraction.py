@@ -39,7 +39,7 @@ def winning_paths(pages: DataFrame, layouts: int = 4, min_votes: int = 2) -> Dat
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the whole ``html`` and the ``path`` it came from, for every row.
 
-    A page uses the first of its host's winning paths that it has, and failing that its own best container. The
+    A page uses one of its host's winning paths if it has any, and failing that its own best container. The
     ``winners`` may come from an earlier crawl. Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     comments are left out. Character references are decoded, white space in a block becomes one space, and blocks are
     joined by an empty line.
@@ -66,6 +66,6 @@ def _main_texts(htmls: pa.Array, winners: pa.Array) -> pa.Array:
     extracted = []
     for html, paths in zip(htmls, winners.to_pylist()):
         page = Page(html.as_py())
-        path = next(filter(page.has, paths or ()), None) or page.best_path()
+        path = page.choose(paths or ())
         extracted.append((page.text(path), path))
     return pa.array(extracted, pa.struct({"text": pa.string(), "path": pa.string()}))

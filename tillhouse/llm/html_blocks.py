@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from html import unescape
 from typing import NamedTuple
 
@@ -45,7 +46,8 @@ _FURNITURE = frozenset("nav aside footer form menu dialog button select template
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination masthead banner footer contentinfo sidebar "
     "complementary widget related share sharing social cookie cookies consent notice alert modal popup newsletter "
-    "subscribe ad ads advert adverts advertisement promo sponsor sponsored comment comments reply replies".split()
+    "subscribe ad ads advert adverts advertisement promo sponsor sponsored comment comments reply replies discussion "
+    "topbar aside copyright gdpr login signup".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes such as has-sidebar or tag-social describe an element's surroundings or subject, not what it is.
@@ -55,7 +57,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Deeper containers count as part of their ancestor at this depth, so that unclosed tags cannot blow up the paths.
 _DEEPEST_PATH = 24
 _PARENT_SHARE = 0.6
-_ARTICLE_BONUS, _CONTENT_BONUS = 4.0, 1.5
+_ARTICLE_BONUS, _HEADLINE_BONUS, _CONTENT_BONUS = 4.0, 3.0, 1.5
+_HEADLINE_START = 30
 
 
 class _Element(NamedTuple):
@@ -73,12 +76,15 @@ class Page:
     """The blocks of a page that are not evidently furniture. Broken markup is mended much as a browser does.
 
     A path names the containers from the top down by tag and sorted classes, with numbers left out, so that it is the
-    same on all pages of one layout. Containers inside an ``<article>`` count as part of it.
+    same on all pages of one layout. Siblings that this would confuse are counted off, as in ``/div.col/div[1]``.
+    Containers inside an ``<article>`` count as part of it.
     """
 
     def __init__(self, html: str):
         self._blocks: list[tuple[str, str, int]] = []
         self._bonuses = {ROOT: 1.0}
+        self._namesakes: dict[str, dict[object, int]] = defaultdict(dict)
+        self._title, self._headline_path = "", None
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[str] = []
         self._unlinked = 0
@@ -90,16 +96,21 @@ class Page:
                 self._close(tag)
             elif tag in _RAW_TEXT:
                 position = re.compile(rf"</{tag}\b|\Z", re.IGNORECASE).search(html, position).start()
+                if tag == "title" and not self._title:
+                    self._title = " ".join(_decoded(html[markup.end() : position]).split())
             elif tag:
                 self._start(tag, markup["attributes"])
         self._add_text(html[position:])
         self._end_block()
 
-    def has(self, path: str) -> bool:
-        return path in self._bonuses
+    def choose(self, paths: Sequence[str]) -> str:
+        """Of the ``paths`` that this page has, the one with its headline or else the first; failing that, its best."""
+        if self._headline_path in paths:
+            return self._headline_path
+        return next((path for path in paths if path in self._bonuses), None) or self.best_path()
 
     def best_path(self) -> str:
-        """The container with the most text outside links. Text counts less for each container in between."""
+        """The container with the most text outside links. Paragraphs count double, and inner containers less."""
         scores = Counter({ROOT: 0.0})
         for path, _, weight in self._blocks:
             scores[path] += weight
@@ -122,9 +133,16 @@ class Page:
         if self._parts:
             text, element = " ".join("".join(self._parts).split()), self._open[-1]
             if text and (self._unlinked or element.in_article or element.in_prose):
-                self._blocks.append((element.path, text, self._unlinked))
+                self._blocks.append((element.path, text, self._unlinked * (2 if element.in_prose else 1)))
+                if self._open_tags["h1"] and element.path != ROOT and not self._headline_path:
+                    self._note_headline(element.path, text)
             self._parts, self._unlinked = [], 0
 
+    def _note_headline(self, path: str, heading: str) -> None:
+        """A main heading is the article's, and not the site's, unless the page's title begins otherwise."""
+        if heading.startswith(self._title[: min(len(heading), _HEADLINE_START)]):
+            self._headline_path, self._bonuses[path] = path, max(self._bonuses[path], _HEADLINE_BONUS)
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
@@ -156,15 +174,22 @@ class Page:
         hidden = invisible or (tag != "main" and (hidden or is_furniture))
         is_container = tag == "article" or (not in_article and (tag in _CONTAINERS or (tag == "section" and classes)))
         if is_container and not hidden and path.count("/") < _DEEPEST_PATH:
-            path = f"{path}/{'.'.join([tag, *classes])}"
+            path = self._path_of(path, tag, classes)
             bonus = _CONTENT_BONUS if tag == "main" or words & _CONTENT_WORDS else 1.0
-            self._bonuses[path] = _ARTICLE_BONUS if tag == "article" and not in_article else bonus
+            self._bonuses.setdefault(path, _ARTICLE_BONUS if tag == "article" and not in_article else bonus)
         in_article, in_link, in_prose = in_article or tag == "article", in_link or tag == "a", in_prose or tag in _PROSE
         return _Element(tag, path, hidden, in_article, in_link, in_prose)
 
+    def _path_of(self, parent: str, tag: str, classes: list[str]) -> str:
+        """Siblings with the very same classes are parts of one thing, and share a path."""
+        path = f"{parent}/" + ".".join([tag, *(re.sub(r"[\d/.\[]+", "", name) for name in classes)])
+        namesakes = self._namesakes[path]
+        number = namesakes.setdefault(tuple(classes) or len(namesakes), len(namesakes))
+        return f"{path}[{number}]" if number else path
+
 
 def _read_attributes(tag: str, text: str) -> tuple[list[str], frozenset[str], bool]:
-    """An element's generalised classes (or else its id), the words that describe it, and whether it is invisible."""
+    """An element's sorted classes (or else its id), the words that describe it, and whether it is invisible."""
     if not _TELLING_ATTRIBUTE.search(text):
         return [], frozenset(), False
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
@@ -174,7 +199,7 @@ def _read_attributes(tag: str, text: str) -> tuple[list[str], frozenset[str], bo
     words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", f"{classes} {name} {attributes.get('role', '')}")
     invisible = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return (
-        sorted(set(re.sub(r"[\d/.]+", "", (classes or name).lower()).split())),
+        sorted(set((classes or name).lower().split())),
         frozenset(map(str.lower, words)),
         invisible or bool(_HIDING_STYLE.search(attributes.get("style", ""))),
     )
@@ -186,4 +211,4 @@ def _decoded(text: str) -> str:
 
 
 def _is_article(path: str) -> bool:
-    return path.rpartition("/")[2].partition(".")[0] == "article"
+    return path.rpartition("/")[2].startswith("article")
