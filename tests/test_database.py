@@ -72,7 +72,8 @@ def test_sql_parameters_are_only_values(spark, layer):
 def test_the_sql_job_takes_any_text_and_json_parameters(spark, layer):
     layer.publish("numbers", spark.range(3))
     assert rows_of(jobs.sql(spark, layer.path, "SELECT id FROM numbers WHERE id > :n; -- all", '{"n": 1}')) == [(2,)]
-    assert rows_of(jobs.sql(spark, layer.path, "SELECT ?, current_timezone()", '["{}"]')) == [("{}", "America/New_York")]
+    with_the_same_settings = jobs.sql(spark, layer.path, "SELECT ?, current_timezone()", '["{}"]')
+    assert rows_of(with_the_same_settings) == [("{}", "America/New_York")]
 
 
 def test_sql_may_have_its_own_clauses_and_leaves_the_session_s_views_alone(spark, layer):

@@ -10,7 +10,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import AS_IF_HUGE, arrow_table, assert_matches_sql, at, crash_before_commit, job_sql, rows_of, settings
+from tests.support import (
+    AS_IF_HUGE,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    crash_before_commit,
+    job_sql,
+    rows_of,
+    settings,
+)
 from tillhouse import schema
 from tillhouse.errors import TillhouseError
 from tillhouse.sources import clustered, revised

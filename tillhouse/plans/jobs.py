@@ -217,8 +217,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str, output: str | None = No
     """Merge the inventory feed into the stock table, where existing units always win."""
     shop = open_shop(spark, data_dir)
     with Layer(spark, output).transaction() as change:
-        target = Target(change)
-        target.seed(shop, [schema.UNITS])
+        target = Target(change, start_from=shop)
         existing = target.read(schema.UNITS)
         inserted = inventory.merge_feed(target, shop["inventory_feed"])
     return union_all([existing.withColumn("inserted", F.lit(False)), inserted.withColumn("inserted", F.lit(True))])
@@ -228,8 +227,7 @@ def mark_inventory_sold(spark: SparkSession, data_dir: str, output: str | None =
     """Stamp the stored units that have no time of sale yet with that of their first order item."""
     shop = open_shop(spark, data_dir)
     with Layer(spark, output).transaction() as change:
-        target = Target(change)
-        target.seed(shop, [schema.UNITS])
+        target = Target(change, start_from=shop)
         inventory.mark_sold(target, shop.items)
     return inventory.unit_history(target).select("id", "product_id", "created_at", "sold_at", "marked_by")
 
@@ -256,7 +254,7 @@ def sql_query(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_AS_
 def _seeded(layer: Layer, shop: Shop, tables: list[schema.Table]) -> Layer:
     if not all(table.name in layer.snapshot().tables for table in tables):
         with layer.transaction() as change:
-            Target(change).seed(shop, tables)
+            Target(change, start_from=shop).seed(tables)
     return layer
 
 

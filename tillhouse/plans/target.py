@@ -23,22 +23,26 @@ from tillhouse.sources.shop import DELIVERY, Shop, chosen_delivery
 
 
 class Target:
-    """The tables of one transaction. Of several deliveries, ``spark.tillhouse.delivery`` must name one."""
+    """The tables of one transaction. Of several deliveries, ``spark.tillhouse.delivery`` must name one.
 
-    def __init__(self, change: Transaction):
+    A table that the layer lacks starts as that of the shop ``start_from``, unchecked, or else empty.
+    """
+
+    def __init__(self, change: Transaction, start_from: Shop | None = None):
         self.change = change
+        self._start_from = start_from
         self.spark = change.layer.spark
         self._delivery = chosen_delivery(change.layer, change.tables)
 
-    def seed(self, shop: Shop, tables: Iterable[Table]) -> None:
-        """Copy, unchecked, those of the tables that the layer lacks."""
-        absent = [table.name for table in tables if table.name not in self.change.tables]
-        in_parallel(self.spark, [partial(self.change.append, name, shop[name]) for name in absent])
+    def seed(self, tables: Iterable[Table]) -> None:
+        """Store those of the tables that the layer lacks."""
+        absent = [table for table in tables if table.name not in self.change.tables]
+        in_parallel(self.spark, [partial(self.change.append, table.name, self.read(table)) for table in absent])
 
     def read(self, table: Table) -> DataFrame:
-        """A table's rows in its declared columns; none if it is absent."""
+        """A table's rows in its declared columns."""
         if table.name not in self.change.tables:
-            return literal_frame(self.spark, [], table.ddl)
+            return self._start_from[table.name] if self._start_from else literal_frame(self.spark, [], table.ddl)
         labels = [self._delivery] if self._is_by_delivery(table) else None
         return self.change.read(table.name, labels).select(*table.columns)
 
@@ -53,6 +57,8 @@ class Target:
 
     def attach(self, table: Table, files: TableFiles) -> DataFrame:
         """Add files of aligned rows to a table, and return their rows."""
+        if self._start_from:
+            self.seed([table])
         label = self._delivery if self._is_by_delivery(table) else UNPARTITIONED
         relabelled = replace(files.keeping(self._columns(table)), partitions={label: files.folders}, label_column=None)
         return self.change.attach(table.name, relabelled).select(*table.columns)
@@ -63,6 +69,9 @@ class Target:
 
     def update(self, table: Table, keys: DataFrame, changed: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite, through ``changed``, the partitions that can hold any of the primary ``keys``."""
+        if table.name not in self.change.tables:
+            self.change.append(table.name, changed(self.read(table)))
+            return
         if keys.isEmpty():
             return
         if self._is_by_delivery(table):

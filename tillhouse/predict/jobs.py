@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import DEFAULT_AS_OF
 from tillhouse.operators.frames import pick, union_all
-from tillhouse.predict import conversion, customers, evaluation, forecasts, fraud, fraud_cases, recommendations, segments
+from tillhouse.predict import (
+    conversion,
+    customers,
+    evaluation,
+    forecasts,
+    fraud,
+    fraud_cases,
+    recommendations,
+    segments,
+)
 from tillhouse.session import in_parallel
 from tillhouse.sources.export import ExportFolder
 from tillhouse.sources.shop import open_shop

@@ -12,10 +12,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import summarize
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.session import in_parallel
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.partitions import labels_of
 
 _MOST_RANGES = 1024
 _BYTES_PER_RANGE = 64 << 20
@@ -45,8 +45,9 @@ class ClusteredCopies:
             ranges = min(_MOST_RANGES, 1 + estimated_bytes(rows) // _BYTES_PER_RANGE)
             shift = min(63, (((high or 0) - (low or 0)) // ranges).bit_length())
             # The hash spreads a hot number over many tasks.
-            in_order = rows.repartitionByRange(column, F.xxhash64(*rows.columns)).sortWithinPartitions(column)
-            change.replace(name, in_order, _range_of(column, shift), gather=False)
+            spread = rows.repartitionByRange(column, F.xxhash64(*rows.columns))
+            label = _range_of(column, shift)
+            change.replace(name, spread.sortWithinPartitions(label, column), label, gather=False)
             change.progress[f"order of {name}"] = [column, shift]
 
         with self._layer.transaction() as change:
@@ -61,11 +62,13 @@ class ClusteredCopies:
         return self._layer.scan(files.only(labels)).where(F.col(column).between(low, high))
 
     def around(self, name: str, numbers: DataFrame) -> DataFrame:
-        """The rows of a copy that share a range with any value of the one-column frame ``numbers``."""
+        """Rows of a copy that include all those with a number in the one-column frame ``numbers``."""
         stored = self._layer.snapshot()
         files, (column, shift) = stored.tables[name], stored.progress[f"order of {name}"]
         label = _range_of(column, shift)
-        return self._layer.scan(files.only(labels_of(numbers.toDF(column).where(label.isin(*files.partitions)), label)))
+        held = numbers.toDF(column).where(label.isin(*files.partitions))
+        labels, low, high = summarize(held, labels=F.collect_set(label), low=F.min(column), high=F.max(column)).first()
+        return self._layer.scan(files.only(labels)).where(F.col(column).between(low, high))
 
 
 def _range_of(column: str, shift: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import retail
 from tillhouse.functions.times import time_slot
-from tillhouse.operators.frames import pick, summarize, union_all
+from tillhouse.operators.frames import summarize, union_all
 from tillhouse.scratch import pin
 from tillhouse.sources.layer import Layer, Transaction
 from tillhouse.sources.partitions import by_period, labels_of
