@@ -61,5 +61,7 @@ def test_recall_at_the_threshold_holds_at_any_size(corpus_size):
     rng = np.random.default_rng(2)
     family = Hyperplanes.sized_for(corpus_size, 0.95, 0.001, seed=0)
     vectors = rng.standard_normal((5000, 64))
-    collide = family.signatures(vectors) == family.signatures(turned(rng, vectors, 0.95))
-    assert collide.any(axis=1).mean() >= 0.997
+    partners = turned(rng, vectors, 0.95)
+    collide = (family.signatures(vectors) == family.signatures(partners)).any(axis=1)
+    close = np.bitwise_count(family.sketches(vectors) ^ family.sketches(partners)).sum(axis=1) <= family.slack
+    assert (collide & close).mean() >= 0.997

@@ -1,9 +1,10 @@
 """Near-duplicate vectors: random-hyperplane hashing, exact cosines and connected components.
 
 Two vectors at an angle ``a`` lie on the same side of a random hyperplane with probability ``1 - a / pi`` (Charikar,
-2002). Each of several tables buckets the vectors by their sides of a few planes, and the members of a bucket are
-compared exactly. A pair counts only in the first table where it collides, so links can be counted in place and never
-become rows.
+2002). Each of several tables buckets the vectors by their sides of a few planes. Only a sketch of 128 further signs
+goes into every table; a vector itself follows just to the buckets where some other sketch is close to its own, and is
+compared exactly there. A pair counts only in the first table where it collides, so links can be counted in place and
+never become rows.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import lists, matrix
+from tillhouse.llm.arrays import flat_bytes, lists, matrix
 from tillhouse.llm.columns import is_finite_vector
 from tillhouse.llm.tiles import deal_tiles, read_tiles
 from tillhouse.operators.frames import pick, summarize
@@ -27,32 +29,45 @@ from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.skew import lookup
 from tillhouse.scratch import pin
 
-# Comparing a vector with this many others by matrix product costs about as much as shuffling it once more.
+# Comparing a sketch with this many others costs about as much as shuffling it once more.
 _MEAN_BUCKET_ROWS = 256
 _LEAST_PLANES, _MOST_PLANES = 4, 31
+_SKETCH_BITS = 128
+# The part of the allowed misses that the sketches may cause. The tables get the rest.
+_SKETCH_SHARE = 0.05
 
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """A family of ``tables`` sign hashes of ``planes`` bits each."""
+    """A family of ``tables`` sign hashes of ``planes`` bits each, and sketches that are close within ``slack`` bits."""
 
     tables: int
     planes: int
+    slack: int
     seed: int
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, miss_rate: float, seed: int) -> Hyperplanes:
         """Enough planes to keep buckets small, then enough tables to keep ``miss_rate`` whatever the size."""
         planes = min(_MOST_PLANES, max(_LEAST_PLANES, (vectors // _MEAN_BUCKET_ROWS).bit_length()))
-        apart = 1 - (1 - math.acos(threshold) / math.pi) ** planes
-        return cls(math.ceil(math.log(miss_rate, max(apart, miss_rate))), planes, seed)
+        flip, by_sketch = math.acos(threshold) / math.pi, _SKETCH_SHARE * miss_rate
+        apart = max(1 - (1 - flip) ** planes, by_sketch)
+        bits = _SKETCH_BITS
+        within = accumulate(math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits))
+        slack = sum(chance < 1 - by_sketch for chance in within)
+        return cls(math.ceil(math.log(miss_rate - by_sketch, apart)), planes, slack, seed)
 
     def signatures(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
-        normals = np.random.default_rng(self.seed).standard_normal((self.tables, vectors.shape[1], self.planes))
+        normals = np.random.default_rng([self.seed, 0]).standard_normal((self.tables, vectors.shape[1], self.planes))
         bits = 1 << np.arange(self.planes, dtype=np.int32)
         return np.column_stack([(vectors @ table > 0) @ bits for table in normals])
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """The bytes of each vector's sketch."""
+        normals = np.random.default_rng([self.seed, 1]).standard_normal((vectors.shape[1], _SKETCH_BITS))
+        return np.packbits(vectors @ normals > 0, axis=1)
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, *, miss_rate: float = 0.001, block_rows: int = 2048, seed: int = 0
@@ -76,7 +91,7 @@ def near_duplicate_vectors(
     distinct = pin(distinct.where("vector IS NOT NULL"))
 
     family = Hyperplanes.sized_for(distinct.count(), threshold, miss_rate, seed)
-    tiles = deal_tiles(_postings(distinct.drop("content"), family), "node", block_rows)
+    tiles = deal_tiles(_suspects(distinct.drop("content"), family, block_rows), "node", block_rows)
     found = pin(tiles.mapInArrow(partial(_verify, threshold), "node bigint, root bigint, links bigint"))
     classes = pin(
         distinct.drop("vector")
@@ -91,16 +106,23 @@ def near_duplicate_vectors(
     ).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
-def _postings(distinct: DataFrame, family: Hyperplanes) -> DataFrame:
-    """Each vector once for every table, with its ``bucket`` there and its signatures in the ``earlier`` tables."""
-    schema = distinct.withColumn("signatures", F.lit(None).cast("array<int>")).schema
-    signed = distinct.mapInArrow(partial(_sign, family), schema)
-    return pick(
-        signed.select("*", F.posexplode("signatures").alias("table_no", "signature")),
-        *distinct.columns,
-        bucket=F.xxhash64("table_no", "signature", F.size("vector")),
-        earlier=F.slice("signatures", 1, F.col("table_no")),
-    )
+def _suspects(distinct: DataFrame, family: Hyperplanes, block_rows: int) -> DataFrame:
+    """Each vector once for each ``bucket`` where a sketch is close to its own, with its ``earlier`` signatures."""
+    signs = {"signatures": F.lit(None).cast("array<int>"), "sketch": F.lit(None).cast("binary")}
+
+    def signed(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(partial(_sign, family), rows.withColumns(signs).schema)
+
+    everywhere = signed(distinct).withColumn("table_no", F.explode(F.sequence(F.lit(0), F.lit(family.tables - 1))))
+    tiles = deal_tiles(pick(everywhere, "node", "sketch", "table_no", bucket=_bucket()), "node", block_rows)
+    near_others = tiles.mapInArrow(partial(_screen, family.slack), "node bigint, table_no int")
+    wanted = distinct.join(pin(summarize(near_others, "node", tables=F.collect_set("table_no"))), "node")
+    postings = pin(signed(wanted)).withColumn("table_no", F.explode("tables"))
+    return pick(postings, *distinct.columns, bucket=_bucket(), earlier=F.slice("signatures", 1, F.col("table_no")))
+
+
+def _bucket() -> Column:
+    return F.xxhash64("table_no", F.get("signatures", F.col("table_no")), F.size("vector"))
 
 
 def _content_hashes(vectors: pa.Array) -> pa.Array:
@@ -116,8 +138,22 @@ def _sign(family: Hyperplanes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         lengths = batch["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
-            signatures = family.signatures(_rescaled(alike["vector"])).ravel()
-            yield alike.append_column("signatures", lists(signatures, np.arange(len(alike) + 1) * family.tables))
+            vectors = _rescaled(alike["vector"])
+            signatures = lists(family.signatures(vectors).ravel(), np.arange(len(alike) + 1) * family.tables)
+            sketches = pa.array([*map(bytes, family.sketches(vectors))], pa.binary())
+            yield alike.append_column("signatures", signatures).append_column("sketch", sketches)
+
+
+def _screen(slack: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each tile whose sketch is within ``slack`` bits of another's."""
+    for tile in read_tiles(batches):
+        words = flat_bytes(tile.rows["sketch"])[0].view(np.uint64).reshape(len(tile.rows), -1).T
+        suspect = np.zeros(len(tile.rows), bool)
+        for left, right, counted in tile.strips():
+            close = (sum(np.bitwise_count(word[left, None] ^ word[right]) for word in words) <= slack) & counted
+            suspect[left[close.any(axis=1)]] = suspect[right[close.any(axis=0)]] = True
+        if suspect.any():
+            yield tile.rows.select(["node", "table_no"]).filter(suspect)
 
 
 def _verify(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
