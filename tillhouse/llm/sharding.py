@@ -4,8 +4,8 @@ After Gustedt, "Efficient Sampling of Random Permutations" (2008): every partiti
 drawn number of them to each target, and every target permutes what it got. If those numbers are distributed as under
 a random permutation, the whole is one. Nothing is sampled for range bounds and no global sort is needed.
 
-A target is a run of slots in a shard, so that a shard never has to pass through one task. The matrix is never held in
-one place: each partition draws its own row.
+A target is one task, which fills a run of slots in a shard, so all tasks get equally many rows and none gets a whole
+shard. The matrix is never held in one place: each partition draws its own row.
 """
 
 from __future__ import annotations
@@ -19,15 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.columns import task_count
 from tillhouse.operators.frames import unused_name
 from tillhouse.scratch import pin
 
 # monotonically_increasing_id() is the partition number followed by this many bits that count its rows.
 _PLACE_BITS = 33
-# Targets land on tasks by hash, so it takes several per task to load them evenly.
-_TARGETS_PER_TASK = 8
 
 
 def hypergeometric(rng: np.random.Generator, urn: np.ndarray, draws: int) -> np.ndarray:
@@ -81,16 +78,20 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     counts = dict(permuted.groupBy(F.shiftright(origin, _PLACE_BITS)).count().collect())
     sources = np.array([counts.get(source, 0) for source in range(max(counts, default=0) + 1)])
 
-    per_shard = -(-max(_TARGETS_PER_TASK * task_count(rows), len(sources)) // shards)
-    sizes = np.array([_even_parts(size, per_shard) for size in _even_parts(sources.sum(), shards)])
-    routed = permuted.withColumn(target, _target(CommunicationMatrix(sources, sizes.ravel(), seed), per_shard, origin))
+    total, per_shard = int(sources.sum()), -(-max(task_count(rows), len(sources)) // shards)
+    targets = np.concatenate([_even_parts(size, per_shard) for size in _even_parts(total, shards)])
+    routed = permuted.withColumn(target, _target(CommunicationMatrix(sources, targets, seed), origin))
+
+    shard, run = F.expr(f"int({target} DIV {per_shard})"), F.col(target) % per_shard
+    shard_size = F.lit(total // shards) + (shard < total % shards).cast("bigint")
+    first_slot = run * F.floor(shard_size / per_shard) + F.least(run, shard_size % per_shard)
     arrival = F.row_number().over(Window.partitionBy(target).orderBy(F.xxhash64(F.lit(seed), origin), origin))
-    placed = routed.withColumns({"shard": F.col(target).shard, "slot": F.col(target).first_slot + arrival - 1})
-    return placed.drop(origin, target)
+    exchanged = routed.repartitionById(len(targets), target)
+    return exchanged.withColumns({"shard": shard, "slot": first_slot + arrival - 1}).drop(origin, target)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with ``shard=<n>/`` for each shard. Every file holds runs of slots, in order."""
+    """Write a new folder with ``shard=<n>/`` for each shard. Each file is a run of slots, in order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -98,19 +99,16 @@ def _even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
-def _target(traffic: CommunicationMatrix, per_shard: int, origin: str) -> Column:
-    """The shard and first slot of the target that a row goes to, by its place in its permuted partition."""
+def _target(traffic: CommunicationMatrix, origin: str) -> Column:
+    """The target that a row goes to, by its place in its permuted partition."""
 
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        starts = offsets_of(traffic.targets)
         limits = lru_cache(maxsize=2)(lambda source: np.cumsum(traffic.row(source)))
         for origins in batches:
             sources, places = np.divmod(origins.to_numpy(), 1 << _PLACE_BITS)
-            targets = np.empty_like(places)
+            targets = np.empty(len(places), np.int32)
             for source in np.unique(sources).tolist():
                 targets[sources == source] = np.searchsorted(limits(source), places[sources == source], side="right")
-            shards = targets // per_shard
-            fields = [shards.astype(np.int32), starts[targets] - starts[shards * per_shard]]
-            yield pa.StructArray.from_arrays(fields, ["shard", "first_slot"])
+            yield pa.array(targets)
 
-    return F.arrow_udf(route, "struct<shard: int, first_slot: bigint>")(origin)
+    return F.arrow_udf(route, "int")(origin)
