@@ -27,6 +27,7 @@ from tillhouse.sources.layer import Layer
 SCANS = "secret_scans"
 REDACTED = "[REDACTED]"
 
+_MOST_FOLDERS = 64
 _SCAN = "blob binary, rules array<bigint>, findings array<struct<rule: bigint, start: bigint, end: bigint>>"
 _FINDINGS = pa.list_(pa.struct({"rule": pa.int64(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -75,6 +76,7 @@ def _bring_up_to_date(ledger: Layer, versions: DataFrame, paths: DataFrame, rule
         blobs = pick(versions, blob=_blob(), text=or_empty("text"))
         unseen = _unseen(blobs, paths, change.read(SCANS) if SCANS in change.tables else None, current)
         change.append(SCANS, unseen.mapInArrow(partial(_scan, rules), _SCAN))
+        change.compact(SCANS, _MOST_FOLDERS)
 
     def numbered(finding: Column) -> Column:
         number = F.array_position(current, finding.rule).cast("int")
