@@ -133,7 +133,7 @@ def _decide(
             _commit(layer, {table: files.only([str(number)]) for table, files in written.items()}, number, units)
             in_target |= 1 << place
         else:
-            _log.warning("batch %d was rejected", number)
+            _log.info("batch %d was rejected", number)
         for table in written:
             sizes[table] += counts[table.name][0] if accepted and table.name in counts else 0
             found = counts.get(table.name, ())
