@@ -16,13 +16,13 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.arrays import small_batches, stretches
+from tillhouse.llm.arrays import small_batches
 from tillhouse.llm.columns import or_empty
 from tillhouse.llm.template_compiler import ChatTemplate
-from tillhouse.operators.frames import summarize
+from tillhouse.operators.frames import pick, summarize
 from tillhouse.operators.ordering import OrderedGroups
 
 INSTRUCT_SOURCE = """
@@ -44,9 +44,8 @@ _INSTRUCT_TURN = re.compile(
     r"\[INST\](?P<user>.*?)\[/INST\]|\[ANSWER\](?P<assistant>.*?)</s>|\[ROLE\](?P<role>.*?)\[TEXT\](.*?)\[/TEXT\]",
     re.DOTALL,
 )
-_PART = "part bigint, parts bigint, text string, loss_spans array<struct<start: bigint, end: bigint>>"
+_RENDERING = "text string, loss_spans array<struct<start: bigint, end: bigint>>"
 _AUDIT = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-_BYTES_AT_ONCE = 4 << 20
 _AUDITS_AT_ONCE = 4096
 
 
@@ -68,16 +67,20 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
     rows = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
     ordered = OrderedGroups.of(rows, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"])
     numbered = ordered.with_aggregates(total=F.count("*")).rows
-    parts = summarize(
-        numbered.withColumn("part", F.expr(f"position DIV {turns_per_part}")),
+    numbered = numbered.withColumn("part", F.expr(f"position DIV {turns_per_part}"))
+    messages = F.sort_array(F.collect_list(F.struct("position", "role", "text")))
+    rendering = StructType.fromDDL(_RENDERING)
+
+    def render(runs: pa.Array, totals: pa.Array) -> pa.Array:
+        return pa.array([*map(partial(_rendered, template), runs, totals.to_pylist())], to_arrow_type(rendering))
+
+    return pick(
+        summarize(numbered, "conv_id", "part", "total", messages=messages),
         "conv_id",
         "part",
-        "total",
-        size=F.sum(F.octet_length("text")),
-        messages=F.sort_array(F.collect_list(F.struct("position", "role", "text"))),
-    )
-    schema = _after_id(turns, _PART)
-    return parts.mapInArrow(partial(_render, template, turns_per_part, to_arrow_schema(schema)), schema)
+        parts=F.ceil(F.col("total") / turns_per_part),
+        rendered=F.arrow_udf(render, rendering)("messages", "total"),
+    ).select("conv_id", "part", "parts", "rendered.*")
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -93,28 +96,16 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss) and ``formatted_chars``. A digest can only
     be taken in order, so the parts of the few long conversations are shuffled together and streamed through it.
     """
-    schema = _after_id(formatted, _AUDIT)
+    schema = StructType([*formatted.select("conv_id").schema.toNullable(), *StructType.fromDDL(_AUDIT)])
     audit = partial(_audit, to_arrow_schema(schema))
     long = formatted.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return formatted.where("parts = 1").mapInArrow(audit, schema).union(long.mapInArrow(audit, schema))
 
 
-def _after_id(rows: DataFrame, ddl: str) -> StructType:
-    return StructType([*rows.select("conv_id").schema.toNullable(), *StructType.fromDDL(ddl)])
-
-
-def _render(
-    template: ChatTemplate, turns_per_part: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def rendered(row: dict) -> dict:
-        messages = [(message["role"], message["text"]) for message in row["messages"]]
-        out = template.render(messages, row["part"] * turns_per_part, row["total"])
-        parts = -(-row["total"] // turns_per_part)
-        return row | {"parts": parts, "text": "".join(out.parts), "loss_spans": out.loss_spans}
-
-    for batch in batches:
-        for stretch in stretches(batch["size"].to_numpy(), _BYTES_AT_ONCE):
-            yield pa.RecordBatch.from_pylist([*map(rendered, batch[stretch].to_pylist())], schema)
+def _rendered(template: ChatTemplate, run: pa.Scalar, total: int) -> tuple[str, list[tuple[int, int]]]:
+    messages = run.as_py()
+    out = template.render([(message["role"], message["text"]) for message in messages], messages[0]["position"], total)
+    return "".join(out.parts), out.loss_spans
 
 
 def _audit(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
