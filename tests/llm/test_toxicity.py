@@ -81,3 +81,8 @@ def test_several_learners_on_a_bounded_sample_agree_on_a_sparse_model(spark, tmp
 def test_without_both_labels_every_text_scores_the_smoothed_share(spark, tmp_path, labels, score):
     corpus = write_corpus(tmp_path, documents=[(0, "some text"), (1, None)], labels=labels)
     assert [math.isclose(row.score, score) for row in jobs.toxicity_scores(spark, corpus).collect()] == [True, True]
+
+
+def test_a_single_toxic_example_teaches_only_the_bias(spark, tmp_path):
+    corpus = write_corpus(tmp_path, documents=[(0, "blork"), (1, ""), (2, "blork")], labels=[(0, 1), (1, 0)])
+    assert len({row.score for row in jobs.toxicity_scores(spark, corpus).collect()}) == 1

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import SLICE_BYTES, byte_sizes, lists, runs, small_batches, stretches
+from tillhouse.llm.arrays import SLICE_BYTES, byte_sizes, flat_bytes, lists, runs, small_batches, stretches
 from tillhouse.llm.columns import or_empty
 from tillhouse.llm.ngrams import hashed_features
 from tillhouse.operators.frames import pick, summarize
@@ -31,6 +31,7 @@ from tillhouse.scratch import pin
 THRESHOLD = 0.7
 
 _EXAMPLES_PER_LEARNER = 4000
+_SUMMING_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -107,15 +108,18 @@ def train(
         in_clean = _sum_over_learners(shares, partial(_count_in_clean, len(features)))
         odds = partial(_log_odds, toxic / (toxic + clean))
         # An example sees the values that the other examples give, as an unseen text will.
-        values = broadcast(np.array([odds(in_toxic, np.maximum(in_clean - 1, 0)), odds(in_toxic - 1, in_clean)]))
-        state = np.zeros((2, len(features) + 1), np.float32)
+        values = np.array([odds(in_toxic, np.maximum(in_clean - 1, 0)), odds(in_toxic - 1, in_clean)])
+        # Most features are too rare for all their gradients together to outweigh L1, and need no state.
+        viable = epochs * in_toxic * values[1] / learners > ftrl.l1
+        layout = broadcast((values * viable, np.cumsum(viable, dtype=np.int32) - 1))
+        state = np.zeros((2, viable.sum() + 1), np.float32)
         for _ in range(epochs):
-            summed = _sum_over_learners(shares, partial(_learn, ftrl, values, broadcast(state)))
+            summed = _sum_over_learners(shares, partial(_learn, ftrl, layout, broadcast(state)))
             state = summed.reshape(state.shape) / learners
     finally:
         shares.unpersist()
     learned = ftrl.weights(state.astype(np.float64))
-    weights = learned[:-1] * odds(in_toxic, in_clean)
+    features, weights = features[viable], learned[:-1] * odds(in_toxic, in_clean)[viable]
     return ToxicityModel(hash_bits, features[weights != 0], weights[weights != 0], float(learned[-1]))
 
 
@@ -180,27 +184,36 @@ def _shares(examples: DataFrame, features: Broadcast, bits: int, learners: int)
 
 
 def _sum_over_learners(shares: DataFrame, work: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Add up the arrays that ``work`` makes of each learner's examples."""
+    """Add up the arrays that ``work`` makes of each learner's examples, so that only their sum is collected."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for share in runs(batches, ["learner"]):
-            yield pa.record_batch({"result": [work(share).astype(np.float32).tobytes()]})
+            parts = np.array_split(work(share).astype(np.float32).ravel(), _SUMMING_TASKS)
+            learner = pa.repeat(share["learner"][0], len(parts))
+            yield pa.record_batch({"part": range(len(parts)), "learner": learner, "values": [*map(bytes, parts)]})
 
-    results = shares.mapInArrow(each, "result binary").toArrow()["result"]
-    return sum(np.frombuffer(result.as_buffer(), np.float32) for result in results)
+    def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in runs(batches, ["part"]):
+            total = flat_bytes(part["values"])[0].view(np.float32).reshape(len(part), -1).sum(axis=0)
+            yield pa.record_batch({"part": part["part"][:1], "values": [total.tobytes()]})
+
+    parts = shares.mapInArrow(each, "part bigint, learner int, values binary")
+    parts = parts.repartitionById(_SUMMING_TASKS, F.col("part").cast("int")).sortWithinPartitions("part", "learner")
+    totals = sorted(parts.mapInArrow(added, "part bigint, values binary").collect())
+    return np.frombuffer(b"".join(values for _, values in totals), np.float32)
 
 
 def _count_in_clean(features: int, share: pa.RecordBatch) -> np.ndarray:
     return np.bincount(share["places"].filter(share["toxic"].to_numpy() == 0).flatten(), minlength=features)
 
 
-def _learn(ftrl: Ftrl, values_by_label: Broadcast, start: Broadcast, share: pa.RecordBatch) -> np.ndarray:
+def _learn(ftrl: Ftrl, layout: Broadcast, start: Broadcast, share: pa.RecordBatch) -> np.ndarray:
     """One pass over a learner's examples. The last coordinate is the bias."""
-    state = start.value.astype(np.float64)
+    (values_by_label, coordinate_of), state = layout.value, start.value.astype(np.float64)
     for label, places in zip(share["toxic"].to_pylist(), share["places"]):
         places = places.values.to_numpy()
-        values = values_by_label.value[label][places]
-        coordinates = np.append(places[values > 0], -1)
+        values = values_by_label[label][places]
+        coordinates = np.append(coordinate_of[places[values > 0]], -1)
         state[:, coordinates] = ftrl.updated(state[:, coordinates], np.append(values[values > 0], 1), label)
     return state
 
