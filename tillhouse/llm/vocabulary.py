@@ -23,7 +23,7 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CHARACTER = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE_BYTES), start=0x100))
 
 
-def _sure_word_starts() -> np.ndarray:
+def _sure_word_starts() -> tuple[np.ndarray, np.ndarray]:
     """Two tables by pair of bytes: whether a word surely starts at the first of them, and whether at the second."""
 
     def among(pattern: bytes) -> np.ndarray:
@@ -127,7 +127,7 @@ class Vocabulary:
         self._remembered.update(zip(_objects(chunks.filter(worth_it)), _objects(encoded.filter(worth_it))))
 
     def _chunk_offsets(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Places where cutting changes no token. A text with a special token in it stays whole."""
+        """Places where cutting changes no token. A special token stays whole, with the white space before it."""
         pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: len(pairs)] = _STARTS_AT_FIRST.take(pairs)
@@ -135,7 +135,8 @@ class Vocabulary:
         # The byte after a text's last one belongs to the next text, and says nothing about it.
         is_cut[offsets[1:] - 1] = False
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, self._special.pattern)).to_pylist():
-            is_cut[offsets[row] : offsets[row + 1]] = False
+            for special in re.compile(self._special.pattern.encode()).finditer(data, offsets[row], offsets[row + 1]):
+                is_cut[max(special.start() - 1, 0) : special.end()] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
