@@ -56,6 +56,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 # Deeper containers count as part of their ancestor at this depth, so that unclosed tags cannot blow up the paths.
 _DEEPEST_PATH = 24
+_LONGEST_STEP = 120
 _PARENT_SHARE = 0.6
 _ARTICLE_BONUS, _HEADLINE_BONUS, _CONTENT_BONUS = 4.0, 3.0, 1.5
 _HEADLINE_START = 30
@@ -182,7 +183,8 @@ class Page:
 
     def _path_of(self, parent: str, tag: str, classes: list[str]) -> str:
         """Siblings with the very same classes are parts of one thing, and share a path."""
-        path = f"{parent}/" + ".".join([tag, *(re.sub(r"[\d/.\[]+", "", name) for name in classes)])
+        step = ".".join([tag, *(re.sub(r"[\d/.\[]+", "", name) for name in classes)])
+        path = f"{parent}/{step[:_LONGEST_STEP]}"
         namesakes = self._namesakes[path]
         number = namesakes.setdefault(tuple(classes) or len(namesakes), len(namesakes))
         return f"{path}[{number}]" if number else path
