@@ -80,7 +80,7 @@ def _decode(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _encode(shared: Broadcast, make: Maker, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", 4 * SLICE_BYTES):
+    for batch in small_batches(batches, "text", 2 * SLICE_BYTES):
         kept = {name: batch[name] for name in batch.column_names if name != "text"}
         yield pa.record_batch(kept | make(*_vocabulary(shared).encode(batch["text"])))
 
