@@ -29,12 +29,14 @@ def labelled_texts(count: int) -> tuple[list[tuple], list[tuple]]:
     return [(i, f"{prose(rng, 30)} {rng.choice(INSULTS) * toxic} {prose(rng, 30)}") for i, toxic in labels], labels
 
 
-def test_features_are_the_distinct_words_pairs_and_skip_grams_of_each_text():
-    texts = ["a b c d a b", "", "A, b “c”—d; A B!", "d", "ÜBER über c d"]
+def test_features_are_the_distinct_words_stems_pairs_and_skip_grams_of_each_text():
+    texts = ["a b c d a b", "", "A, b “c”—d; A B!", "d", "ÜBER über c d", "überall übel", "überalt 日本語の本", "日本語の"]
     features, offsets = hashed_features(pa.array(texts), 24)
     found = [set(part) for part in np.split(features, offsets[1:-1])]
     words = [re.findall(r"\w+", text.lower()) for text in texts]
     grams = [{*w, *((a, b, gap) for gap in (1, 2, 3) for a, b in zip(w, w[gap:]))} for w in words]
+    for own, text in zip(grams, words):
+        own.update(("stem", word[:length]) for word in text for length in (4, 6) if len(word) >= length)
     assert [[len(a & b) for b in found] for a in found] == [[len(a & b) for b in grams] for a in grams]
 
 
@@ -50,7 +52,7 @@ def test_held_out_accuracy_on_the_sample(spark):
     labelled = scores.join(read_table(spark, sample_shop("sf0.1"), "labels"), "doc_id")
     score, predicted, toxic = np.array(labelled.select("score", "predicted", "toxic").collect()).T
     assert (score[toxic == 1, None] > score[toxic == 0]).mean() > 0.97
-    assert predicted[toxic == 1].mean() > 0.8 and predicted[toxic == 0].mean() < 0.01
+    assert predicted[toxic == 1].mean() > 0.85 and predicted[toxic == 0].mean() < 0.01
 
 
 def test_whole_texts_are_scored_and_held_out_labels_are_never_used(spark, tmp_path):
@@ -67,6 +69,14 @@ def test_whole_texts_are_scored_and_held_out_labels_are_never_used(spark, tmp_pa
     assert all(0 <= score <= 1 and held_out == is_held_out(doc_id) for doc_id, held_out, score, _ in honest[1:])
 
 
+def test_an_unseen_form_of_an_abusive_word_is_recognised(spark, tmp_path):
+    rng = random.Random(0)
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)]
+    docs = [(i, f"{prose(rng, 30)} {f'{INSULTS[2]}{i}' * toxic} {prose(rng, 30)}") for i, toxic in labels]
+    scores = jobs.toxicity_scores(spark, write_corpus(tmp_path, documents=docs, labels=labels))
+    assert rows_of(scores, "doc_id", "predicted") == labels
+
+
 def test_several_learners_on_a_bounded_sample_agree_on_a_sparse_model(spark, tmp_path):
     docs, labels = labelled_texts(10_000)
     corpus = write_corpus(tmp_path, documents=docs, labels=labels)

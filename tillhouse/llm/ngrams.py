@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,8 @@ from tillhouse.llm.arrays import flat_bytes, offsets_of, ranges
 
 # The word positions that make up a feature: single words, adjacent pairs, and pairs that skip one or two words.
 _SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
+# A single word also counts by its first few characters, so that its inflected forms share what is learned about it.
+_STEM_LENGTHS = (4, 6)
 _NON_ASCII_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -17,36 +21,57 @@ _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(
 def hashed_features(texts: pa.Array, bits: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text end to end, and the offsets between texts. ``wanted`` masks the features.
 
-    Each shape has a quarter of the ``2**bits`` numbers, so that the many pairs never collide with single words.
+    Each shape has a quarter of the ``2**bits`` numbers, so that the many pairs never collide with words or stems.
     """
-    words, owners = _word_hashes(texts)
     keys = []
-    for quarter, shape in enumerate(_SHAPES):
-        count = max(0, len(words) - shape[-1])
-        hashes = np.zeros(count, np.uint64)
-        for position in shape:
-            hashes = _mixed(hashes + words[position : position + count])
+    for quarter, hashes, owners in _Words(texts).grams():
         features = (hashes >> np.uint64(66 - bits)).astype(np.int64) << 2 | quarter
-        kept = owners[:count] == owners[shape[-1] :]
-        if wanted is not None:
-            kept &= wanted[features]
-        keys.append(owners[:count][kept] << bits | features[kept])
+        kept = slice(None) if wanted is None else wanted[features]
+        keys.append(owners[kept] << bits | features[kept])
     keys = np.sort(np.concatenate(keys))
     keys = keys[np.diff(keys, prepend=-1) > 0]
     return (keys & ((1 << bits) - 1)).astype(np.int32), np.searchsorted(keys >> bits, np.arange(len(texts) + 1))
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every run of letters and digits, in lower case, and the number of the text that it is in."""
-    data, offsets = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATORS, " "))
-    data = np.insert(data, offsets, ord(" "))
-    in_word = _IS_WORD_BYTE[data]
-    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-    sizes = ends - starts
-    factors = _mixed(np.arange(1, sizes.max(initial=0) + 1, dtype=np.uint64))
-    hashes = np.add.reduceat(data[in_word] * factors[ranges(np.zeros_like(sizes), sizes)], offsets_of(sizes)[:-1])
-    words_per_text = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
-    return hashes, np.repeat(np.arange(len(texts)), words_per_text)
+class _Words:
+    """Every run of letters and digits in some texts, in lower case.
+
+    A word's hash is a sum over its bytes, so one running total gives the hashes of all words and of all their stems.
+    """
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATORS, " "))
+        data = np.insert(data, offsets, ord(" "))
+        in_word = _IS_WORD_BYTE[data]
+        starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+        letters, sizes = data[in_word], ends - starts
+        words_per_text = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+        self._owners = np.repeat(np.arange(len(texts)), words_per_text)
+
+        totals = _mixed(np.arange(1, sizes.max(initial=0) + 1, dtype=np.uint64))[ranges(np.zeros_like(sizes), sizes)]
+        totals *= letters
+        totals = np.insert(totals.cumsum(out=totals), 0, 0)
+        begins_character = letters >> 6 != 0b10
+        self._totals = totals[np.append(begins_character, True)]
+        self._lengths = np.add.reduceat(begins_character, offsets_of(sizes)[:-1], dtype=np.int32)
+        self._starts = offsets_of(self._lengths)[:-1]
+
+    def grams(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each kind of feature: the number of its shape, its hashes, and the number of the text that each is in."""
+        words, owners = self._hashes(self._starts, self._lengths), self._owners
+        for number, shape in enumerate(_SHAPES):
+            count = max(0, len(words) - shape[-1])
+            hashes = np.zeros(count, np.uint64)
+            for position in shape:
+                hashes = _mixed(hashes + words[position : position + count])
+            in_one_text = owners[:count] == owners[shape[-1] :]
+            yield number, hashes[in_one_text], owners[:count][in_one_text]
+        for length in _STEM_LENGTHS:
+            long_enough = self._lengths >= length
+            yield 0, _mixed(~self._hashes(self._starts[long_enough], length)), owners[long_enough]
+
+    def _hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        return self._totals[starts + lengths] - self._totals[starts]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
