@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tillhouse.operators.frames import literal_frame, with_subtotals
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.ordering import OrderedGroups, top_per_group, with_position, with_running_count
 from tillhouse.operators.quantiles import interpolated_quantiles
-from tillhouse.operators.skew import join_many, lookup
+from tillhouse.operators.skew import join_many, lookup, lookup_each
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +51,21 @@ def test_a_lookup_spreads_hot_and_null_keys(spark):
         assert largest_share(lookup(rows, table, "key", spread_by="id")) < 0.1
 
 
+def test_several_lookups_share_one_sample_and_spread_the_hot_keys_of_each(spark):
+    rows = skewed(spark, 20_000).selectExpr("*", "IF(id % 3 = 0, 11, id) AS other")
+    keys = ("id", "key", "other")
+    tables = [(spark.range(100).selectExpr(f"id AS {key}", f"-id AS {key}_value"), [key]) for key in keys]
+    plain = rows
+    for table, on in tables:
+        plain = plain.join(table, on, "left")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        with mock.patch.object(type(rows), "sample", autospec=True, side_effect=type(rows).sample) as sample:
+            joined = lookup_each(rows, tables, spread_by="id")
+        assert sample.call_count == 1
+        assert largest_share(joined) < 0.1 < largest_share(plain)
+    assert rows_of(joined) == rows_of(plain)
+
+
 def test_a_join_may_have_hot_keys_on_both_sides(spark):
     left = spark.range(200).selectExpr("id AS a", "CASE WHEN id < 50 THEN -1 WHEN id < 100 THEN 150 ELSE id END AS key")
     right = spark.range(200).selectExpr("id AS b", "CASE WHEN id < 50 THEN -1 WHEN id < 99 THEN 160 ELSE id END AS key")

@@ -49,10 +49,20 @@ class Salting:
     @classmethod
     def of_hot_keys(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """Split the keys, null included, that hold more than half a task's share of ``rows``."""
+        return cls.for_each(rows, [keys])[0]
+
+    @classmethod
+    def for_each(cls, rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[Salting]:
+        """What ``of_hot_keys`` gives for the keys of each of several ``joins``, from a single pass over ``rows``."""
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
-        hot = _frequent_values(rows.select(key_hash.alias("value")), 0.5 / tasks)
-        return cls(F.when(key_hash.isin(hot), _SALTS_PER_TASK * tasks).otherwise(1), needed=bool(hot))
+        hashes = [
+            F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
+            for keys in joins
+        ]
+        return [
+            cls(F.when(key_hash.isin(hot), _SALTS_PER_TASK * tasks).otherwise(1), needed=bool(hot))
+            for key_hash, hot in zip(hashes, _frequent_values(rows, hashes, 0.5 / tasks))
+        ]
 
     def spread(self, rows: DataFrame, by: Column | str) -> DataFrame:
         """Give each row one of its key's salts. It comes from the data, so a retried task repeats it exactly."""
@@ -81,16 +91,34 @@ def lookup(
     sample instead of ``rows``, such as the first table of a chain of lookups.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    return lookup_each(rows, [(table, keys)], how, spread_by=spread_by, keys_from=keys_from)
+
+
+def lookup_each(
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, list[str]]],
+    how: str = "left",
+    *,
+    spread_by: Column | str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` in several ``tables``, each given with its keys. One sample finds the hot keys for all of them."""
     probe = rows if keys_from is None else keys_from
-    if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    if is_small(probe):
-        return rows.join(narrowed(table, probe, keys), keys, how)
-    salt = unused_name(rows, SALT)
-    salting = replace(Salting.of_hot_keys(probe, keys), column=salt)
-    if not salting.needed:
-        return rows.join(table, keys, how)
-    return salting.spread(rows, spread_by).join(salting.repeat(table), [*keys, salt], how).drop(salt)
+    large = {number: keys for number, (table, keys) in enumerate(tables) if not is_small(table)}
+    shuffles = large and not is_small(probe)
+    saltings = dict(zip(large, Salting.for_each(probe, list(large.values())))) if shuffles else {}
+    for number, (table, keys) in enumerate(tables):
+        if number not in large:
+            rows = rows.join(F.broadcast(table), keys, how)
+        elif not shuffles:
+            rows = rows.join(narrowed(table, probe, keys), keys, how)
+        elif not saltings[number].needed:
+            rows = rows.join(table, keys, how)
+        else:
+            salt = unused_name(rows, SALT)
+            salting = replace(saltings[number], column=salt)
+            rows = salting.spread(rows, spread_by).join(salting.repeat(table), [*keys, salt], how).drop(salt)
+    return rows
 
 
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]) -> DataFrame:
@@ -145,10 +173,14 @@ def join_groups(left: DataFrame, right: DataFrame, group: Sequence[str], how: st
     return left.join(keyed, group_key(group) == F.col("_group"), how).drop("_group")
 
 
-def _frequent_values(values: DataFrame, share: float) -> list[int]:
-    """The most frequent values above ``share`` of a sample. Adaptive execution evens out whatever lies below them."""
-    fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(estimated_bytes(values), 1)))
-    counts = values.sample(fraction, seed=0).rollup("value").count()
-    top = dict(counts.orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS + 1).collect())
-    least = max(top.pop(None, 0) * share, _LEAST_SIGHTINGS)
-    return [value for value, count in top.items() if count >= least]
+def _frequent_values(rows: DataFrame, columns: Sequence[Column], share: float) -> list[list[int]]:
+    """Each column's most frequent values above ``share`` of a sample. Adaptive execution evens out the others."""
+    values = rows.select(*(column.alias(f"value_{number}") for number, column in enumerate(columns)))
+    sample_bytes = _SAMPLE_BYTES * len(columns)
+    fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, sample_bytes / max(estimated_bytes(values), 1)))
+    sample = values.sample(fraction, seed=0).select(F.posexplode(F.array(*values.columns)))
+    counts = sample.select(F.struct("pos", "col").alias("value")).rollup("value").count()
+    top = dict(counts.orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS * len(columns) + 1).collect())
+    least = max(top.pop(None, 0) / len(columns) * share, _LEAST_SIGHTINGS)
+    frequent = [value for value, count in top.items() if count >= least]
+    return [[value for column, value in frequent if column == number] for number in range(len(columns))]

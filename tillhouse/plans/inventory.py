@@ -10,7 +10,7 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.keys import absent_rows, set_once
 from tillhouse.operators.ordering import with_running_count
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup_each
 from tillhouse.plans.batches import rows_of
 from tillhouse.plans.target import Target
 from tillhouse.scratch import pin
@@ -80,14 +80,13 @@ def screen_items(raw: Shop, numbered_items: DataFrame, numbered_users: DataFrame
     by_unit = ["batch_number", "inventory_item_id"]
     sales = summarize(numbered_items, *by_unit, _first_item=F.min("id"), _sales=F.count("*"))
     resold = sales.where("_sales > 1 AND inventory_item_id IS NOT NULL")
-    screened = lookup(numbered_items, resold, by_unit, spread_by="id")
     parents = {
         "inventory_item_id": pick(raw.units, inventory_item_id="id", _unit_known=F.lit(True)),
         "product_id": pick(raw.products, product_id="id", _product_known=F.lit(True)),
         "user_id": pick(numbered_users, user_id="id", _user_batch="batch_number"),
     }
-    for column, parent in parents.items():
-        screened = lookup(screened, parent, column, spread_by="id", keys_from=numbered_items)
+    tables = [(resold, by_unit), *((parent, [column]) for column, parent in parents.items())]
+    screened = lookup_each(numbered_items, tables, spread_by="id")
 
     faults = {
         "null_unit": "inventory_item_id IS NULL",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import schema
 from tillhouse.functions.measures import sum_money
 from tillhouse.operators.frames import literal_frame, pick, summarize
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup_each
 from tillhouse.sources.export import ExportFolder
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.layer import Layer
@@ -62,9 +62,7 @@ def _validate_items(staged: Shop, layer: Layer) -> DataFrame:
         "order_id": pick(staged.orders, DELIVERY, "order_id", _order_known=F.lit(True)),
         "product_id": pick(staged.products, DELIVERY, product_id="id", _product_known=F.lit(True)),
     }
-    items = staged.items
-    for column, parent in parents.items():
-        items = lookup(items, parent, [DELIVERY, column], spread_by="id", keys_from=staged.items)
+    items = lookup_each(staged.items, [(parent, [DELIVERY, key]) for key, parent in parents.items()], spread_by="id")
     failed = F.array(*(F.when(F.expr(fails), column) for (_, column), fails in _ITEM_CHECKS.items()))
     items = pick(items, *staged.items.columns, failed_columns=F.array_compact(failed))
 

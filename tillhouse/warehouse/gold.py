@@ -12,7 +12,7 @@ from tillhouse.functions.retail import is_sale
 from tillhouse.functions.times import day_of, month_of
 from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.keys import require_none
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup_each
 from tillhouse.scratch import pin
 from tillhouse.session import in_parallel
 from tillhouse.sources.layer import Layer
@@ -54,12 +54,11 @@ def build_star(sales: DataFrame, shop: Shop, layer: Layer) -> None:
 def query_star(layer: Layer, attributes: Mapping[str, Sequence[str]], scope: Sequence[str] = ()) -> DataFrame:
     """The fact with the given ``attributes`` of each named dimension."""
     stored = layer.snapshot().tables
-    joined = fact = layer.scan(stored[FACT])
+    members = []
     for dimension, columns in attributes.items():
         key = [*scope, DIMENSION_KEYS[dimension]]
-        members = layer.scan(stored[dimension]).select(*key, *columns)
-        joined = lookup(joined, members, key, "inner", spread_by="order_item_id", keys_from=fact)
-    return joined
+        members.append((layer.scan(stored[dimension]).select(*key, *columns), key))
+    return lookup_each(layer.scan(stored[FACT]), members, "inner", spread_by="order_item_id")
 
 
 def keys_without_one_member(star: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> DataFrame:
@@ -90,8 +89,7 @@ def _fact(sales: DataFrame, shop: Shop, further: Sequence[str]) -> DataFrame:
         "warehouse_id": pick(shop.warehouses, *scope, warehouse_id="id", warehouse_key=_member_key("id")),
     }
     fact = sales.withColumn("date_key", _date_key(day_of("created_at")))
-    for column, keys in members.items():
-        fact = lookup(fact, keys, [*scope, column], spread_by="order_item_id", keys_from=sales)
+    fact = lookup_each(fact, [(keys, [*scope, column]) for column, keys in members.items()], spread_by="order_item_id")
     fact = fact.fillna(UNKNOWN_MEMBER, list(DIMENSION_KEYS.values()))
     described = ["order_item_id", "order_id", "sale_price", *DIMENSION_KEYS.values(), "status", "is_sale"]
     return fact.select(*scope, *described, *further)

@@ -11,7 +11,7 @@ from tillhouse.functions import retail
 from tillhouse.functions.measures import amount, or_zero
 from tillhouse.functions.times import before, calendar_days
 from tillhouse.operators.frames import pick, summarize
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, lookup_each
 from tillhouse.sources.shop import Shop
 
 FULFILMENT_TIMES = ("shipped_at", "delivered_at", "returned_at")
@@ -60,10 +60,8 @@ def sales(shop: Shop) -> DataFrame:
     )
     warehouses = pick(shop.warehouses, *scope, warehouse_id="id", warehouse_name="name")
 
-    wide = shop.items
     parents = {"order_id": orders, "user_id": users, "inventory_item_id": units, "product_id": products}
-    for key, parent in parents.items():
-        wide = lookup(wide, parent, [*scope, key], spread_by="id", keys_from=shop.items)
+    wide = lookup_each(shop.items, [(parent, [*scope, key]) for key, parent in parents.items()], spread_by="id")
     wide = lookup(wide, warehouses, [*scope, "warehouse_id"], spread_by="id")
     return wide.select(
         *scope,
