@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import shutil
 from unittest import mock
 
@@ -86,7 +87,9 @@ def test_a_later_batch_neither_sorts_the_users_nor_reads_the_raw_rows(spark, awk
 
     for table in ("web_events", "shop_orders", "order_items", "inventory_items"):
         path = raw / f"{table}.parquet"
-        path.write_bytes(bytes(path.stat().st_size))
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
     with mock.patch.object(batches, "number_users", side_effect=AssertionError):
         for count in (1, 20):
             report = jobs.incremental_load(spark, str(raw), layer.path, batch_size=8, max_batches=count)
@@ -102,6 +105,16 @@ def test_a_load_in_steps_notices_new_raw_rows_and_a_new_batch_size(spark, tmp_pa
     assert rows_of(report, "batch_number", "user_rows", "event_rows") == [(1, 1, 0), (2, 1, 1), (3, 2, 0)]
 
 
+def test_a_load_in_steps_notices_a_correction_that_leaves_a_file_the_same_size(spark, tmp_path, layer):
+    folder, sizes = tmp_path / "raw [1] 100%", set()
+    for city in ("Rome", "Oslo"):
+        raw = write_shop(folder, shop_users=USERS, web_events=[{"id": 1, "user_id": 1, "city": city}])
+        sizes.add((folder / "web_events.parquet").stat().st_size)
+        jobs.incremental_load(spark, raw, layer.path, batch_size=1, max_batches=1)
+    assert len(sizes) == 1
+    assert rows_of(layer.read("web_events"), "city") == [("Oslo",)]
+
+
 def test_applying_batches_to_the_inventory_again_changes_nothing(spark, awkward_shop, layer):
     first, second = (rows_of(jobs.incremental_inventory(spark, awkward_shop, layer.path, 8)) for _ in range(2))
     assert first == second

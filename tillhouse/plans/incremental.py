@@ -18,7 +18,7 @@ from tillhouse.operators.keys import require_none
 from tillhouse.plans import batches, inventory
 from tillhouse.scratch import pin, scratch_scope
 from tillhouse.session import in_parallel
-from tillhouse.sources.clustered import ClusteredCopies, sizes_of
+from tillhouse.sources.clustered import ClusteredCopies, version_of
 from tillhouse.sources.layer import Layer, Transaction
 from tillhouse.sources.shop import Shop
 
@@ -164,7 +164,7 @@ class IncrementalLoad:
         """What the next few batches bring. The first such run stores all that remain in batch order, for later ones."""
         queue = ClusteredCopies(self.layer, self.name)
         plan = {
-            "raw_bytes": sizes_of(self.raw[table.name] for table in schema.TABLES),
+            "raw_version": version_of([self.raw[table.name] for table in schema.TABLES]),
             "batch_size": self.batch_size,
             "offset_of_batch_1": start.last_user_offset - start.last_batch_number * self.batch_size,
         }

@@ -6,12 +6,14 @@ time. The copies are a cache: they sit beside a layer, and are made anew when wh
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.files import literal_path
 from tillhouse.operators.frames import summarize
 from tillhouse.operators.skew import estimated_bytes
 from tillhouse.session import in_parallel
@@ -21,9 +23,14 @@ _MOST_RANGES = 1024
 _BYTES_PER_RANGE = 64 << 20
 
 
-def sizes_of(tables: Iterable[DataFrame]) -> list[int]:
-    """The bytes in the files of stored tables, which tell cheaply that rows have been added or replaced."""
-    return [estimated_bytes(rows) for rows in tables]
+def version_of(tables: Sequence[DataFrame]) -> list[int]:
+    """Numbers that change when a file of the stored ``tables`` is added, removed or rewritten. No file is opened."""
+    sizes = [estimated_bytes(rows) for rows in tables]
+    paths = [literal_path(unquote(uri)) for rows in tables for uri in rows.inputFiles()]
+    if not paths:
+        return sizes
+    files = tables[0].sparkSession.read.format("binaryFile").load(paths)
+    return [*sizes, *files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()]
 
 
 class ClusteredCopies:

@@ -15,7 +15,7 @@ from tillhouse.operators.keys import absent_rows
 from tillhouse.operators.skew import is_small
 from tillhouse.plans import batches
 from tillhouse.session import in_parallel
-from tillhouse.sources.clustered import ClusteredCopies, sizes_of
+from tillhouse.sources.clustered import ClusteredCopies, version_of
 from tillhouse.sources.layer import Layer, Transaction
 from tillhouse.sources.shop import Shop
 from tillhouse.streaming.runner import LayerStream
@@ -85,7 +85,7 @@ def _children(change: Transaction, raw: Shop) -> Callable[[str, DataFrame], Data
     reads only the files around its own keys.
     """
     tables = {name: (raw[name], key) for name, key in _PARENT_KEYS.items()}
-    state = {"raw_bytes": sizes_of(raw[name] for name in tables)}
+    state = {"raw_version": version_of([raw[name] for name in tables])}
     unchanged, change.progress["raw_tables"] = change.progress.get("raw_tables") == state, state
     if not unchanged or all(is_small(raw[name]) for name in tables):
         return lambda name, _: raw[name]
