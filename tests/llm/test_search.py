@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import math
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import write_corpus
 from tests.support import AS_IF_HUGE, assert_matches_sql, job_sql, rows_of, sample_shop, settings
-from tillhouse.llm import jobs
+from tillhouse.llm import jobs, search
 from tillhouse.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from tillhouse.llm.search import top_inner_products
 from tillhouse.operators.frames import literal_frame
@@ -55,6 +56,16 @@ def test_search_over_many_cells_blocks_and_query_groups_equals_brute_force(spark
         assert rows_of(top_inner_products(*frames, block_rows=30)) == by_brute_force(queries, data)
 
 
+def test_data_is_shuffled_only_as_often_as_its_own_visitors_need(spark):
+    vectors = np.tile(1000 * np.eye(10, dtype=int), (30, 1)) + np.random.default_rng(3).integers(-5, 5, (300, 10))
+    data = list(enumerate(vectors.tolist()))
+    queries = [row for row in data if row[0] % 10 < 5]
+    frames = [literal_frame(spark, rows, "vec_id bigint, vector array<bigint>") for rows in (queries, data)]
+    with mock.patch.object(search, "gathered", wraps=search.gathered) as shuffle:
+        assert rows_of(top_inner_products(*frames, block_rows=30)) == by_brute_force(queries, data)
+    assert [call.args[0].where("NOT asks").count() for call in shuffle.call_args_list] == [150, 150]
+
+
 def test_the_sample_matches_sql(spark):
     sample = sample_shop("sf0.1")
     assert_matches_sql(jobs.nearest_embeddings(spark, sample), job_sql("nearest_embeddings"), sample)

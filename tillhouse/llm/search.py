@@ -4,6 +4,8 @@ Queries and data are indexed under the same top-level centres. Each centre's cel
 all of its rows, and is hashed into blocks that fit a task. A query first searches one block of its own cell, which
 gives a floor under its kth score. It then travels only to the cells whose radius lets them reach that floor. Wherever
 a group of queries meets a block, both become cover trees and are pruned against each other.
+
+Queries are grouped cell by cell, so a block is sent only as often as its own visitors need, and not at all without any.
 """
 
 from __future__ import annotations
@@ -64,37 +66,56 @@ def top_inner_products(
     centres = _centres(points.where("NOT asks"), min(max_cells, -(-stored // block_rows)))
     schema = "vec_id bigint, vector array<bigint>, asks boolean, cell bigint, distance double"
     points = pin(points.mapInArrow(partial(_place, centres), schema))
-    radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
-    cells = summarize(points.where("NOT asks"), "cell", radius=F.max("distance"), size=F.count("*"))
-    for cell, radius, size in cells.collect():
-        radii[cell], sizes[cell] = radius, size
+    radius = F.max(F.when(~F.col("asks"), F.col("distance")).otherwise(0))
+    radii, sizes, residents = _per_cell(points, len(centres), radius, F.expr("count_if(NOT asks)"), F.count_if("asks"))
 
-    blocks = F.lit((-(-sizes // block_rows)).tolist())[F.col("cell").cast("int")]
-    groups = -(-asking // block_rows)
+    blocks = np.maximum(np.ceil(sizes / block_rows), 1)
     # The row's place in the pinned table is stable, and unlike its id it also spreads repeated rows.
     spread = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    points = pick(points, "vec_id", "vector", "asks", "cell", block=F.pmod(spread, F.greatest(blocks, F.lit(1))))
-    queries = points.where("asks").withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)))
-    data = points.where("NOT asks").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    points = pick(points, "vec_id", "vector", "asks", "cell", block=F.pmod(spread, _of_cell(blocks)))
+    queries, data = points.where("asks"), points.where("NOT asks")
 
-    def search(visitors: DataFrame) -> DataFrame:
-        meetings = gathered(union_all([visitors, data]), ["cell", "block", "group"], "asks")
+    def search(visitors: DataFrame, visitors_per_block: np.ndarray) -> DataFrame:
+        meetings = _meetings(visitors, data, np.ceil(visitors_per_block / block_rows))
         return meetings.mapInArrow(partial(_search, k, skip_own_id), "query_id bigint, vec_id bigint, score bigint")
 
-    at_home = pin(search(queries.withColumn("floor", F.lit(NO_SCORE))))
+    at_home = pin(search(queries.withColumn("floor", F.lit(NO_SCORE)), residents / blocks))
     floors = summarize(at_home, F.col("query_id").alias("vec_id"), floor=F.when(F.count("*") == k, F.min("score")))
     leaving = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+    leaving = leaving.withColumnsRenamed({"cell": "home_cell", "block": "home_block"})
+    routes = pin(leaving.withColumn("cell", _cells_in_reach(centres, radii, sizes > 0)))
+    trips = routes.withColumn("cell", F.explode("cell"))
+    (arrivals,) = _per_cell(trips, len(centres), F.count("*"))
     visitors = (
-        leaving.withColumnsRenamed({"cell": "home_cell", "block": "home_block"})
-        .withColumn("cell", F.explode(_cells_in_reach(centres, radii, sizes > 0)))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        trips.withColumn("block", F.explode(F.sequence(F.lit(0), _of_cell(blocks) - 1)))
         .where("cell != home_cell OR block != home_block")
         .drop("home_cell", "home_block")
     )
-    best = top_per_group(at_home.union(search(visitors)), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    found = at_home.union(search(visitors, arrivals))
+    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _per_cell(rows: DataFrame, cells: int, *measures: Column) -> np.ndarray:
+    """Each of the ``measures`` for each of the ``cells``; zero for a cell without rows."""
+    table = np.zeros((len(measures), cells))
+    for cell, *values in rows.groupBy("cell").agg(*measures).collect():
+        table[:, cell] = values
+    return table
+
+
+def _of_cell(counts: np.ndarray) -> Column:
+    return F.lit(counts.astype(np.int64).tolist())[F.col("cell").cast("int")]
+
+
+def _meetings(visitors: DataFrame, data: DataFrame, groups: np.ndarray) -> DataFrame:
+    """Hash each block's visitors into its cell's number of ``groups``, and give every group a copy of the block."""
+    count = _of_cell(groups)
+    grouped = visitors.withColumn("group", F.pmod(F.xxhash64("vec_id"), count))
+    copies = data.where(count > 0).withColumn("group", F.explode(F.sequence(F.lit(0), count - 1)))
+    return gathered(union_all([grouped, copies]), ["cell", "block", "group"], "asks")
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = pick(rows, vec_id=F.col("vec_id").cast("bigint"), vector=F.col("vector").cast("array<bigint>"))
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
