@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import at, crash_before_commit, rows_of, sample_shop, write_shop
+from tests.support import AS_IF_HUGE, at, crash_before_commit, rows_of, sample_shop, settings, write_shop
 from tillhouse.analytics import jobs as analytics
 from tillhouse.errors import ConstraintError
 from tillhouse.quality.jobs import check_foreign_keys, validation_report
@@ -50,8 +50,10 @@ def test_features_are_kept_per_reporting_time(spark, tmp_path, layer):
     assert stored == [(at("2024-01-11"), 10), (at("2024-01-21"), 20)]
 
 
-def test_the_orphans_are_stored_beside_the_validation_report(spark, awkward_shop, layer):
-    validation_report(spark, awkward_shop, layer.path)
+@pytest.mark.parametrize("sizes", [{}, AS_IF_HUGE], ids=["small", "huge"])
+def test_the_orphans_are_stored_beside_the_validation_report(spark, awkward_shop, layer, sizes):
+    with settings(spark, sizes):
+        validation_report(spark, awkward_shop, layer.path)
     assert rows_of(layer.read("orphan_records")) == rows_of(check_foreign_keys(spark, awkward_shop))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,19 +39,24 @@ def orphans_of(link: ForeignKey, children: DataFrame, parents: DataFrame) -> Dat
     return orphans(children, parent_keys, spread_by=schema.table_named(link.child).key)
 
 
-def foreign_key_violations(shop: Shop) -> DataFrame:
-    """One row per child row and foreign key whose value has no parent. Null passes."""
+def as_violations(link: ForeignKey, children: DataFrame) -> DataFrame:
+    """Name the foreign key that ``children`` break, with the id of each and the key that it lacks."""
+    return children.selectExpr(
+        f"'{link.child}' AS child_table",
+        f"'{link.column}' AS column_name",
+        f"{schema.table_named(link.child).key} AS row_id",
+        f"'{link.parent}' AS parent_table",
+        f"{link.column} AS missing_key",
+    )
+
+
+def foreign_key_violations(shop: Shop, links: Sequence[ForeignKey] = schema.FOREIGN_KEYS) -> DataFrame:
+    """One row per child row and foreign key, among ``links``, whose value has no parent. Null passes."""
 
     def violations(link: ForeignKey) -> DataFrame:
-        return orphans_of(link, shop[link.child], shop[link.parent]).selectExpr(
-            f"'{link.child}' AS child_table",
-            f"'{link.column}' AS column_name",
-            f"{schema.table_named(link.child).key} AS row_id",
-            f"'{link.parent}' AS parent_table",
-            f"{link.column} AS missing_key",
-        )
+        return as_violations(link, orphans_of(link, shop[link.child], shop[link.parent]))
 
-    return union_all(in_parallel(shop.users.sparkSession, [partial(violations, link) for link in schema.FOREIGN_KEYS]))
+    return union_all(in_parallel(shop.users.sparkSession, [partial(violations, link) for link in links]))
 
 
 def require_types(texts: DataFrame, table: Table, row_id: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from tillhouse import schema
 from tillhouse.functions.measures import or_zero, sum_counts
 from tillhouse.functions.text import is_missing
 from tillhouse.operators.frames import pick, summarize, union_all
-from tillhouse.operators.skew import lookup
-from tillhouse.quality.constraints import foreign_key_violations
-from tillhouse.schema import Table
+from tillhouse.operators.skew import is_small, lookup
+from tillhouse.quality.constraints import as_violations, foreign_key_violations
+from tillhouse.schema import ForeignKey, Table
+from tillhouse.scratch import pin
+from tillhouse.session import in_parallel
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import Shop
 
@@ -20,17 +24,28 @@ ORPHANS = "orphan_records"
 
 _CHECK = ("table_name", "check_name", "column_name")
 
+# The references along which a child repeats a value of its parent, with the child's and the parent's column for it.
+_COPIED_VALUES = {
+    (schema.ITEMS.name, "order_id"): ("user_id", "user_id"),
+    (schema.ITEMS.name, "inventory_item_id"): ("product_id", "product_id"),
+    (schema.UNITS.name, "product_id"): ("product_retail_price", "retail_price"),
+}
+
 
 def validate(shop: Shop, layer: Layer) -> DataFrame:
     """Run every check, whatever fails, and store the report together with the keys of the orphans."""
     with layer.transaction() as change:
-        orphans = change.replace(ORPHANS, foreign_key_violations(shop))
+        copying = [link for link in schema.FOREIGN_KEYS if (link.child, link.column) in _COPIED_VALUES]
+        others = [link for link in schema.FOREIGN_KEYS if link not in copying]
+        compared = in_parallel(layer.spark, [partial(_against_parents, shop, link) for link in copying])
+        mismatches, dangling = zip(*compared)
+        orphans = change.replace(ORPHANS, union_all([*dangling, foreign_key_violations(shop, others)]))
         failures = orphans.selectExpr(
             "child_table AS table_name", "'orphan' AS check_name", "column_name", "1L AS rows_failed"
         )
-        tallies = [*(_column_tallies(shop[table.name], table) for table in schema.TABLES), *_contradictions(shop)]
+        tallies = [*(_column_tallies(shop[table.name], table) for table in schema.TABLES), *_miscounts(shop)]
         report = summarize(
-            union_all([*tallies, failures]),
+            union_all([*tallies, *mismatches, failures]),
             *_CHECK,
             rows_checked=sum_counts("rows_checked"),
             rows_failed=sum_counts("rows_failed"),
@@ -54,31 +69,42 @@ def _column_tallies(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _contradictions(shop: Shop) -> list[DataFrame]:
-    """Values that are stored twice and differ, and units that were sold more than once."""
-    sizes = summarize(shop.items, "order_id", other=F.count("*"))
-    orders = shop.orders.join(sizes, "order_id", "left").withColumn("other", or_zero("other"))
-    buyers = lookup(shop.items, pick(shop.orders, "order_id", other="user_id"), "order_id", "inner", spread_by="id")
-    stocked = pick(shop.units, inventory_item_id="id", other="product_id")
-    shipped = lookup(shop.items, stocked, "inventory_item_id", "inner", spread_by="id")
-    listed = pick(shop.products, product_id="id", other="retail_price")
-    priced = lookup(shop.units, listed, "product_id", "inner", spread_by="id")
+def _against_parents(shop: Shop, link: ForeignKey) -> tuple[DataFrame, DataFrame]:
+    """From one join: the tally of the children that contradict their parent, and the children that have none.
+
+    Only orphans keep their ids through the aggregate, so what is stored between the two uses is one row more than they.
+    """
+    child, parent = schema.table_named(link.child), schema.table_named(link.parent)
+    copy, original = _COPIED_VALUES[link.child, link.column]
+    parents = pick(shop[parent.name], **{link.column: parent.key}, original=original, found=F.lit(True))
+    children = shop[child.name].where(F.isnotnull(link.column))
+    differs = F.col(copy) != F.col("original")
+    outcomes = summarize(
+        lookup(children, parents, link.column, spread_by=child.key),
+        F.when(F.isnull("found"), F.struct(child.key, link.column)).alias("orphan"),
+        copies=F.count("*"),
+        checked=F.count(differs),
+        failed=F.count_if(differs),
+    )
+    outcomes = outcomes if is_small(children) else pin(outcomes)
+    orphans = outcomes.where("orphan IS NOT NULL").select("orphan.*", F.explode(F.sequence(F.lit(1), "copies")))
+    mismatches = _tally(outcomes, (child.name, "mismatch", copy), F.sum("checked"), F.sum("failed"))
+    return mismatches, as_violations(link, orphans)
+
+
+def _miscounts(shop: Shop) -> list[DataFrame]:
+    """Orders that state a wrong number of items, and units that were sold more than once."""
+    sizes = summarize(shop.items, "order_id", items=F.count("*"))
+    orders = shop.orders.join(sizes, "order_id", "left")
+    differs = F.col("num_of_item") != or_zero("items")
     sales = summarize(shop.items.where("inventory_item_id IS NOT NULL"), "inventory_item_id", sales=F.count("*"))
     resold = F.sum(F.when(F.col("sales") > 1, F.col("sales")))
     return [
-        _mismatches(orders, schema.ORDERS, "num_of_item"),
-        _mismatches(buyers, schema.ITEMS, "user_id"),
-        _mismatches(shipped, schema.ITEMS, "product_id"),
-        _mismatches(priced, schema.UNITS, "product_retail_price"),
+        _tally(orders, (schema.ORDERS.name, "mismatch", "num_of_item"), F.count(differs), F.count_if(differs)),
         _tally(sales, (schema.ITEMS.name, "resold", "inventory_item_id"), F.sum("sales"), resold),
     ]
 
 
-def _mismatches(rows: DataFrame, table: Table, column: str) -> DataFrame:
-    differs = F.col(column) != F.col("other")
-    return _tally(rows, (table.name, "mismatch", column), F.count(differs), F.count_if(differs))
-
-
 def _tally(rows: DataFrame, check: tuple[str, str, str], checked: Column, failed: Column) -> DataFrame:
     counts = summarize(rows, rows_checked=checked, rows_failed=failed)
     return counts.withColumns({name: F.lit(value) for name, value in zip(_CHECK, check)})
