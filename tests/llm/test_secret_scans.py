@@ -24,7 +24,7 @@ PIN, CODE = Rule("pin", r"pin (\d+)", 1, 4), Rule("code", r"[A-Z]{3}")
 
 def base_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -54,6 +54,16 @@ def test_findings_equal_a_plain_scan_of_every_row(spark, tmp_path):
         assert Counter(rows_of(jobs.secret_findings(spark, write_corpus(tmp_path, documents=docs)))) == expected
 
 
+def test_an_assignment_is_listed_from_its_name_on_even_if_the_ledger_knows_its_value(spark, tmp_path, layer):
+    corpus = write_corpus(tmp_path, documents=[(1, f"🙂 Token = '{'a' * 24}'"), (2, "password=short")])
+    redact_secrets(read_table(spark, corpus, "documents"), layer)
+    listed = "assign:2:35,hex:11:35"
+    assert rows_of(jobs.secret_findings(spark, corpus, layer.path)) == [
+        (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 @pytest.mark.parametrize("scale", [{}, AS_IF_HUGE], ids=["small", "huge"])
 def test_each_blob_is_scanned_once_with_each_version_of_a_rule(spark, layer, scale):
     versions = [("a", 1, "pin 1234 ABC"), ("a", 2, "pin 12"), ("b", 1, "pin 1234 ABC")]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import SLICE_BYTES, small_batches
 from tillhouse.llm.columns import or_empty
-from tillhouse.llm.secret_rules import DEFAULT_RULES, Rule
+from tillhouse.llm.secret_rules import DEFAULT_RULES, REDACTION_RULES, Rule
 from tillhouse.operators.frames import pick, summarize, unused_name
 from tillhouse.operators.skew import lookup, narrowed
 from tillhouse.scratch import pin
@@ -47,7 +47,7 @@ def find_secrets(
     return joined.select("path.*", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, ledger: Layer, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def redact_secrets(docs: DataFrame, ledger: Layer, rules: Sequence[Rule] = REDACTION_RULES) -> DataFrame:
     """All rows and columns, with each secret in ``text`` replaced by ``[REDACTED]``; overlapping ones by a single one.
 
     A text without secrets, null included, stays as it is. If there is an ``n_chars``, it follows a text that changes.
