@@ -5,11 +5,13 @@ import shutil
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, at, crash_before_commit, frame, job_sql, rows_of, write_shop
 from tillhouse import schema
 from tillhouse.errors import ConstraintError
 from tillhouse.operators.frames import literal_frame
+from tillhouse.operators.keys import set_once
 from tillhouse.plans import batches, incremental, jobs
 from tillhouse.plans.incremental import IncrementalLoad, Progress
 from tillhouse.sources import clustered
@@ -98,6 +100,33 @@ def test_a_later_batch_neither_sorts_the_users_nor_reads_the_raw_rows(spark, awk
     assert_matches_sql(stock, sql_for_batches_of(8, "incremental_inventory"), awkward_shop)
 
 
+def test_a_load_of_few_batches_joins_the_raw_rows_once_and_does_not_sort_them(spark, awkward_shop, layer):
+    with (
+        mock.patch.object(batches, "batch_events", wraps=batches.batch_events) as joins,
+        mock.patch.object(clustered, "_range_of", wraps=clustered._range_of) as sorts,
+    ):
+        for count in (1, None):
+            report = jobs.incremental_load(spark, awkward_shop, layer.path, batch_size=20, max_batches=count)
+    assert (joins.call_count, sorts.call_count) == (1, 0)
+    assert_matches_sql(report, sql_for_batches_of(20, "incremental_load"), awkward_shop)
+    stock = layer.read("inventory_items").select(*INVENTORY_COLUMNS)
+    assert_matches_sql(stock, sql_for_batches_of(20, "incremental_inventory"), awkward_shop)
+
+
+def test_a_run_to_the_end_notices_raw_rows_that_came_after_an_earlier_step(spark, tmp_path, layer):
+    for count, events in ((1, []), (None, [{"id": 1, "user_id": 3}])):
+        raw = write_shop(tmp_path / "raw", shop_users=USERS, web_events=events)
+        report = jobs.incremental_load(spark, raw, layer.path, batch_size=2, max_batches=count)
+    assert rows_of(report, "batch_number", "user_rows", "event_rows") == [(1, 2, 0), (2, 2, 1)]
+
+
+def test_sales_are_marked_in_order_with_null_and_repeated_keys(spark):
+    units = literal_frame(spark, [(1, None), (1, None), (2, 5), (3, None), (None, None)], "id bigint, sold bigint")
+    sales = literal_frame(spark, [(1, 7), (2, 8), (4, 9), (None, 6)], "id bigint, sold bigint")
+    marked = set_once(units, sales, "id", "sold", sort_by=F.col("id") % 2)
+    assert [tuple(row) for row in marked.collect()] == [(None, None), (2, 5), (1, 7), (1, 7), (3, None)]
+
+
 def test_a_load_in_steps_notices_new_raw_rows_and_a_new_batch_size(spark, tmp_path, layer):
     for batch_size, events in ((1, []), (1, [{"id": 1, "user_id": 1}]), (2, [{"id": 1, "user_id": 1}])):
         raw = write_shop(tmp_path / "raw", shop_users=USERS, web_events=events)

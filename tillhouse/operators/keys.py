@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintError
-from tillhouse.operators.frames import pick, summarize
+from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.ordering import Order, top_per_group
 from tillhouse.operators.skew import is_small, lookup, narrowed
 from tillhouse.scratch import pin
@@ -75,13 +75,23 @@ def absent_rows(target: DataFrame, incoming: DataFrame, key: str, prefer: Sequen
     return chosen.join(held, key, "left_anti").select(*target.columns)
 
 
-def set_once(target: DataFrame, offers: DataFrame, key: str, column: str) -> DataFrame:
+def set_once(target: DataFrame, offers: DataFrame, key: str, column: str, sort_by: Column | None = None) -> DataFrame:
     """Fill ``column`` from ``offers`` (at most one per key) where it is still null.
 
-    Any further column of ``offers`` says where the value came from, and is copied along with it.
+    Any further column of ``offers`` says where the value came from, and is copied along with it. Given
+    ``sort_by``, an expression of the key, the rows come in that order, from the same shuffle that fills them.
     """
     stamped = [name for name in offers.columns if name != key]
-    joined = target.join(pick(offers.where(F.isnotnull(column)), key, _offer=F.struct(*stamped)), key, "left")
+    offered = pick(offers.where(F.isnotnull(column)), key, _offer=F.struct(*stamped))
+    joined = target.join(offered, key, "left") if sort_by is None else _sorted_together(target, offered, key, sort_by)
     takes = F.isnull(column) & F.isnotnull("_offer")
     filled = {name: F.when(takes, F.col("_offer")[name]).otherwise(F.col(name)) for name in stamped}
     return joined.withColumns(filled).select(*target.columns)
+
+
+def _sorted_together(target: DataFrame, offered: DataFrame, key: str, sort_by: Column) -> DataFrame:
+    """Give each row of ``target`` the ``_offer`` of its key, if there is one, by sorting both across tasks."""
+    both = union_all([target.withColumn("_in_target", F.lit(True)), offered.where(F.isnotnull(key))])
+    ranges = both.withColumn("_label", sort_by).repartitionByRange("_label", key)
+    offer = F.first("_offer", ignorenulls=True).over(Window.partitionBy("_label", key))
+    return ranges.withColumn("_offer", offer).where("_in_target")

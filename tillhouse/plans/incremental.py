@@ -37,6 +37,10 @@ _Cargo = dict[str, Callable[[], DataFrame]]
 _CARRIED = (LEDGER, inventory.STOCK, *(table.name for table in schema.select_tables(schema.TRANSACTION)))
 _SOUND = "reasons = ''"
 
+# Sorting the stored batches costs about as much as scanning them all this many times.
+_SCANS_PER_SORT = 5
+_HIGHEST_BATCH = (1 << 63) - 1
+
 _COUNTED = {
     "user_rows": schema.USERS.name,
     "order_rows": schema.ORDERS.name,
@@ -135,7 +139,7 @@ class IncrementalLoad:
         # A first run creates the tables even if there are no users.
         if LEDGER not in change.tables or reached.last_user_offset < self.raw.users.count():
             with scratch_scope(self.layer.spark):
-                due = self._remaining(reached) if max_batches is None else self._next(reached, max_batches)
+                due = self._next(reached, max_batches)
                 last = self._write(change, due).orderBy(F.desc("batch_number")).drop("user_rows", "load_name").first()
             reached = Progress(*last) if last else reached
         change.progress[self.name] = replace(reached, last_run_at=_now()).to_stored()
@@ -160,20 +164,35 @@ class IncrementalLoad:
             inventory.STOCK: lambda: inventory.units_due(self.raw.units, batches.ledger(due), items().where(_SOUND)),
         }
 
-    def _next(self, start: Progress, count: int) -> _Cargo:
-        """What the next few batches bring. The first such run stores all that remain in batch order, for later ones."""
+    def _next(self, start: Progress, count: int | None) -> _Cargo:
+        """What the next ``count`` batches bring, or all that remain if it is None.
+
+        The first run with a count stores all remaining batches, so that no later run joins the raw tables again.
+        """
         queue = ClusteredCopies(self.layer, self.name)
-        plan = {
+        queued = queue.made_from()
+        if not (queued and queued["plan"] == self._plan(start) and queued["from_offset"] <= start.last_user_offset):
+            if count is None:
+                return self._remaining(start)
+            self._enqueue(queue, start)
+        last = _HIGHEST_BATCH if count is None else start.last_batch_number + count
+        return {name: partial(queue.between, name, start.last_batch_number + 1, last) for name in _CARRIED}
+
+    def _enqueue(self, queue: ClusteredCopies, start: Progress) -> None:
+        """Store the batches after ``start``, in batch order if there are enough of them to repay the sort."""
+        made_from = {"plan": self._plan(start), "from_offset": start.last_user_offset}
+        sort = self.raw.users.count() - start.last_user_offset > _SCANS_PER_SORT * self.batch_size
+        cargo = self._remaining(start)
+        tables = {name: (pin(rows()) if sort else rows(), _batch_column(name)) for name, rows in cargo.items()}
+        queue.store(tables, made_from, sort)
+
+    def _plan(self, start: Progress) -> dict:
+        """All that decides which rows a batch number stands for."""
+        return {
             "raw_version": version_of([self.raw[table.name] for table in schema.TABLES]),
             "batch_size": self.batch_size,
             "offset_of_batch_1": start.last_user_offset - start.last_batch_number * self.batch_size,
         }
-        queued = queue.made_from()
-        if not (queued and queued["plan"] == plan and queued["from_offset"] <= start.last_user_offset):
-            tables = {name: (pin(rows()), _batch_column(name)) for name, rows in self._remaining(start).items()}
-            queue.store(tables, {"plan": plan, "from_offset": start.last_user_offset})
-        first = start.last_batch_number + 1
-        return {name: partial(queue.between, name, first, first + count - 1) for name in _CARRIED}
 
     def _write(self, change: Transaction, due: _Cargo) -> DataFrame:
         """Append what is due, once it is clear that none of the users is loaded yet, and return the new ledger rows."""

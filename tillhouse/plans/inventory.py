@@ -10,7 +10,7 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators.frames import pick, summarize, union_all
 from tillhouse.operators.keys import absent_rows, set_once
 from tillhouse.operators.ordering import with_running_count
-from tillhouse.operators.skew import lookup_each
+from tillhouse.operators.skew import is_small, lookup_each
 from tillhouse.plans.batches import rows_of
 from tillhouse.plans.target import Target
 from tillhouse.scratch import pin
@@ -80,6 +80,8 @@ def screen_items(raw: Shop, numbered_items: DataFrame, numbered_users: DataFrame
     by_unit = ["batch_number", "inventory_item_id"]
     sales = summarize(numbered_items, *by_unit, _first_item=F.min("id"), _sales=F.count("*"))
     resold = sales.where("_sales > 1 AND inventory_item_id IS NOT NULL")
+    # Once they are measured to be few they are broadcast, which saves a shuffle of all items.
+    resold = resold if is_small(resold) else pin(resold)
     parents = {
         "inventory_item_id": pick(raw.units, inventory_item_id="id", _unit_known=F.lit(True)),
         "product_id": pick(raw.products, product_id="id", _product_known=F.lit(True)),
@@ -120,13 +122,14 @@ def advance_inventory(change: Transaction, units: DataFrame, items: DataFrame) -
     sales = summarize(dated, "id", sold_at=F.min_by("created_at", "batch_number"), sold_batch=F.min("batch_number"))
     stripes = set()
     if change.labels(STOCK):
-        units, sales = pin(units), pin(sales)
-        ids = units.select("id").union(sales.select("id"))
+        offered, sales = pin(units.select("id")), pin(sales)
+        ids = offered.union(sales.select("id"))
         stored = change.read(STOCK, stripes_of(change, STOCK, ids, "id")).select("id", "sold_at")
-        stored = pin(stored.join(ids, "id", "left_semi"))
+        held = pin(stored.select("id").join(offered, "id", "left_semi"))
         stripes = stripes_of(change, STOCK, stored.where("sold_at IS NULL").join(sales, "id", "left_semi"), "id")
-        units = change.read(STOCK, stripes).unionByName(units.join(stored, "id", "left_anti"))
-    change.replace(STOCK, set_once(units, sales, "id", "sold_at"), by_id("id"), stripes)
+        units = change.read(STOCK, stripes).unionByName(units.join(held, "id", "left_anti"))
+    marked = set_once(units, sales, "id", "sold_at", sort_by=by_id("id"))
+    change.replace(STOCK, marked, by_id("id"), stripes, gather=False)
 
 
 def _insert_absent(target: Target, offered: DataFrame) -> DataFrame:

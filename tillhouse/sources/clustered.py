@@ -43,8 +43,16 @@ class ClusteredCopies:
         """What ``store`` was last told about the sources; None if there are no copies."""
         return self._layer.snapshot().progress.get("made_from")
 
-    def store(self, tables: Mapping[str, tuple[DataFrame, str]], made_from: dict) -> None:
-        """Replace the copies with the given rows, which should be stored or pinned, each sorted by the named column."""
+    def store(self, tables: Mapping[str, tuple[DataFrame, str]], made_from: dict, sort: bool = True) -> None:
+        """Replace the copies with the given rows, which should be stored or pinned, each sorted by the named column.
+
+        Copies that will be read only a few times can do without the ``sort``. Their rows are then written as they
+        come, so they need not be pinned, and every reader scans them all.
+        """
+
+        def keep(name: str, rows: DataFrame, column: str) -> None:
+            change.replace(name, rows)
+            change.progress[f"order of {name}"] = [column, None]
 
         def copy(name: str, rows: DataFrame, column: str) -> None:
             rows = rows.where(F.col(column).isNotNull())
@@ -58,20 +66,23 @@ class ClusteredCopies:
             change.progress[f"order of {name}"] = [column, shift]
 
         with self._layer.transaction() as change:
-            in_parallel(self._layer.spark, [partial(copy, name, *table) for name, table in tables.items()])
+            writes = [partial(copy if sort else keep, name, *table) for name, table in tables.items()]
+            in_parallel(self._layer.spark, writes)
             change.progress["made_from"] = made_from
 
     def between(self, name: str, low: int, high: int) -> DataFrame:
         """The rows of a copy whose number is from ``low`` to ``high``."""
         stored = self._layer.snapshot()
         files, (column, shift) = stored.tables[name], stored.progress[f"order of {name}"]
-        labels = [label for label in files.partitions if low >> shift <= int(label) <= high >> shift]
+        labels = [label for label in files.partitions if shift is None or low >> shift <= int(label) <= high >> shift]
         return self._layer.scan(files.only(labels)).where(F.col(column).between(low, high))
 
     def around(self, name: str, numbers: DataFrame) -> DataFrame:
         """Rows of a copy that include all those with a number in the one-column frame ``numbers``."""
         stored = self._layer.snapshot()
         files, (column, shift) = stored.tables[name], stored.progress[f"order of {name}"]
+        if shift is None:
+            return self._layer.scan(files)
         label = _range_of(column, shift)
         held = numbers.toDF(column).where(label.isin(*files.partitions))
         labels, low, high = summarize(held, labels=F.collect_set(label), low=F.min(column), high=F.max(column)).first()
