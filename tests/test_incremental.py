@@ -12,7 +12,7 @@ from tillhouse import schema
 from tillhouse.errors import ConstraintError
 from tillhouse.operators.frames import literal_frame
 from tillhouse.operators.keys import set_once
-from tillhouse.plans import batches, incremental, jobs
+from tillhouse.plans import batches, incremental, inventory, jobs
 from tillhouse.plans.incremental import IncrementalLoad, Progress
 from tillhouse.sources import clustered
 from tillhouse.sources.shop import open_shop
@@ -113,6 +113,51 @@ def test_a_load_of_few_batches_joins_the_raw_rows_once_and_does_not_sort_them(sp
     assert_matches_sql(stock, sql_for_batches_of(20, "incremental_inventory"), awkward_shop)
 
 
+def test_queued_items_and_units_are_built_on_the_stored_orders_items_and_ledger(spark, awkward_shop, layer):
+    with (
+        mock.patch.object(batches, "batch_items", wraps=batches.batch_items) as batch_items,
+        mock.patch.object(inventory, "units_due", wraps=inventory.units_due) as units_due,
+    ):
+        jobs.incremental_load(spark, awkward_shop, layer.path, batch_size=20, max_batches=1)
+    (_, orders), (_, ledger, items) = batch_items.call_args.args, units_due.call_args.args
+    queue = clustered.ClusteredCopies(layer, "operational")
+    for table, rows in {"shop_orders": orders, "batch_ledger": ledger, "order_items": items}.items():
+        assert sorted(rows.inputFiles()) == sorted(queue.between(table, 1, 9).inputFiles())
+
+
+def test_a_queue_that_was_left_half_refilled_is_not_used(spark, tmp_path, layer):
+    raw = write_shop(tmp_path / "raw", shop_users=USERS, shop_orders=[{"order_id": 1, "user_id": 3}])
+    jobs.incremental_load(spark, raw, layer.path, batch_size=1, max_batches=1)
+    with mock.patch.object(inventory, "units_due", side_effect=RuntimeError), pytest.raises(RuntimeError):
+        jobs.incremental_load(spark, raw, layer.path, batch_size=3, max_batches=1)
+    report = jobs.incremental_load(spark, raw, layer.path, batch_size=1)
+    assert rows_of(report, "last_user_offset", "order_rows") == [(1, 0), (2, 0), (3, 1), (4, 0)]
+
+
+def test_the_drill_reads_each_folder_once_and_counts_null_and_repeated_rows(spark, tmp_path, layer):
+    raw = write_shop(
+        tmp_path / "raw",
+        shop_users=USERS,
+        shop_orders=[{"order_id": 1, "user_id": 4}, {"order_id": 2, "user_id": 1}, {"order_id": 3}],
+        inventory_items=[{"id": 1}],
+        order_items=[{"id": 1, "order_id": 1, "inventory_item_id": 1}, {"id": 2, "order_id": 2}, {"id": 3}],
+        web_events=[{"id": 1, "user_id": 4}, {"id": 1, "user_id": 4}, {"id": 2, "user_id": 2}, {"id": 3}],
+    )
+    report = jobs.incremental_resume(spark, raw, layer.path)
+    counts = rows_of(report, "stage", "user_rows", "order_rows", "item_rows", "event_rows")
+    assert [row[1:] for row in counts] == [(0, 0, 0, 0)] + 2 * [(1, 1, 1, 2)] + 3 * [(4, 2, 2, 3)]
+
+    counted = ("shop_users", "shop_orders", "order_items", "quarantined_items", "web_events")
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == sum(len(layer.files(table).folders) for table in counted)
+
+
+def test_the_drill_on_an_empty_shop_shows_zeros(spark, empty_shop):
+    assert rows_of(jobs.incremental_resume(spark, empty_shop)) == [
+        (stage, 0, 0, None, None, 0, 0, 0, 0) for stage in range(1, 7)
+    ]
+
+
 def test_a_run_to_the_end_notices_raw_rows_that_came_after_an_earlier_step(spark, tmp_path, layer):
     for count, events in ((1, []), (None, [{"id": 1, "user_id": 3}])):
         raw = write_shop(tmp_path / "raw", shop_users=USERS, web_events=events)

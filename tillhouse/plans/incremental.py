@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime, timezone
@@ -19,7 +20,7 @@ from tillhouse.plans import batches, inventory
 from tillhouse.scratch import pin, scratch_scope
 from tillhouse.session import in_parallel
 from tillhouse.sources.clustered import ClusteredCopies, version_of
-from tillhouse.sources.layer import Layer, Transaction
+from tillhouse.sources.layer import UNPARTITIONED, Layer, Snapshot, TableFiles, Transaction
 from tillhouse.sources.shop import Shop
 
 LEDGER = "batch_ledger"
@@ -35,6 +36,8 @@ _PLACES = ("raw", "loaded", "quarantined", "left_behind")
 # The rows that some batches bring to each table, worked out when they are asked for. Items come with their ``reasons``.
 _Cargo = dict[str, Callable[[], DataFrame]]
 _CARRIED = (LEDGER, inventory.STOCK, *(table.name for table in schema.select_tables(schema.TRANSACTION)))
+# What a batch brings to these tables decides what it brings to others.
+_BUILT_ON = (LEDGER, schema.ORDERS.name, schema.ITEMS.name)
 _SOUND = "reasons = ''"
 
 # Sorting the stored batches costs about as much as scanning them all this many times.
@@ -49,6 +52,13 @@ _COUNTED = {
     "inventory_rows": inventory.STOCK,
     "quarantined_items": QUARANTINE,
 }
+_VISIBLE = {
+    schema.USERS.name: "user_rows",
+    schema.ORDERS.name: "order_rows",
+    schema.ITEMS.name: "item_rows",
+    QUARANTINE: "item_rows",
+    schema.EVENTS.name: "event_rows",
+}
 
 
 @dataclass(frozen=True)
@@ -144,24 +154,29 @@ class IncrementalLoad:
             reached = Progress(*last) if last else reached
         change.progress[self.name] = replace(reached, last_run_at=_now()).to_stored()
 
-    def _remaining(self, start: Progress) -> _Cargo:
-        """What all the batches after ``start`` bring, from one pass over the raw tables."""
+    def _remaining(self, start: Progress, keep: Callable[[str, DataFrame], DataFrame]) -> _Cargo:
+        """What all the batches after ``start`` bring, from one pass over the raw tables.
+
+        ``keep`` gets the name and rows of each table that others are built on, and returns the rows to continue from.
+        """
         signups = self.raw.users.select("id", "created_at")
         everyone = batches.number_users(signups, self.batch_size, start.last_user_offset, start.last_batch_number + 1)
         due = everyone.where(F.col("batch_number") > start.last_batch_number)
-        orders = batches.batch_orders(self.raw.orders, due)
+        ledger = keep(LEDGER, batches.ledger(due))
+        orders = keep(schema.ORDERS.name, batches.batch_orders(self.raw.orders, due))
 
         @cache
         def items() -> DataFrame:
-            return pin(inventory.screen_items(self.raw, pin(batches.batch_items(self.raw.items, orders)), everyone))
+            numbered = pin(batches.batch_items(self.raw.items, orders))
+            return keep(schema.ITEMS.name, inventory.screen_items(self.raw, numbered, everyone))
 
         return {
-            LEDGER: lambda: batches.ledger(due),
+            LEDGER: lambda: ledger,
             schema.USERS.name: lambda: self.raw.users.join(due.select("id", "batch_number"), "id"),
             schema.ORDERS.name: lambda: orders,
             schema.EVENTS.name: lambda: batches.batch_events(self.raw.events, due),
             schema.ITEMS.name: items,
-            inventory.STOCK: lambda: inventory.units_due(self.raw.units, batches.ledger(due), items().where(_SOUND)),
+            inventory.STOCK: lambda: inventory.units_due(self.raw.units, ledger, items().where(_SOUND)),
         }
 
     def _next(self, start: Progress, count: int | None) -> _Cargo:
@@ -173,18 +188,29 @@ class IncrementalLoad:
         queued = queue.made_from()
         if not (queued and queued["plan"] == self._plan(start) and queued["from_offset"] <= start.last_user_offset):
             if count is None:
-                return self._remaining(start)
+                return self._remaining(start, lambda name, rows: pin(rows) if name == schema.ITEMS.name else rows)
             self._enqueue(queue, start)
         last = _HIGHEST_BATCH if count is None else start.last_batch_number + count
         return {name: partial(queue.between, name, start.last_batch_number + 1, last) for name in _CARRIED}
 
     def _enqueue(self, queue: ClusteredCopies, start: Progress) -> None:
-        """Store the batches after ``start``, in batch order if there are enough of them to repay the sort."""
+        """Store the batches after ``start``, in batch order if there are enough of them to repay the sort.
+
+        The tables that others are built on are stored first and read back. The queue counts only once it has them all.
+        """
         made_from = {"plan": self._plan(start), "from_offset": start.last_user_offset}
         sort = self.raw.users.count() - start.last_user_offset > _SCANS_PER_SORT * self.batch_size
-        cargo = self._remaining(start)
-        tables = {name: (pin(rows()) if sort else rows(), _batch_column(name)) for name, rows in cargo.items()}
-        queue.store(tables, made_from, sort)
+
+        def entry(name: str, rows: DataFrame) -> tuple[DataFrame, str]:
+            return pin(rows) if sort else rows, _batch_column(name)
+
+        def keep(name: str, rows: DataFrame) -> DataFrame:
+            queue.store({name: entry(name, rows)}, made_from=None, sort=sort)
+            return queue.between(name, start.last_batch_number + 1, _HIGHEST_BATCH)
+
+        cargo = self._remaining(start, keep)
+        others = {name: entry(name, rows()) for name, rows in cargo.items() if name not in _BUILT_ON}
+        queue.store(others, made_from, sort)
 
     def _plan(self, start: Progress) -> dict:
         """All that decides which rows a batch number stands for."""
@@ -289,26 +315,33 @@ def recovery_drill(raw: Shop, layer: Layer, name: str = "recovery_drill") -> Dat
         IncrementalLoad.run,
         IncrementalLoad.reset,
     ]
-    visible = {
-        schema.USERS.name: "user_rows",
-        schema.ORDERS.name: "order_rows",
-        schema.ITEMS.name: "item_rows",
-        QUARANTINE: "item_rows",
-        schema.EVENTS.name: "event_rows",
-    }
-    reached, rows_seen = [], []
+    reached, commits = [], {}
     for stage, act in enumerate(stages, start=1):
         load = IncrementalLoad(raw, layer, name, size)
         act(load)
         reached.append((stage, *astuple(load.progress())))
-        rows_seen += [
-            layer.scan(files).selectExpr(f"{stage} AS stage", f"'{visible[table]}' AS counted_as")
-            for table, files in layer.snapshot().tables.items()
-            if table in visible
-        ]
+        commits[stage] = layer.snapshot()
     progress = literal_frame(layer.spark, reached, f"stage int, {PROGRESS_COLUMNS}").drop("last_run_at", "updated_at")
-    counts = {count: F.count_if(F.col("counted_as") == count) for count in visible.values()}
-    return progress.join(summarize(union_all(rows_seen), "stage", **counts), "stage", "left").fillna(0, list(counts))
+    return progress.join(_rows_seen(layer, commits), "stage", "left").fillna(0, list(_VISIBLE.values()))
+
+
+def _rows_seen(layer: Layer, commits: dict[int, Snapshot]) -> DataFrame:
+    """Count the rows in each stage's commit. A folder never changes, so it is read once for all stages that list it."""
+    scans = []
+    for table, count in _VISIBLE.items():
+        versions = {stage: commit.tables[table] for stage, commit in commits.items() if table in commit.tables}
+        stages_of, folders_of = defaultdict(list), defaultdict(list)
+        for stage, files in versions.items():
+            for folder in files.folders:
+                stages_of[folder].append(stage)
+        for folder, stages in stages_of.items():
+            folders_of[tuple(stages)].append(folder)
+        for stages, folders in folders_of.items():
+            rows = layer.scan(TableFiles(versions[stages[0]].columns, {UNPARTITIONED: folders}))
+            scans.append(pick(rows, stages=F.lit(list(stages)), counted_as=F.lit(count)))
+    counts = {count: F.count_if(F.col("counted_as") == count) for count in _VISIBLE.values()}
+    shares = summarize(union_all(scans), "stages", **counts).withColumn("stage", F.explode("stages"))
+    return summarize(shares, "stage", **{count: F.sum(count) for count in counts})
 
 
 def _batch_column(table: str) -> str:

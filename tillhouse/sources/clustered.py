@@ -40,14 +40,15 @@ class ClusteredCopies:
         self._layer = Layer(beside.spark, f"{beside.path}/_clustered/{job.encode().hex()}")
 
     def made_from(self) -> dict | None:
-        """What ``store`` was last told about the sources; None if there are no copies."""
+        """What ``store`` was last told about the sources; None if the copies are absent or incomplete."""
         return self._layer.snapshot().progress.get("made_from")
 
-    def store(self, tables: Mapping[str, tuple[DataFrame, str]], made_from: dict, sort: bool = True) -> None:
+    def store(self, tables: Mapping[str, tuple[DataFrame, str]], made_from: dict | None, sort: bool = True) -> None:
         """Replace the copies with the given rows, which should be stored or pinned, each sorted by the named column.
 
         Copies that will be read only a few times can do without the ``sort``. Their rows are then written as they
-        come, so they need not be pinned, and every reader scans them all.
+        come, so they need not be pinned, and every reader scans them all. Where the copies are stored in several
+        calls, ``made_from`` is None in all but the last.
         """
 
         def keep(name: str, rows: DataFrame, column: str) -> None:
