@@ -6,6 +6,7 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +24,7 @@ from tests.support import (
 from tillhouse import schema
 from tillhouse.errors import TillhouseError
 from tillhouse.sources import clustered, revised
+from tillhouse.sources.layer import Transaction
 from tillhouse.sources.sql import run_sql
 from tillhouse.streaming import clickstream, jobs, runner
 from tillhouse.streaming.runner import arriving
@@ -113,6 +115,30 @@ def test_a_restart_with_another_partitioning_is_refused(spark, tmp_path, layer):
         jobs.stream_event_dedup(spark, str(tmp_path), layer.path, period="day")
 
 
+def test_new_events_are_shuffled_once_and_each_period_lies_in_few_files(spark, tmp_path, layer, monkeypatch):
+    monkeypatch.setattr(clickstream, "_BYTES_PER_RANGE", 100)
+    times = [f"2024-{month:02}-{day:02}" for day in range(1, 29) for month in range(1, 13)]
+    land_events(tmp_path, *[(when, "home") for when in 2 * times])
+    with mock.patch.object(Transaction, "write", autospec=True, side_effect=Transaction.write) as write:
+        stored = jobs.stream_event_dedup(spark, str(tmp_path), layer.path)
+    assert rows_of(stored, "id") == [(n,) for n in range(len(times))]
+    plan = write.call_args.args[2]._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+    assert 12 < len(stored.inputFiles()) < 12 + 8
+    assert spark.read.parquet(*stored.inputFiles()).columns == schema.EVENTS.columns
+
+
+def test_a_flood_is_reduced_before_the_sort_and_odd_events_keep_their_lowest_id(spark, tmp_path, layer):
+    flood = [{"id": n, "created_at": "2024-01-01", "uri": "/"} for n in range(599, 99, -1)]
+    odd = [{"city": "x"}, {"id": 2, "city": "x"}, {"id": 2, "state": "x"}, {"id": 3}, {"id": 3}, {"city": ""}]
+    land(tmp_path, "web_events", arrow_table(schema.EVENTS.fields, flood + odd))
+    with mock.patch.object(clickstream, "one_per_key", wraps=clickstream.one_per_key) as sort:
+        stored = jobs.stream_event_dedup(spark, str(tmp_path), layer.path)
+    assert sort.call_args.args[0].count() == 1 + len(odd)
+    assert_matches_sql(stored, job_sql("stream_event_dedup"), str(tmp_path))
+    assert sorted(layer.files("web_events").partitions) == ["2024-01-01", "undated"]
+
+
 def test_an_unmatched_order_is_corrected_when_its_event_turns_up(spark, tmp_path, layer):
     order = {"order_id": 5, "user_id": 1, "created_at": "2024-01-31 23:58"}
     land(tmp_path, "shop_orders", arrow_table(schema.ORDERS.fields, [order]))

Shuffle new events once in stream_event_dedup

Symptom: stream_event_dedup shuffled over nine times the size of its input.
Evidence: On 0.05 GB every whole event moved twice: 232 MB to bring its copies together, and 243 MB more to gather each period for writing.
Fix: One shuffle by ranges of time does both, and the writer reuses its sort. The number of ranges follows the batch's size. An event that floods a batch is reduced before the shuffle, and no broadcast is added.
Effect: at 1 GB of input CPU 544 -> 637 s, shuffle 5.24 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.20 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 75 MB; at 6 GB of input CPU 2680 -> 2909 s, shuffle 30.57 -> 9.46 GB, spill 9.35 -> 8.65 GB, read 9.87 -> 13.49 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 567 -> 610 s, shuffle 5.26 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 75 MB.

@@ -33,8 +33,8 @@ from tillhouse.scratch import fresh_folder
 _log = logging.getLogger(__name__)
 
 UNPARTITIONED = ""
+LABEL = "part"
 
-_PARTITION = "part"
 _WRITTEN_HERE = re.compile(r"[^/]+/[0-9a-f]{32}(/|$)")
 
 
@@ -200,6 +200,7 @@ class Transaction:
         """Write rows without making them part of any table yet, so that they can be audited first.
 
         ``partition``, a column or an expression, gives each row a label, which must be neither null nor empty.
+        The column ``LABEL`` is not stored. Rows that come sorted by it can name it, and are then not sorted again.
         """
         name = f"{table}/{uuid4().hex}"
         path = f"{self.layer.path}/{name}"
@@ -207,10 +208,11 @@ class Transaction:
         if partition is None:
             rows.write.parquet(path)
             return TableFiles(dict(rows.dtypes), {UNPARTITIONED: [name]})
-        _labelled(rows, partition).write.partitionBy(_PARTITION).parquet(path)
+        _labelled(rows, partition).write.partitionBy(LABEL).parquet(path)
         children = self.layer.folder.children(name)
-        folders = {unquote(child.removeprefix(f"{_PARTITION}=")): [f"{name}/{child}"] for child in children}
-        return TableFiles(dict(rows.dtypes), folders, partition if isinstance(partition, str) else None)
+        folders = {unquote(child.removeprefix(f"{LABEL}=")): [f"{name}/{child}"] for child in children}
+        columns = dict(rows.drop(LABEL).dtypes)
+        return TableFiles(columns, folders, partition if isinstance(partition, str) and partition in columns else None)
 
     def write_apart(self, table: str, rows: DataFrame, passes: Column) -> tuple[TableFiles, TableFiles]:
         """Write the rows that meet a condition and those that don't into separate files, in one pass."""
@@ -238,7 +240,7 @@ class Transaction:
         arrive partition by partition don't need it.
         """
         if partition is not None and gather:
-            rows = _labelled(rows, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
+            rows = _labelled(rows, partition).hint("rebalance", LABEL).drop(LABEL)
         return self.attach(table, self.write(table, rows, partition))
 
     def replace(
@@ -284,7 +286,7 @@ class Transaction:
 
 
 def _labelled(rows: DataFrame, partition: Column | str) -> DataFrame:
-    return pick(rows, "*", **{_PARTITION: partition})
+    return rows if isinstance(partition, str) and partition == LABEL else pick(rows, "*", **{LABEL: partition})
 
 
 def _commit_file(version: int) -> str:
