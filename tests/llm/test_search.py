@@ -6,10 +6,11 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import write_corpus
 from tests.support import AS_IF_HUGE, assert_matches_sql, job_sql, rows_of, sample_shop, settings
-from tillhouse.llm import jobs, search
+from tillhouse.llm import cover_tree, jobs, search
 from tillhouse.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from tillhouse.llm.search import top_inner_products
 from tillhouse.operators.frames import literal_frame
@@ -45,6 +46,60 @@ def test_dual_tree_search_is_exact_and_prunes_where_it_can(dimensions, spread, m
     assert best.scored <= most_scored * 400 * 8000
 
 
+def test_queries_that_are_leaves_by_themselves_share_their_bounds():
+    vectors = np.random.default_rng(4).choice([-20, 20], (1000, 512))
+    ids = np.arange(len(vectors))
+    queries, data = CoverTree(ids[:500], vectors[:500]), CoverTree(ids, vectors)
+    assert queries.children[0] > 400
+    with mock.patch.object(cover_tree, "score_ceilings", wraps=cover_tree.score_ceilings) as bounds:
+        best = DualTreeSearch(queries, data, 5, np.full(500, NO_SCORE), skip_own_id=False)
+    assert (best.ids == np.argsort(-(queries.vectors @ vectors.T), axis=1, kind="stable")[:, :5]).all()
+    assert bounds.call_count < 20
+
+
+@pytest.mark.parametrize("bits", [22, 24, 51, 53])
+def test_large_scores_that_differ_by_one_stay_apart(bits):
+    data = CoverTree(np.arange(4), 2**bits + np.arange(4)[:, None])
+    best = DualTreeSearch(CoverTree(np.array([3]), np.array([[1]])), data, 2, np.full(1, NO_SCORE), skip_own_id=True)
+    assert best.scores.tolist() == [[2**bits + 2, 2**bits + 1]]
+
+
+def test_scores_that_saturate_at_either_end_tie():
+    vectors = 2**48 + np.random.default_rng(6).integers(0, 1000, (200, 2))
+    queries = CoverTree(np.array([-1, -2]), np.array([[2**30, 2**30], [-(2**30), -(2**30)]]))
+    best = DualTreeSearch(queries, CoverTree(np.arange(200), vectors), 2, np.full(2, NO_SCORE), skip_own_id=True)
+    assert best.scores.tolist() == [2 * [2**63 - 1], 2 * [1 - 2**63]]
+    assert best.ids.tolist() == [[0, 1], [0, 1]]
+
+
+def test_derived_vectors_are_worked_out_about_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<bigint>")
+    def vector_of(vec_id):
+        calls.add(1)
+        return [vec_id, -vec_id % 7]
+
+    data = spark.range(1000, numPartitions=2).select(F.col("id").alias("vec_id"), vector_of("id").alias("vector"))
+    queries = literal_frame(spark, [(-1, [1, 0])], "vec_id bigint, vector array<bigint>")
+    assert rows_of(top_inner_products(queries, data, 1)) == [(-1, 1, 999, 999)]
+    assert calls.value < 1200
+
+
+def test_vectors_of_many_lengths_among_null_and_repeated_rows(spark):
+    random = np.random.default_rng(5)
+    usable = [(n % 90, random.integers(-9, 9, n % 4).tolist()) for n in range(100)] + [(100, 8 * [9])]
+    unusable = [(None, [9]), (101, None), (102, [9, None])]
+    queries = [*usable[:8], (200, [*7 * [0], 1, 5])]
+    asking, data, odd = (
+        literal_frame(spark, rows, "vec_id bigint, vector array<bigint>")
+        for rows in (queries + unusable, usable + unusable, unusable)
+    )
+    assert rows_of(top_inner_products(asking, data, block_rows=30)) == by_brute_force(queries, usable)
+    for sides in ((asking, odd), (odd, data), (asking, data.limit(0))):
+        assert top_inner_products(*sides).isEmpty()
+
+
 @pytest.mark.parametrize("dimensions", [2, 16])
 def test_search_over_many_cells_blocks_and_query_groups_equals_brute_force(spark, dimensions):
     vectors = np.random.default_rng(2).integers(-30, 30, (300, dimensions))

Cut the repeated work per vector in nearest_embeddings

Symptom: nearest_embeddings spent most of its CPU time around the inner products instead of on them.
Evidence: On 0.02 GB it took 762 CPU seconds a GB. Three passes each derived every data vector again. In many dimensions most tree leaves hold one point, and each was measured, bounded and searched by itself.
Fix: Do that work once or in bulk. Data vectors are derived in one pass, child radii are measured together, sibling query leaves share their bounds, and only scores that can still win are ranked. It is the same exact dual cover tree search; its bounds now saturate like its scores, so grouping cannot drop a score below 64 bits.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 225 -> 205 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.09 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4341 -> 593 s, shuffle 1.34 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.89 GB, longest task 51 -> 7 s, peak JVM execution memory of a task 106 -> 103 MB; with hot keys, at 0.6 GB of input CPU 233 -> 204 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 67 MB.

@@ -14,7 +14,12 @@ NO_SCORE = -(2**63)
 
 # Each level's covering radius is this many times the next one's. In many dimensions, halving it leaves only singletons.
 _BASE = 1.3
-_POINTS_AT_ONCE = 512
+# The most promising points are scored first and by themselves, as the floors that they set may prune all the others.
+_FIRST_POINTS = 512
+_POINTS_AT_ONCE = 1024
+_QUERIES_AT_ONCE = 64
+# Bounding a node costs about as much as scoring this many points.
+_POINTS_PER_BOUND = 4
 # Bounds are widened by far more than their rounding error, so that no tie is ever pruned.
 _SLACK = 1e-9
 
@@ -28,9 +33,12 @@ def covering_net(points: np.ndarray, radius: float, most: int) -> tuple[list[int
 
     They cover every point within ``radius``, unless that takes more than ``most`` of them.
     """
-    centres, nearest, gaps = [0], np.zeros(len(points), np.int64), norms(points - points[0])
-    while len(centres) < most and gaps[farthest := int(gaps.argmax())] > radius:
-        distances = norms(points - points[farthest])
+    # Seen from the first point, squared distances can be taken from inner products without losing their precision.
+    points = points - points[0]
+    squares = np.einsum("ij,ij->i", points, points)
+    centres, nearest, gaps = [0], np.zeros(len(points), np.int64), squares
+    while len(centres) < most and gaps[farthest := int(gaps.argmax())] > radius**2:
+        distances = squares + squares[farthest] - 2 * (points @ points[farthest])
         nearest[distances < gaps] = len(centres)
         gaps = np.minimum(gaps, distances)
         centres.append(farthest)
@@ -43,7 +51,8 @@ def score_ceilings(
     """For each ball of queries and each ball of data, an inner product that no pair of their points exceeds."""
     query_norms, data_norms = norms(query_centres), norms(centres)
     reach = np.outer(query_norms + query_radii, data_norms + radii)
-    return query_centres @ centres.T + reach * (1 + _SLACK) - np.outer(query_norms, data_norms)
+    # Scores saturate, so a bound may not fall below the lowest of them.
+    return np.maximum(query_centres @ centres.T + reach * (1 + _SLACK) - np.outer(query_norms, data_norms), NO_SCORE)
 
 
 class CoverTree:
@@ -57,13 +66,17 @@ class CoverTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 64):
         points = vectors.astype(np.float64)
         self.order = np.arange(len(ids))
-        spans, radii, families = [(0, len(ids))], [], []
-        for start, size in spans:
-            members = self.order[start : start + size]
-            radii.append(norms(points[members] - points[members[0]]).max())
-            sizes = _split(points, members, radii[-1], leaf_size) if size > leaf_size else []
-            families.append((len(spans), len(sizes)))
-            spans.extend(zip(start + np.cumsum(sizes) - sizes, sizes))
+        spans, radii, families = [(0, len(ids))], [norms(points - points[0]).max()], []
+        for (start, size), radius in zip(spans, radii):
+            first_child = len(spans)
+            if size > leaf_size:
+                members = self.order[start : start + size]
+                sizes = _split(points, members, radius, leaf_size)
+                starts = np.cumsum(sizes) - sizes
+                distances = norms(points[members] - points[members[starts].repeat(sizes)])
+                spans.extend(zip((start + starts).tolist(), sizes.tolist()))
+                radii.extend(np.maximum.reduceat(distances, starts).tolist())
+            families.append((first_child, len(spans) - first_child))
         self.ids, self.vectors, self.points = ids[self.order], vectors[self.order], points[self.order]
         self.start, self.size = np.array(spans).T
         self.first_child, self.children = np.array(families).T
@@ -85,6 +98,14 @@ def _split(points: np.ndarray, members: np.ndarray, radius: float, leaf_size: in
     return np.bincount(nearest)
 
 
+def _contenders(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Mark each row's scores above its kth best and, of those equal to that, the ``k`` with the lowest ``ids``."""
+    kth, by_id = np.partition(scores, -k)[:, [-k]], np.argsort(ids)
+    tied = scores == kth
+    tied[:, by_id] &= np.cumsum(tied[:, by_id], axis=1, dtype=np.int32) <= k
+    return (scores > kth) | tied
+
+
 class DualTreeSearch:
     """The ``k`` best ``scores`` and their ``ids`` for each query, in the order of the query tree.
 
@@ -95,7 +116,10 @@ class DualTreeSearch:
     def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray, skip_own_id: bool):
         self._queries, self._data, self._skip_own_id = queries, data, skip_own_id
         self._floors = floors[queries.order]
-        self._fits_double = norms(queries.points).max() * norms(data.points).max() < 2**52
+        # The cheapest type that holds every inner product, and every sum on the way to one, exactly.
+        largest = norms(queries.points).max() * norms(data.points).max()
+        self._exact_type = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else object
+        self._worth_opening = (data.children > 0) & (data.children * _POINTS_PER_BOUND <= data.size)
         self.scores = np.full((len(floors), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.scored = 0
@@ -106,40 +130,62 @@ class DualTreeSearch:
     def _visit(self, group: int, nodes: np.ndarray) -> list[tuple[int, np.ndarray]]:
         """Prune data ``nodes`` for a ``group`` of queries, descend on the wider side, and return what is left to do."""
         queries, data = self._queries, self._data
-        members = slice(queries.start[group], queries.start[group] + queries.size[group])
-        floors, is_leaf = self._floors[members], not queries.children[group]
-        nodes = nodes[score_ceilings(*queries.balls([group]), *data.balls(nodes))[0] >= floors.min()]
-        if is_leaf:
-            # Below a leaf, each query is a group of radius zero with a floor of its own.
-            ceilings = score_ceilings(queries.points[members], np.zeros(len(floors)), *data.balls(nodes))
-            needed = (ceilings >= floors[:, None]).any(axis=0)
-            nodes = nodes[needed][np.argsort(-ceilings[:, needed].max(axis=0))]
+        floor = self._floors[queries.start[group] : queries.start[group] + queries.size[group]].min()
+        nodes = nodes[score_ceilings(*queries.balls([group]), *data.balls(nodes))[0] >= floor]
         if not len(nodes):
             return []
-        wider = (data.children[nodes] > 0) & (is_leaf | (data.radius[nodes] >= queries.radius[group]))
+        wider = self._worth_opening[nodes] & (data.radius[nodes] >= queries.radius[group])
         if wider.any():
             return [(group, np.concatenate([nodes[~wider], data.below(nodes[wider])]))]
-        if not is_leaf:
-            return [(child, nodes) for child in queries.below([group])]
-        now = 1 + np.searchsorted(np.cumsum(data.size[nodes]), _POINTS_AT_ONCE)
-        self._score(members, ranges(data.start[nodes[:now]], data.size[nodes[:now]]))
-        return [(group, nodes[now:])]
-
-    def _score(self, members: slice, candidates: np.ndarray) -> None:
-        scores, ids = self._products(members, candidates), self._data.ids[candidates]
-        self.scored += scores.size
-        scores[scores < self._floors[members, None]] = NO_SCORE
+        # In many dimensions most leaves hold a single query, so the leaves of one parent go on together.
+        parts = queries.below([group]) if queries.children[group] else np.array([group])
+        is_leaf = queries.children[parts] == 0
+        members = ranges(queries.start[parts[is_leaf]], queries.size[parts[is_leaf]])
+        for start in range(0, len(members), _QUERIES_AT_ONCE):
+            self._finish(members[start : start + _QUERIES_AT_ONCE], nodes)
+        return [(child, nodes) for child in parts[~is_leaf]]
+
+    def _finish(self, members: np.ndarray, nodes: np.ndarray) -> None:
+        """Search data ``nodes``, best first, with each query as a group of radius zero that has a floor of its own."""
+        data, points, step = self._data, self._queries.points[members], _FIRST_POINTS
+        while len(nodes):
+            ceilings = score_ceilings(points, np.zeros(len(points)), *data.balls(nodes))
+            reaches = ceilings >= self._floors[members, None]
+            needed = np.flatnonzero(reaches.any(axis=0))
+            needed = needed[np.argsort(-ceilings[:, needed].max(axis=0))]
+            nodes = nodes[needed]
+            opened = self._worth_opening[nodes]
+            if opened.any():
+                nodes = np.concatenate([nodes[~opened], data.below(nodes[opened])])
+                continue
+            now = max(1, np.searchsorted(np.cumsum(data.size[nodes]), step, side="right"))
+            askers = members[reaches[:, needed[:now]].any(axis=1)]
+            candidates = ranges(data.start[nodes[:now]], data.size[nodes[:now]])
+            for start in range(0, len(candidates), _POINTS_AT_ONCE):
+                self._score(askers, candidates[start : start + _POINTS_AT_ONCE])
+            nodes, step = nodes[now:], _POINTS_AT_ONCE
+
+    def _score(self, members: np.ndarray, candidates: np.ndarray) -> None:
+        """Score every pair, and merge just those that reach their query's floor into its best so far."""
+        products, ids, k = self._products(members, candidates), self._data.ids[candidates], self.scores.shape[1]
+        self.scored += products.size
         if self._skip_own_id:
-            scores[self._queries.ids[members, None] == ids] = NO_SCORE
-        useful = (scores != NO_SCORE).any(axis=0)
-        ids = np.hstack([self.ids[members], np.tile(ids[useful], (len(scores), 1))])
-        scores = np.hstack([self.scores[members], scores[:, useful]])
-        best = np.lexsort((ids, ~scores))[:, : self.scores.shape[1]]
-        self.scores[members], self.ids[members] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
+            products[self._queries.ids[members, None] == ids] = NO_SCORE
+        useful = products >= self._floors[members, None].astype(products.dtype)
+        if np.count_nonzero(useful) > k * len(members):
+            useful &= _contenders(products, ids, k)
+        rows, columns = np.divmod(np.flatnonzero(useful), len(ids))
+        askers, members = members[rows], np.unique(members[rows])
+        scores = np.append(self.scores[members], products[rows, columns].astype(np.int64))
+        askers, ids = np.append(members.repeat(k), askers), np.append(self.ids[members], ids[columns])
+        ranked = np.lexsort((ids, ~scores, askers))
+        best = ranked[np.searchsorted(askers[ranked], members)[:, None] + np.arange(k)]
+        self.scores[members], self.ids[members] = scores[best], ids[best]
         self._floors[members] = np.maximum(self._floors[members], self.scores[members, -1])
 
-    def _products(self, members: slice, candidates: np.ndarray) -> np.ndarray:
-        if self._fits_double:
-            return (self._queries.points[members] @ self._data.points[candidates].T).astype(np.int64)
-        exact = self._queries.vectors[members].astype(object) @ self._data.vectors[candidates].astype(object).T
-        return np.clip(exact, NO_SCORE + 1, -(NO_SCORE + 1)).astype(np.int64)
+    def _products(self, members: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        asking = self._queries.vectors[members].astype(self._exact_type)
+        products = asking @ self._data.vectors[candidates].astype(self._exact_type).T
+        if self._exact_type is object:
+            return np.clip(products, NO_SCORE + 1, -(NO_SCORE + 1)).astype(np.int64)
+        return products

@@ -57,17 +57,20 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries = summarize(_usable(queries), "vec_id", vector=F.max("vector"))
-    points = union_all([queries.withColumn("asks", F.lit(True)), _usable(data).withColumn("asks", F.lit(False))])
-    asking, stored, width = points.selectExpr("count_if(asks)", "count_if(NOT asks)", "max(size(vector))").first()
-    if not (asking and stored):
+    data = _typed(data)
+    centres = _centres(data, block_rows, max_cells)
+    if centres is None:
         return literal_frame(data.sparkSession, [], _RESULT)
-    points = points.withColumn("vector", F.expr(f"concat(vector, array_repeat(0L, {width} - size(vector)))"))
 
-    centres = _centres(points.where("NOT asks"), min(max_cells, -(-stored // block_rows)))
+    # Unusable rows are dropped as they are placed. A filter would work out a derived vector a second time.
+    data = data.withColumn("vector", F.when(F.forall("vector", F.isnotnull), F.col("vector")))
+    points = union_all([queries.withColumn("asks", F.lit(True)), data.withColumn("asks", F.lit(False))])
     schema = "vec_id bigint, vector array<bigint>, asks boolean, cell bigint, distance double"
     points = pin(points.mapInArrow(partial(_place, centres), schema))
     radius = F.max(F.when(~F.col("asks"), F.col("distance")).otherwise(0))
     radii, sizes, residents = _per_cell(points, len(centres), radius, F.expr("count_if(NOT asks)"), F.count_if("asks"))
+    if not residents.any():
+        return literal_frame(data.sparkSession, [], _RESULT)
 
     blocks = np.maximum(np.ceil(sizes / block_rows), 1)
     # The row's place in the pinned table is stable, and unlike its id it also spreads repeated rows.
@@ -116,25 +119,57 @@ def _meetings(visitors: DataFrame, data: DataFrame, groups: np.ndarray) -> DataF
     return gathered(union_all([grouped, copies]), ["cell", "block", "group"], "asks")
 
 
+def _typed(rows: DataFrame) -> DataFrame:
+    return pick(rows, vec_id=F.col("vec_id").cast("bigint"), vector=F.col("vector").cast("array<bigint>"))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = pick(rows, vec_id=F.col("vec_id").cast("bigint"), vector=F.col("vector").cast("array<bigint>"))
-    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+    return _typed(rows).where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+
+
+def _padded(vectors: pa.Array, width: int = 0, dtype: type = np.float64) -> np.ndarray:
+    """The vectors as the rows of a matrix with at least ``width`` columns, filled up with zeros."""
+    sizes = vectors.value_lengths().to_numpy()
+    width = max(width, sizes.max())
+    if sizes.min() == width:
+        return matrix(vectors, dtype)
+    points = np.zeros((len(sizes), width), dtype)
+    points[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy()
+    return points
+
+
+def _aligned(vectors: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and the centres as matrices of the same width."""
+    points = _padded(vectors, centres.shape[1])
+    return points, np.pad(centres, [(0, 0), (0, points.shape[1] - centres.shape[1])])
+
+
+def _centres(data: DataFrame, block_rows: int, max_cells: int) -> np.ndarray | None:
+    """About one centre per block, from the usable rows whose ids hash lowest; None if no row is usable."""
+    rows = max(data.count(), 1)
+    cells = min(max_cells, -(-rows // block_rows))
+    wanted, lot = _SAMPLE_ROWS_PER_CELL * cells, F.pmod(F.xxhash64("vec_id"), F.lit(rows))
 
+    def lowest(drawn: DataFrame) -> list[list[int]]:
+        return [row.vector for row in _usable(drawn).orderBy(lot).limit(wanted).collect()]
 
-def _centres(data: DataFrame, cells: int) -> np.ndarray:
-    sample = data.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_ROWS_PER_CELL * cells).select("vector").collect()
-    points = np.array([row.vector for row in sample], np.float64)
+    # Drawing by id first leaves the vectors of all other rows untouched.
+    sample = lowest(data.where(lot < 2 * wanted)) or lowest(data)
+    if not sample:
+        return None
+    points = _padded(pa.array(sample, pa.list_(pa.int64())))
     return points[covering_net(points, 0, cells)[0]]
 
 
 def _place(centres: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each row's ``cell``, that of its nearest centre, and its ``distance`` from that centre."""
+    """Give each row without nulls its ``cell``, that of its nearest centre, and its ``distance`` from that centre."""
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            rows = batch[start : start + _ROWS_AT_ONCE]
-            points = matrix(rows["vector"])
-            cells = (norms(centres) ** 2 - 2 * points @ centres.T).argmin(axis=1)
-            distances = norms(points - centres[cells])
+        usable = batch.drop_null()
+        for start in range(0, len(usable), _ROWS_AT_ONCE):
+            rows = usable[start : start + _ROWS_AT_ONCE]
+            points, sites = _aligned(rows["vector"], centres)
+            cells = (norms(sites) ** 2 - 2 * points @ sites.T).argmin(axis=1)
+            distances = norms(points - sites[cells])
             yield rows.append_column("cell", pa.array(cells)).append_column("distance", pa.array(distances))
 
 
@@ -145,8 +180,8 @@ def _cells_in_reach(centres: np.ndarray, radii: np.ndarray, occupied: np.ndarray
         found = []
         for start in range(0, len(vectors), _ROWS_AT_ONCE):
             rows = slice(start, start + _ROWS_AT_ONCE)
-            points = matrix(vectors[rows])
-            ceilings = score_ceilings(points, np.zeros(len(points)), centres, radii)
+            points, sites = _aligned(vectors[rows], centres)
+            ceilings = score_ceilings(points, np.zeros(len(points)), sites, radii)
             reached = (ceilings >= floors[rows].to_numpy()[:, None]) & occupied
             found.append(lists(np.nonzero(reached)[1], offsets_of(reached.sum(axis=1))))
         return pa.concat_arrays(found)
@@ -159,7 +194,10 @@ def _search(k: int, skip_own_id: bool, batches: Iterable[pa.RecordBatch]) -> Ite
         stored, asking = meeting[: meeting["asks"].false_count], meeting[meeting["asks"].false_count :]
         if not (len(stored) and len(asking)):
             continue
-        data, queries = (CoverTree(s["vec_id"].to_numpy(), matrix(s["vector"], np.int64)) for s in (stored, asking))
+        width = meeting["vector"].value_lengths().to_numpy().max()
+        data, queries = (
+            CoverTree(side["vec_id"].to_numpy(), _padded(side["vector"], width, np.int64)) for side in (stored, asking)
+        )
         best = DualTreeSearch(queries, data, k, asking["floor"].to_numpy(), skip_own_id)
         found = best.scores != NO_SCORE
         query_ids = np.repeat(queries.ids, found.sum(axis=1))
